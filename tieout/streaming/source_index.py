@@ -1,0 +1,64 @@
+"""The static source, prepared once for checking many batches of target rows against it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.logic import all_of, key_is_complete
+from tieout.functions.names import quote_all
+from tieout.modes import Mode
+from tieout.operators.audit import values_agree
+from tieout.operators.pairing import SOURCE_ROWS, SRC, TGT
+from tieout.operators.skew import hot_keys_if_large, lookup, narrowed_to
+from tieout.plans.comparison import Comparison
+from tieout.sources.stored import StoredTable
+
+
+class SourceIndex:
+    """One stored row per source key, with its row count and its canonical values.
+
+    It is written on first use and found again after a restart, so the source must not change.
+    """
+
+    def __init__(self, source: DataFrame, plan: Comparison, path: str):
+        if plan.mode is not Mode.STRICT:
+            raise ValueError("arriving rows can only be checked in strict mode")
+        self.plan = plan
+        self._source = source
+        self._table = StoredTable(source.sparkSession, path)
+        self._slots = [plan.source_slot(check) for check in plan.checks]
+
+    def attach(self, batch: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Each target row as ``key, carry..., tgt, source_rows, src``.
+
+        ``source_rows`` is null if the key has a null or the source lacks it. The index is
+        shuffled only for a batch too large to filter it by broadcast.
+        """
+        plan = self.plan
+        values = plan.target_values(batch, carry)
+        kept = [*plan.key, *carry]
+        rows = values.select(*quote_all(kept), F.struct(*values.columns[len(kept) :]).alias(TGT))
+        n_rows = batch.count()
+        index = narrowed_to(self._rows(), batch, plan.key, n_rows).select(
+            *quote_all(plan.key), SOURCE_ROWS, F.struct(*self._slots).alias(SRC)
+        )
+        return lookup(rows, index, plan.key, hot=hot_keys_if_large(batch, plan.key, n_rows))
+
+    def fails(self, stage: str) -> Column:
+        """On attached rows that have a source row: whether a check of ``stage`` fails."""
+        agreeing = [values_agree(self.plan, c) for c in self.plan.checks if c.stage == stage]
+        return ~F.coalesce(all_of(agreeing), F.lit(True))
+
+    def _rows(self) -> DataFrame:
+        if self._table.steps():
+            return self._table.read()
+        key = quote_all(self.plan.key)
+        return self._table.replace(
+            self.plan.source_values(self._source.where(key_is_complete(self.plan.key)))
+            .groupBy(*key)
+            .agg(F.count("*").alias(SOURCE_ROWS), F.first(F.struct(*self._slots)).alias(SRC))
+            .select(*key, SOURCE_ROWS, f"{SRC}.*")
+        )
