@@ -17,7 +17,6 @@ from tieout.jobs.tables import (
 )
 from tieout.modes import Mode
 from tieout.operators.audit import ANY_COLUMN, NULL_KEY, REPEATED, audit
-from tieout.operators.pairing import sample_pairs
 from tieout.operators.probes import Probe, ProbeReport, run_probes
 from tieout.operators.reports import verdicts_by_group
 from tieout.operators.verdict import FAILED, PASSED, SKIPPED, Result, reconcile
@@ -118,15 +117,11 @@ def probe_accounts(legacy: DataFrame, target: DataFrame, n: int = 100) -> ProbeR
     )
     with_amount = filter_elements(F.col("src.income"), lambda e: F.isnotnull(e["assets_amount"]))
     probes = [
-        Probe("target_empty", "boolean", is_empty(F.col("tgt.assets"))),
-        Probe("assets_equal", "boolean", ours == theirs),
-        Probe("n_with_amount", "bigint", F.array_size(with_amount)),
+        Probe("target_empty", "boolean", is_empty(F.col("tgt.assets")), [], ["assets"]),
+        Probe("assets_equal", "boolean", ours == theirs, ["assets"], ["assets"]),
+        Probe("n_with_amount", "bigint", F.array_size(with_amount), ["income"], []),
     ]
-    sides = [
-        table.select(*[name for name in table.columns if name.lower() in (ACCOUNT_KEY, *needed)])
-        for table, needed in ((legacy, ("income", "assets")), (target, ("assets",)))
-    ]
-    return run_probes(sample_pairs(*sides, ACCOUNT_KEY, n), ACCOUNT_KEY, probes)
+    return run_probes(legacy, target, ACCOUNT_KEY, probes, n)
 
 
 def smoke_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:

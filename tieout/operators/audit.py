@@ -23,6 +23,7 @@ from tieout.operators.pairing import (
     align_ranges,
     is_pair,
 )
+from tieout.operators.skew import partition_by_key
 from tieout.plans.checks import CONTENT, KEYS, RULE, ValueCheck
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.rule import BackfillRule
@@ -129,16 +130,20 @@ def audit(
     plan: Comparison,
     carry_source: Sequence[str] = (),
     carry_target: Sequence[str] = (),
+    num_partitions: int = 0,
 ) -> Audit:
     """Run the key checks and the value checks of ``plan``.
 
     Strict mode compares the keys that have exactly one row on each side. Lenient mode compares
     every key that both sides have, and passes it if all its source rows agree with all its
-    target rows. The ``carry`` columns come along for grouping and reporting.
+    target rows. The ``carry`` columns come along for grouping and reporting. A positive
+    ``num_partitions`` overrides the session's number of shuffle partitions.
     """
     strict = plan.mode is Mode.STRICT
     aligned = (align if strict else align_ranges)(
-        plan.source_values(source, carry_source), plan.target_values(target, carry_target), plan.key
+        partition_by_key(plan.source_values(source, carry_source), plan.key, num_partitions),
+        partition_by_key(plan.target_values(target, carry_target), plan.key, num_partitions),
+        plan.key,
     )
     complete = key_is_complete(plan.key)
     ours, theirs = F.col(SOURCE_ROWS), F.col(TARGET_ROWS)

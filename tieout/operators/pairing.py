@@ -18,7 +18,7 @@ from tieout.functions.canonical import conform
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, named, quote, quote_all
 from tieout.functions.types import find_field, is_case_sensitive
-from tieout.operators.skew import deal_hot_keys, find_hot_keys, narrowed_to, split_hot_keys
+from tieout.operators.skew import find_hot_keys, narrowed_to, partition_by_key, split_hot_keys
 from tieout.plans.comparison import column_overlap, key_schema
 from tieout.sources.workspace import cached
 
@@ -147,15 +147,18 @@ def pair_rows(source: DataFrame, target: DataFrame, key: Key, num_partitions: in
     return ours.join(theirs, [*key, *salts]).select(*quote_all(key), SRC, TGT)
 
 
-def sample_pairs(source: DataFrame, target: DataFrame, key: Key, n: int = 100) -> DataFrame:
-    """The ``n`` unique pairs with the lowest keys, for trying out a check.
-
-    The keys are chosen from the key columns alone, so whole rows are shuffled only for them.
-    """
+def lowest_pair_keys(source: DataFrame, target: DataFrame, key: Key, n: int) -> DataFrame:
+    """The keys of the ``n`` lowest unique pairs, found from the key columns alone."""
     columns = quote_all(key_names(key))
-    lowest = count_keys(source, target, key).where(is_pair(key)).orderBy(*columns).limit(n)
+    pairs = count_keys(source, target, key).where(is_pair(key))
+    return pairs.select(*columns).orderBy(*columns).limit(n)
+
+
+def sample_pairs(source: DataFrame, target: DataFrame, key: Key, n: int = 100) -> DataFrame:
+    """The ``n`` lowest unique pairs, for trying out a check. Only their rows are shuffled whole."""
+    lowest = lowest_pair_keys(source, target, key, n)
     sides = [narrowed_to(table, lowest, key, n) for table in (source, target)]
-    return unique_pairs(*sides, key).orderBy(*columns).limit(n)
+    return unique_pairs(*sides, key).orderBy(*quote_all(key_names(key))).limit(n)
 
 
 @contextmanager
@@ -164,23 +167,16 @@ def copartition(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Both tables in ``n`` matching partitions, cached until the block is left by any route.
 
-    Several checks on the yielded tables then share one shuffle. With ``n`` of 0 the tables pass
-    through as read. A hot key is spread over several partitions instead of filling one; checks
-    then shuffle their partial results again, with the same outcome.
+    Several operators on the yielded tables then share one shuffle. With ``n`` of 0 the tables
+    pass through as read.
     """
     if n <= 0:
         yield source, target
         return
-
-    def partitioned(table: DataFrame) -> DataFrame:
-        columns = quote_all(key_names(key))
-        hot = find_hot_keys(table, key)
-        if not hot:
-            return table.repartition(n, *columns)
-        dealt = deal_hot_keys(table, key, hot, "_salt")
-        return dealt.repartition(n, *columns, "_salt").drop("_salt")
-
-    with cached(partitioned(source)) as ours, cached(partitioned(target)) as theirs:
+    with (
+        cached(partition_by_key(source, key, n)) as ours,
+        cached(partition_by_key(target, key, n)) as theirs,
+    ):
         yield ours, theirs
 
 

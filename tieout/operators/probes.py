@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.names import Key, key_names, quote_all
+from tieout.operators.pairing import lowest_pair_keys, unique_pairs
+from tieout.operators.skew import narrowed_to
 from tieout.operators.verdict import SPARK_ERRORS, describe_error
 from tieout.sources.workspace import checkpointed
 
@@ -18,11 +21,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Probe:
-    """An expression to try, and the type that its column has even if it cannot be evaluated."""
+    """An expression over ``src`` and ``tgt``, the columns that it reads, and its type."""
 
     name: str
     dtype: str
     expression: Column
+    source_columns: Sequence[str] = ()
+    target_columns: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -33,17 +38,47 @@ class ProbeReport:
     errors: dict[str, str | None]
 
 
-def run_probes(sample: DataFrame, key: Key, probes: Sequence[Probe]) -> ProbeReport:
-    """Evaluate each probe on every row of ``sample``. One that fails gives a column of nulls."""
-    sample = checkpointed(sample)
-    columns, errors = [], {}
-    for probe in probes:
-        value, errors[probe.name] = probe.expression.cast(probe.dtype), None
+def run_probes(
+    source: DataFrame, target: DataFrame, key: Key, probes: Sequence[Probe], n: int = 100
+) -> ProbeReport:
+    """Evaluate the probes on the ``n`` lowest unique pairs.
+
+    A probe that fails, be it in planning, in reading its columns or in running, gives a column of
+    nulls and leaves the others unharmed.
+    """
+    lowest = checkpointed(lowest_pair_keys(source, target, key, n))
+    key = key_names(key)
+
+    def sample(table: DataFrame, columns: Iterable[Sequence[str]]) -> DataFrame:
+        needed = dict.fromkeys(chain(key, *columns))
+        return narrowed_to(table.select(*quote_all(needed)), lowest, key, n)
+
+    def evaluate(chosen: Sequence[Probe]) -> DataFrame:
+        pairs = unique_pairs(
+            sample(source, (probe.source_columns for probe in chosen)),
+            sample(target, (probe.target_columns for probe in chosen)),
+            key,
+        )
+        values = {probe.name: probe.expression for probe in chosen}
+        columns = [values.get(p.name, F.lit(None)).cast(p.dtype).alias(p.name) for p in probes]
+        in_order = pairs.orderBy(*quote_all(key)).limit(n)
+        return checkpointed(in_order.select(*quote_all(key), *columns))
+
+    def error_of(probe: Probe) -> str | None:
         try:
-            sample.select(value).write.format("noop").mode("append").save()
-            logger.info("probe %s can be evaluated", probe.name)
+            evaluate([probe])
         except SPARK_ERRORS as error:
-            value, errors[probe.name] = F.lit(None).cast(probe.dtype), describe_error(error)
-            logger.warning("probe %s cannot be evaluated: %s", probe.name, errors[probe.name])
-        columns.append(value.alias(probe.name))
-    return ProbeReport(sample.select(*quote_all(key_names(key)), *columns), errors)
+            return describe_error(error)
+        return None
+
+    try:
+        report = ProbeReport(evaluate(probes), {probe.name: None for probe in probes})
+    except SPARK_ERRORS:
+        errors = {probe.name: error_of(probe) for probe in probes}
+        report = ProbeReport(evaluate([p for p in probes if errors[p.name] is None]), errors)
+    for name, error in report.errors.items():
+        if error is None:
+            logger.info("probe %s can be evaluated", name)
+        else:
+            logger.warning("probe %s cannot be evaluated: %s", name, error)
+    return report

@@ -70,6 +70,21 @@ def lookup(
     return rows.join(table, [*key, _SALT], how).drop(_SALT)
 
 
+def partition_by_key(rows: DataFrame, key: Key, n: int) -> DataFrame:
+    """``rows`` in ``n`` partitions by key, or as they are if ``n`` is 0.
+
+    A hot key is spread over several partitions instead of filling one. A later aggregate then
+    shuffles its partial results once more, with the same outcome.
+    """
+    if n <= 0:
+        return rows
+    columns = quote_all(key_names(key))
+    hot = find_hot_keys(rows, key)
+    if not hot:
+        return rows.repartition(n, *columns)
+    return _deal_hot_keys(rows, key, hot, _SALT).repartition(n, *columns, _SALT).drop(_SALT)
+
+
 def split_hot_keys(
     rows: DataFrame, partners: DataFrame, key: Key, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -87,10 +102,10 @@ def split_hot_keys(
         .withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
         .drop(_SLICES)
     )
-    return deal_hot_keys(rows, key, hot, salt), copied
+    return _deal_hot_keys(rows, key, hot, salt), copied
 
 
-def deal_hot_keys(rows: DataFrame, key: Key, hot: HotKeys, salt: str) -> DataFrame:
+def _deal_hot_keys(rows: DataFrame, key: Key, hot: HotKeys, salt: str) -> DataFrame:
     """``rows`` with a ``salt`` column that spreads each hot key evenly and is 0 for the others.
 
     The salt depends on the row's content and on its input partition, which separates exact

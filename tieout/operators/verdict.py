@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from tieout.functions.names import Key
 from tieout.modes import Mode
 from tieout.operators.audit import audit
-from tieout.operators.pairing import copartition
 from tieout.plans.checks import CONTENT, KEYS, RULE, STAGES
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.rule import BackfillRule
@@ -120,7 +119,8 @@ def reconcile(
     Args:
         key: The column, or the columns, that identify a row on both sides.
         exclude: Shared columns to leave out. Those that a rule names are left out anyway.
-        num_partitions: If positive, both tables are partitioned by key and cached for the run.
+        num_partitions: If positive, the number of partitions that each action shuffles into.
+            Nothing is cached, since no two actions read the same column apart from the key.
         fail_fast: Skip the stages after one that did not pass.
         separate_rules: Give the rules an action of their own. They then cost nothing once content
             has failed, and an error in them leaves the verdict on content standing.
@@ -137,15 +137,14 @@ def reconcile(
         passes = [(KEYS,), (CONTENT, RULE)] if fail_fast else [STAGES]
 
     results: list[StageResult] = []
-    with copartition(source, target, key, num_partitions) as (source, target):
-        for stages in passes:
-            results += _run_stages(source, target, plan, stages)
-            if fail_fast and not all(stage.passed for stage in results):
-                first_failure = next(i for i, stage in enumerate(results) if not stage.passed)
-                # An error cannot be pinned on one of the stages that shared its job.
-                if results[first_failure].status == FAILED:
-                    del results[first_failure + 1 :]
-                break
+    for stages in passes:
+        results += _run_stages(source, target, plan, stages, num_partitions)
+        if fail_fast and not all(stage.passed for stage in results):
+            first_failure = next(i for i, stage in enumerate(results) if not stage.passed)
+            # An error cannot be pinned on one of the stages that shared its job.
+            if results[first_failure].status == FAILED:
+                del results[first_failure + 1 :]
+            break
     results += [StageResult(SKIPPED)] * (len(STAGES) - len(results))
 
     result = Result(*results, plan.source_only, plan.target_only, time.perf_counter() - started)
@@ -154,13 +153,18 @@ def reconcile(
 
 
 def _run_stages(
-    source: DataFrame, target: DataFrame, plan: Comparison, stages: Sequence[str]
+    source: DataFrame,
+    target: DataFrame,
+    plan: Comparison,
+    stages: Sequence[str],
+    num_partitions: int,
 ) -> list[StageResult]:
     plan = plan.limited_to(stages)
     if KEYS not in stages and not plan.checks:
         return [StageResult(PASSED) for _ in stages]
     try:
-        totals = audit(source, target, plan).summary(examples=True).collect()
+        checked = audit(source, target, plan, num_partitions=num_partitions)
+        totals = checked.summary(examples=True).collect()
     except SPARK_ERRORS as error:
         logger.exception("could not check %s", " and ".join(stages))
         return [StageResult(ERROR, error=describe_error(error)) for _ in stages]
