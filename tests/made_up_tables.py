@@ -132,7 +132,7 @@ LAYOUTS = {
 MOMENT = datetime(2025, 3, 9, 2, 30, 0, 123456)
 _STEPS = [0, 0.0005, 0.9, 1, 3600, -18000, 86400, 86400.000001, 200000]
 _CHOICES = {
-    TEXT: ["", "a", "A", " a ", "ab", "é", "é", "?", "ß", "SS", '"\\\n', "\U0001d11e"],
+    TEXT: ["", "a", "A", " a ", "ab", "é", "e\u0301", "?", "ß", "SS", '"\\\n', "\U0001d11e"],
     INT: [0, 1, 2**31 - 1],
     LONG: [0, 1, -5, 2**63 - 1],
     TIME: [MOMENT + timedelta(seconds=step) for step in _STEPS],

@@ -29,8 +29,8 @@ def test_text_damage_is_named_by_the_first_cause_that_fits(frame):
         ("a ", "a", "padding"),
         ("a\t", "a", "truncated"),
         ("straße", "STRASSE", "letter_case"),
-        (long_text + "é", long_text + "é", "unicode_form"),
-        ("Kelvin", "Kelvin", "unicode_form"),
+        (long_text + "é", long_text + "e\u0301", "unicode_form"),
+        ("Kelvin", "\u212aelvin", "unicode_form"),
         ("é\U0001d11ea", "??a", "encoding"),
         ("abc", "", "truncated"),
         (long_text + "a", long_text + "b", "other"),

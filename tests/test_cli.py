@@ -30,8 +30,8 @@ def test_the_exit_code_tells_whether_the_tables_differ(tiny_dir, tmp_path, capsy
         "any_not_null": ["assets_amount"],
     }
     target = {"path": f"{tiny_dir}/target_applications.parquet", "format": "parquet"}
-    command = reconcile_command(tmp_path, source=source, target=target, rules=[rule], mode="lenient")
-    assert cli.main(command) == 1
+    pair = {"source": source, "target": target, "rules": [rule], "mode": "lenient"}
+    assert cli.main(reconcile_command(tmp_path, **pair)) == 1
     assert "rule derive:" in capsys.readouterr().out
 
 

@@ -26,6 +26,7 @@ from tieout import (
 EARLY, LATE = datetime(2025, 1, 1, 0, 0, 0, 123456), datetime(2025, 1, 1, 0, 0, 0, 123999)
 AB, BA = "struct<a:int,b:int>", "struct<b:int,a:int>"
 INTS, MAP, TIMED = "array<int>", "map<string,int>", "struct<t:timestamp_ntz>"
+ABS, BAS, MAPPED = f"array<{AB}>", f"array<{BA}>", f"struct<m:{MAP}>"
 ENTRIES = [("a", 1), ("b", 2)]
 
 # Source type and value, target type and value, and whether they match strictly and leniently.
@@ -47,14 +48,14 @@ CASES = {
     "null struct against nulls": (AB, None, AB, (None, None), False, True),
     "null struct against a value": (AB, None, AB, (1, None), False, False),
     "field of the target only": ("struct<a:int>", (1,), AB, (1, 2), True, True),
-    "reordered records": (f"array<{AB}>", [(1, 2), None], f"array<{BA}>", [None, (2, 1)], True, True),
-    "null record": (f"array<{AB}>", [None], f"array<{AB}>", [(None, None)], False, True),
-    "records lost to null": (f"array<{AB}>", [(1, 2)], f"array<{AB}>", None, False, True),
+    "reordered records": (ABS, [(1, 2), None], BAS, [None, (2, 1)], True, True),
+    "null record": (ABS, [None], ABS, [(None, None)], False, True),
+    "records lost to null": (ABS, [(1, 2)], ABS, None, False, True),
     "inner array": (f"struct<x:{INTS}>", ([1, 2],), f"struct<x:{INTS}>", ([2, 1],), False, False),
     "inner fields": (f"struct<x:{AB}>", ((1, 2),), f"struct<x:{BA}>", ((2, 1),), True, False),
     "nested microseconds": (TIMED, (EARLY,), TIMED, (LATE,), False, True),
     "nested number types": ("struct<a:int>", (1,), "struct<a:double>", (1.0,), True, False),
-    "nested map": (f"struct<m:{MAP}>", (ENTRIES,), f"struct<m:{MAP}>", (ENTRIES[::-1],), True, False),
+    "nested map": (MAPPED, (ENTRIES,), MAPPED, (ENTRIES[::-1],), True, False),
     "map": (MAP, ENTRIES, MAP, ENTRIES[::-1], True, True),
     "map lost to null": (MAP, ENTRIES, MAP, None, False, False),
 }
@@ -126,7 +127,7 @@ def test_canonical_json_orders_fields_and_elements(frame):
     ("source_type", "target_type", "message"),
     [
         (AB, "struct<a:int>", "the target lacks b"),
-        (f"array<{AB}>", "array<struct<a:int>>", "the target lacks b"),
+        (ABS, "array<struct<a:int>>", "the target lacks b"),
         (INTS, "int", "cannot compare"),
         ("boolean", "date", "cannot compare"),
         ("variant", "variant", "no equality"),

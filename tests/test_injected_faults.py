@@ -20,11 +20,13 @@ TABLES = {
         FROM flat_source WHERE o_orderkey % 101 = 0""",
     "nested_source": """
         SELECT c_custkey, {'name': c_name, 'segment': c_mktsegment} AS profile,
-          list(o_orderpriority) AS tags, list({'okey': o_orderkey, 'status': o_orderstatus}) AS items
+          list(o_orderpriority) AS tags,
+          list({'okey': o_orderkey, 'status': o_orderstatus}) AS items
         FROM customer JOIN orders ON o_custkey = c_custkey GROUP BY ALL""",
     "nested_target": """
         SELECT c_custkey,
-          {'segment': if(c_custkey % 11 = 0, 'X', profile.segment), 'name': profile.name} AS profile,
+          {'segment': if(c_custkey % 11 = 0, 'X', profile.segment), 'name': profile.name}
+            AS profile,
           CASE WHEN c_custkey % 29 = 0 THEN NULL WHEN c_custkey % 7 = 0 THEN tags || tags
             ELSE list_reverse(tags) END AS tags,
           [{'status': if(e.okey % 53 = 0, 'X', e.status), 'okey': e.okey}
@@ -96,7 +98,11 @@ def comparison(spark, sample_dir, tmp_path_factory):
             "strict",
             dict(missing=155, extra=149, o_totalprice=1142, o_orderstatus=873, any_column=1948),
         ),
-        ("flat_target", "lenient", dict(missing=155, extra=149, o_totalprice=1142, any_column=1142)),
+        (
+            "flat_target",
+            "lenient",
+            dict(missing=155, extra=149, o_totalprice=1142, any_column=1142),
+        ),
         ("nested_target", "strict", dict(profile=137, tags=259, items=255, any_column=564)),
         ("nested_target", "lenient", dict(profile=137, tags=207, items=255, any_column=526)),
         ("rule_target", "strict", dict(keep=53, derive=107, empty=36)),

@@ -108,7 +108,8 @@ def test_every_evident_match_is_relinked_and_no_account_twice(spark, request, ta
 
 def test_links_agree_with_the_renumbering_log_that_was_withheld(spark, large_dir):
     links = dict(row[:2] for row in models.relink_unmatched_accounts(spark, large_dir).collect())
-    logged = [row[:2] for row in sql_rows(large_dir, RENUMBERED_KEY_STATUS) if row[2] == "renumbered"]
+    statuses = sql_rows(large_dir, RENUMBERED_KEY_STATUS)
+    logged = [(old, new) for old, new, status, _ in statuses if status == "renumbered"]
     outcomes = [links[old] == new for old, new in logged if links.get(old) is not None]
     assert len(outcomes) > 100 and mean(outcomes) > 0.95
 

@@ -52,8 +52,8 @@ def test_hot_keys_on_either_side_pair_completely(spark):
     source = skewed(spark, 9000, hot_key=1)
     target = skewed(spark, 9000, hot_key=2).union(skewed(spark, 9000, hot_key=1))
     totals = ["count(*)", "sum(src.value * 7 + tgt.value)"]
-    plain = source.alias("src").join(target.alias("tgt"), "key")
-    assert_same_rows(pair_rows(source, target, "key").selectExpr(*totals), plain.selectExpr(*totals))
+    plain = source.alias("src").join(target.alias("tgt"), "key").selectExpr(*totals)
+    assert_same_rows(pair_rows(source, target, "key").selectExpr(*totals), plain)
 
 
 def test_ten_billion_row_pairs_are_judged_without_being_formed(spark):

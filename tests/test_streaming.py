@@ -34,7 +34,11 @@ STREAMS = {
         "kept",
     ),
     streams.stream_backfill_changes: (streams_sql.CURRENT_ACCOUNTS, ["account_changes"], "current"),
-    streams.stream_migration_progress: (streams_sql.MIGRATION_PROGRESS, ["target_accounts"], "seen"),
+    streams.stream_migration_progress: (
+        streams_sql.MIGRATION_PROGRESS,
+        ["target_accounts"],
+        "seen",
+    ),
 }
 
 

@@ -56,7 +56,7 @@ def test_no_stage_runs_after_a_failed_one(legacy, migrated):
 
 
 def test_a_failed_rule_stage_flags_every_case_and_gives_a_key(legacy, migrated):
-    stray = F.array_append("assets", F.lit(None).cast(migrated.schema["assets"].dataType.elementType))
+    stray = F.concat("assets", F.array(F.lit(None)))
     result = validate_accounts(legacy, migrated.withColumn("assets", stray))
     assert statuses(result) == ["passed", "passed", "failed"]
     assert [result.rules.check_passed(case) for case in ("keep", "derive", "empty")] == [False] * 3

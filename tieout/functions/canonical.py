@@ -20,8 +20,9 @@ from tieout.functions.types import (
     same_type,
 )
 
+LOSSY_JSON = {"ignoreNullFields": "true"}
 _LOSSLESS_JSON = {
-    "ignoreNullFields": "true",
+    **LOSSY_JSON,
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -86,7 +87,7 @@ def canonical_json(value: Column, dtype: T.DataType, sort_fields: bool = True) -
         raise TypeError(f"expected a struct or an array of structs, not {dtype.simpleString()}")
     names = sorted(dtype.names) if sort_fields else dtype.names
     record = F.struct(*[value[name].alias(name) for name in names])
-    return F.to_json(record, {"ignoreNullFields": "true"})
+    return F.to_json(record, LOSSY_JSON)
 
 
 def exact_text(value: Column, dtype: T.DataType) -> Column:

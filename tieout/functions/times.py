@@ -26,6 +26,12 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(20,6)")
 
 
+def millisecond_number(moment: Column) -> Column:
+    """A number that two moments of the common era share if they fall in the same millisecond."""
+    elapsed = moment - F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.call_function("div", elapsed, interval_of(timedelta(milliseconds=1)))
+
+
 def interval_of(span: timedelta) -> Column:
     """``span`` as an interval literal."""
     seconds = Decimal(span // timedelta(microseconds=1)).scaleb(-6)

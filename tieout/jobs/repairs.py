@@ -12,17 +12,18 @@ from tieout.operators.audit import first_violation
 from tieout.operators.repair import (
     DELETE,
     NEW_ROW,
+    rejected_keys,
     repair_actions,
     replace_keys,
     rule_fixes,
+    sort_out,
     update_columns,
-    with_rejection_reason,
 )
 from tieout.operators.rules import rule_violations
 from tieout.operators.skew import lookup
 from tieout.plans.comparison import plan_comparison
 from tieout.sources.stored import StoredTable
-from tieout.sources.workspace import cached, fresh_folder
+from tieout.sources.workspace import fresh_folder
 
 
 def apply_posting_actions(ledger: DataFrame, actions: DataFrame) -> DataFrame:
@@ -92,14 +93,12 @@ def publish_verified_accounts(
     folder = output_dir or fresh_folder(spark, "published-accounts")
     legacy, target = read_sides(spark, data_dir, "accounts")
     plan = plan_comparison(legacy, target, ACCOUNT_KEY, [ASSETS_RULE])
-    verified = F.isnull("reason")
-    with cached(with_rejection_reason(legacy, target, plan)) as judged:
-        quarantined = StoredTable(spark, f"{folder}/quarantine").replace(judged.where(~verified))
-        published = StoredTable(spark, f"{folder}/verified").replace(
-            judged.where(verified).drop("reason"), partition_by=["portfolio_id"]
-        )
-    return quarantined.unionByName(published, allowMissingColumns=True).select(
-        ACCOUNT_KEY, "load_id", verified.alias("published"), "reason"
+    rejected = StoredTable(spark, f"{folder}/rejected").replace(rejected_keys(legacy, target, plan))
+    good, bad = sort_out(target, rejected, ACCOUNT_KEY)
+    quarantined = StoredTable(spark, f"{folder}/quarantine").replace(bad)
+    verified = StoredTable(spark, f"{folder}/verified").replace(good, partition_by=["portfolio_id"])
+    return quarantined.unionByName(verified, allowMissingColumns=True).select(
+        ACCOUNT_KEY, "load_id", F.isnull("reason").alias("published"), "reason"
     )
 
 

@@ -8,13 +8,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tieout.functions.logic import all_of
 from tieout.functions.names import named, quote_all
 from tieout.sources.readers import literal_table
-from tieout.sources.workspace import checkpointed
+from tieout.sources.workspace import cached, checkpointed
 
 _CUT_POINTS = 32
-_MIN_Z_SCORE = 2.0
+_MIN_Z_SCORE = 3.0
 _SEGMENTS = (
     "segment long, condition string, n_rows long, n_failed long, failure_rate double, lift double,"
     " cumulative_coverage double, leading_check string"
@@ -22,104 +21,102 @@ _SEGMENTS = (
 
 
 def failure_segments(
-    rows: DataFrame,
-    categorical: Sequence[str],
-    ordered: Sequence[str] = (),
-    max_segments: int = 6,
-    coverage: float = 0.9,
+    rows: DataFrame, categorical: Sequence[str], ordered: Sequence[str] = (), max_segments: int = 8
 ) -> DataFrame:
     """A decision list of one- and two-part conditions under which failures gather.
 
     ``rows`` has the attributes and ``failed_checks``, an array that is empty for a row that
     passed. Each ordered (numeric) attribute is first cut in two where that separates failures
-    best. Then the condition with the most failures beyond chance is taken and its rows are set
-    aside, until ``coverage`` of the failures is reached or nothing stands out any more.
+    best. Then the condition with the most failures beyond the overall rate is taken and its rows
+    are set aside, until no condition stands out from chance any more.
 
     A segment's counts are of the rows that no earlier segment took. Its ``lift`` is its failure
     rate over that of all rows, and ``leading_check`` the check that it fails most often.
     """
     attributes = [*categorical, *ordered]
-    narrow = checkpointed(rows.select(*quote_all(attributes), "failed_checks"))
-    conditions = [
-        *[F.concat(F.lit(f"{name} = "), named(name)).alias(name) for name in categorical],
-        *[_best_cut(narrow, name).alias(name) for name in ordered],
-    ]
-    # Rows that meet the same conditions are interchangeable, so each search reads only counts.
-    cells = checkpointed(narrow.groupBy(*conditions, "failed_checks").agg(F.count("*").alias("n")))
-    segments = _cover(cells, attributes, max_segments, coverage)
-    return literal_table(rows.sparkSession, segments, _SEGMENTS)
-
-
-def _cover(
-    cells: DataFrame, attributes: Sequence[str], max_segments: int, coverage: float
-) -> list[tuple]:
-    all_rows, all_failed = (total or 0 for total in cells.agg(*_totals()).first())
-    rows_left, failed_left = all_rows, all_failed
-    segments = []
-    while len(segments) < max_segments and failed_left > (1 - coverage) * all_failed:
-        best = _best_condition(cells, attributes, failed_left / rows_left)
-        if best is None:
-            break
-        met = F.array(*quote_all(attributes))
-        covered = F.coalesce(all_of(F.array_contains(met, p) for p in best.parts), F.lit(False))
-        rows_left, failed_left = rows_left - best.n_rows, failed_left - best.n_failed
-        rate = best.n_failed / best.n_rows
-        segments.append(
-            (
-                len(segments) + 1,
-                " AND ".join(best.parts),
-                best.n_rows,
-                best.n_failed,
-                rate,
-                rate / (all_failed / all_rows),
-                1 - failed_left / all_failed,
-                _leading_check(cells.where(covered)),
+    failed = (F.size("failed_checks") > 0).cast("int").alias("failed")
+    with cached(rows.select(*quote_all(attributes), "failed_checks", failed)) as narrow:
+        conditions = [
+            *[F.concat(F.lit(f"{name} = "), named(name)) for name in categorical],
+            *[_best_cut(narrow, name) for name in ordered],
+        ]
+        described = narrow.withColumn("conditions", F.array(*conditions))
+        # Rows that meet the same conditions are interchangeable, so the search reads only counts.
+        cells = checkpointed(
+            described.groupBy("conditions").agg(
+                F.count("*").alias("n_rows"), F.sum("failed").alias("n_failed")
             )
         )
-        cells = cells.where(~covered)
-    return segments
+        all_rows, all_failed = cells.agg(*_totals()).first()
+        found = []
+        while all_failed and len(found) < max_segments:
+            best = _best_condition(cells, len(attributes), all_failed / all_rows)
+            if best is None:
+                break
+            found.append(best)
+            cells = cells.where(~_meets(best.parts))
+        leading = _leading_checks(described, [segment.parts for segment in found])
+
+    segments, n_covered = [], 0
+    for i, (parts, n_rows, n_failed) in enumerate(found):
+        n_covered += n_failed
+        rate = n_failed / n_rows
+        shares = (rate, rate * all_rows / all_failed, n_covered / all_failed)
+        segments.append((i + 1, " AND ".join(parts), n_rows, n_failed, *shares, leading[i]))
+    return literal_table(rows.sparkSession, segments, _SEGMENTS)
 
 
-def _failed() -> Column:
-    return F.size("failed_checks") > 0
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_rows", "n_failed")]
 
 
-def _totals() -> list[Column]:
-    n_failed = F.sum(F.when(_failed(), F.col("n")).otherwise(0))
-    return [F.sum("n").alias("n_rows"), n_failed.alias("n_failed")]
+def _meets(parts: list[str]) -> Column:
+    return F.size(F.array_except(F.lit(parts), "conditions")) == 0
 
 
 def _best_cut(rows: DataFrame, name: str) -> Column:
     """The side of the best threshold that a row is on, as text such as ``open_year < 2008``."""
-    value, failed = named(name), _failed().cast("int")
+    value = named(name)
     fractions = [i / _CUT_POINTS for i in range(1, _CUT_POINTS)]
     known = rows.where(F.isnotnull(value))
-    cuts, rate = known.agg(F.percentile_approx(value, fractions), F.avg(failed)).first()
+    cuts, rate = known.agg(F.percentile_approx(value, fractions), F.avg("failed")).first()
     if not cuts:
         return F.lit(None).cast("string")
-    cuts = sorted(set(cuts))
-    excesses = known.agg(*[F.sum((value < cut).cast("int") * (failed - rate)) for cut in cuts])
+    cuts, surprise = sorted(set(cuts)), F.col("failed") - rate
+    excesses = known.agg(*[F.sum((value < cut).cast("int") * surprise) for cut in cuts])
     cut = max(zip(cuts, excesses.first()), key=lambda item: abs(item[1]))[0]
     return F.when(value < cut, f"{name} < {cut}").when(value >= cut, f"{name} >= {cut}")
 
 
-def _best_condition(cells: DataFrame, attributes: Sequence[str], rate: float) -> Row | None:
-    """The condition with the most failures beyond what ``rate`` predicts, if any stands out."""
-    choices = [*combinations(attributes, 1), *combinations(attributes, 2)]
-    parts = F.explode(F.array(*[F.array(*quote_all(choice)) for choice in choices]))
+def _best_condition(cells: DataFrame, n_attributes: int, rate: float) -> Row | None:
+    """``parts, n_rows, n_failed`` of the condition with most failures beyond ``rate``, if any."""
+    parts = [f"part_{i}" for i in range(n_attributes)]
+    choices = [*combinations(parts, 1), *combinations(parts, 2)]
+    n_parts = n_attributes - F.bit_count(F.grouping_id())
     excess = F.col("n_failed") - F.col("n_rows") * rate
     return (
-        cells.select(parts.alias("parts"), "n", "failed_checks")
-        .groupBy("parts")
-        .agg(*_totals())
-        .where(~F.exists("parts", F.isnull))
+        cells.withColumns({name: F.get("conditions", i) for i, name in enumerate(parts)})
+        .groupingSets(choices, *parts)
+        .agg(*_totals(), n_parts.alias("n_parts"))
+        .withColumn("parts", F.array_compact(F.array(*parts)))
+        .where(F.size("parts") == F.col("n_parts"))
         .where(excess > _MIN_Z_SCORE * F.sqrt(F.col("n_rows") * rate * (1 - rate)))
-        .orderBy(excess.desc(), F.size("parts"), "parts")
+        .orderBy(excess.desc(), "n_parts", "parts")
+        .select("parts", "n_rows", "n_failed")
         .first()
     )
 
 
-def _leading_check(cells: DataFrame) -> str:
-    failures = cells.select(F.explode("failed_checks").alias("name"), "n")
-    ranked = failures.groupBy("name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "name")
-    return ranked.first().name
+def _leading_checks(rows: DataFrame, segments: Sequence[list[str]]) -> dict[int, str]:
+    """By the position of each segment, the check that its rows fail most often."""
+    if not segments:
+        return {}
+    segment = F.coalesce(*[F.when(_meets(parts), i) for i, parts in enumerate(segments)])
+    return dict(
+        rows.select(segment.alias("segment"), F.explode("failed_checks").alias("name"))
+        .groupBy("segment", "name")
+        .count()
+        .groupBy("segment")
+        .agg(F.min_by("name", F.struct(-F.col("count"), "name")))
+        .collect()
+    )

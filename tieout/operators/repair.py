@@ -12,7 +12,7 @@ from tieout.functions.logic import all_of, key_is_complete
 from tieout.functions.names import Key, key_names, named, quote_all
 from tieout.operators.audit import PAIRED, audit, values_agree
 from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, align
-from tieout.operators.skew import lookup
+from tieout.operators.skew import find_hot_keys, lookup
 from tieout.plans.checks import CONTENT, RULE
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.rule import BackfillRule, require_record_array
@@ -116,10 +116,10 @@ def update_columns(
     )
 
 
-def with_rejection_reason(source: DataFrame, target: DataFrame, plan: Comparison) -> DataFrame:
-    """Every target row, whole, with the first ``reason`` to hold it back, or null.
+def rejected_keys(source: DataFrame, target: DataFrame, plan: Comparison) -> DataFrame:
+    """``key, reason`` for the target's keys without nulls whose rows should be held back.
 
-    In order: ``null_key``, ``extra``, ``repeated_key`` (on either side), ``content``, ``rule``.
+    The reason is the first of ``extra``, ``repeated_key`` (on either side), ``content``, ``rule``.
     """
     checked = audit(source, target, plan)
     reason = (
@@ -128,12 +128,22 @@ def with_rejection_reason(source: DataFrame, target: DataFrame, plan: Comparison
         .when(~checked.passed(CONTENT), CONTENT)
         .when(~checked.passed(RULE), RULE)
     )
-    rejected = (
-        checked.rows.where(F.col(TARGET_ROWS) > 0)
-        .select(*quote_all(plan.key), reason.alias("_reason"))
-        .where(F.isnotnull("_reason"))
+    return (
+        checked.rows.where(key_is_complete(plan.key) & (F.col(TARGET_ROWS) > 0))
+        .select(*quote_all(plan.key), reason.alias("reason"))
+        .where(F.isnotnull("reason"))
     )
-    return lookup(target, rejected, plan.key).select(
-        *quote_all(target.columns),
-        F.when(key_is_complete(plan.key), F.col("_reason")).otherwise("null_key").alias("reason"),
+
+
+def sort_out(table: DataFrame, rejected: DataFrame, key: Key) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that pass, and the others with their ``reason``.
+
+    A row is held back if its key is among the ``rejected``, or as ``null_key`` if it has a null.
+    """
+    hot, columns = find_hot_keys(table, key), quote_all(table.columns)
+    keyed = key_is_complete(key)
+    unkeyed = table.where(~keyed).withColumn("reason", F.lit("null_key"))
+    return (
+        lookup(table.where(keyed), rejected, key, "left_anti", hot).select(*columns),
+        unkeyed.unionByName(lookup(table, rejected, key, "inner", hot)),
     )

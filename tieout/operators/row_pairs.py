@@ -6,7 +6,8 @@ rows on each side has a trillion pairs, so equal rows are grouped and their coun
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tieout.functions.names import Key, named, quote_all
 from tieout.modes import Mode
 from tieout.operators.pairing import SRC, TGT, stack
 from tieout.operators.skew import lookup
+from tieout.plans.checks import ValueCheck
 from tieout.plans.comparison import plan_comparison
 from tieout.plans.rule import BackfillRule
 
@@ -37,7 +39,7 @@ def count_content_failures(
     exact = [check for check in plan.checks if not check.null_passes]
 
     def side(table: DataFrame, is_source: bool) -> DataFrame:
-        def values(checks: list) -> list[Column]:
+        def values(checks: Sequence[ValueCheck]) -> list[Column]:
             return [(c.source if is_source else c.target).alias(c.name) for c in checks]
 
         return table.where(key_is_complete(plan.key)).select(
@@ -87,46 +89,31 @@ def count_rule_failures(
     """
     plan = plan_comparison(source, target, key, [rule], mode=Mode.LENIENT, columns=())
     key = quote_all(plan.key)
-    stacked = stack(plan.source_values(source), plan.target_values(target), plan.key).where(
-        key_is_complete(plan.key)
-    )
-
-    def entry(slot: str) -> Column:
-        """A target value, or the source value of whichever case is compared with it."""
-        cases = [check for check in plan.checks if plan.target_slot(check) == slot]
-        value = F.coalesce(f"{TGT}.{slot}", *[f"{SRC}.{plan.source_slot(c)}" for c in cases])
-        # Lenient values are flags or arrays of JSON texts, so their text form is unambiguous.
-        return F.struct(F.lit(slot).alias("_slot"), value.cast("string").alias("_value"))
-
-    slots = sorted({plan.target_slot(check) for check in plan.checks})
-    own_case = F.coalesce(
-        *[F.when(F.isnotnull(f"{SRC}.{plan.source_slot(c)}"), c.name) for c in plan.checks]
-    )
-    by_value = (
-        stacked.select(
-            *key,
-            F.when(F.isnotnull(TGT), TGT).otherwise(own_case).alias("_origin"),
-            F.inline(F.array(*[entry(slot) for slot in slots])),
-        )
-        .where(F.isnotnull("_value"))
-        .groupBy(*key, "_slot", "_value")
-        .agg(
-            *[
-                F.count_if(F.col("_origin") == origin).alias(f"_n_{origin}")
-                for origin in (TGT, *(check.name for check in plan.checks))
-            ]
+    stacked = stack(plan.source_values(source), plan.target_values(target), plan.key)
+
+    def failures(held: str) -> DataFrame:
+        """The failures of the cases that are compared with one target value, usually all three."""
+        due = {
+            check.name: f"{SRC}.{plan.source_slot(check)}"
+            for check in plan.checks
+            if plan.target_slot(check) == held
+        }
+        n_held = F.col("_n_held")
+        counts = [
+            F.struct(
+                F.lit(case).alias("rule_case"),
+                (F.sum(case) * F.sum(n_held) - F.sum(F.col(case) * n_held)).alias("n_failed"),
+            )
+            for case in due
+        ]
+        return (
+            stacked.where(key_is_complete(plan.key))
+            .groupBy(*key, F.coalesce(f"{TGT}.{held}", *due.values()))
+            .agg(F.count(TGT).alias("_n_held"), *[F.count(due[case]).alias(case) for case in due])
+            .groupBy(*key)
+            .agg(F.array(*counts).alias("_counts"))
+            .select(*key, F.inline("_counts"))
         )
-    )
 
-    failures = []
-    for check in plan.checks:
-        ours = F.col(f"_n_{check.name}")
-        theirs = F.when(F.col("_slot") == plan.target_slot(check), F.col(f"_n_{TGT}"))
-        n_failed = F.sum(ours) * F.sum(theirs) - F.sum(ours * theirs)
-        failures.append(F.struct(F.lit(check.name).alias("rule_case"), n_failed.alias("n_failed")))
-    return (
-        by_value.groupBy(*key)
-        .agg(F.array(*failures).alias("_failures"))
-        .select(*key, F.inline("_failures"))
-        .where(F.col("n_failed") > 0)
-    )
+    slots = sorted({plan.target_slot(check) for check in plan.checks})
+    return reduce(DataFrame.union, map(failures, slots)).where(F.col("n_failed") > 0)

@@ -36,7 +36,10 @@ def running_total(
         return rows.withColumn(output, F.sum(quote(value)).over(_so_far(group, position)))
 
     block, subtotal, offset = (f"_{name}_{len(tier_bits)}" for name in ("block", "sum", "offset"))
-    blocks = rows.withColumn(block, F.shiftright(named(position).cast("bigint"), tier_bits[0]))
+    # Declared non-null, or the join would push a null test into one use of the rows but not the
+    # other, and Spark would compute them twice instead of reading one shuffle twice.
+    number = F.coalesce(F.shiftright(named(position).cast("bigint"), tier_bits[0]), F.lit(0))
+    blocks = rows.withColumn(block, number)
     subtotals = blocks.groupBy(*quote_all(group), block).agg(F.sum(quote(value)).alias(subtotal))
     offsets = running_total(subtotals, group, block, subtotal, offset, tier_bits[1:]).select(
         *quote_all(group), block, (F.col(offset) - F.col(subtotal)).alias(offset)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.errors import SchemaError
-from tieout.functions.canonical import canonical, canonical_json, conform
-from tieout.functions.elements import is_empty
+from tieout.functions.canonical import conform
+from tieout.functions.forms import Form, lenient_record_form, typed_form
 from tieout.functions.names import named
 from tieout.functions.types import (
     common_type,
@@ -23,7 +23,7 @@ from tieout.functions.types import (
     is_case_sensitive,
     is_record_array,
     matched_fields,
-    orderable_type,
+    same_type,
 )
 from tieout.modes import Mode
 from tieout.plans.rule import DERIVE, EMPTY, KEEP, FittedRule, require_record_array
@@ -50,36 +50,16 @@ class ValueCheck:
     null_passes: bool = False
 
 
-@dataclass(frozen=True)
-class _Form:
-    """The canonical form that both sides of one comparison are brought into."""
-
-    layout: T.DataType
-    as_json: bool
-
-    @property
-    def dtype(self) -> T.DataType:
-        if not self.as_json:
-            return orderable_type(self.layout)
-        return T.ArrayType(T.StringType()) if is_record_array(self.layout) else T.StringType()
-
-    def of(self, value: Column, own: T.DataType) -> Column:
-        if self.as_json:
-            return canonical_json(value, self.layout)
-        return canonical(value, own, self.layout)
-
-
 def _form(
     source: T.DataType, target: T.DataType, path: str, mode: Mode, case_sensitive: bool
-) -> _Form:
+) -> Form:
+    """The canonical form in which values of the two types are compared."""
     lenient = mode is Mode.LENIENT
-    records = (source, target)
-    if is_record_array(source) and is_record_array(target):
-        records = (source.elementType, target.elementType)
-    if lenient and all(isinstance(dtype, T.StructType) for dtype in records):
-        matched_fields(*records, path, case_sensitive)
-        return _Form(source, as_json=True)
-    return _Form(common_type(source, target, path, case_sensitive, lenient), as_json=False)
+    if lenient and isinstance(source, T.StructType) and isinstance(target, T.StructType):
+        return lenient_record_form(matched_fields(source, target, path, case_sensitive))
+    if lenient and is_record_array(source) and is_record_array(target):
+        return _form(source.elementType, target.elementType, path, mode, case_sensitive).multiset()
+    return typed_form(source, target, common_type(source, target, path, case_sensitive, lenient))
 
 
 def column_check(
@@ -87,7 +67,7 @@ def column_check(
 ) -> ValueCheck:
     """The check of one shared column, chosen by its type."""
     form = _form(source.dataType, target.dataType, source.name, mode, case_sensitive)
-    values = [form.of(named(side.name), side.dataType) for side in (source, target)]
+    values = [form.of_source(named(source.name)), form.of_target(named(target.name))]
     if mode is Mode.LENIENT and isinstance(source.dataType, T.MapType):
         # Only scalars and arrays may go null unnoticed. Wrapped, a null map is an ordinary value.
         wrapped = [F.struct(value.alias("entries")) for value in values]
@@ -104,35 +84,26 @@ def rule_checks(
     Kept elements compare on the source's fields and derived ones on the mapped fields, so fields
     that only the target has never count. A null target array counts as an empty one.
     """
-    name = fitted.rule.column
-    held = require_record_array(target, name, "target", within)
+    held = require_record_array(target, fitted.rule.column, "target", within)
     case_sensitive = is_case_sensitive(target)
-    held_by_layout: dict[str, Column] = {}
-
-    def compare(case: str, applies: Column, expected: Column, own: T.ArrayType) -> ValueCheck:
-        form = _form(own, held.dtype, name, mode, case_sensitive)
-        layout = form.layout.simpleString()
-        if layout not in held_by_layout:
-            held_by_layout[layout] = F.coalesce(form.of(*held), F.array().cast(form.dtype))
-        value = F.when(applies, form.of(expected, own))
-        return ValueCheck(RULE, case, value, held_by_layout[layout], form.dtype)
-
-    def require(case: str, applies: Column, holds: Column) -> ValueCheck:
-        return ValueCheck(RULE, case, F.when(applies, True), holds, T.BooleanType())
 
-    if fitted.kept is None:
-        keep = require(KEEP, F.lit(False), F.lit(True))
-    else:
-        keep = compare(KEEP, fitted.keeps, *fitted.kept)
+    def against(layout: T.ArrayType) -> tuple[Form, Column]:
+        form = _form(layout, held.dtype, fitted.rule.column, mode, case_sensitive)
+        return form, F.coalesce(form.of_target(held.value), F.array().cast(form.dtype))
 
-    found = fitted.has_qualifying(mode)
     mapped = _mapped_type(fitted, held.dtype.elementType)
-    derived = conform(fitted.derived, mapped, fitted.derived_type)
-    return [
-        keep,
-        compare(DERIVE, ~fitted.keeps & found, derived, mapped),
-        require(EMPTY, ~fitted.keeps & ~found, is_empty(held.value)),
-    ]
+    form, actual = against(mapped)
+    derived = form.of_source(conform(fitted.derived, mapped, fitted.derived_type))
+    nothing = F.array().cast(form.dtype)
+    lacks_own, found = ~fitted.keeps, fitted.has_qualifying(mode)
+    derive = ValueCheck(RULE, DERIVE, F.when(lacks_own & found, derived), actual, form.dtype)
+    empty = ValueCheck(RULE, EMPTY, F.when(lacks_own & ~found, nothing), actual, form.dtype)
+
+    # Usually kept and derived elements have one layout, and the target's value is shuffled once.
+    if fitted.kept is not None and not same_type(fitted.kept.dtype, mapped):
+        form, actual = against(fitted.kept.dtype)
+    kept = nothing if fitted.kept is None else form.of_source(fitted.kept.value)
+    return [ValueCheck(RULE, KEEP, F.when(fitted.keeps, kept), actual, form.dtype), derive, empty]
 
 
 def _mapped_type(fitted: FittedRule, target: T.StructType) -> T.ArrayType:

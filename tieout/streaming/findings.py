@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tieout.functions.names import named, quote_all
 from tieout.operators.pairing import SOURCE_ROWS
 from tieout.operators.versions import latest_rows
-from tieout.plans.checks import CONTENT, RULE
 from tieout.plans.comparison import Comparison
 from tieout.sources.readers import literal_table
 from tieout.sources.stored import MergedTable, StoredTable
 from tieout.sources.workspace import cached
-from tieout.streaming.source_index import SourceIndex
+from tieout.streaming.batches import FAILED_STAGE, check_batch
 
 _DAY_LOG = "load_date date, n_checked long, n_opened long, n_closed long, n_open long"
 
@@ -32,7 +31,8 @@ class FindingsRegister:
         self._spark = source.sparkSession
         self._key = plan.key
         self._time_column = time_column
-        self._index = SourceIndex(source, plan, f"{folder}/source")
+        self._source = source
+        self._plan = plan
         self._log = StoredTable(self._spark, f"{folder}/days")
         self._findings = MergedTable(
             self._spark,
@@ -90,13 +90,12 @@ class FindingsRegister:
 
     def _daily_states(self, rows: DataFrame) -> DataFrame:
         """``key, load_date, reason``: how each key stands after each day that loaded it."""
-        index, moment = self._index, named(self._time_column)
-        reason = F.when(index.fails(CONTENT), CONTENT).when(index.fails(RULE), RULE)
+        moment = named(self._time_column)
         # Null sorts first, so among rows that tie in time a failing one wins.
-        newest = F.max(F.struct(moment, reason.alias("reason")))
+        newest = F.max(F.struct(moment, FAILED_STAGE))
         return (
-            index.attach(rows, [self._time_column])
+            check_batch(self._source, rows, self._plan, [self._time_column])
             .where(F.col(SOURCE_ROWS) == 1)
             .groupBy(*quote_all(self._key), moment.cast("date").alias("load_date"))
-            .agg(newest["reason"].alias("reason"))
+            .agg(newest[FAILED_STAGE].alias("reason"))
         )

@@ -11,10 +11,9 @@ from tieout.functions.logic import key_is_complete
 from tieout.functions.names import named, quote_all
 from tieout.functions.times import start_of
 from tieout.operators.pairing import SOURCE_ROWS
-from tieout.plans.checks import CONTENT, RULE
 from tieout.plans.comparison import Comparison
 from tieout.sources.stored import MergedTable, StoredTable
-from tieout.streaming.source_index import SourceIndex
+from tieout.streaming.batches import FAILED_STAGE, check_batch
 
 
 class LoadValidator:
@@ -27,20 +26,20 @@ class LoadValidator:
     def __init__(self, source: DataFrame, plan: Comparison, folder: str, carry: Sequence[str] = ()):
         self.folder = folder
         self._carry = list(carry)
-        self._index = SourceIndex(source, plan, f"{folder}/source")
+        self._source = source
+        self._plan = plan
         self._alerts = StoredTable(source.sparkSession, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Check one micro-batch of target rows."""
-        index, key = self._index, self._index.plan.key
+        key = self._plan.key
         reason = (
             F.when(~key_is_complete(key), "null_key")
             .when(F.isnull(SOURCE_ROWS), "extra")
             .when(F.col(SOURCE_ROWS) > 1, "ambiguous")
-            .when(index.fails(CONTENT), CONTENT)
-            .when(index.fails(RULE), RULE)
+            .otherwise(F.col(FAILED_STAGE))
         )
-        judged = index.attach(batch, self._carry).select(
+        judged = check_batch(self._source, batch, self._plan, self._carry).select(
             *quote_all([*key, *self._carry]), reason.alias("reason")
         )
         self._alerts.append(judged.where(F.isnotnull("reason")), step)
@@ -61,18 +60,19 @@ class HourlyMismatchMonitor:
     def __init__(self, source: DataFrame, plan: Comparison, time_column: str, folder: str):
         self.folder = folder
         self._time_column = time_column
-        self._index = SourceIndex(source, plan, f"{folder}/source")
+        self._source = source
+        self._plan = plan
         self._hours = MergedTable(source.sparkSession, f"{folder}/hours", self._add_up, max_parts=1)
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Add one micro-batch to the hours that it touches, however long ago they were."""
         moment = named(self._time_column)
-        unknown = F.isnull(SOURCE_ROWS)
-        counts = self._index.attach(batch.where(F.isnotnull(moment)), [self._time_column]).select(
+        timed = batch.where(F.isnotnull(moment))
+        counts = check_batch(self._source, timed, self._plan, [self._time_column]).select(
             start_of("hour", moment).alias("hour_start"),
             F.lit(1).alias("n_rows"),
-            unknown.cast("int").alias("n_unknown"),
-            (~unknown & self._index.fails(CONTENT)).cast("int").alias("n_different"),
+            F.isnull(SOURCE_ROWS).cast("int").alias("n_unknown"),
+            F.isnotnull(FAILED_STAGE).cast("int").alias("n_different"),
         )
         self._hours.upsert(self._add_up(counts), step)
 
