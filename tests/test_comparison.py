@@ -6,26 +6,24 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tests.support import assert_same_rows, setting
 from tieout import (
     Mode,
     SchemaError,
-    array_equal,
     canonical_json,
     compare_rows,
     content_mismatches,
     plan_comparison,
-    scalar_equal,
-    struct_array_equal,
-    struct_equal,
     summary,
+    values_equal,
 )
 
 EARLY, LATE = datetime(2025, 1, 1, 0, 0, 0, 123456), datetime(2025, 1, 1, 0, 0, 0, 123999)
+OLD, MICROSECOND = datetime(1960, 1, 1), timedelta(microseconds=1)
 AB, BA = "struct<a:int,b:int>", "struct<b:int,a:int>"
-INTS, MAP, TIMED = "array<int>", "map<string,int>", "struct<t:timestamp_ntz>"
+INTS, MAP = "array<int>", "map<string,int>"
+TIMED, ZONED = "struct<t:timestamp_ntz>", "struct<t:timestamp>"
 ABS, BAS, MAPPED = f"array<{AB}>", f"array<{BA}>", f"struct<m:{MAP}>"
 ENTRIES = [("a", 1), ("b", 2)]
 
@@ -54,6 +52,12 @@ CASES = {
     "inner array": (f"struct<x:{INTS}>", ([1, 2],), f"struct<x:{INTS}>", ([2, 1],), False, False),
     "inner fields": (f"struct<x:{AB}>", ((1, 2),), f"struct<x:{BA}>", ((2, 1),), True, False),
     "nested microseconds": (TIMED, (EARLY,), TIMED, (LATE,), False, True),
+    "nested milliseconds": (TIMED, (EARLY,), TIMED, (LATE + MICROSECOND,), False, False),
+    "nested zoned times": (ZONED, (EARLY,), ZONED, (LATE,), False, True),
+    "nested old times": (TIMED, (OLD,), TIMED, (OLD + MICROSECOND,), False, True),
+    "nested integer types": ("struct<a:int>", (1,), "struct<a:long>", (1,), True, True),
+    "nested signed zero": ("struct<a:float>", (0.0,), "struct<a:float>", (-0.0,), True, False),
+    "maps in an array": (f"array<{MAP}>", [ENTRIES], f"array<{MAP}>", [ENTRIES[::-1]], True, True),
     "nested number types": ("struct<a:int>", (1,), "struct<a:double>", (1.0,), True, False),
     "nested map": (MAPPED, (ENTRIES,), MAPPED, (ENTRIES[::-1],), True, False),
     "map": (MAP, ENTRIES, MAP, ENTRIES[::-1], True, True),
@@ -86,19 +90,11 @@ def test_columns_are_compared_by_their_type(case_tables, mode):
 @pytest.mark.parametrize("mode", Mode)
 def test_column_functions_agree_with_the_table_comparison(case_tables, mode):
     source, target = case_tables
-    flags = []
-    for name in CASES:
-        ours, theirs, dtype = source[name], target[name], source.schema[name].dataType
-        if isinstance(dtype, T.StructType):
-            flags.append(struct_equal(ours, theirs, dtype, mode).alias(name))
-        elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-            flags.append(struct_array_equal(ours, theirs, dtype, mode).alias(name))
-        elif isinstance(dtype, T.ArrayType):
-            flags.append(array_equal(ours, theirs, mode).alias(name))
-        elif not isinstance(dtype, T.MapType):
-            flags.append(scalar_equal(ours, theirs, mode).alias(name))
-    found = source.join(target, "id").select(*flags).first().asDict()
-    assert found == {name: expected_flags(mode)[name] for name in found}
+    flags = [
+        values_equal(source[name], target[name], source.schema[name].dataType, mode).alias(name)
+        for name in CASES
+    ]
+    assert source.join(target, "id").select(*flags).first().asDict() == expected_flags(mode)
 
 
 def test_mismatches_name_their_columns_and_respect_exclusions(case_tables):

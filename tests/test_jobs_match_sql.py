@@ -45,6 +45,7 @@ STATEMENTS = {
     reports.reconcile_postings: reports_sql.POSTING_SUMMARY,
     reports.reconcile_applications: reports_sql.APPLICATION_FINDINGS,
     migration.migrate_accounts: migration_sql.MIGRATED_ASSETS,
+    migration.migrate_applications: migration_sql.MIGRATED_APPLICATIONS,
     migration.migrate_and_validate: migration_sql.CLEAN_MIGRATION_COUNTS,
     migration.merge_account_changes: migration_sql.MERGED_ACCOUNTS,
     keys.account_key_status: keys_sql.ACCOUNT_KEY_STATUS,
@@ -55,6 +56,7 @@ STATEMENTS = {
     keys.orphaned_postings: keys_sql.ORPHANED_POSTINGS,
     keys.discover_candidate_keys: keys_sql.MINIMAL_POSTING_KEYS,
     content.account_match_flags: content_sql.ACCOUNT_MATCH_FLAGS,
+    content.spot_check_accounts: content_sql.SPOT_CHECKS,
     content.account_content_mismatches: content_sql.CONTENT_MISMATCHES,
     content.lenient_content_mismatches: content_sql.LENIENT_CONTENT_MISMATCHES,
     content.silent_content_changes: content_sql.SILENT_CONTENT_CHANGES,
@@ -122,10 +124,17 @@ def test_job_matches_its_sql(spark, request, job, tables):
     assert not cached_tables(spark)
 
 
-def test_differing_cells_match_sql_and_show_two_different_texts(spark, data_dir):
-    cells = ledger.posting_cell_differences(spark, data_dir)
-    located = cells.drop("legacy_value", "target_value")
-    assert_matches_sql(located, data_dir, ledger_sql.DIFFERING_POSTING_CELLS)
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (ledger.posting_cell_differences, ledger_sql.DIFFERING_POSTING_CELLS),
+        (content.account_cell_differences, content_sql.DIFFERING_ACCOUNT_CELLS),
+    ],
+    ids=["postings", "accounts"],
+)
+def test_differing_cells_match_sql_and_show_two_different_texts(spark, data_dir, job, statement):
+    cells = job(spark, data_dir)
+    assert_matches_sql(cells.drop("legacy_value", "target_value"), data_dir, statement)
     assert cells.where("legacy_value <=> target_value").isEmpty()
 
 

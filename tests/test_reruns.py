@@ -19,7 +19,7 @@ from tieout.jobs import (
     verdicts,
     verdicts_sql,
 )
-from tieout.jobs.tables import POSTING_KEY, read_sides, read_table
+from tieout.jobs.tables import ASSET_RECORD, POSTING_KEY, read_sides, read_table
 from tieout.sources.files import Folder
 
 
@@ -76,14 +76,21 @@ def test_migrating_again_replaces_the_table(spark, odd_dir, tmp_path, stored):
     assert_same_rows(stored().read().drop("rule_case"), first.drop("rule_case"))
 
 
-def test_a_faulty_migration_is_caught_by_its_validation(spark, tiny_dir, monkeypatch):
+@pytest.mark.parametrize(
+    "harm",
+    [
+        lambda rows: rows.withColumn("branch_code", F.lit("?")),
+        lambda rows: rows.union(rows),
+        lambda rows: rows.where("acct_id IS NULL"),
+    ],
+    ids=["changed", "doubled", "lost"],
+)
+def test_a_faulty_migration_is_caught_by_its_validation(spark, tiny_dir, monkeypatch, harm):
     store = migration.store_migrated
-    monkeypatch.setattr(
-        migration,
-        "store_migrated",
-        lambda legacy, folder: store(legacy.withColumn("branch_code", F.lit("?")), folder),
-    )
-    for row in migration.migrate_and_validate(spark, tiny_dir).collect():
+    monkeypatch.setattr(migration, "store_migrated", lambda rows, folder: store(harm(rows), folder))
+    portfolios = migration.migrate_and_validate(spark, tiny_dir).collect()
+    assert sum(row.n_failed for row in portfolios) > 100
+    for row in portfolios:
         assert row.n_failed == row.n_keep + row.n_derive + row.n_empty and not row.passed
 
 
@@ -163,6 +170,6 @@ def test_stored_pairs_keep_every_column_of_both_sides(spark, tiny_dir, tmp_path,
 def test_messages_are_stored_typed_or_with_their_payload(spark, odd_dir, tmp_path, stored):
     messages.ingest_asset_messages(spark, odd_dir, str(tmp_path))
     accepted, quarantined = stored("accepted").read(), stored("quarantine").read()
-    assert accepted.schema["assets"].dataType.elementType == messages.ASSET_RECORD
+    assert accepted.schema["assets"].dataType.elementType == ASSET_RECORD
     delivered = read_table(spark, odd_dir, "asset_messages").distinct()
     assert_same_rows(quarantined.drop("status"), delivered.join(accepted, "message_id", "anti"))

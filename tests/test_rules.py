@@ -111,6 +111,13 @@ def test_kept_elements_count_in_all_their_fields_and_derived_ones_in_the_mapped(
     assert_same_rows(rule_violations(source, target, "id", RULE, mode), [("kept", "keep")])
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_if_nothing_can_qualify_the_target_needs_no_mapped_field(frame, mode):
+    source = frame("id string, calls array<struct<kind:string>>", ("a", [("own",)]), ("b", []))
+    target = frame("id string, lines array<struct<other:int>>", ("a", [(1,)]), ("b", None))
+    assert_same_rows(rule_violations(source, target, "id", RULE, mode), [("a", "empty")])
+
+
 def test_several_rules_are_reported_apart(source, target):
     rules = [RULE, replace(RULE, column="spare")]
     target = target.withColumn("spare", F.slice("lines", 1, 0))

@@ -93,6 +93,13 @@ def test_empty_repeated_and_null_keys(frame, source_keys, target_keys, strict, l
     assert [reconcile(*sides, "id", mode=mode).passed for mode in Mode] == [strict, lenient]
 
 
+def test_leniently_repeated_rows_must_all_agree(frame):
+    source = frame("id int, v int", (1, 5))
+    assert reconcile(source, frame("id int, v int", (1, 5), (1, None)), "id", mode="lenient").passed
+    result = reconcile(source, frame("id int, v int", (1, 5), (1, 6)), "id", mode="lenient")
+    assert statuses(result) == ["passed", "failed", "skipped"]
+
+
 def test_without_fail_fast_every_stage_is_judged(frame):
     source = frame("id int, v int", (1, 1), (2, 2), (3, 3))
     target = frame("id int, v int", (2, 0), (3, 0), (3, 0))

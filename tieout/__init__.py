@@ -10,7 +10,13 @@ from tieout.functions.elements import (
     remap_elements,
     select_element_fields,
 )
-from tieout.functions.equality import array_equal, scalar_equal, struct_array_equal, struct_equal
+from tieout.functions.equality import (
+    array_equal,
+    scalar_equal,
+    struct_array_equal,
+    struct_equal,
+    values_equal,
+)
 from tieout.modes import Mode
 from tieout.operators.audit import Audit, audit, first_violation, summary
 from tieout.operators.content import compare_rows, content_mismatches
@@ -84,5 +90,6 @@ __all__ = [
     "struct_equal",
     "summary",
     "unique_pairs",
+    "values_equal",
     "write_report",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.canonical import canonical, canonical_json, conform
+from tieout.functions.types import NESTED, is_record_array
 from tieout.modes import Mode
 
 
@@ -36,6 +37,23 @@ def struct_array_equal(
     return _records_equal(first, second, dtype, Mode(mode))
 
 
+def values_equal(
+    first: Column, second: Column, dtype: T.DataType, mode: Mode | str = Mode.STRICT
+) -> Column:
+    """The equality that suits ``dtype``. Maps compare strictly, in any order of entries."""
+    if isinstance(dtype, T.MapType):
+        return _records_equal(first, second, dtype, Mode.STRICT)
+    if isinstance(dtype, T.StructType):
+        return struct_equal(first, second, dtype, mode)
+    if is_record_array(dtype):
+        return struct_array_equal(first, second, dtype, mode)
+    if isinstance(dtype, T.ArrayType):
+        if isinstance(dtype.elementType, NESTED):
+            first, second = (canonical(conform(array, dtype), dtype) for array in (first, second))
+        return array_equal(first, second, mode)
+    return scalar_equal(first, second, mode)
+
+
 def _records_equal(first: Column, second: Column, dtype: T.DataType, mode: Mode) -> Column:
     def form(value: Column) -> Column:
         if mode is Mode.LENIENT:

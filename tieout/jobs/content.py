@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.canonical import canonical_json
 from tieout.functions.elements import select_element_fields
+from tieout.functions.equality import values_equal
+from tieout.functions.names import named
 from tieout.jobs.tables import (
     ACCOUNT_KEY,
     APPLICATION_KEY,
@@ -16,13 +18,16 @@ from tieout.jobs.tables import (
     read_sides,
     with_legacy_names,
 )
+from tieout.modes import Mode
 from tieout.operators.content import compare_rows, content_mismatches
 from tieout.operators.differences import (
+    COLUMN_NAME,
     ELEMENT,
     SOURCE_COUNT,
     SOURCE_VALUE,
     TARGET_COUNT,
     TARGET_VALUE,
+    cell_differences,
     element_balance,
     element_differences,
     entry_differences,
@@ -30,6 +35,7 @@ from tieout.operators.differences import (
     paired_column,
     silent_changes,
 )
+from tieout.operators.pairing import SRC, TGT, sample_pairs, shared_columns
 from tieout.operators.row_pairs import count_content_failures
 
 
@@ -38,6 +44,27 @@ def account_match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_rows(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY, exclude=NOT_COMMON)
 
 
+def spot_check_accounts(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Compare the ``n`` lowest paired accounts in both modes, to see what choosing one means."""
+    sides = shared_columns(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY, NOT_COMMON)
+    pairs = sample_pairs(*sides, ACCOUNT_KEY, n)
+    cells = []
+    for field in pairs.schema[SRC].dataType:
+        ours, theirs = named(SRC, field.name), named(TGT, field.name)
+        flags = [
+            values_equal(ours, theirs, field.dataType, mode).alias(f"{mode.value}_match")
+            for mode in Mode
+        ]
+        cells.append(F.struct(F.lit(field.name).alias(COLUMN_NAME), *flags))
+    return pairs.select(ACCOUNT_KEY, F.inline(F.array(*cells)))
+
+
+def account_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each differing cell of the paired accounts with both values, nested ones as JSON."""
+    legacy, target = read_sides(spark, data_dir, "accounts")
+    return with_legacy_names(cell_differences(legacy, target, ACCOUNT_KEY, NOT_COMMON))
+
+
 def account_content_mismatches(
     spark: SparkSession, data_dir: str, exclude: Sequence[str] = ("updated_ts", "agent_notes")
 ) -> DataFrame:

@@ -22,6 +22,23 @@ SELECT acct_id, {each("l.$ IS NOT DISTINCT FROM t.$ AS $_match", COMMON_COLUMNS)
 FROM pairs
 """
 
+SPOT_CHECKS = f"""{LENIENT_ACCOUNTS}
+SELECT acct_id, column_name, column_name NOT IN lowest.differing AS strict_match,
+  column_name NOT IN lenient_pairs.differing AS lenient_match
+FROM (
+  SELECT *, unnest([{each("'$'", COMMON_COLUMNS)}]) AS column_name
+  FROM (FROM pairs ORDER BY acct_id LIMIT 100)) lowest
+JOIN lenient_pairs USING (acct_id)
+"""
+
+_DIFFERING_CELL = """
+SELECT acct_id, '$' AS column_name,
+  CASE WHEN t.$ IS NULL THEN 'lost' WHEN l.$ IS NULL THEN 'filled' ELSE 'changed' END AS kind
+FROM pairs WHERE l.$ IS DISTINCT FROM t.$"""
+
+# Without the two values, since each engine spells numbers and times in its own way.
+DIFFERING_ACCOUNT_CELLS = ACCOUNTS + union_of(_DIFFERING_CELL, COMMON_COLUMNS)
+
 CONTENT_MISMATCHES = f"""{ACCOUNTS}
 SELECT acct_id, array_to_string(names, ',') AS differing_columns, len(names) AS n_differing
 FROM (

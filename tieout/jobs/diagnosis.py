@@ -97,7 +97,8 @@ def code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_damage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the likely cause of each changed text: padding, case, Unicode form, encoding, a cut."""
-    cells = cell_differences(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY, TEXT_COLUMNS)
+    legacy, target = read_sides(spark, data_dir, "accounts")
+    cells = cell_differences(legacy.select(ACCOUNT_KEY, *TEXT_COLUMNS), target, ACCOUNT_KEY)
     cause = text_damage(F.col(SOURCE_VALUE), F.col(TARGET_VALUE))
     return cells.select(ACCOUNT_KEY, COLUMN_NAME, cause.alias("cause"))
 

@@ -7,23 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.equality import struct_array_equal
-from tieout.jobs.tables import ACCOUNT_KEY, asset_figures, read_table
+from tieout.jobs.tables import ACCOUNT_KEY, ASSET_RECORD, asset_figures, read_table
 from tieout.operators.messages import ACCEPTED, NO_RECORDS, parse_records
 from tieout.operators.versions import latest_rows
 from tieout.sources.stored import StoredTable
 from tieout.sources.workspace import cached, fresh_folder
 
-ASSET_RECORD = (
-    T.StructType()
-    .add("assets_source", T.StringType())
-    .add("assets_channel_name", T.StringType())
-    .add("assets_strategy_name", T.StringType())
-    .add("assets_last_modified_source_system", T.StringType())
-    .add("assets_reported_utc_timestamp", T.TimestampNTZType())
-    .add("assets_amount", T.LongType())
-    .add("untaxed_income_amount", T.LongType())
-)
-
 
 def ingest_asset_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

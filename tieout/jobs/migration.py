@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.functions.elements import element_count
 from tieout.jobs.tables import (
     ACCOUNT_KEY,
+    APPLICATION_KEY,
     ASSET_FIELDS,
+    ASSET_RECORD,
     ASSETS_RULE,
     CHANGE_ORDER,
     asset_figures,
@@ -16,10 +19,11 @@ from tieout.jobs.tables import (
     read_table,
 )
 from tieout.operators.audit import audit
+from tieout.operators.pairing import TARGET_ROWS
 from tieout.operators.repair import replace_keys
 from tieout.operators.rules import backfill
 from tieout.operators.versions import latest_rows
-from tieout.plans.checks import CONTENT, RULE
+from tieout.plans.checks import STAGES
 from tieout.plans.comparison import plan_comparison
 from tieout.plans.rule import CASES
 from tieout.sources.stored import StoredTable
@@ -44,35 +48,52 @@ def migrate_accounts(
     )
 
 
+def migrate_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Migrate and store the applications, whose older layout has no assets and less income data.
+
+    Their assets get the full record layout, with null in the fields that nothing feeds.
+    """
+    legacy = read_table(spark, data_dir, "legacy_applications")
+    no_assets = F.lit(None).cast(T.ArrayType(ASSET_RECORD))
+    migrated = backfill(legacy.withColumn("assets", no_assets), ASSETS_RULE, "rule_case")
+    table = StoredTable(spark, output_dir or fresh_folder(spark, "migrated-applications"))
+    stored = table.replace(migrated.drop("income"))
+    return stored.select(APPLICATION_KEY, "rule_case", *asset_figures())
+
+
 def migrate_and_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Migrate the accounts, then check what was stored against the source, per portfolio.
 
-    Rows with a null or repeated key cannot be checked and keep their portfolio from passing.
+    Rows with a null or repeated key cannot be checked and keep their portfolio from passing. Any
+    other account fails if it was lost, doubled or changed on the way, or got the wrong assets.
     """
     legacy = read_table(spark, data_dir, "legacy_accounts")
     stored = store_migrated(legacy, output_dir)
     copied = [name for name in legacy.columns if name not in (ACCOUNT_KEY, "assets")]
     plan = plan_comparison(legacy, stored, ACCOUNT_KEY, [ASSETS_RULE], columns=copied)
-    checked = audit(legacy, stored, plan, carry_target=["portfolio_id"])
+    classified = legacy.withColumn("rule_case", ASSETS_RULE.on(legacy).case())
+    checked = audit(classified, stored, plan, carry_source=["portfolio_id", "rule_case"])
 
     pairs = (
-        checked.pairs()
-        .groupBy("tgt.portfolio_id")
+        checked.unique_in_source()
+        .groupBy("src.portfolio_id")
         .agg(
-            F.count("*").alias("n_pairs"),
-            *[F.count(checked.outcome(RULE, case)).alias(f"n_{case}") for case in CASES],
-            F.count_if(~checked.passed(CONTENT, RULE)).alias("n_failed"),
+            F.sum(TARGET_ROWS).alias("paired_rows"),
+            *[F.count_if(F.col("src.rule_case") == case).alias(f"n_{case}") for case in CASES],
+            F.count_if(~checked.passed(*STAGES)).alias("n_failed"),
         )
     )
     written = stored.groupBy("portfolio_id").agg(
         F.count("*").alias("rows_written"),
         F.sum(element_count(F.col("assets"))).alias("assets_written"),
     )
-    bad_key_rows = F.col("rows_written") - F.col("n_pairs")
+    bad_key_rows = F.col("rows_written") - F.col("paired_rows")
     return (
-        written.join(pairs, "portfolio_id", "left")
+        written.join(pairs, "portfolio_id", "full")
         .fillna(0)
         .select(
             *written.columns,

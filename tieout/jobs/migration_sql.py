@@ -1,6 +1,13 @@
 """The migration's results, stated in DuckDB SQL."""
 
-from tieout.jobs.tables_sql import ACCOUNTS, ASSET_FIELDS, RULE_COLUMNS, each, total
+from tieout.jobs.tables_sql import (
+    ACCOUNTS,
+    APPLICATION_ASSETS,
+    ASSET_FIELDS,
+    RULE_COLUMNS,
+    each,
+    total,
+)
 
 MIGRATED_ASSETS = f"""{ACCOUNTS}
 SELECT acct_id, rule_case, n_assets, {each("e.$", ASSET_FIELDS)}
@@ -10,6 +17,12 @@ FROM (
   FROM legacy)
 """
 
+MIGRATED_APPLICATIONS = f"""
+SELECT app_ref, if(len(assets) > 0, 'derive', 'empty') AS rule_case, len(assets) AS n_assets,
+  {total("assets")} AS assets_total
+FROM (SELECT app_ref, {APPLICATION_ASSETS} AS assets FROM legacy_applications)
+"""
+
 CLEAN_MIGRATION_COUNTS = f"""{ACCOUNTS}
 SELECT portfolio_id, count(*) AS rows_written, sum(len(expected))::BIGINT AS assets_written,
   count(*) FILTER (NOT paired) AS bad_key_rows,

@@ -15,7 +15,6 @@ from tieout.learning.linkage import relink
 from tieout.learning.segments import failure_segments
 from tieout.operators.audit import PAIRED, audit
 from tieout.operators.differences import paired_values
-from tieout.operators.pairing import SOURCE_ROWS
 from tieout.operators.versions import latest_rows
 from tieout.plans.checks import CONTENT, STAGES
 from tieout.plans.comparison import plan_comparison
@@ -98,7 +97,7 @@ def learn_defect_risk(
         .when(F.col(ACCOUNT_KEY) % ACCOUNTS_PER_TEST_ACCOUNT == 0, TEST)
         .otherwise(TRAIN)
     )
-    examples = checked.rows.where(F.isnotnull(ACCOUNT_KEY) & (F.col(SOURCE_ROWS) == 1)).select(
+    examples = checked.unique_in_source().select(
         ACCOUNT_KEY,
         F.when(F.col(PAIRED), ~checked.passed(CONTENT)).alias("label"),
         split.alias("split"),
@@ -130,14 +129,13 @@ def explain_failure_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         carry_source=["portfolio_id", "acct_status", "paperless", "open_date", "credit_limit"],
         carry_target=["load_id"],
     )
-    accounts = checked.rows.where(F.isnotnull(ACCOUNT_KEY) & (F.col(SOURCE_ROWS) == 1)).select(
+    accounts = checked.unique_in_source().select(
         "src.*",
         F.year("src.open_date").alias("open_year"),
         F.when(F.col(PAIRED), F.col("tgt.load_id")).alias("load_id"),
         F.concat(*[checked.failed_names(stage) for stage in STAGES]).alias("failed_checks"),
     )
-    # The list of portfolios is short and does not grow with the accounts.
-    portfolios = F.broadcast(read_table(spark, data_dir, "portfolios"))
+    portfolios = read_table(spark, data_dir, "portfolios")
     segments = failure_segments(
         accounts.join(portfolios, "portfolio_id", "left"),
         categorical=["wave", "portfolio_id", "load_id", "acct_status", "paperless"],

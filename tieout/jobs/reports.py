@@ -9,14 +9,12 @@ from tieout.jobs.tables import (
     APPLICATION_KEY,
     ASSETS_RULE,
     POSTING_KEY,
-    audit_accounts,
     read_sides,
     table_path,
 )
 from tieout.modes import Mode
-from tieout.operators.audit import audit, summary
+from tieout.operators.audit import summary
 from tieout.operators.reports import reconcile_tables, write_report
-from tieout.plans.comparison import plan_comparison
 from tieout.plans.config import TablePair
 from tieout.sources.workspace import fresh_folder
 
@@ -25,8 +23,9 @@ def reconcile_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Reconcile the accounts strictly and count the failures of every check."""
-    checked = audit_accounts(*read_sides(spark, data_dir, "accounts"))
-    return write_report(checked, output_dir or fresh_folder(spark, "accounts-report")).summary
+    legacy, target = read_sides(spark, data_dir, "accounts")
+    folder = output_dir or fresh_folder(spark, "accounts-report")
+    return write_report(legacy, target, ACCOUNT_KEY, folder, [ASSETS_RULE]).summary
 
 
 def reconcile_accounts_leniently(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +39,8 @@ def reconcile_postings(
 ) -> DataFrame:
     """Reconcile the ledger on account and sequence number and count the failures of every check."""
     legacy, target = read_sides(spark, data_dir, "postings")
-    checked = audit(legacy, target, plan_comparison(legacy, target, POSTING_KEY))
-    return write_report(checked, output_dir or fresh_folder(spark, "postings-report")).summary
+    folder = output_dir or fresh_folder(spark, "postings-report")
+    return write_report(legacy, target, POSTING_KEY, folder).summary
 
 
 def reconcile_applications(
@@ -49,8 +48,8 @@ def reconcile_applications(
 ) -> DataFrame:
     """List every finding on the applications, whose older layout the assets rule is fitted to."""
     legacy, target = read_sides(spark, data_dir, "applications")
-    checked = audit(legacy, target, plan_comparison(legacy, target, APPLICATION_KEY, [ASSETS_RULE]))
-    return write_report(checked, output_dir or fresh_folder(spark, "applications-report")).findings
+    folder = output_dir or fresh_folder(spark, "applications-report")
+    return write_report(legacy, target, APPLICATION_KEY, folder, [ASSETS_RULE]).findings
 
 
 def reconcile_configured_tables(

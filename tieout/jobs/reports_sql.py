@@ -2,9 +2,9 @@
 
 from tieout.jobs.tables_sql import (
     ACCOUNTS,
+    APPLICATION_ASSETS,
     ASSET_FIELDS,
     COMMON_COLUMNS,
-    INCOME_FIELDS,
     LENIENT_ACCOUNTS,
     POSTINGS,
     VALUE_COLUMNS,
@@ -71,14 +71,10 @@ _CANONICAL_APPLICATION = f"""app_ref, acct_id, submitted_ts,
     {multiset("decisions", ("step_name", "outcome", "reason_codes"))} AS decisions,
     list_sort(bureau_scores) AS bureau_scores,
     list_sort(map_entries(form_fields)) AS form_fields"""
-_APPLICATION_INCOME = """[
-      struct_insert(e, strategy_name := NULL::VARCHAR, untaxed_income_amount := NULL::BIGINT)
-      FOR e IN income IF e.incm_source = 'CUSTOMER_PROVIDED' AND e.assets_amount IS NOT NULL]"""
 
 APPLICATION_FINDINGS = f"""
 WITH legacy AS (
-  SELECT {_CANONICAL_APPLICATION},
-    coalesce({multiset(_APPLICATION_INCOME, INCOME_FIELDS, ASSET_FIELDS)}, []) AS assets
+  SELECT {_CANONICAL_APPLICATION}, {APPLICATION_ASSETS} AS assets
   FROM legacy_applications),
 target AS (
   SELECT {_CANONICAL_APPLICATION}, coalesce({multiset("assets", ASSET_FIELDS)}, []) AS assets

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.functions.elements import element_count, element_total
 from tieout.operators.audit import Audit, audit
@@ -34,7 +35,17 @@ ASSETS_RULE = BackfillRule(
     any_not_null=("assets_amount", "untaxed_income_amount"),
     equals={"incm_source": "CUSTOMER_PROVIDED"},
 )
-ASSET_FIELDS = tuple(ASSETS_RULE.mapping.values())
+ASSET_RECORD = (
+    T.StructType()
+    .add("assets_source", T.StringType())
+    .add("assets_channel_name", T.StringType())
+    .add("assets_strategy_name", T.StringType())
+    .add("assets_last_modified_source_system", T.StringType())
+    .add("assets_reported_utc_timestamp", T.TimestampNTZType())
+    .add("assets_amount", T.LongType())
+    .add("untaxed_income_amount", T.LongType())
+)
+ASSET_FIELDS = tuple(ASSET_RECORD.names)
 # The accounts' common columns are those that both tables have, less the key and these two.
 NOT_COMMON = (ASSETS_RULE.derive_from, ASSETS_RULE.column)
 

@@ -111,6 +111,11 @@ RULE_COLUMNS = f"""
     income IS NULL OR len([e FOR e IN income IF e.incm_source IS NULL AND {HAS_AMOUNT}]) > 0
       AS undecided"""
 
+_APPLICATION_INCOME = """[
+      struct_insert(e, strategy_name := NULL::VARCHAR, untaxed_income_amount := NULL::BIGINT)
+      FOR e IN income IF e.incm_source = 'CUSTOMER_PROVIDED' AND e.assets_amount IS NOT NULL]"""
+APPLICATION_ASSETS = f"coalesce({multiset(_APPLICATION_INCOME, INCOME_FIELDS, ASSET_FIELDS)}, [])"
+
 _CANONICAL_ACCOUNT = f"""* REPLACE (
       list_sort(tags) AS tags,
       {record("address", ADDRESS_FIELDS)} AS address,

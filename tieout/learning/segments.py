@@ -13,7 +13,8 @@ from tieout.sources.readers import literal_table
 from tieout.sources.workspace import cached, checkpointed
 
 _CUT_POINTS = 32
-_MIN_Z_SCORE = 3.0
+# A log likelihood ratio that chance reaches about once in a thousand conditions.
+_MIN_EVIDENCE = 5.0
 _SEGMENTS = (
     "segment long, condition string, n_rows long, n_failed long, failure_rate double, lift double,"
     " cumulative_coverage double, leading_check string"
@@ -27,11 +28,11 @@ def failure_segments(
 
     ``rows`` has the attributes and ``failed_checks``, an array that is empty for a row that
     passed. Each ordered (numeric) attribute is first cut in two where that separates failures
-    best. Then the condition with the most failures beyond the overall rate is taken and its rows
-    are set aside, until no condition stands out from chance any more.
+    best. Then the condition whose rows most clearly fail more often than the others is taken and
+    its rows are set aside, until no condition stands out from chance any more.
 
-    A segment's counts are of the rows that no earlier segment took. Its ``lift`` is its failure
-    rate over that of all rows, and ``leading_check`` the check that it fails most often.
+    A segment is judged among the rows that no earlier one took: ``lift`` is its failure rate over
+    theirs. ``leading_check`` is the check that it fails most often.
     """
     attributes = [*categorical, *ordered]
     failed = (F.size("failed_checks") > 0).cast("int").alias("failed")
@@ -47,22 +48,24 @@ def failure_segments(
                 F.count("*").alias("n_rows"), F.sum("failed").alias("n_failed")
             )
         )
-        all_rows, all_failed = cells.agg(*_totals()).first()
-        found = []
-        while all_failed and len(found) < max_segments:
-            best = _best_condition(cells, len(attributes), all_failed / all_rows)
+        rows_left, failed_left = cells.agg(*_totals()).first()
+        all_failed, found, figures = failed_left, [], []
+        while failed_left and len(found) < max_segments:
+            best = _best_condition(cells, len(attributes), rows_left, failed_left)
             if best is None:
                 break
-            found.append(best)
-            cells = cells.where(~_meets(best.parts))
-        leading = _leading_checks(described, [segment.parts for segment in found])
-
-    segments, n_covered = [], 0
-    for i, (parts, n_rows, n_failed) in enumerate(found):
-        n_covered += n_failed
-        rate = n_failed / n_rows
-        shares = (rate, rate * all_rows / all_failed, n_covered / all_failed)
-        segments.append((i + 1, " AND ".join(parts), n_rows, n_failed, *shares, leading[i]))
+            parts, n_rows, n_failed = best
+            rate = n_failed / n_rows
+            lift = rate * rows_left / failed_left
+            rows_left, failed_left = rows_left - n_rows, failed_left - n_failed
+            found.append(parts)
+            figures.append((n_rows, n_failed, rate, lift, 1 - failed_left / all_failed))
+            cells = cells.where(~_meets(parts))
+        leading = _leading_checks(described, found)
+
+    segments = [
+        (i + 1, " AND ".join(parts), *figures[i], leading[i]) for i, parts in enumerate(found)
+    ]
     return literal_table(rows.sparkSession, segments, _SEGMENTS)
 
 
@@ -88,25 +91,41 @@ def _best_cut(rows: DataFrame, name: str) -> Column:
     return F.when(value < cut, f"{name} < {cut}").when(value >= cut, f"{name} >= {cut}")
 
 
-def _best_condition(cells: DataFrame, n_attributes: int, rate: float) -> Row | None:
-    """``parts, n_rows, n_failed`` of the condition with most failures beyond ``rate``, if any."""
+def _best_condition(
+    cells: DataFrame, n_attributes: int, all_rows: int, all_failed: int
+) -> Row | None:
+    """``parts, n_rows, n_failed`` of the condition with the most evidence of a raised rate."""
     parts = [f"part_{i}" for i in range(n_attributes)]
     choices = [*combinations(parts, 1), *combinations(parts, 2)]
     n_parts = n_attributes - F.bit_count(F.grouping_id())
-    excess = F.col("n_failed") - F.col("n_rows") * rate
+    n_rows, n_failed = F.col("n_rows"), F.col("n_failed")
+    evidence = (
+        _log_likelihood(n_failed, n_rows)
+        + _log_likelihood(all_failed - n_failed, all_rows - n_rows)
+        - _log_likelihood(F.lit(all_failed), F.lit(all_rows))
+    )
     return (
         cells.withColumns({name: F.get("conditions", i) for i, name in enumerate(parts)})
         .groupingSets(choices, *parts)
         .agg(*_totals(), n_parts.alias("n_parts"))
-        .withColumn("parts", F.array_compact(F.array(*parts)))
+        .withColumns({"parts": F.array_compact(F.array(*parts)), "evidence": evidence})
         .where(F.size("parts") == F.col("n_parts"))
-        .where(excess > _MIN_Z_SCORE * F.sqrt(F.col("n_rows") * rate * (1 - rate)))
-        .orderBy(excess.desc(), "n_parts", "parts")
+        .where((n_failed > n_rows * (all_failed / all_rows)) & (F.col("evidence") > _MIN_EVIDENCE))
+        .orderBy(F.desc("evidence"), "n_parts", "parts")
         .select("parts", "n_rows", "n_failed")
         .first()
     )
 
 
+def _log_likelihood(n_failed: Column, n_rows: Column) -> Column:
+    """How well rows are explained by one failure rate, their own."""
+
+    def weighted_log(n: Column) -> Column:
+        return F.when(n > 0, n * F.ln(n)).otherwise(0.0)
+
+    return weighted_log(n_failed) + weighted_log(n_rows - n_failed) - weighted_log(n_rows)
+
+
 def _leading_checks(rows: DataFrame, segments: Sequence[list[str]]) -> dict[int, str]:
     """By the position of each segment, the check that its rows fail most often."""
     if not segments:

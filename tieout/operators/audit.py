@@ -8,8 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.equality import scalar_equal
 from tieout.functions.logic import key_is_complete
-from tieout.functions.names import Key, key_names, quote, quote_all
+from tieout.functions.names import Key, key_names, named, quote, quote_all
 from tieout.modes import Mode
 from tieout.operators.keys import EXTRA, MISSING
 from tieout.operators.pairing import (
@@ -24,7 +25,7 @@ from tieout.operators.pairing import (
     is_pair,
 )
 from tieout.operators.skew import partition_by_key
-from tieout.plans.checks import CONTENT, KEYS, RULE, ValueCheck
+from tieout.plans.checks import CONTENT, KEYS, STAGES, ValueCheck
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.rule import BackfillRule
 
@@ -68,9 +69,13 @@ class Audit:
         """The rows of the keys whose content was compared."""
         return self.rows.where(PAIRED)
 
+    def unique_in_source(self) -> DataFrame:
+        """The rows of the keys that the source has exactly once, whatever became of them."""
+        return self.rows.where(key_is_complete(self.plan.key) & (F.col(SOURCE_ROWS) == 1))
+
     def outcome(self, stage: str, name: str) -> Column:
         """The outcome of one check."""
-        return F.col(quote(Check(stage, name).column))
+        return named(Check(stage, name).column)
 
     def passed(self, *stages: str) -> Column:
         """Whether the key fails no check of ``stages``. Never null."""
@@ -89,7 +94,7 @@ class Audit:
         key = quote_all(self.plan.key)
         outcomes = F.array(*[quote(check.column) for check in self.checks])
         return (
-            self.rows.where(~self.passed(KEYS, CONTENT, RULE))
+            self.rows.where(~self.passed(*STAGES))
             .select(*key, _one_row_per_check(self.checks, _passed=outcomes))
             .where(~F.col("_passed"))
             .drop("_passed")
@@ -139,25 +144,25 @@ def audit(
     target rows. The ``carry`` columns come along for grouping and reporting. A positive
     ``num_partitions`` overrides the session's number of shuffle partitions.
     """
-    strict = plan.mode is Mode.STRICT
-    aligned = (align if strict else align_ranges)(
+    repeats_pass = plan.repeats_pass
+    aligned = (align_ranges if repeats_pass else align)(
         partition_by_key(plan.source_values(source, carry_source), plan.key, num_partitions),
         partition_by_key(plan.target_values(target, carry_target), plan.key, num_partitions),
         plan.key,
     )
     complete = key_is_complete(plan.key)
     ours, theirs = F.col(SOURCE_ROWS), F.col(TARGET_ROWS)
-    paired = is_pair(plan.key) if strict else complete & (ours > 0) & (theirs > 0)
+    paired = complete & (ours > 0) & (theirs > 0) if repeats_pass else is_pair(plan.key)
 
     outcomes = {
         Check(KEYS, MISSING): F.when(complete, theirs > 0),
         Check(KEYS, EXTRA): F.when(complete, ours > 0),
         Check(KEYS, NULL_KEY): complete,
     }
-    if strict:
+    if not repeats_pass:
         outcomes[Check(KEYS, REPEATED)] = F.when(complete, F.greatest(ours, theirs) == 1)
     for check in plan.checks:
-        agrees = values_agree(plan, check) if strict else _ranges_agree(plan, check)
+        agrees = _ranges_agree(plan, check) if repeats_pass else values_agree(plan, check)
         outcomes[Check(check.stage, check.name)] = F.when(paired, agrees)
 
     carried = [
@@ -177,9 +182,9 @@ def audit(
 
 
 def values_agree(plan: Comparison, check: ValueCheck) -> Column:
-    """A strict check's outcome on a row whose ``src`` and ``tgt`` hold the plan's values."""
-    ours, theirs = f"{SRC}.{plan.source_slot(check)}", f"{TGT}.{plan.target_slot(check)}"
-    return F.equal_null(ours, theirs) if check.stage == CONTENT else F.col(ours) == F.col(theirs)
+    """A check's outcome on a row whose ``src`` and ``tgt`` hold the plan's values."""
+    ours, theirs = named(SRC, plan.source_slot(check)), named(TGT, plan.target_slot(check))
+    return scalar_equal(ours, theirs, plan.mode) if check.stage == CONTENT else ours == theirs
 
 
 def _ranges_agree(plan: Comparison, check: ValueCheck) -> Column:

@@ -33,14 +33,14 @@ def paired_column(source: DataFrame, target: DataFrame, key: Key, column: str) -
 
 
 def cell_differences(
-    source: DataFrame, target: DataFrame, key: Key, columns: Sequence[str] | None = None
+    source: DataFrame, target: DataFrame, key: Key, exclude: Collection[str] = ()
 ) -> DataFrame:
     """``key, column_name, kind, source_value, target_value`` for each differing cell.
 
-    Covers the unique pairs, and all shared columns unless some are listed. Values are shown as
-    text. The kind is ``lost``, ``filled`` or ``changed``.
+    Covers the shared columns of the unique pairs. Values are shown as text, nested ones as JSON.
+    The kind is ``lost``, ``filled`` or ``changed``.
     """
-    plan = plan_comparison(source, target, key, columns=columns)
+    plan = plan_comparison(source, target, key, exclude=exclude)
     pairs, values = paired_values(source, target, plan)
     cells = [
         (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.names import Key, key_names, quote_all
+from tieout.modes import Mode
 from tieout.operators.audit import Audit, audit
 from tieout.plans.checks import RULE, STAGES
 from tieout.plans.comparison import plan_comparison
 from tieout.plans.config import TablePair
+from tieout.plans.rule import BackfillRule
 from tieout.sources.readers import load_pair
 from tieout.sources.stored import StoredTable
 from tieout.sources.workspace import cached
@@ -37,11 +39,27 @@ class Report:
     verdict: DataFrame
 
 
-def write_report(checked: Audit, folder: str) -> Report:
-    """Store an audit's findings, summary and verdict under ``folder``, in that order.
+def write_report(
+    source: DataFrame,
+    target: DataFrame,
+    key: Key,
+    folder: str,
+    rules: Sequence[BackfillRule] = (),
+    exclude: Collection[str] = (),
+    mode: Mode | str = Mode.STRICT,
+) -> Report:
+    """Run every stage, and store findings, summary and verdict under ``folder``, in that order.
 
     The tables are compared once; only the outcomes, a few bytes per key, are cached meanwhile.
+
+    Raises:
+        SchemaError: before any row is read.
     """
+    plan = plan_comparison(source, target, key, rules, exclude, mode)
+    return _store(audit(source, target, plan), folder)
+
+
+def _store(checked: Audit, folder: str) -> Report:
     spark, plan = checked.rows.sparkSession, checked.plan
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -82,7 +100,7 @@ def reconcile_tables(spark: SparkSession, pairs: Sequence[TablePair], folder: st
 
     overviews = []
     for name, checked in audits.items():
-        report = write_report(checked, f"{folder}/{name}")
+        report = _store(checked, f"{folder}/{name}")
         overviews.append(
             report.summary.select(
                 F.lit(name).alias("table_pair"),

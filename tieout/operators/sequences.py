@@ -76,33 +76,40 @@ def runs(
         *[F.when(in_run, value).alias(name) for name, (value, _) in measures.items()],
     )
     shifts = [sum(tier_bits[: i + 1]) for i in range(len(tier_bits))]
+    combined = [combine(quote(name)).alias(name) for name, (_, combine) in measures.items()]
     for block in [*(F.shiftright("_start", shift) for shift in shifts), F.lit(0)]:
-        # A settled piece is a window of its own, so only the ends of blocks come together.
-        scope = [*group, "_settled", "_block"]
-        placed = pieces.withColumn(
-            "_block", F.when(F.col("_settled"), F.col("_start")).otherwise(block)
+        pieces = _join_pieces(pieces, group, block, combined)
+    return pieces.where("_has_run").select(*quote_all([*group, *measures]))
+
+
+def _join_pieces(
+    pieces: DataFrame, group: Sequence[str], block: Column, combined: Sequence[Column]
+) -> DataFrame:
+    """Join each piece to those in its block that continue it.
+
+    A piece that both opens and ends within the block is settled, and from then on is a block of
+    its own. So only the first and the last piece of a block meet others in the next tier.
+    """
+    scope = [*group, "_settled", "_block"]
+    order = Window.partitionBy(*quote_all(scope)).orderBy("_start")
+    settled = F.col("_settled")
+    return (
+        pieces.withColumn("_block", F.when(settled, F.col("_start")).otherwise(block))
+        .withColumns(
+            {
+                "_piece": F.count_if("_opens").over(_so_far(scope, "_start")),
+                "_ends": F.lead("_opens", default=False).over(order),
+            }
         )
-        order = Window.partitionBy(*quote_all(scope)).orderBy("_start")
-        closed = F.bool_or("_opens") & F.bool_and("_followed")
-        pieces = (
-            placed.withColumns(
-                {
-                    "_piece": F.count_if("_opens").over(_so_far(scope, "_start")),
-                    "_followed": F.isnotnull(F.lead("_start").over(order)),
-                }
-            )
-            .groupBy(*quote_all(scope), "_piece")
-            .agg(
-                F.min("_start").alias("_start"),
-                F.bool_or("_opens").alias("_opens"),
-                F.bool_or("_has_run").alias("_has_run"),
-                closed.alias("_closed"),
-                *[combine(quote(name)).alias(name) for name, (_, combine) in measures.items()],
-            )
-            .withColumn("_settled", F.col("_settled") | F.col("_closed"))
-            .where(F.col("_has_run") | ~F.col("_settled"))
+        .where(F.col("_has_run") | ~F.col("_ends"))
+        .groupBy(*quote_all(scope), "_piece")
+        .agg(
+            F.min("_start").alias("_start"),
+            *[F.bool_or(flag).alias(flag) for flag in ("_opens", "_ends", "_has_run")],
+            *combined,
         )
-    return pieces.where("_has_run").select(*quote_all([*group, *measures]))
+        .withColumn("_settled", settled | (F.col("_opens") & F.col("_ends")))
+    )
 
 
 def _so_far(partition: Sequence[str], position: str) -> WindowSpec:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tieout.functions.names import Key
 from tieout.modes import Mode
-from tieout.operators.audit import audit
+from tieout.operators.audit import REPEATED, audit
 from tieout.plans.checks import CONTENT, KEYS, RULE, STAGES
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.rule import BackfillRule
@@ -131,24 +131,30 @@ def reconcile(
     """
     started = time.perf_counter()
     plan = plan_comparison(source, target, key, rules, exclude, mode)
-    if separate_rules:
-        passes = [(KEYS,), (CONTENT,), (RULE,)]
+
+    def run(stages: Sequence[str], checks: Comparison) -> list[StageResult]:
+        return _run_stages(source, target, checks.limited_to(stages), stages, num_partitions)
+
+    if fail_fast or separate_rules:
+        [keys] = run([KEYS], replace(plan, repeats_pass=False))
+        if plan.repeats_pass and keys.status != ERROR:
+            # Where no key repeats, the later stages can take the cheaper way of pairing rows.
+            plan = replace(plan, repeats_pass=not keys.check_passed(REPEATED))
+            keys = _judge({name: check for name, check in keys.checks.items() if name != REPEATED})
+        results = [keys]
+        for stages in [[CONTENT], [RULE]] if separate_rules else [[CONTENT, RULE]]:
+            if not fail_fast or results[-1].passed:
+                results += run(stages, plan)
     else:
-        passes = [(KEYS,), (CONTENT, RULE)] if fail_fast else [STAGES]
-
-    results: list[StageResult] = []
-    for stages in passes:
-        results += _run_stages(source, target, plan, stages, num_partitions)
-        if fail_fast and not all(stage.passed for stage in results):
-            first_failure = next(i for i, stage in enumerate(results) if not stage.passed)
-            # An error cannot be pinned on one of the stages that shared its job.
-            if results[first_failure].status == FAILED:
-                del results[first_failure + 1 :]
-            break
+        results = run(STAGES, plan)
+
+    statuses = [stage.status for stage in results]
+    if fail_fast and FAILED in statuses:
+        results = results[: statuses.index(FAILED) + 1]
     results += [StageResult(SKIPPED)] * (len(STAGES) - len(results))
 
     result = Result(*results, plan.source_only, plan.target_only, time.perf_counter() - started)
-    logger.info("reconciliation %s", result)
+    logger.log(logging.INFO if result.passed else logging.WARNING, "reconciliation %s", result)
     return result
 
 
@@ -159,7 +165,6 @@ def _run_stages(
     stages: Sequence[str],
     num_partitions: int,
 ) -> list[StageResult]:
-    plan = plan.limited_to(stages)
     if KEYS not in stages and not plan.checks:
         return [StageResult(PASSED) for _ in stages]
     try:
@@ -169,17 +174,14 @@ def _run_stages(
         logger.exception("could not check %s", " and ".join(stages))
         return [StageResult(ERROR, error=describe_error(error)) for _ in stages]
 
-    def result_of(stage: str) -> StageResult:
-        checks = {
-            row.check_name: CheckResult(
-                row.n_checked, row.n_failed, row.example_key.asDict() if row.n_failed else None
-            )
-            for row in totals
-            if row.stage == stage
-        }
-        return StageResult(FAILED if any(c.n_failed for c in checks.values()) else PASSED, checks)
-
-    return [result_of(stage) for stage in stages]
+    checks: dict[str, dict[str, CheckResult]] = {stage: {} for stage in STAGES}
+    for stage, name, n_checked, n_failed, example in totals:
+        checks[stage][name] = CheckResult(n_checked, n_failed, example and example.asDict())
+    return [_judge(checks[stage]) for stage in stages]
+
+
+def _judge(checks: Mapping[str, CheckResult]) -> StageResult:
+    return StageResult(FAILED if any(c.n_failed for c in checks.values()) else PASSED, checks)
 
 
 def describe_error(error: Exception) -> str:

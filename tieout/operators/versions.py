@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, named, quote_all
-from tieout.operators.pairing import SRC, TGT, stack
+from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, count_keys, stack
 from tieout.operators.skew import lookup
 from tieout.plans.comparison import plan_comparison
 
@@ -67,11 +67,10 @@ def compare_latest_versions(
             *key, rank.alias("_rank"), content.alias("_content")
         )
 
-    stacked = stack(
+    sides = [
         versions(source, source_version, [check.source for check in plan.checks]),
         versions(target, target_version, [check.target for check in plan.checks]),
-        plan.key,
-    )
+    ]
 
     # Among the current rows, the greatest and the least content: all are equal if these are.
     greatest, least = {}, {}
@@ -80,19 +79,20 @@ def compare_latest_versions(
         newest_first = F.struct(F.isnull(rank), -rank, content.alias("_content"))
         greatest[side] = F.max(side)["_content"]
         least[side] = F.min(F.when(F.isnotnull(side), newest_first))["_content"]
-    matches = stacked.groupBy(*key).agg(
-        ((least[SRC] == greatest[TGT]) & (greatest[SRC] == least[TGT])).alias("current_match")
-    )
+    all_equal = (least[SRC] == greatest[TGT]) & (greatest[SRC] == least[TGT])
+    matches = stack(*sides, plan.key).groupBy(*key).agg(all_equal.alias("current_match"))
 
     def superseded(side: str) -> Column:
         newest = F.max(F.when(F.col(side) > 0, F.struct("_rank", side)))
         return F.sum(side) - newest[side]
 
     return (
-        stacked.groupBy(*key, F.coalesce(f"{SRC}._rank", f"{TGT}._rank").alias("_rank"))
-        .agg(F.count(SRC).alias(SRC), F.count(TGT).alias(TGT))
+        count_keys(*sides, [*plan.key, "_rank"])
         .groupBy(*key)
-        .agg(superseded(SRC).alias("source_superseded"), superseded(TGT).alias("target_superseded"))
+        .agg(
+            superseded(SOURCE_ROWS).alias("source_superseded"),
+            superseded(TARGET_ROWS).alias("target_superseded"),
+        )
         .join(matches.where(F.isnotnull("current_match")), plan.key)
     )
 

@@ -110,8 +110,9 @@ def _mapped_type(fitted: FittedRule, target: T.StructType) -> T.ArrayType:
     """All mapped fields; one that the source lacks takes the target's type."""
     record = T.StructType()
     for name in fitted.rule.mapping.values():
-        known = find_field(fitted.derived_type.elementType, name) or find_field(target, name)
-        if known is None:
+        held = find_field(target, name)
+        if held is not None:
+            record.add(name, (find_field(fitted.derived_type.elementType, name) or held).dataType)
+        elif fitted.can_derive:
             raise SchemaError(f"{fitted.rule.column}: the target lacks {name}")
-        record.add(name, known.dataType)
     return T.ArrayType(record)

@@ -64,6 +64,7 @@ class Comparison:
     key_schema: T.StructType
     checks: tuple[ValueCheck, ...]
     mode: Mode
+    repeats_pass: bool
     source_only: tuple[str, ...]
     target_only: tuple[str, ...]
 
@@ -116,8 +117,8 @@ def plan_comparison(
         SchemaError: if a key, a listed column or a rule's column is absent, or types conflict.
     """
     mode = Mode(mode)
-    case_sensitive = is_case_sensitive(source)
-    keys = key_schema(source, target, key, implicit_casts=mode is Mode.LENIENT)
+    lenient, case_sensitive = mode is Mode.LENIENT, is_case_sensitive(source)
+    keys = key_schema(source, target, key, implicit_casts=lenient)
     ruled = [name for rule in rules for name in (rule.column, rule.derive_from)]
     ignored = [
         find_field(source.schema, name, case_sensitive) for name in (*keys.names, *exclude, *ruled)
@@ -126,7 +127,7 @@ def plan_comparison(
         source.schema,
         target.schema,
         ignore=[field.name for field in ignored if field is not None],
-        case_sensitive=case_sensitive or mode is Mode.LENIENT,
+        case_sensitive=case_sensitive or lenient,
     )
     if columns is None:
         checks = [column_check(*fields, mode, case_sensitive) for fields in overlap.shared]
@@ -136,7 +137,7 @@ def plan_comparison(
         prefix = f"{rule.column}." if len(rules) > 1 else ""
         cases = rule_checks(rule.on(source), target, mode)
         checks += [replace(check, name=prefix + check.name) for check in cases]
-    return Comparison(keys, tuple(checks), mode, overlap.source_only, overlap.target_only)
+    return Comparison(keys, tuple(checks), mode, lenient, overlap.source_only, overlap.target_only)
 
 
 def column_checks(

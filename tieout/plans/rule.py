@@ -91,6 +91,7 @@ class FittedRule:
         case_sensitive = is_case_sensitive(source)
         element = self.origin.dtype.elementType
         self.qualifies = qualifier(element, rule.any_not_null, rule.equals, case_sensitive)
+        self.can_derive = any(find_field(element, n, case_sensitive) for n in rule.any_not_null)
         found = {old: find_field(element, old, case_sensitive) for old in rule.mapping}
         self._mapping = {old: new for old, new in rule.mapping.items() if found[old] is not None}
         self.derived_type = T.ArrayType(

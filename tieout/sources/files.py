@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -12,6 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._written: set[str] = set()
+        # PySpark has no public handle on Hadoop's file systems.
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(self.path).getFileSystem(settings)
@@ -37,9 +40,16 @@ class Folder:
         with closing(self._system.create(self._resolve(name), False)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def remove(self, name: str) -> None:
-        """Delete a subfolder. Callers pass only folders that they wrote in this same run."""
-        self._system.delete(self._resolve(name), True)
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write ``rows`` as Parquet to a new subfolder. An existing one is an error."""
+        rows.write.parquet(self.path_of(name), "errorifexists", list(partition_by) or None)
+        self._written.add(name)
+
+    def discard(self, name: str) -> None:
+        """Delete a subfolder if this very object wrote it; anything else is left alone."""
+        if name in self._written:
+            self._written.remove(name)
+            self._system.delete(self._resolve(name), True)
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path_of(name))

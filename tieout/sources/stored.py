@@ -43,7 +43,6 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._own_parts: list[_Part] = []
 
     def steps(self) -> list[int]:
         """The finished steps, in ascending order."""
@@ -74,8 +73,9 @@ class StoredTable:
         """
         previous = self._live_parts(step)
         self._write(rows, step, _FULL, partition_by)
-        while previous and self._own_parts and self._own_parts[0].step < previous[0].step:
-            self._folder.remove(self._own_parts.pop(0).name)
+        for part in self._parts() if previous else ():
+            if part.step < previous[0].step:
+                self._folder.discard(part.name)
         return self.read()
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
@@ -94,10 +94,9 @@ class StoredTable:
         if step is None:
             step = max(finished, default=-1) + 1
         part = _Part(step, kind, f"{step:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(self._folder.path_of(part.name), partitionBy=list(partition_by) or None)
+        self._folder.write(part.name, rows, partition_by)
         self._folder.create(f"{part.name}/{_SCHEMA}", rows.schema.json())
         self._folder.create(f"{_COMMITS}/{part.name}")
-        self._own_parts.append(part)
 
     def _parts(self) -> list[_Part]:
         by_step: dict[int, _Part] = {}

@@ -67,13 +67,12 @@ class Iterations:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = Folder(spark, fresh_folder(spark, purpose))
-        self._written = 0
+        self._step = 0
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Write the next state and return it as read back."""
-        path = self._folder.path_of(str(self._written))
-        state.write.parquet(path)
-        if self._written:
-            self._folder.remove(str(self._written - 1))
-        self._written += 1
-        return state.sparkSession.read.schema(state.schema).parquet(path)
+        self._step += 1
+        self._folder.write(str(self._step), state)
+        self._folder.discard(str(self._step - 1))
+        reader = state.sparkSession.read.schema(state.schema)
+        return reader.parquet(self._folder.path_of(str(self._step)))

@@ -38,7 +38,8 @@ class ChangeMigrator:
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Migrate and merge one micro-batch of changes."""
-        self._table.upsert(backfill(batch, self._rule, "rule_case"), step)
+        migrated = backfill(batch, self._rule, "rule_case").drop(self._rule.derive_from)
+        self._table.upsert(migrated, step)
 
     def current(self) -> DataFrame:
         """The migrated last change, with its ``rule_case``, of every key that is not deleted."""
