@@ -1,10 +1,12 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tieout import StoredTable, TablePair, cli
+from tieout.plans.config import read_table_pairs
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +44,16 @@ def test_a_schema_error_is_a_usage_error(tiny_dir, tmp_path, capsys):
     assert "lacks the key column app_ref" in capsys.readouterr().err
 
 
+def test_a_run_that_breaks_is_not_mistaken_for_a_difference(tmp_path):
+    absent = str(tmp_path / "absent")
+    assert cli.main(reconcile_command(tmp_path, source=absent, target=absent)) == 2
+
+
+def test_the_example_configuration_can_be_read():
+    accounts, postings = read_table_pairs(Path(__file__).parents[1] / "examples" / "pairs.json")
+    assert (accounts.rules[0].column, postings.source.format) == ("assets", "csv")
+
+
 def test_a_pair_cannot_write_outside_the_report_folder():
     with pytest.raises(ValueError, match="name of a folder"):
         TablePair("../elsewhere", "source", "target", "id")

@@ -1,8 +1,10 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, cached_tables
+from tests.support import assert_matches_sql, cached_tables, setting
 from tieout.jobs import (
     assets,
     assets_sql,
@@ -33,6 +35,7 @@ from tieout.jobs import (
     verdicts,
     verdicts_sql,
 )
+from tieout.operators.skew import MAX_BROADCAST_KEYS, ROWS_PER_SLICE
 
 STATEMENTS = {
     verdicts.validate_migration: verdicts_sql.MIGRATION_VERDICT,
@@ -116,14 +119,42 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, job):
+    def check(folder: str) -> None:
+        assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+
+    # On tables this small Spark mostly waits, so the three runs go side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, odd_dir, empty_dir]))
     assert not cached_tables(spark)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        assets.misplaced_assets,
+        content.lenient_content_mismatches,
+        diagnosis.code_transitions,
+        history.reconcile_as_of_load,
+        keys.paired_account_rows,
+        renumberings.account_family_balances,
+        renumberings.reconcile_renumbered_keys,
+        repairs.publish_verified_accounts,
+        repairs.repair_target_assets,
+        repairs.repair_target_postings,
+        streams.stream_match_postings,
+        streams.stream_validate_loads,
+        verdicts.smoke_check_sample,
+        verdicts.validate_portfolios,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_the_ways_taken_for_huge_tables_give_the_same_result(spark, odd_dir, job):
+    with setting(spark, ROWS_PER_SLICE, "1"), setting(spark, MAX_BROADCAST_KEYS, "0"):
+        assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import physical_plan, setting
-from tieout import Mode, audit, compare_rows, copartition, plan_comparison, summary
+from tieout import Mode, compare_rows, copartition, plan_comparison, summary
 from tieout.jobs import assets, content, keys, ledger
 from tieout.jobs.tables import ASSETS_RULE, NOT_COMMON, read_sides
 from tieout.operators.reports import verdicts_by_group
@@ -56,7 +56,7 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir):
 def test_a_filter_on_part_of_the_key_reaches_both_scans(spark, tiny_dir):
     legacy, target = read_sides(spark, tiny_dir, "accounts")
     plan = plan_comparison(legacy, target, ["portfolio_id", "acct_id"], [ASSETS_RULE])
-    one = verdicts_by_group(audit(legacy, target, plan), "portfolio_id").where("portfolio_id = 101")
+    one = verdicts_by_group(legacy, target, plan, "portfolio_id").where("portfolio_id = 101")
     assert physical_plan(one, "formatted").count("EqualTo(portfolio_id,101)") == 2
 
 

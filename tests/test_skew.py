@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, setting
 from tieout import copartition, pair_rows, reconcile
 from tieout.operators.row_pairs import count_content_failures
-from tieout.operators.skew import MAX_BROADCAST_KEYS, find_hot_keys, lookup, narrowed_to
+from tieout.operators.skew import (
+    MAX_BROADCAST_KEYS,
+    ROWS_PER_SLICE,
+    find_hot_keys,
+    lookup,
+    narrowed_to,
+)
 
 
 def skewed(spark, n_rows: int, hot_key: int | None = -1):
@@ -24,7 +30,8 @@ def largest_share(rows) -> float:
 def test_a_salted_lookup_equals_a_plain_join(spark, frame, how):
     rows = skewed(spark, 300).union(skewed(spark, 300, None)).union(skewed(spark, 300, -2))
     table = frame("key int, label string", (-1, "hot"), (1, "cold"), (None, "null"))
-    hot = find_hot_keys(rows, "key", rows_per_slice=10)
+    with setting(spark, ROWS_PER_SLICE, "10"):
+        hot = find_hot_keys(rows, "key")
     assert sorted(hot.values()) == [10, 10, 10]
     assert_same_rows(lookup(rows, table, "key", how, hot), rows.join(table, "key", how))
 
@@ -66,5 +73,6 @@ def test_ten_billion_row_pairs_are_judged_without_being_formed(spark):
 
 def test_keys_are_broadcast_only_below_the_bound(spark):
     table, wanted = spark.range(10), spark.range(3)
-    assert "BroadcastHashJoin" in physical_plan(narrowed_to(table, wanted, "id", 3))
-    assert narrowed_to(table, wanted, "id", MAX_BROADCAST_KEYS + 1) is table
+    with setting(spark, MAX_BROADCAST_KEYS, "3"):
+        assert "BroadcastHashJoin" in physical_plan(narrowed_to(table, wanted, "id", 3))
+        assert narrowed_to(table, wanted, "id", 4) is table

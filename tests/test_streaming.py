@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up_tables
-from tests.support import assert_matches_sql, assert_same_rows, cached_tables
+from tests.support import assert_matches_sql, assert_same_rows, cached_tables, sql_rows
 from tieout.jobs import streams, streams_sql
 from tieout.jobs.tables import POSTING_KEY, POSTING_VALUES, read_table, table_path
 from tieout.sources.files import Folder
@@ -88,6 +88,14 @@ def test_a_consumer_can_be_left_running(spark, odd_dir, tmp_path):
     assert_same_rows(replays.quarantined(), postings.exceptAll(keyed))
 
 
+def test_a_table_with_a_folder_per_portfolio_can_be_streamed(spark, odd_dir, tmp_path):
+    for name in ("legacy_accounts", "target_accounts", "portfolios"):
+        few = read_table(spark, odd_dir, name).where("portfolio_id <= 3")
+        few.write.partitionBy("portfolio_id").parquet(table_path(str(tmp_path), name))
+    expected = sql_rows(odd_dir, f"FROM ({streams_sql.MIGRATION_PROGRESS}) WHERE portfolio_id <= 3")
+    assert_same_rows(streams.stream_migration_progress(spark, str(tmp_path)), expected)
+
+
 def test_replays_without_a_time_are_recognised(spark, frame, tmp_path):
     replays = ReplayFilter(spark, "id", ["at"], "at", str(tmp_path))
     rows = [(1, None), (1, datetime(2025, 3, 1))]

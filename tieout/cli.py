@@ -19,6 +19,7 @@ from tieout.session import build_session
 from tieout.sources.stored import StoredTable
 
 EXIT_DIFFERENCES = 1
+EXIT_ERROR = 2
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -35,7 +36,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. Exits with 0 on success, 1 if tables differ and 2 on a usage error."""
+    """Run a command. Exits with 0 on success, 1 if tables differ and 2 on any error."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -44,6 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(options)
     except SchemaError as error:
         parser.error(str(error))
+    except Exception:
+        # Left uncaught it would exit with 1, which a scheduler would take for a finished run.
+        logging.getLogger(__name__).exception("the run did not finish")
+        return EXIT_ERROR
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -16,7 +16,7 @@ from tieout.jobs.tables import (
     read_table,
 )
 from tieout.modes import Mode
-from tieout.operators.audit import ANY_COLUMN, NULL_KEY, REPEATED, audit
+from tieout.operators.audit import ANY_COLUMN, NULL_KEY, REPEATED
 from tieout.operators.probes import Probe, ProbeReport, run_probes
 from tieout.operators.reports import verdicts_by_group
 from tieout.operators.verdict import FAILED, PASSED, SKIPPED, Result, reconcile
@@ -67,7 +67,7 @@ def validate_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient verdict for each portfolio, so that a bad one does not hide the others."""
     legacy, target = read_sides(spark, data_dir, "accounts")
     plan = plan_comparison(legacy, target, _PORTFOLIO_KEY, [ASSETS_RULE], mode=Mode.LENIENT)
-    return verdicts_by_group(audit(legacy, target, plan), "portfolio_id")
+    return verdicts_by_group(legacy, target, plan, "portfolio_id")
 
 
 def resumable_portfolio_signoff(
@@ -75,38 +75,35 @@ def resumable_portfolio_signoff(
 ) -> DataFrame:
     """Sign portfolios off strictly, wave by wave; a stopped run goes on with the unrecorded waves.
 
-    A wave's filter reaches the scans, so tables that are laid out by portfolio are read only once
-    over all waves. A portfolio without accounts passes.
+    A wave's filter reaches the scans, so tables that are laid out by portfolio are read in full
+    only once over all waves. A portfolio without accounts passes.
     """
     record = StoredTable(spark, output_dir or fresh_folder(spark, "signoff"))
     portfolios = read_table(spark, data_dir, "portfolios").select("portfolio_id", "wave")
-    legacy, target = read_sides(spark, data_dir, "accounts")
+    pending = portfolios.where(~F.col("wave").isin(record.steps()))
+    # The list of portfolios is short and does not grow with the accounts.
+    waves = dict(pending.groupBy("wave").agg(F.collect_list("portfolio_id")).collect())
+    if not waves and record.steps():
+        return record.read()
+
+    portfolio = F.col("portfolio_id")
+    is_pending = portfolio.isin([member for members in waves.values() for member in members])
+    legacy, target = (side.where(is_pending) for side in read_sides(spark, data_dir, "accounts"))
     plan = plan_comparison(legacy, target, _PORTFOLIO_KEY, [ASSETS_RULE])
-    verdicts = verdicts_by_group(audit(legacy, target, plan), "portfolio_id")
+    verdicts = verdicts_by_group(legacy, target, plan, "portfolio_id")
 
     def status(stage: str) -> Column:
         flag = F.col(f"{stage}_passed")
         return F.when(flag | F.isnull("passed"), PASSED).when(~flag, FAILED).otherwise(SKIPPED)
 
-    columns = [
-        "portfolio_id",
-        "wave",
+    judged = portfolios.join(verdicts, "portfolio_id", "left").select(
+        *portfolios.columns,
         *[status(stage).alias(f"{stage}_status") for stage in STAGES],
         F.coalesce("passed", F.lit(True)).alias("signed_off"),
-    ]
-
-    def sign_off(members: list[int]) -> DataFrame:
-        chosen = F.col("portfolio_id").isin(members)
-        judged = portfolios.where(chosen).join(verdicts.where(chosen), "portfolio_id", "left")
-        return judged.select(*columns)
-
-    # The list of portfolios is short and does not grow with the accounts.
-    waves = sorted(portfolios.groupBy("wave").agg(F.collect_list("portfolio_id")).collect())
-    finished = record.steps()
-    for wave, members in waves:
-        if wave not in finished:
-            record.append(sign_off(members), step=wave)
-    return record.read() if record.steps() else sign_off([])
+    )
+    for wave in sorted(waves):
+        record.append(judged.where(portfolio.isin(waves[wave])), step=wave)
+    return record.read() if waves else judged
 
 
 def probe_accounts(legacy: DataFrame, target: DataFrame, n: int = 100) -> ProbeReport:

@@ -31,7 +31,7 @@ TGT_MAX = "tgt_max"
 
 _RESERVED = {SRC, TGT, SOURCE_ROWS, TARGET_ROWS, SRC_MAX, TGT_MAX}
 # Repeats on both sides multiply, so a key counts as hot much earlier than in a lookup.
-_PAIRED_ROWS_PER_SLICE = 2_000
+_PAIRED_ROW_WEIGHT = 25
 
 
 def shared_columns(
@@ -128,8 +128,8 @@ def pair_rows(source: DataFrame, target: DataFrame, key: Key, num_partitions: in
     """
     key = key_names(key)
     ours, theirs = (side.where(key_is_complete(key)) for side in pack_sides(source, target, key))
-    hot_source = find_hot_keys(ours, key, _PAIRED_ROWS_PER_SLICE)
-    hot_target = find_hot_keys(theirs, key, _PAIRED_ROWS_PER_SLICE)
+    hot_source = find_hot_keys(ours, key, _PAIRED_ROW_WEIGHT)
+    hot_target = find_hot_keys(theirs, key, _PAIRED_ROW_WEIGHT)
     salts = []
     if hot_source:
         salts.append("_source_salt")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from tieout.functions.names import Key, key_names, quote_all
 from tieout.modes import Mode
 from tieout.operators.audit import Audit, audit
-from tieout.plans.checks import RULE, STAGES
-from tieout.plans.comparison import plan_comparison
+from tieout.operators.pairing import SOURCE_ROWS, TARGET_ROWS
+from tieout.operators.skew import narrowed_to
+from tieout.plans.checks import CONTENT, KEYS, RULE, STAGES
+from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.config import TablePair
 from tieout.plans.rule import BackfillRule
 from tieout.sources.readers import load_pair
 from tieout.sources.stored import StoredTable
-from tieout.sources.workspace import cached
+from tieout.sources.workspace import cached, checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -112,24 +114,45 @@ def reconcile_tables(spark: SparkSession, pairs: Sequence[TablePair], folder: st
     return reduce(DataFrame.unionByName, overviews)
 
 
-def verdicts_by_group(checked: Audit, group: Key) -> DataFrame:
-    """A three-stage verdict for each group of keys, all from the one pass of the audit.
+def verdicts_by_group(
+    source: DataFrame, target: DataFrame, plan: Comparison, group: Key
+) -> DataFrame:
+    """A three-stage verdict for each group of rows. ``group`` is part of the plan's key.
 
-    ``group`` is part of the audit's key. The result has the group, ``keys_passed``,
-    ``content_passed``, ``rule_passed``, a ``<check>_passed`` for each rule check, and ``passed``.
-    The flags after a failed stage are null.
+    The result has the group, ``keys_passed``, ``content_passed``, ``rule_passed``, a
+    ``<check>_passed`` for each rule check, and ``passed``. Flags after a failed stage are null.
+
+    The keys are checked at once, from the key columns alone. Whole rows are compared when the
+    result is used, and only for the groups that got that far.
     """
-    flags, reached = [], F.lit(True)
-    for stage in STAGES:
-        passed = F.bool_and(checked.passed(stage))
-        flags.append(F.when(reached, passed).alias(f"{stage}_passed"))
-        if stage == RULE:
-            flags += [
-                F.when(reached, F.count_if(~checked.outcome(RULE, check.name)) == 0).alias(
-                    f"{check.name}_passed"
-                )
-                for check in checked.checks
-                if check.stage == RULE
-            ]
-        reached = reached & passed
-    return checked.rows.groupBy(*quote_all(key_names(group))).agg(*flags, reached.alias("passed"))
+    group = key_names(group)
+    keys = audit(source, target, plan.limited_to([KEYS]))
+    groups = checkpointed(
+        keys.rows.groupBy(*quote_all(group)).agg(
+            F.bool_and(keys.passed(KEYS)).alias("keys_passed"),
+            (F.max(F.greatest(SOURCE_ROWS, TARGET_ROWS)) > 1).alias("has_repeats"),
+        )
+    )
+    sound = groups.where("keys_passed")
+    n_sound, n_repeating = sound.agg(F.count("*"), F.count_if("has_repeats")).first()
+    sides = [narrowed_to(table, sound, group, n_sound) for table in (source, target)]
+    checked = audit(*sides, replace(plan, repeats_pass=n_repeating > 0))
+
+    content_passed = F.bool_and(checked.passed(CONTENT))
+    rule_flags = {
+        RULE: F.bool_and(checked.passed(RULE)),
+        **{
+            check.name: F.count_if(~checked.outcome(RULE, check.name)) == 0
+            for check in plan.limited_to([RULE]).checks
+        },
+    }
+    later_stages = checked.rows.groupBy(*quote_all(group)).agg(
+        content_passed.alias("content_passed"),
+        *[F.when(content_passed, ok).alias(f"{name}_passed") for name, ok in rule_flags.items()],
+        F.lit(True).alias("keys_passed"),
+    )
+    return (
+        groups.drop("has_repeats")
+        .join(later_stages, [*group, "keys_passed"], "left")
+        .withColumn("passed", F.coalesce("rule_passed", F.lit(False)))
+    )

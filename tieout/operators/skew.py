@@ -2,6 +2,13 @@
 
 Most operators never meet this problem, because they aggregate a key's rows before shuffling
 them. These helpers are for the rest: joins in which every row has to come through on its own.
+
+Two session settings tune them. Neither changes any result.
+
+``spark.tieout.rowsPerSlice``
+    A key with more rows than this is hot, and is cut into slices of about this size.
+``spark.tieout.maxBroadcastKeys``
+    The most keys that are ever broadcast to filter a table.
 """
 
 from __future__ import annotations
@@ -16,11 +23,13 @@ from tieout.functions.names import Key, key_names, quote_all
 from tieout.functions.types import is_hashable, same_type
 from tieout.sources.readers import literal_table
 
-ROWS_PER_SLICE = 50_000
-MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_KEYS = 1_000_000
+ROWS_PER_SLICE = "spark.tieout.rowsPerSlice"
+MAX_BROADCAST_KEYS = "spark.tieout.maxBroadcastKeys"
+_DEFAULTS = {ROWS_PER_SLICE: "50000", MAX_BROADCAST_KEYS: "1000000"}
 
+_MAX_HOT_KEYS = 10_000
 _PROBES_PER_SLICE = 50
+_SLICES_PER_PARTITION = 4
 _HASH = "_key_hash"
 _SLICES = "_slices"
 _SALT = "_salt"
@@ -28,12 +37,14 @@ _SALT = "_salt"
 HotKeys = Mapping[int, int]
 
 
-def find_hot_keys(rows: DataFrame, key: Key, rows_per_slice: int = ROWS_PER_SLICE) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: Key, weight: int = 1) -> HotKeys:
     """The hashes of the keys with too many rows for one task, and how many slices each needs.
 
-    This runs a small job that estimates key sizes from a sample of the key columns. The answer
-    only decides where rows are sent: a key that it overlooks is still joined in full.
+    Each row counts ``weight`` times. This runs a small job that estimates key sizes from a sample
+    of the key columns. The answer only decides where rows are sent: a key that it overlooks is
+    still joined in full.
     """
+    rows_per_slice = _setting(rows, ROWS_PER_SLICE) / weight
     fraction = min(1.0, _PROBES_PER_SLICE / rows_per_slice)
     probes_per_slice = fraction * rows_per_slice
     hottest = (
@@ -43,9 +54,15 @@ def find_hot_keys(rows: DataFrame, key: Key, rows_per_slice: int = ROWS_PER_SLIC
         .count()
         .where(F.col("count") > probes_per_slice)
         .orderBy(F.desc("count"), _HASH)
-        .take(MAX_HOT_KEYS)
+        .take(_MAX_HOT_KEYS)
     )
-    return {key_hash: math.ceil(probes / probes_per_slice) for key_hash, probes in hottest}
+    most = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {key_hash: min(most, math.ceil(n / probes_per_slice)) for key_hash, n in hottest}
+
+
+def hot_keys_if_large(rows: DataFrame, key: Key, n_rows: int) -> HotKeys:
+    """:func:`find_hot_keys`, without the job if all ``n_rows`` fit into one slice anyway."""
+    return find_hot_keys(rows, key) if n_rows > _setting(rows, ROWS_PER_SLICE) else {}
 
 
 def lookup(
@@ -105,6 +122,19 @@ def split_hot_keys(
     return _deal_hot_keys(rows, key, hot, salt), copied
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame, key: Key, n_wanted: int) -> DataFrame:
+    """``table``, or just its rows with a key of ``wanted`` if those keys are few enough.
+
+    Put before a join with ``wanted``, this keeps a large table from being shuffled for the sake
+    of a small batch. ``n_wanted`` is the counted number of wanted rows, which bounds the
+    broadcast.
+    """
+    if n_wanted > _setting(table, MAX_BROADCAST_KEYS):
+        return table
+    key = key_names(key)
+    return table.join(F.broadcast(wanted.select(*quote_all(key))), key, "left_semi")
+
+
 def _deal_hot_keys(rows: DataFrame, key: Key, hot: HotKeys, salt: str) -> DataFrame:
     """``rows`` with a ``salt`` column that spreads each hot key evenly and is 0 for the others.
 
@@ -121,22 +151,8 @@ def _deal_hot_keys(rows: DataFrame, key: Key, hot: HotKeys, salt: str) -> DataFr
     )
 
 
-def narrowed_to(table: DataFrame, wanted: DataFrame, key: Key, n_wanted: int) -> DataFrame:
-    """``table``, or just its rows with a key of ``wanted`` if those keys are few enough.
-
-    Put before a join with ``wanted``, this keeps a large table from being shuffled for the sake
-    of a small batch. ``n_wanted`` is the counted number of wanted rows, which bounds the
-    broadcast.
-    """
-    if n_wanted > MAX_BROADCAST_KEYS:
-        return table
-    key = key_names(key)
-    return table.join(F.broadcast(wanted.select(*quote_all(key))), key, "left_semi")
-
-
-def hot_keys_if_large(rows: DataFrame, key: Key, n_rows: int) -> HotKeys:
-    """:func:`find_hot_keys`, without the job if all ``n_rows`` fit into one slice anyway."""
-    return find_hot_keys(rows, key) if n_rows > ROWS_PER_SLICE else {}
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, _DEFAULTS[name]))
 
 
 def _key_hash(key: Key) -> Column:
@@ -144,7 +160,7 @@ def _key_hash(key: Key) -> Column:
 
 
 def _with_slice_count(rows: DataFrame, key_hash: Column, hot: HotKeys) -> DataFrame:
-    # At most MAX_HOT_KEYS rows of two numbers.
+    # At most _MAX_HOT_KEYS rows of two numbers.
     slices = literal_table(rows.sparkSession, list(hot.items()), f"{_HASH} long, {_SLICES} long")
     return (
         rows.withColumn(_HASH, key_hash)

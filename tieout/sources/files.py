@@ -19,6 +19,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(self.path).getFileSystem(settings)
 
+    def exists(self) -> bool:
+        """Whether there is a folder at this path, and not a file or nothing."""
+        return self._system.isDirectory(self._hadoop_path(self.path))
+
     def path_of(self, name: str) -> str:
         """The full path of ``name``."""
         return f"{self.path}/{name}"

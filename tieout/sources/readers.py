@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tieout.sources.files import Folder
+
 
 @dataclass(frozen=True)
 class Location:
@@ -55,8 +57,10 @@ def load_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Folder(spark, path).exists():
+        return reader.parquet(path)
     # The file source rejects the path of a single file but takes a pattern that matches one.
-    folder, separator, name = path.rstrip("/").rpartition("/")
+    folder, separator, name = path.rpartition("/")
     return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 
