@@ -6,8 +6,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.support import assert_same_rows, sql_rows
-from tieout.jobs import estimates
-from tieout.jobs.tables_sql import ACCOUNTS, POSTINGS, VALUE_COLUMNS
+from tieout.jobs import estimates, estimates_sql
 
 
 @pytest.fixture(params=["large_dir", "odd_dir", "empty_dir"])
@@ -16,11 +15,7 @@ def data_dir(request) -> str:
 
 
 def test_key_overlap(spark, data_dir):
-    [(*exact, shared)] = sql_rows(
-        data_dir,
-        f"""{POSTINGS} SELECT count(*) FILTER (legacy_rows > 0), count(*) FILTER (target_rows > 0),
-          count(*), count(*) FILTER (legacy_rows * target_rows > 0) FROM keys WHERE complete""",
-    )
+    [(*exact, shared)] = sql_rows(data_dir, estimates_sql.EXACT_KEY_OVERLAP)
     [found] = estimates.approx_key_overlap(spark, data_dir).collect()
     assert list(found[:3]) == pytest.approx(exact, rel=0.02, abs=2)
     assert abs(found.shared_keys - shared) <= max(4, 0.04 * exact[2])
@@ -29,23 +24,14 @@ def test_key_overlap(spark, data_dir):
 
 def test_column_cardinalities(spark, data_dir):
     found = estimates.approx_column_cardinality(spark, data_dir).collect()
-    assert len(found) == 16
-    for side, column, n_filled, approx_distinct in found:
-        [(filled, distinct)] = sql_rows(
-            data_dir, f"SELECT count({column}), count(DISTINCT {column}) FROM {side}_postings"
-        )
-        assert n_filled == filled
+    exact = sql_rows(data_dir, estimates_sql.EXACT_CARDINALITIES)
+    assert_same_rows([row[:3] for row in found], [row[:3] for row in exact])
+    for (*_, approx_distinct), (*_, filled, distinct) in zip(sorted(found), sorted(exact)):
         assert approx_distinct == pytest.approx(distinct, rel=0.05, abs=min(2, filled))
 
 
 def test_asset_quantiles(spark, data_dir):
-    exact = sql_rows(
-        data_dir,
-        f"""{ACCOUNTS} SELECT portfolio_id, side, list_sort(list(e.assets_amount)) FROM (
-          SELECT portfolio_id, 'expected' AS side, unnest(expected) AS e FROM legacy
-          UNION ALL SELECT portfolio_id, 'target', unnest(assets) FROM target)
-        WHERE e.assets_amount IS NOT NULL GROUP BY ALL""",
-    )
+    exact = sql_rows(data_dir, estimates_sql.SORTED_ASSET_AMOUNTS)
     amounts = {(portfolio, side): values for portfolio, side, values in exact}
     found = estimates.approx_asset_quantiles(spark, data_dir).collect()
     assert len(found) == len(estimates.PERCENTILES) * len(amounts)
@@ -57,11 +43,10 @@ def test_asset_quantiles(spark, data_dir):
 
 
 def test_sampled_mismatch_rates(spark, data_dir):
-    rates = ", ".join(f"avg(('{name}' IN differing)::INT)" for name in VALUE_COLUMNS)
-    [(n_pairs, *exact)] = sql_rows(data_dir, f"{POSTINGS} SELECT count(*), {rates} FROM pairs")
-    found = estimates.sampled_mismatch_rates(spark, data_dir).collect()
-    assert tuple(row.column_name for row in found) == VALUE_COLUMNS
-    for (_, n, n_different, rate), p in zip(found, exact):
+    exact = sorted(sql_rows(data_dir, estimates_sql.EXACT_MISMATCH_RATES))
+    found = sorted(estimates.sampled_mismatch_rates(spark, data_dir).collect())
+    assert [row[0] for row in found] == [row[0] for row in exact]
+    for (_, n, n_different, rate), (_, n_pairs, p) in zip(found, exact):
         assert abs(n - n_pairs / 10) <= 1.5 * math.sqrt(n_pairs) + 1
         assert rate == (n_different / n if n else None)
         assert n == 0 or abs(rate - p) <= 5 * math.sqrt(p * (1 - p) / n) + 3 / n
@@ -69,11 +54,7 @@ def test_sampled_mismatch_rates(spark, data_dir):
 
 
 def test_the_screen_raises_no_false_alarm_and_overlooks_little(spark, data_dir):
-    missing = sql_rows(
-        data_dir,
-        """SELECT DISTINCT acct_id, posting_seq, posted_ts, amount
-        FROM legacy_postings ANTI JOIN target_postings USING (acct_id, posting_seq)""",
-    )
+    missing = sql_rows(data_dir, estimates_sql.MISSING_POSTINGS)
     found = estimates.screen_missing_postings(spark, data_dir).collect()
     assert len(set(found)) == len(found) and set(found) <= set(missing)
     assert len(missing) - len(found) <= 0.02 * len(missing) + 3

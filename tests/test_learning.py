@@ -10,38 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_rows
 from tieout import StoredTable
-from tieout.jobs import models
+from tieout.jobs import models, models_sql
 from tieout.jobs.renumberings_sql import RENUMBERED_KEY_STATUS
-from tieout.jobs.tables_sql import ACCOUNTS
 from tieout.learning.classifier import score, train_and_score
 from tieout.learning.linkage import relink
 from tieout.learning.segments import failure_segments
 
-# For each model: account, label, split, and the group whose train share is the baseline's score.
 EXAMPLES = {
-    models.learn_mismatch_triage: f"""{ACCOUNTS}
-        SELECT acct_id, is_defect,
-          CASE WHEN is_defect IS NULL THEN 'unlabelled'
-            WHEN reviewed_ts < '2025-04-16' THEN 'train' ELSE 'test' END,
-          differing::VARCHAR
-        FROM pairs LEFT JOIN (
-          FROM pair_reviews WHERE is_defect IS NOT NULL QUALIFY
-            row_number() OVER (PARTITION BY acct_id ORDER BY reviewed_ts DESC, review_id DESC) = 1
-        ) USING (acct_id) WHERE len(differing) > 0""",
-    models.learn_defect_risk: f"""{ACCOUNTS}
-        SELECT acct_id, len(differing) > 0,
-          CASE WHEN differing IS NULL THEN 'unlabelled'
-            WHEN acct_id % 5 = 0 THEN 'test' ELSE 'train' END,
-          portfolio_id
-        FROM legacy LEFT JOIN pairs USING (acct_id) WHERE acct_id IS NOT NULL AND n_rows = 1""",
+    models.learn_mismatch_triage: models_sql.TRIAGE_EXAMPLES,
+    models.learn_defect_risk: models_sql.RISK_EXAMPLES,
 }
 
-CANDIDATES = f"""{ACCOUNTS},
-    candidates AS (
-      SELECT acct_id, legacy_rows = 1 AS missing, holder_id, open_date, address.street
-      FROM (FROM legacy UNION ALL BY NAME SELECT * EXCLUDE (income) FROM target)
-      JOIN keys USING (acct_id) WHERE legacy_rows + target_rows = 1)"""
-
 
 def roc_auc(scored: list[tuple[float, bool]]) -> float:
     negatives = sorted(value for value, label in scored if not label)
@@ -93,13 +72,8 @@ def test_only_train_labels_are_learned_and_the_stored_model_agrees(spark, frame,
 def test_every_evident_match_is_relinked_and_no_account_twice(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = models.relink_unmatched_accounts(spark, data_dir).collect()
-    missing = sql_rows(data_dir, f"{CANDIDATES} SELECT acct_id FROM candidates WHERE missing")
-    evident = sql_rows(
-        data_dir,
-        f"""{CANDIDATES} SELECT min(acct_id) FILTER (missing), min(acct_id) FILTER (NOT missing)
-        FROM candidates WHERE holder_id IS NOT NULL AND open_date IS NOT NULL AND street IS NOT NULL
-        GROUP BY holder_id, open_date, street HAVING count(*) = 2 AND count_if(missing) = 1""",
-    )
+    missing = sql_rows(data_dir, models_sql.ACCOUNTS_TO_RELINK)
+    evident = sql_rows(data_dir, models_sql.EVIDENT_LINKS)
     links = {row[:2] for row in found if row.score is not None}
     assert_same_rows([row[:1] for row in found], missing)
     assert set(evident) <= links

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tieout.functions.elements import element_count
 from tieout.jobs.tables import (
@@ -56,8 +55,7 @@ def migrate_applications(
     Their assets get the full record layout, with null in the fields that nothing feeds.
     """
     legacy = read_table(spark, data_dir, "legacy_applications")
-    no_assets = F.lit(None).cast(T.ArrayType(ASSET_RECORD))
-    migrated = backfill(legacy.withColumn("assets", no_assets), ASSETS_RULE, "rule_case")
+    migrated = backfill(legacy, ASSETS_RULE, case_column="rule_case", record=ASSET_RECORD)
     table = StoredTable(spark, output_dir or fresh_folder(spark, "migrated-applications"))
     stored = table.replace(migrated.drop("income"))
     return stored.select(APPLICATION_KEY, "rule_case", *asset_figures())

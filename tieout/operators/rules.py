@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.functions.canonical import canonical
 from tieout.functions.names import Key, key_names, named, quote_all
@@ -18,14 +19,20 @@ from tieout.plans.comparison import plan_comparison
 from tieout.plans.rule import DERIVE, EMPTY, KEEP, BackfillRule, require_record_array
 
 
-def backfill(source: DataFrame, rule: BackfillRule, case_column: str | None = None) -> DataFrame:
+def backfill(
+    source: DataFrame,
+    rule: BackfillRule,
+    case_column: str | None = None,
+    record: T.StructType | None = None,
+) -> DataFrame:
     """``source`` with the rule's column as a correct migration leaves it; it is never null.
 
     Works row by row, on batches and streams alike, and changes nothing when applied again.
-    ``case_column`` names an added column that says which case each row was in.
+    ``case_column`` names an added column that says which case each row was in. ``record`` is the
+    layout of the elements, if it is to be other than the kept and the mapped fields.
     """
     fitted = rule.on(source)
-    columns = {rule.column: fitted.expected()}
+    columns = {rule.column: fitted.expected(None if record is None else T.ArrayType(record))}
     if case_column is not None:
         columns[case_column] = fitted.case()
     return source.withColumns(columns)
