@@ -38,11 +38,11 @@ def test_a_step_is_written_only_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
-    for step, start in [(-1, 0), (4, 10), (4, 20)]:
-        table.append(spark.range(start, start + 1), step)
+    for step, offered, kept in [(-1, 0, 0), (4, 10, 10), (4, 20, 10)]:
+        assert ids(table.append(spark.range(offered, offered + 1), step)) == [kept]
     reopened = StoredTable(spark, str(tmp_path))
     assert (reopened.steps(), ids(reopened.read())) == ([-1, 4], [0, 10])
-    assert (ids(reopened.read(before=4)), ids(reopened.read_step(4))) == ([0], [10])
+    assert ids(reopened.read(before=4)) == [0]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -74,8 +74,7 @@ def repair_target_assets(
     copy, log = StoredTable(spark, f"{folder}/accounts"), StoredTable(spark, f"{folder}/fixes")
     accounts = copy.read() if copy.steps() else target
 
-    log.append(rule_fixes(legacy, accounts, ACCOUNT_KEY, ASSETS_RULE))
-    fixes = log.read_step(log.steps()[-1])
+    fixes = log.append(rule_fixes(legacy, accounts, ACCOUNT_KEY, ASSETS_RULE))
     repaired = copy.replace(update_columns(accounts, fixes, ACCOUNT_KEY, ["assets"]))
 
     _require_none(rule_violations(legacy, repaired, ACCOUNT_KEY, ASSETS_RULE), ACCOUNT_KEY)

@@ -54,9 +54,11 @@ def count_content_failures(
     rows = side(source, True).union(side(target, False)).withColumn("_block", F.xxhash64("_exact"))
     is_source, own, other = F.col("_is_source"), F.col("_filled"), F.col("_other_filled")
     patterns = rows.select(
-        *key, "_block", (~is_source).alias("_is_source"), own.alias("_other_filled")
+        *key, "_block", is_source.alias("_other_is_source"), own.alias("_other_filled")
     ).distinct()
-    met = lookup(rows, patterns, [*plan.key, "_block", "_is_source"], "inner")
+    met = lookup(rows, patterns, [*plan.key, "_block"], "inner").where(
+        is_source != F.col("_other_is_source")
+    )
 
     in_common = [
         F.when(other[i], named("_wildcards", check.name)).alias(f"_common_{i}")
@@ -65,7 +67,7 @@ def count_content_failures(
     both_patterns = F.when(is_source, F.concat(own, other)).otherwise(F.concat(other, own))
     n_pairs = F.count_if(is_source) * F.count_if(~is_source)
     matching = (
-        met.groupBy(*key, "_exact", both_patterns.alias("_patterns"), *in_common)
+        met.groupBy(*key, "_block", "_exact", both_patterns.alias("_patterns"), *in_common)
         .agg(n_pairs.alias("_n_matching"))
         .groupBy(*key)
         .agg(F.sum("_n_matching").alias("_n_matching"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
@@ -131,26 +131,17 @@ def reconcile(
     """
     started = time.perf_counter()
     plan = plan_comparison(source, target, key, rules, exclude, mode)
-
-    def run(stages: Sequence[str], checks: Comparison) -> list[StageResult]:
-        return _run_stages(source, target, checks.limited_to(stages), stages, num_partitions)
-
-    if fail_fast or separate_rules:
-        [keys] = run([KEYS], replace(plan, repeats_pass=False))
-        if plan.repeats_pass and keys.status != ERROR:
-            # Where no key repeats, the later stages can take the cheaper way of pairing rows.
-            plan = replace(plan, repeats_pass=not keys.check_passed(REPEATED))
-            keys = _judge({name: check for name, check in keys.checks.items() if name != REPEATED})
-        results = [keys]
-        for stages in [[CONTENT], [RULE]] if separate_rules else [[CONTENT, RULE]]:
-            if not fail_fast or results[-1].passed:
-                results += run(stages, plan)
+    if separate_rules:
+        passes = [[KEYS], [CONTENT], [RULE]]
     else:
-        results = run(STAGES, plan)
-
-    statuses = [stage.status for stage in results]
-    if fail_fast and FAILED in statuses:
-        results = results[: statuses.index(FAILED) + 1]
+        passes = [[KEYS], [CONTENT, RULE]] if fail_fast else [list(STAGES)]
+
+    results: list[StageResult] = []
+    for finished in _run_passes(source, target, plan, passes, num_partitions):
+        results += finished
+        if fail_fast and not all(stage.passed for stage in finished):
+            results = _up_to_first_failure(results)
+            break
     results += [StageResult(SKIPPED)] * (len(STAGES) - len(results))
 
     result = Result(*results, plan.source_only, plan.target_only, time.perf_counter() - started)
@@ -158,6 +149,27 @@ def reconcile(
     return result
 
 
+def _run_passes(
+    source: DataFrame,
+    target: DataFrame,
+    plan: Comparison,
+    passes: Sequence[list[str]],
+    num_partitions: int,
+) -> Iterator[list[StageResult]]:
+    """The results of each pass's stages. A pass runs only when its results are asked for."""
+    for stages in passes:
+        if stages != [KEYS] or not plan.repeats_pass:
+            yield _run_stages(source, target, plan, stages, num_partitions)
+            continue
+        # Repeats are counted even though they pass: without any, rows can be paired more cheaply.
+        counting = replace(plan, repeats_pass=False)
+        [keys] = _run_stages(source, target, counting, stages, num_partitions)
+        if keys.check_passed(REPEATED):
+            plan = counting
+        checks = {name: check for name, check in keys.checks.items() if name != REPEATED}
+        yield [keys if keys.status == ERROR else _judge(checks)]
+
+
 def _run_stages(
     source: DataFrame,
     target: DataFrame,
@@ -165,6 +177,7 @@ def _run_stages(
     stages: Sequence[str],
     num_partitions: int,
 ) -> list[StageResult]:
+    plan = plan.limited_to(stages)
     if KEYS not in stages and not plan.checks:
         return [StageResult(PASSED) for _ in stages]
     try:
@@ -184,6 +197,11 @@ def _judge(checks: Mapping[str, CheckResult]) -> StageResult:
     return StageResult(FAILED if any(c.n_failed for c in checks.values()) else PASSED, checks)
 
 
+def _up_to_first_failure(results: list[StageResult]) -> list[StageResult]:
+    statuses = [stage.status for stage in results]
+    return results[: statuses.index(FAILED) + 1] if FAILED in statuses else results
+
+
 def describe_error(error: Exception) -> str:
     """The first line of a Spark error, without its stack trace."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

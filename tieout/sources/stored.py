@@ -37,16 +37,21 @@ class StoredTable:
     """A table that changes in whole, numbered steps.
 
     Writing a step that is already there does nothing. Jobs number their steps by micro-batch,
-    wave or day, which makes them safe to run again after a stop.
+    wave or day, which makes them safe to run again after a stop. An object sees the steps that
+    were finished when it was made, and those that it writes itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._parts: dict[int, _Part] = {}
+        for name in self._folder.names_in(_COMMITS):
+            step, kind, _ = name.rsplit("-", 2)
+            self._parts.setdefault(int(step), _Part(int(step), kind, name))
 
     def steps(self) -> list[int]:
         """The finished steps, in ascending order."""
-        return [part.step for part in self._parts()]
+        return sorted(self._parts)
 
     def folders(self, before: int | None = None) -> list[str]:
         """The Parquet folders that make up the table, for tools that read it directly."""
@@ -54,15 +59,14 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a step."""
-        return self._read(self._live_parts(before))
-
-    def read_step(self, step: int) -> DataFrame:
-        """The rows that one step wrote."""
-        return self._read([part for part in self._parts() if part.step == step])
+        parts = self._live_parts(before)
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path} yet")
+        return self._read(parts)
 
-    def append(self, rows: DataFrame, step: int | None = None) -> None:
-        """Add ``rows`` as the given step, or as the next one."""
-        self._write(rows, step, _ADDED)
+    def append(self, rows: DataFrame, step: int | None = None) -> DataFrame:
+        """Add ``rows`` as the given step or as the next one, and return them as read back."""
+        return self._read([self._write(rows, step, _ADDED)])
 
     def replace(
         self, rows: DataFrame, step: int | None = None, partition_by: Sequence[str] = ()
@@ -71,42 +75,33 @@ class StoredTable:
 
         The version before stays readable. Older ones are removed if this object wrote them.
         """
-        previous = self._live_parts(step)
-        self._write(rows, step, _FULL, partition_by)
-        for part in self._parts() if previous else ():
-            if part.step < previous[0].step:
+        written = self._write(rows, step, _FULL, partition_by)
+        oldest_needed = min([written, *self._live_parts(before=written.step)])
+        for part in self._parts.values():
+            if part < oldest_needed:
                 self._folder.discard(part.name)
-        return self.read()
+        return self._read([written])
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError(f"nothing has been written to {self._folder.path} yet")
         schema = json.loads(self._folder.read_text(f"{parts[-1].name}/{_SCHEMA}"))
         reader = self._spark.read.schema(T.StructType.fromJson(schema))
         return reader.parquet(*[self._folder.path_of(part.name) for part in parts])
 
     def _write(
         self, rows: DataFrame, step: int | None, kind: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        finished = self.steps()
-        if step in finished:
-            return
+    ) -> _Part:
         if step is None:
-            step = max(finished, default=-1) + 1
-        part = _Part(step, kind, f"{step:010d}-{kind}-{uuid.uuid4().hex}")
-        self._folder.write(part.name, rows, partition_by)
-        self._folder.create(f"{part.name}/{_SCHEMA}", rows.schema.json())
-        self._folder.create(f"{_COMMITS}/{part.name}")
-
-    def _parts(self) -> list[_Part]:
-        by_step: dict[int, _Part] = {}
-        for name in self._folder.names_in(_COMMITS):
-            step, kind, _ = name.rsplit("-", 2)
-            by_step.setdefault(int(step), _Part(int(step), kind, name))
-        return sorted(by_step.values())
+            step = max(self._parts, default=-1) + 1
+        if step not in self._parts:
+            name = f"{step:010d}-{kind}-{uuid.uuid4().hex}"
+            self._folder.write(name, rows, partition_by)
+            self._folder.create(f"{name}/{_SCHEMA}", rows.schema.json())
+            self._folder.create(f"{_COMMITS}/{name}")
+            self._parts[step] = _Part(step, kind, name)
+        return self._parts[step]
 
     def _live_parts(self, before: int | None) -> list[_Part]:
-        parts = [part for part in self._parts() if before is None or part.step < before]
+        parts = [self._parts[step] for step in self.steps() if before is None or step < before]
         last_full = max((i for i, part in enumerate(parts) if part.kind == _FULL), default=0)
         return parts[last_full:]
 

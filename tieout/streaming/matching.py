@@ -14,6 +14,8 @@ from tieout.operators.skew import hot_keys_if_large, lookup, narrowed_to
 from tieout.sources.stored import MergedTable, StoredTable
 from tieout.sources.workspace import cached
 
+_EVENT = ("sent_at", "sent_value")
+
 
 class ArrivalMatcher:
     """Keeps one outcome per source key, whichever of the two feeds delivers first.
@@ -60,10 +62,11 @@ class ArrivalMatcher:
             earlier = self._outcomes.changes.read(before=step).select(*quote_all(events.columns))
             known = events.unionByName(narrowed_to(earlier, arrivals, self._key, n_arrivals))
 
+        known = known.groupBy(*key).agg(*[F.max(name).alias(name) for name in _EVENT])
         hot = hot_keys_if_large(arrivals, self._key, n_arrivals)
         sent_at = F.col("sent_at")
         in_time = F.col("moment").between(sent_at, sent_at + interval_of(self._deadline))
-        with cached(lookup(arrivals, known.distinct(), self._key, hot=hot)) as joined:
+        with cached(lookup(arrivals, known, self._key, hot=hot)) as joined:
             ahead = joined.where(F.isnull(sent_at)).select(*key, "moment", "value")
             self._waiting.replace(ahead, step)
             matches = joined.where(in_time).select(
@@ -82,7 +85,7 @@ class ArrivalMatcher:
         return self._outcomes.read()
 
     def _best_outcome(self, outcomes: DataFrame) -> DataFrame:
-        return outcomes.groupBy(*quote_all(self._key), "sent_at", "sent_value").agg(
+        return outcomes.groupBy(*quote_all(self._key), *_EVENT).agg(
             F.bool_or("value_agrees").alias("value_agrees"),
             F.min("first_arrived_at").alias("first_arrived_at"),
         )

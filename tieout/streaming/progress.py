@@ -46,10 +46,8 @@ class ProgressTracker:
             changes = changes.unionByName(opening, allowMissingColumns=True)
 
         expected = narrowed_to(self._expected, arrived, self._member, n_rows).distinct()
-        self._seen.append(
-            fresh.join(expected.withColumn("expected", F.lit(True)), self._member, "left"), step
-        )
-        counted = self._seen.read_step(step).select(
+        marked = fresh.join(expected.withColumn("expected", F.lit(True)), self._member, "left")
+        counted = self._seen.append(marked, step).select(
             self._group,
             F.isnotnull("expected").cast("int").alias("n_arrived"),
             F.isnull("expected").cast("int").alias("n_unexpected"),
