@@ -1,5 +1,7 @@
 """Strict reading of JSON payloads. The payloads are made up, and most are broken on purpose."""
 
+import json
+import random
 from datetime import datetime
 
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ MALFORMED = [
     '{"items":[]}{"items":[]}',
     '{"items":[{"n":NaN}]}',
     '{"items":[{"n":01}]}',
+    '{"items":[],"other":"\\x"}',
+    '{"items":[],"other":[1 2]}',
     '{"items":[{"name":"line\nbreak"}]}',
 ]
 NO_RECORDS = [
@@ -33,14 +37,22 @@ NO_RECORDS = [
     '{"items":null}',
     '{"items":"[]"}',
     '{"items":{}}',
+    '{"items":""}',
+    '{"items":[""]}',
     '{"items":[{},null]}',
     '{"items":[{},1]}',
     '{"items":["{}"]}',
     '{"items":[[{}]]}',
     '{"inner":{"items":[]}}',
+    '{"items":{"items":[]}}',
+    '{"items":[1,{"items":[]}]}',
+    '{"items":[1,2,[]]}',
+    '{"items":[1,"items",[{}]]}',
+    '{"items":[[[]],[]]}',
 ]
 BAD_FIELDS = [
     '"n":"1"',
+    '"n":""',
     '"n":1.0',
     '"n":1e2',
     '"n":true',
@@ -58,6 +70,7 @@ BAD_FIELDS = [
     '"at":"2025-03-01T23:59:60"',
 ]
 ACCEPTED = {
+    '{"mark":[1],"x":1,"x":2,"items":[{"n":1,"n":2,"name":7}]}': [("7", 2, None)],
     ' {\n"other" : {"x":1e999}, "items" : [ ] } ': [],
     '{"items":[{},{"n":null,"at":null,"N":"x"}]}': [(None, None, None)] * 2,
     '{"items":[{"at":"2025-03-09T02:30:00.000001","n":-9223372036854775808,"name":" \\u00e9"}]}': [
@@ -76,3 +89,40 @@ def test_each_payload_gets_the_first_status_that_applies(frame):
     payloads = frame("payload string", *[(payload,) for payload in expected]).repartition(2)
     parsed = parse_records(payloads, "payload", "items", RECORD).collect()
     assert {row.payload: (row.status, row.records) for row in parsed} == expected
+
+
+def random_value(draw: random.Random, depth: int):
+    kind = draw.random()
+    if depth and kind < 0.35:
+        return [random_value(draw, depth - 1) for _ in range(draw.randrange(3))]
+    if depth and kind < 0.8:
+        names = draw.sample(["items", "name", "n", "other"], draw.randrange(3))
+        return {name: random_value(draw, depth - 1) for name in names}
+    return draw.choice([None, True, 1, -(2**63), 2**63, 1.0, "", "1", "items", "]}"])
+
+
+def status_by_python(payload: str) -> str:
+    try:
+        document = json.loads(payload)
+    except ValueError:
+        return "malformed"
+    if not isinstance(document, dict):
+        return "malformed"
+    items = document.get("items")
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        return "no_records"
+    numbers = [item["n"] for item in items if item.get("n") is not None]
+    fitting = all(type(number) is int and -(2**63) <= number < 2**63 for number in numbers)
+    return "accepted" if fitting else "bad_field"
+
+
+def test_random_payloads_are_judged_as_by_the_python_parser(frame):
+    draw, payloads = random.Random(1), set()
+    for _ in range(3000):
+        items = [random_value(draw, 3) for _ in range(draw.randrange(3))]
+        text = json.dumps({"items": items} if draw.random() < 0.6 else random_value(draw, 4))
+        cut = draw.randrange(len(text))
+        payloads |= {text, text[:cut] + draw.choice(["", "]", "}", ","]) + text[cut + 1 :]}
+    table = frame("payload string", *[(payload,) for payload in payloads])
+    parsed = parse_records(table, "payload", "items", RECORD).collect()
+    assert [row[:2] for row in parsed if row.status != status_by_python(row.payload)] == []

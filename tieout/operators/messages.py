@@ -14,6 +14,7 @@ MALFORMED = "malformed"
 NO_RECORDS = "no_records"
 BAD_FIELD = "bad_field"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
@@ -23,10 +24,11 @@ def parse_records(
     """``messages`` with a ``status`` and, if that is ``accepted``, the typed ``records``.
 
     A payload is a JSON object with an array of objects under ``array_key``. Unknown keys are
-    ignored and absent fields are null. Otherwise the status is the first of:
+    ignored, absent fields are null, and of a repeated key the last value counts. Otherwise the
+    status is the first of:
 
     ``malformed``
-        It is null, is not exactly one JSON object, or repeats a key and so has no one meaning.
+        It is null, or is not exactly one complete JSON object.
     ``no_records``
         The key is absent or holds something other than an array of objects.
     ``bad_field``
@@ -34,15 +36,9 @@ def parse_records(
         time written like ``2025-03-01T08:05:00.25``, or another field does not fit its type.
     """
     text = named(payload)
-    # Spark's parser stops after the first value and ignores what follows. With the payload's own
-    # hash placed behind it, the parser gets there only if nothing is in between.
-    end_mark = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    reached_end = F.try_variant_get("_wrapped", "$[1]", "bigint") == end_mark
-    document = F.try_variant_get("_wrapped", "$[0]", "map<string,variant>")
-
-    raw_type = T.StructType([T.StructField(field.name, T.VariantType()) for field in record_type])
-    raw = F.try_element_at("_document", F.lit(array_key)).try_cast(T.ArrayType(raw_type))
+    # Fields are read as variants first, which keep the JSON type that a typed read would blur.
+    raw_record = T.StructType([T.StructField(field.name, T.VariantType()) for field in record_type])
+    raw = F.from_json(text, T.StructType().add(array_key, T.ArrayType(raw_record)))[array_key]
 
     def has_bad_field(record: Column) -> Column:
         return any_of(_is_unfit(record[field.name], field.dataType) for field in record_type)
@@ -51,21 +47,31 @@ def parse_records(
         return F.struct(*[record[f.name].try_cast(f.dataType).alias(f.name) for f in record_type])
 
     status = (
-        F.when(F.isnull("_document"), MALFORMED)
+        F.when(~_is_json_object(text), MALFORMED)
         .when(F.isnull("_raw") | F.exists("_raw", F.isnull), NO_RECORDS)
         .when(F.exists("_raw", has_bad_field), BAD_FIELD)
         .otherwise(ACCEPTED)
     )
     records = F.when(F.col("status") == ACCEPTED, F.transform("_raw", typed))
     return (
-        messages.withColumn("_wrapped", wrapped)
-        .withColumn("_document", F.when(reached_end, document))
-        .withColumn("_raw", raw)
+        messages.withColumn("_raw", raw)
         .withColumn("status", status)
         .select(*quote_all(messages.columns), "status", records.alias("records"))
     )
 
 
+def _is_json_object(text: Column) -> Column:
+    # Spark's parser stops after the first value and ignores what follows. With a mark made of the
+    # text's own hash placed behind it, the parser gets there only if nothing is in between.
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    objects = F.from_json(wrapped, "array<struct<mark:string>>", _STANDARD_JSON)
+    in_place = F.transform(
+        objects, lambda item, i: F.when(i == 0, F.isnotnull(item)).otherwise(item["mark"] == mark)
+    )
+    return F.equal_null(in_place, F.lit([True, True]))
+
+
 def _is_unfit(value: Column, dtype: T.DataType) -> Column:
     """Whether a JSON value is there and not of ``dtype``. A cast alone would take "7" or 7.5."""
     fits = F.isnotnull(value.try_cast(dtype))
