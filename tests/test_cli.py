@@ -54,6 +54,11 @@ def test_the_example_configuration_can_be_read():
     assert (accounts.rules[0].column, postings.source.format) == ("assets", "csv")
 
 
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.available_jobs() if f"**`{name}`**" not in catalogue] == []
+
+
 def test_a_pair_cannot_write_outside_the_report_folder():
     with pytest.raises(ValueError, match="name of a folder"):
         TablePair("../elsewhere", "source", "target", "id")

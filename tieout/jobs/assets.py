@@ -102,7 +102,11 @@ def qualification_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_rule_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each paired account its case, and show those that the lenient check never examines."""
+    """Give each paired account its case, and show those that the lenient check never examines.
+
+    ``lenient_case`` is ``unchecked`` where null income, or an amount of unknown source, leaves it
+    open whether anything qualifies. The counts are of expected and of actual assets.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     rule = ASSETS_RULE.on(legacy)
     n_assets = element_count(F.col("assets"))
@@ -161,7 +165,11 @@ def derived_asset_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexpected_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts that should have no assets but do, and how many come from other income."""
+    """List the accounts that should have no assets but do, and how many come from other income.
+
+    ``n_blank`` counts the records without any value, and ``n_from_income`` those that equal an
+    income record which did not qualify: the mark of a filter that is too wide.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     rule = ASSETS_RULE.on(legacy)
     all_income = F.coalesce(rule.renamed(F.col("income")), F.array())
@@ -212,7 +220,10 @@ def misplaced_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover from the data which income field feeds each assets field, to audit the mapping."""
+    """Recover from the data which income field feeds each assets field, to audit the mapping.
+
+    Only accounts that had no assets of their own can tell, since only theirs were derived.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     had_none = is_empty(F.col("assets"))
     pairs = unique_pairs(

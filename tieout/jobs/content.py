@@ -78,7 +78,11 @@ def account_content_mismatches(
 
 
 def lenient_content_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts that fail even the lenient content check, with their failing row pairs."""
+    """List the accounts that fail even the lenient content check, with their failing row pairs.
+
+    Every legacy row of an account is held against every target row of it, so repeated accounts are
+    judged too.
+    """
     return count_content_failures(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY, NOT_COMMON)
 
 
@@ -125,7 +129,11 @@ def form_field_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_carryover_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the target's income, which no other stage reads, on the fields that both sides have."""
+    """Check the target's income, which no other stage reads, on the fields that both sides have.
+
+    Lists the paired accounts whose income differs, with the number of records lost and added.
+    ``null_side`` names the side, if any, whose array is null.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     ours, theirs = (t.schema["income"].dataType.elementType.names for t in (legacy, target))
     shared = select_element_fields(F.col("income"), [name for name in theirs if name in ours])
@@ -137,7 +145,11 @@ def income_carryover_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_account_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render address and housing as order-independent JSON, so that any tool can compare them."""
+    """Render address and housing as order-independent JSON, so that any tool can compare them.
+
+    One row per row of either table. Fields come in name order without the null ones, times stop at
+    milliseconds, and housing records are sorted by their text.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     address, housing = (
         canonical_json(F.col(name), legacy.schema[name].dataType) for name in ("address", "housing")

@@ -43,7 +43,11 @@ def mismatch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each load wrote wrong content or assets, to pick the loads to run again."""
+    """Measure how often each load wrote wrong content or assets, to pick the loads to run again.
+
+    ``defect_rate`` is the share of a load's paired accounts that have either fault, and null if it
+    has none.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     checked = audit_accounts(legacy, target, carry_target=["load_id"])
     defects = (
@@ -65,7 +69,11 @@ def load_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate legacy against target posting codes, to reveal recoded or dropped values."""
+    """Cross-tabulate legacy against target posting codes, to reveal recoded or dropped values.
+
+    ``share`` is the part of all paired postings with that legacy code that got this target code.
+    Null is a code of its own.
+    """
     legacy, target = (
         side.select(*POSTING_KEY, *CODE_COLUMNS) for side in read_sides(spark, data_dir, "postings")
     )

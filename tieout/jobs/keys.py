@@ -30,7 +30,11 @@ KEY_CANDIDATES = (*POSTING_KEY, "posted_ts", "posting_type", "amount", "currency
 
 
 def account_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every account number as ok, missing from the target or extra in it."""
+    """Label every account number as ok, missing from the target or extra in it.
+
+    The row counts of each side add up to its table. Rows without a number match nothing, and give
+    one row for each side that has any.
+    """
     return with_legacy_names(key_status(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY))
 
 
@@ -42,7 +46,11 @@ def posting_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated account numbers of each side, telling copies from conflicting versions."""
+    """List the repeated account numbers of each side, telling copies from conflicting versions.
+
+    Validation assumes that numbers are unique. ``n_versions`` counts the rows that differ in the
+    common columns, so 1 means that dropping the repeats loses nothing.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     plan = plan_comparison(legacy, target, ACCOUNT_KEY, exclude=NOT_COMMON)
     rows = (
@@ -88,7 +96,11 @@ def duplicate_posting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_account_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_partitions: int = 0
 ) -> DataFrame:
-    """Store legacy and target accounts side by side, as ``src`` and ``tgt``, for inspection."""
+    """Store legacy and target accounts side by side, as ``src`` and ``tgt``, for inspection.
+
+    Repeated rows pair every way. Returns the status, balance and number of assets of each stored
+    pair.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     table = StoredTable(spark, output_dir or fresh_folder(spark, "account-pairs"))
     return table.replace(pair_rows(legacy, target, ACCOUNT_KEY, num_partitions)).select(
@@ -104,7 +116,11 @@ def paired_account_rows(
 
 
 def orphaned_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the target postings whose account the target lacks, and say whether it was lost."""
+    """Total the target postings whose account the target lacks, and say whether it was lost.
+
+    The cause is ``account_lost`` if the source has the account, so that the migration is to blame,
+    ``never_known`` if it does not, and ``null_key`` for postings without an account.
+    """
     accounts = count_keys(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY)
     cause = (
         F.when(F.isnull(ACCOUNT_KEY), "null_key")

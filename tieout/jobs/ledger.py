@@ -53,13 +53,20 @@ def tolerant_posting_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def keyless_posting_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the ledgers as multisets of rows, for when the sequence number is not trusted."""
+    """Compare the ledgers as multisets of rows, for when the sequence number is not trusted.
+
+    Lists each combination of account and values that the sides hold unequally often. Every copy
+    counts, so the result is empty exactly when the ledgers hold the same rows.
+    """
     legacy, target = read_sides(spark, data_dir, "postings")
     return with_legacy_names(keyless_differences(legacy, target, [ACCOUNT_KEY, *POSTING_VALUES]))
 
 
 def differing_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days, hours and minutes in which the ledgers differ: what to copy again."""
+    """List the days, hours and minutes in which the ledgers differ: what to copy again.
+
+    A slice differs if its postings do, even when the counts are equal. Legacy copies count once.
+    """
     legacy, target = read_sides(spark, data_dir, "postings")
     contents = count_contents(legacy, target, [*POSTING_KEY, *POSTING_VALUES])
     legacy_copies_once = contents.withColumn(SOURCE_ROWS, F.least(SOURCE_ROWS, F.lit(1)))
@@ -67,7 +74,10 @@ def differing_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance rows, debits and credits per day and currency. Legacy copies count once."""
+    """Balance rows, debits and credits per day and currency. Legacy copies count once.
+
+    A null day or currency forms a group of its own, so no row escapes the totals.
+    """
     legacy, target = read_sides(spark, data_dir, "postings")
     entry = [F.col("posted_ts").cast("date").alias("posted_date"), "currency_code", "amount"]
     entries = stack(
@@ -91,7 +101,10 @@ def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_posting_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense lost postings into unbroken runs per account, each a range to send again."""
+    """Condense lost postings into unbroken runs per account, each a range to send again.
+
+    A run is broken only by a posting that did arrive, not by a number that the source itself skips.
+    """
     legacy, target = read_sides(spark, data_dir, "postings")
     postings = (
         stack(
@@ -120,7 +133,12 @@ def missing_posting_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_total_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each account's running total first departs, how far, and whether it recovers."""
+    """Find where each account's running total first departs, how far, and whether it recovers.
+
+    The gap at a sequence number is the target's total up to there less the legacy one. Only
+    accounts with a gap somewhere are listed; a ``final_gap`` of 0 means that later errors cancelled
+    it.
+    """
     legacy, target = (
         side.select(*POSTING_KEY, "amount").where(key_is_complete(POSTING_KEY))
         for side in read_sides(spark, data_dir, "postings")

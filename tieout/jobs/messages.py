@@ -17,7 +17,11 @@ from tieout.sources.workspace import cached, fresh_folder
 def ingest_asset_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each readable message once with typed assets, and quarantine the others."""
+    """Store each readable message once with typed assets, and quarantine the others.
+
+    Returns every message with its status (``accepted``, ``malformed``, ``no_assets`` or
+    ``bad_field``) and, if it was accepted, the number, total and latest time of its assets.
+    """
     folder = output_dir or fresh_folder(spark, "messages")
     messages = read_table(spark, data_dir, "asset_messages").distinct()
     parsed = parse_records(messages, "payload", "assets", ASSET_RECORD)
@@ -42,7 +46,11 @@ def ingest_asset_messages(
 
 
 def reconcile_asset_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each account's last message agrees with the assets that the target stores."""
+    """Check that each account's last message agrees with the assets that the target stores.
+
+    The status is the first of ``unreadable``, ``no_account``, ``ambiguous`` (the target repeats the
+    account), ``match`` and ``mismatch``.
+    """
     messages = read_table(spark, data_dir, "asset_messages")
     last = latest_rows(messages, ACCOUNT_KEY, ["published_ts", "message_id"])
     accounts = (

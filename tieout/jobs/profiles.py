@@ -32,7 +32,11 @@ from tieout.sources.workspace import fresh_folder
 
 
 def schema_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns and fields the sides share, where types differ and how filled each is."""
+    """Show which columns and fields the sides share, where types differ and how filled each is.
+
+    Reconciliation ignores what only one side has, so this is where data that was dropped by design
+    or by oversight shows up.
+    """
     status = (
         F.when(F.isnull("target_type"), "legacy_only")
         .when(F.isnull("legacy_type"), "target_only")
@@ -62,7 +66,11 @@ def column_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare expected with migrated asset totals per portfolio, per wave and overall."""
+    """Compare expected with migrated asset totals per portfolio, per wave and overall.
+
+    Every row counts under its own portfolio, null and repeated keys included. ``amount_gap`` is the
+    target's total less the expected one.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     expected, migrated = (
         side.select("portfolio_id", *asset_figures())

@@ -25,7 +25,11 @@ def resolve_renumberings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_renumbered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redo the key check through the log, so that a renumbered account is not missing and extra."""
+    """Redo the key check through the log, so that a renumbered account is not missing and extra.
+
+    A legacy number is ``ok`` if the target has it, ``renumbered`` if its successors lead to one
+    that the target has, and else ``missing``. Target numbers that nothing leads to are ``extra``.
+    """
     counted = count_keys(*read_sides(spark, data_dir, "accounts"), ACCOUNT_KEY)
     keys = checkpointed(counted.withColumnRenamed(ACCOUNT_KEY, "id").where(F.isnotnull("id")))
     in_legacy, in_target = F.col(SOURCE_ROWS) > 0, F.col(TARGET_ROWS) > 0
@@ -49,7 +53,11 @@ def reconcile_renumbered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_family_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the sides over families of linked account numbers, where no one-to-one key exists."""
+    """Balance the sides over families of linked account numbers, where no one-to-one key exists.
+
+    Every log entry links its two numbers, whatever its direction or time. A family is named after
+    its lowest number; accounts that the log never mentions belong to none.
+    """
     log = read_table(spark, data_dir, "renumberings")
     families = connected_families(log.select("old_acct_id", "new_acct_id"))
     balances = [

@@ -88,7 +88,11 @@ def repair_target_assets(
 def publish_verified_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the target rows that pass every check, by portfolio, and quarantine the rest."""
+    """Publish the target rows that pass every check, by portfolio, and quarantine the rest.
+
+    Each row lands whole in exactly one of the tables ``verified`` and ``quarantine``, which a rerun
+    replaces. Returns for each row where it went and why.
+    """
     folder = output_dir or fresh_folder(spark, "published-accounts")
     legacy, target = read_sides(spark, data_dir, "accounts")
     plan = plan_comparison(legacy, target, ACCOUNT_KEY, [ASSETS_RULE])

@@ -22,7 +22,12 @@ from tieout.sources.workspace import fresh_folder
 def reconcile_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Reconcile the accounts strictly and count the failures of every check."""
+    """Reconcile the accounts strictly and count the failures of every check.
+
+    All stages run, so one report shows everything that is wrong. Key checks cover the distinct
+    account numbers, except that ``null_key`` covers rows. Content and rule checks cover the paired
+    accounts.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     folder = output_dir or fresh_folder(spark, "accounts-report")
     return write_report(legacy, target, ACCOUNT_KEY, folder, [ASSETS_RULE]).summary
@@ -46,7 +51,11 @@ def reconcile_postings(
 def reconcile_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every finding on the applications, whose older layout the assets rule is fitted to."""
+    """List every finding on the applications, whose older layout the assets rule is fitted to.
+
+    A finding is a missing or extra application, a differing column, or assets that are not those
+    derived from its income.
+    """
     legacy, target = read_sides(spark, data_dir, "applications")
     folder = output_dir or fresh_folder(spark, "applications-report")
     return write_report(legacy, target, APPLICATION_KEY, folder, [ASSETS_RULE]).findings

@@ -52,7 +52,11 @@ def stream_validate_loads(
 def stream_match_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check that each legacy posting reaches the target within a day, with the right amount."""
+    """Check that each legacy posting reaches the target within a day, with the right amount.
+
+    A posting is ``confirmed`` if some timely arrival has its amount, ``wrong_amount`` if none of
+    them has, and ``overdue`` for as long as nothing has arrived in time.
+    """
     legacy = read_stream(spark, data_dir, "legacy_postings")
     target = read_stream(spark, data_dir, "target_postings")
     folder = output_dir or fresh_folder(spark, "posting-matches")
@@ -113,7 +117,11 @@ def stream_backfill_changes(
 def stream_migration_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track how much of each portfolio has reached the target."""
+    """Track how much of each portfolio has reached the target.
+
+    ``progress`` is the share of the portfolio's legacy account numbers seen so far. Every listed
+    portfolio has a row, even before its first load.
+    """
     legacy = read_table(spark, data_dir, "legacy_accounts")
     folder = output_dir or fresh_folder(spark, "progress")
     tracker = ProgressTracker(legacy, "portfolio_id", ACCOUNT_KEY, "loaded_ts", folder)

@@ -26,25 +26,18 @@ COMMON_COLUMNS = (*SCALAR_COLUMNS, "tags", "address", "housing")
 VALUE_COLUMNS = ("posted_ts", "posting_type", "amount", "currency_code", "fx_rate", "memo")
 ADDRESS_FIELDS = ("street", "city", "postcode")
 HOUSING_FIELDS = ("housing_type", "monthly_payment", "reported_ts")
-# The fields of an assets record, and in the same order the income fields that feed them.
-ASSET_FIELDS = (
-    "assets_source",
-    "assets_channel_name",
-    "assets_strategy_name",
-    "assets_last_modified_source_system",
-    "assets_reported_utc_timestamp",
-    "assets_amount",
-    "untaxed_income_amount",
-)
-INCOME_FIELDS = (
-    "incm_source",
-    "income_channel_name",
-    "strategy_name",
-    "income_last_modified_source_system",
-    "income_reported_ts",
-    "assets_amount",
-    "untaxed_income_amount",
-)
+# Each income field that is carried over, with the assets field that it becomes.
+RENAMED_FIELDS = {
+    "incm_source": "assets_source",
+    "income_channel_name": "assets_channel_name",
+    "strategy_name": "assets_strategy_name",
+    "income_last_modified_source_system": "assets_last_modified_source_system",
+    "income_reported_ts": "assets_reported_utc_timestamp",
+    "assets_amount": "assets_amount",
+    "untaxed_income_amount": "untaxed_income_amount",
+}
+INCOME_FIELDS = tuple(RENAMED_FIELDS)
+ASSET_FIELDS = tuple(RENAMED_FIELDS.values())
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:

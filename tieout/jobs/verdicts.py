@@ -52,7 +52,11 @@ def validate_accounts(
 
 
 def validate_migration(spark: SparkSession, data_dir: str, num_partitions: int = 0) -> DataFrame:
-    """One lenient verdict on the account table, as a row of flags; null after a failed stage."""
+    """One lenient verdict on the account table, as a row of flags; null after a failed stage.
+
+    It passes if both tables hold the same account numbers, none of them null, no common column
+    differs, and the assets were kept, derived or left empty as the rule says.
+    """
     legacy, target = read_sides(spark, data_dir, "accounts")
     result = validate_accounts(legacy, target, ACCOUNT_KEY, num_partitions)
     flags = {
@@ -127,7 +131,11 @@ def smoke_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest account that is missing, is extra, or fails each column or rule case."""
+    """The lowest account that is missing, is extra, or fails each column or rule case.
+
+    Gives whoever looks into a failed check the same example in every run. Checks without a failure
+    give no row.
+    """
     summary = audit_accounts(*read_sides(spark, data_dir, "accounts")).summary(examples=True)
     return summary.where(
         (F.col("n_failed") > 0) & ~F.col("check_name").isin(NULL_KEY, REPEATED, ANY_COLUMN)

@@ -68,7 +68,7 @@ class ArrivalMatcher:
         in_time = F.col("moment").between(sent_at, sent_at + interval_of(self._deadline))
         with cached(lookup(arrivals, known, self._key, hot=hot)) as joined:
             ahead = joined.where(F.isnull(sent_at)).select(*key, "moment", "value")
-            self._waiting.replace(ahead, step)
+            self._waiting.replace(ahead.distinct(), step)
             matches = joined.where(in_time).select(
                 *quote_all(events.columns),
                 F.equal_null("value", "sent_value").alias("value_agrees"),
