@@ -5,10 +5,9 @@ import re
 import pytest
 
 from tests.support import physical_plan, setting
-from tieout import Mode, compare_rows, copartition, plan_comparison, summary
-from tieout.jobs import assets, content, keys, ledger
+from tieout import Mode, StoredTable, compare_rows, copartition, summary
+from tieout.jobs import assets, content, keys, ledger, verdicts
 from tieout.jobs.tables import ASSETS_RULE, NOT_COMMON, read_sides
-from tieout.operators.reports import verdicts_by_group
 
 
 def shuffles(plan: str) -> int:
@@ -53,11 +52,21 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir):
     assert "incm_source" not in from_target and "holder_name" not in from_target
 
 
-def test_a_filter_on_part_of_the_key_reaches_both_scans(spark, tiny_dir):
-    legacy, target = read_sides(spark, tiny_dir, "accounts")
-    plan = plan_comparison(legacy, target, ["portfolio_id", "acct_id"], [ASSETS_RULE])
-    one = verdicts_by_group(legacy, target, plan, "portfolio_id").where("portfolio_id = 101")
-    assert physical_plan(one, "formatted").count("EqualTo(portfolio_id,101)") == 2
+def test_each_wave_of_the_signoff_reads_only_its_own_portfolios(spark, odd_dir, monkeypatch):
+    plans, append = [], StoredTable.append
+
+    def recording(table, rows, step):
+        plans.append(physical_plan(rows, "formatted"))
+        return append(table, rows, step)
+
+    monkeypatch.setattr(StoredTable, "append", recording)
+    verdicts.resumable_portfolio_signoff(spark, odd_dir)
+    for parity, plan in enumerate(plans):
+        scans = re.findall(r"_accounts.parquet]\nPushedFilters: (.*)", plan)
+        assert len(scans) == 2
+        for filters in scans:
+            narrowest = min(re.findall(r"In\(portfolio_id, \[(.*?)]", filters), key=len)
+            assert {int(number) % 2 for number in narrowest.split(",")} == {parity}
 
 
 def test_copartitioned_tables_are_not_shuffled_again(spark, tiny_dir):

@@ -100,14 +100,17 @@ def resumable_portfolio_signoff(
         flag = F.col(f"{stage}_passed")
         return F.when(flag | F.isnull("passed"), PASSED).when(~flag, FAILED).otherwise(SKIPPED)
 
-    judged = portfolios.join(verdicts, "portfolio_id", "left").select(
-        *portfolios.columns,
-        *[status(stage).alias(f"{stage}_status") for stage in STAGES],
-        F.coalesce("passed", F.lit(True)).alias("signed_off"),
-    )
+    statuses = [status(stage).alias(f"{stage}_status") for stage in STAGES]
+    signed_off = F.coalesce("passed", F.lit(True)).alias("signed_off")
+
+    def judged(members: list[int]) -> DataFrame:
+        chosen = portfolio.isin(members)
+        joined = portfolios.where(chosen).join(verdicts.where(chosen), "portfolio_id", "left")
+        return joined.select(*portfolios.columns, *statuses, signed_off)
+
     for wave in sorted(waves):
-        record.append(judged.where(portfolio.isin(waves[wave])), step=wave)
-    return record.read() if waves else judged
+        record.append(judged(waves[wave]), step=wave)
+    return record.read() if waves else judged([])
 
 
 def probe_accounts(legacy: DataFrame, target: DataFrame, n: int = 100) -> ProbeReport:
