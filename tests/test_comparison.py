@@ -146,6 +146,17 @@ def test_only_lenient_mode_casts_between_kinds(frame):
         compare_rows(source, target, "id")
 
 
+def test_decimals_that_fit_no_common_type_are_still_compared_exactly(frame):
+    tiny = Decimal("0.0000000001")
+    pairs = [(0, 0), (100, 100), (-7, -7), (0, tiny), (100, 100 + tiny), (100, 1), (10**37, 0)]
+    source, target = (
+        frame(f"id {dtype}, n {dtype}", *[(10 * i, pair[side]) for i, pair in enumerate(pairs)])
+        for side, dtype in enumerate(["decimal(38,0)", "decimal(38,10)"])
+    )
+    flags = compare_rows(source, target, "id").orderBy("id").collect()
+    assert [row.row_match for row in flags] == [ours == theirs for ours, theirs in pairs]
+
+
 def test_text_is_compared_exactly_whatever_its_collation(frame):
     source, target = (
         frame("id int, name string", (1, name)).withColumn("name", F.collate("name", "UTF8_LCASE"))

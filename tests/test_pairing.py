@@ -95,5 +95,7 @@ def test_unusable_keys_are_refused(frame):
         unique_pairs(table, table.drop("id"), "id")
     with pytest.raises(SchemaError, match="rename the key column src"):
         unique_pairs(table, table, "src")
+    with pytest.raises(SchemaError, match="one type on both sides"):
+        unique_pairs(frame("id struct<a:int,b:int>"), frame("id struct<b:int,a:int>"), "id")
     with pytest.raises(ValueError, match="at least one column"):
         unique_pairs(table, table, [])

@@ -51,6 +51,9 @@ def conform(value: Column, wanted: T.DataType, own: T.DataType | None = None) ->
     if isinstance(wanted, T.StructType):
         fields = [_conform_field(value, field, own).alias(field.name) for field in wanted]
         return F.when(F.isnotnull(value), F.struct(*fields))
+    if isinstance(own, T.DecimalType) and own.scale > 0 and isinstance(wanted, T.StringType):
+        # try_cast never uses an exponent. Without trailing zeros, every scale reads the same.
+        return F.regexp_replace(value.try_cast(wanted), r"\.?0+$", "")
     return value if own is None else value.cast(wanted)
 
 

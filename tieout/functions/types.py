@@ -79,8 +79,9 @@ def common_type(
     """The type that holds the values of both sides.
 
     The source decides the shape: its struct fields, in its order, are looked up by name in the
-    target, and fields that only the target has are left out. Numbers widen. With
-    ``implicit_casts``, text is read as the other side's type and dates widen to timestamps.
+    target, and fields that only the target has are left out. Numbers widen, and decimals that no
+    one decimal type can hold become their digits as text. With ``implicit_casts``, text is read
+    as the other side's type and dates widen to timestamps.
 
     Raises:
         SchemaError: naming the ``path`` at which the two types conflict.
@@ -142,7 +143,7 @@ def _lossless_type(first: T.DataType, second: T.DataType) -> T.DataType | None:
     return None
 
 
-def _wider_number(first: T.NumericType, second: T.NumericType) -> T.DataType | None:
+def _wider_number(first: T.NumericType, second: T.NumericType) -> T.DataType:
     if isinstance(first, FLOATING) or isinstance(second, FLOATING):
         return T.DoubleType()
     if isinstance(first, T.IntegralType) and isinstance(second, T.IntegralType):
@@ -153,7 +154,7 @@ def _wider_number(first: T.NumericType, second: T.NumericType) -> T.DataType | N
     ]
     scale = max(dtype.scale for dtype in decimals)
     digits = scale + max(dtype.precision - dtype.scale for dtype in decimals)
-    return T.DecimalType(digits, scale) if digits <= _MAX_DECIMAL_DIGITS else None
+    return T.DecimalType(digits, scale) if digits <= _MAX_DECIMAL_DIGITS else T.StringType()
 
 
 def _implicit_type(first: T.DataType, second: T.DataType) -> T.DataType | None:
@@ -166,6 +167,4 @@ def _implicit_type(first: T.DataType, second: T.DataType) -> T.DataType | None:
         return other
     if isinstance(first, _INSTANTS_WIDEST_FIRST) and isinstance(second, _INSTANTS_WIDEST_FIRST):
         return min(first, second, key=lambda dtype: _INSTANTS_WIDEST_FIRST.index(type(dtype)))
-    if isinstance(first, T.NumericType) and isinstance(second, T.NumericType):
-        return T.DoubleType()
     return None

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.logic import key_is_complete
-from tieout.functions.names import Key, key_names, named, quote, quote_all
+from tieout.functions.names import Key, key_names, quote, quote_all
 from tieout.operators.audit import ANY_COLUMN, audit
 from tieout.operators.differences import COLUMN_NAME
 from tieout.operators.pairing import SRC, TGT, stack
 from tieout.operators.skew import lookup
 from tieout.plans.checks import CONTENT
-from tieout.plans.comparison import plan_comparison
+from tieout.plans.comparison import plan_comparison, typed_key
 
 # Standard errors: 0.3% for keys, 0.8% for column values, and 0.1% in rank for quantiles.
 _KEY_SKETCH_BITS = 17
@@ -101,10 +101,13 @@ def sample_mismatch_rates(
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must lie above 0 and at most at 1, not at {fraction}")
     plan = plan_comparison(source, target, key)
-    bucket = F.pmod(_typed_hash(plan.key_schema), F.lit(_SAMPLE_BUCKETS))
-    chosen = bucket < round(fraction * _SAMPLE_BUCKETS)
+
+    def sampled(table: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*typed_key(table, plan.key_schema)), F.lit(_SAMPLE_BUCKETS))
+        return table.where(bucket < round(fraction * _SAMPLE_BUCKETS))
+
     return (
-        audit(source.where(chosen), target.where(chosen), plan)
+        audit(sampled(source), sampled(target), plan)
         .summary()
         .where((F.col("stage") == CONTENT) & (F.col("check_name") != ANY_COLUMN))
         .select(
@@ -155,7 +158,7 @@ class KeyScreen:
 
     def _with_probe(self, rows: DataFrame, n_words: int) -> DataFrame:
         """``rows`` with the word that each key falls in and the bits that it sets there."""
-        key_hash = _typed_hash(self._key_schema)
+        key_hash = F.xxhash64(*typed_key(rows, self._key_schema))
         mask = F.lit(0).cast("bigint")
         for i in range(self._BITS_PER_KEY):
             place = F.shiftright("_entropy", 6 * i).bitwiseAND(63).cast("int")
@@ -164,10 +167,6 @@ class KeyScreen:
         return rows.withColumns(hashes).withColumn("_mask", mask).drop("_entropy")
 
 
-def _typed_hash(key_schema: T.StructType) -> Column:
-    return F.xxhash64(*[named(field.name).cast(field.dataType) for field in key_schema])
-
-
 def _aggregate_in_two_steps(
     rows: DataFrame,
     group: Sequence[str],

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.errors import SchemaError
-from tieout.functions.canonical import conform
 from tieout.functions.logic import key_is_complete
-from tieout.functions.names import Key, key_names, named, quote, quote_all
+from tieout.functions.names import Key, key_names, quote, quote_all
 from tieout.functions.types import find_field, is_case_sensitive
 from tieout.operators.skew import find_hot_keys, narrowed_to, partition_by_key, split_hot_keys
-from tieout.plans.comparison import column_overlap, key_schema
+from tieout.plans.comparison import column_overlap, key_schema, typed_key
 from tieout.sources.workspace import cached
 
 SRC = "src"
@@ -56,13 +55,9 @@ def pack_sides(source: DataFrame, target: DataFrame, key: Key) -> tuple[DataFram
         raise SchemaError(f"rename the key column {clashes[0]}: paired rows use that name")
 
     def packed(table: DataFrame, side: str) -> DataFrame:
-        own = [find_field(table.schema, name) for name in schema.names]
-        keys = [
-            conform(named(field.name), wanted.dataType, field.dataType).alias(wanted.name)
-            for field, wanted in zip(own, schema)
-        ]
-        others = [field.name for field in table.schema if field not in own]
-        return table.select(*keys, F.struct(*quote_all(others)).alias(side))
+        keys = [find_field(table.schema, name) for name in schema.names]
+        others = [field.name for field in table.schema if field not in keys]
+        return table.select(*typed_key(table, schema), F.struct(*quote_all(others)).alias(side))
 
     return packed(source, SRC), packed(target, TGT)
 

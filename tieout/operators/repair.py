@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.canonical import conform
+from tieout.functions.equality import values_equal
 from tieout.functions.logic import all_of, key_is_complete
 from tieout.functions.names import Key, key_names, named, quote_all
-from tieout.operators.audit import PAIRED, audit, values_agree
-from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, align
+from tieout.operators.audit import PAIRED, audit
+from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, align, shared_columns
 from tieout.operators.skew import find_hot_keys, lookup
 from tieout.plans.checks import CONTENT, RULE
-from tieout.plans.comparison import Comparison, plan_comparison
+from tieout.plans.comparison import Comparison, key_schema, plan_comparison, typed_key
 from tieout.plans.rule import BackfillRule, require_record_array
 
 INSERT = "insert"
@@ -27,7 +28,7 @@ NEW_ROW = "new_row"
 def repair_actions(
     source: DataFrame, target: DataFrame, key: Key, totals: Sequence[str] = ()
 ) -> DataFrame:
-    """``key, action, target_rows, new_row``: what makes the target hold each source row once.
+    """``key, target_rows, new_row, action``: what makes the target hold each source row once.
 
     Source rows that share a key must be copies. The action is ``insert``, ``update``, ``delete``
     or ``collapse`` (several target rows become one), and ``new_row`` holds the source's shared
@@ -35,31 +36,28 @@ def repair_actions(
     ``<column>_change`` says by how much the action moves its sum.
     """
     plan = plan_comparison(source, target, key)
-    checks = {check.name: check for check in plan.checks}
-    sums = [F.sum(named(TGT, plan.target_slot(checks[name]))).alias(name) for name in totals]
-    # The source is put in canonical form after the shuffle, so that it travels only once.
-    aligned = align(
-        source.select(*quote_all([*plan.key, *checks])),
-        plan.target_values(target),
-        plan.key,
-        F.struct(*sums).alias("_before"),
-    ).select("*", f"{SRC}.*")
-    values = F.struct(*[check.source.alias(plan.source_slot(check)) for check in plan.checks])
+    source, target = shared_columns(source, target, key)
+    unchanged = all_of(
+        values_equal(named(SRC, field.name), named(TGT, field.name), field.dataType)
+        for field in source.schema.fields[len(plan.key) :]
+    )
     action = (
         F.when(F.col(SOURCE_ROWS) == 0, DELETE)
         .when(F.col(TARGET_ROWS) == 0, INSERT)
         .when(F.col(TARGET_ROWS) > 1, COLLAPSE)
-        .when(~all_of(values_agree(plan, check) for check in plan.checks), UPDATE)
+        .when(~unchanged, UPDATE)
     )
-    zero = F.lit(0)
-    changes = [
-        (F.coalesce(named(c), zero) - F.coalesce(named("_before", c), zero)).alias(f"{c}_change")
-        for c in totals
-    ]
+
+    def change(name: str) -> Column:
+        after, before = F.max(named(SRC, name)), F.sum(named(TGT, name))
+        return (F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))).alias(f"{name}_change")
+
     return (
-        aligned.withColumns({NEW_ROW: F.col(SRC), SRC: values})
-        .select(*quote_all(plan.key), action.alias("action"), TARGET_ROWS, NEW_ROW, *changes)
+        align(source, target, key, *map(change, totals))
+        .withColumn("action", action)
         .where(F.isnotnull("action"))
+        .withColumnRenamed(SRC, NEW_ROW)
+        .drop(SOURCE_ROWS, TGT)
     )
 
 
@@ -69,11 +67,10 @@ def replace_keys(table: DataFrame, changes: DataFrame, key: Key, removes: Column
     ``changes`` has one row per key and every column of ``table``; ``removes`` marks those that
     leave no row. Null counts as a key value. Applying the same changes again changes nothing.
     """
-    fields = table.select(*quote_all(key_names(key))).schema
-    identity = F.struct(*[named(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    schema = key_schema(table, changes, key)
     untouched = lookup(
-        table.withColumn("_identity", identity),
-        changes.select(identity.alias("_identity")),
+        table.withColumn("_identity", F.struct(*typed_key(table, schema))),
+        changes.select(F.struct(*typed_key(changes, schema)).alias("_identity")),
         "_identity",
         "left_anti",
     )

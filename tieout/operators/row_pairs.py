@@ -18,7 +18,7 @@ from tieout.modes import Mode
 from tieout.operators.pairing import SRC, TGT, stack
 from tieout.operators.skew import lookup
 from tieout.plans.checks import ValueCheck
-from tieout.plans.comparison import plan_comparison
+from tieout.plans.comparison import plan_comparison, typed_key
 from tieout.plans.rule import BackfillRule
 
 
@@ -43,7 +43,7 @@ def count_content_failures(
             return [(c.source if is_source else c.target).alias(c.name) for c in checks]
 
         return table.where(key_is_complete(plan.key)).select(
-            *[named(field.name).cast(field.dataType) for field in plan.key_schema],
+            *typed_key(table, plan.key_schema),
             F.lit(is_source).alias("_is_source"),
             F.array(*[F.isnotnull(named(check.name)) for check in wildcards]).alias("_filled"),
             F.struct(*values(wildcards)).alias("_wildcards"),

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from tieout.errors import SchemaError
-from tieout.functions.names import Key, key_names, quote_all
-from tieout.functions.types import common_type, find_field, is_case_sensitive
+from tieout.functions.canonical import conform
+from tieout.functions.names import Key, key_names, named, quote_all
+from tieout.functions.types import NESTED, common_type, find_field, is_case_sensitive, same_type
 from tieout.modes import Mode
 from tieout.plans.checks import ValueCheck, column_check, rule_checks
 from tieout.plans.rule import BackfillRule
@@ -53,10 +54,21 @@ def key_schema(
             if found is None:
                 raise SchemaError(f"the {side} lacks the key column {name}")
             types.append(found.dataType)
+        if isinstance(types[0], NESTED) and not same_type(*types):
+            raise SchemaError(f"the nested key column {name} must have one type on both sides")
         schema.add(name, common_type(*types, name, implicit_casts=implicit_casts))
     return schema
 
 
+def typed_key(table: DataFrame, schema: T.StructType) -> list[Column]:
+    """The table's key columns under the names and in the types of a :func:`key_schema`."""
+    own = [find_field(table.schema, name) for name in schema.names]
+    return [
+        conform(named(field.name), wanted.dataType, field.dataType).alias(wanted.name)
+        for field, wanted in zip(own, schema)
+    ]
+
+
 @dataclass(frozen=True)
 class Comparison:
     """The checks between one source and one target. Build it with :func:`plan_comparison`."""

@@ -146,7 +146,9 @@ class FittedRule:
                 types[name] = T.StringType() if derived is None else derived.dataType
             elif derived is not None:
                 path = f"{self.rule.column}.{name}"
-                types[existing.name] = common_type(existing.dataType, derived.dataType, path)
+                wider = common_type(existing.dataType, derived.dataType, path)
+                if isinstance(wider, T.NumericType):
+                    types[existing.name] = wider
         return T.ArrayType(T.StructType([T.StructField(*item) for item in types.items()]))
 
     def expected(self, layout: T.ArrayType | None = None) -> Column:
