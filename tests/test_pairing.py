@@ -64,9 +64,9 @@ def test_repeated_rows_pair_every_way_for_inspection(tables, num_partitions):
 
 
 def test_shared_columns_come_in_the_order_of_the_source(frame):
-    source = frame("a int, id int, b int, c int, d int")
-    target = frame("d int, B int, id int, a int")
-    ours, theirs = shared_columns(source, target, "id", exclude=["d"])
+    source = frame("a int, id int, b int, c int, dropped int")
+    target = frame("dropped int, B int, id int, a int")
+    ours, theirs = shared_columns(source, target, "id", exclude="dropped")
     assert (ours.columns, theirs.columns) == (["id", "a", "b"], ["id", "a", "B"])
 
 

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, setting
-from tieout import Mode, StoredTable, compare_rows, copartition, summary
+from tests.support import assert_same_rows, physical_plan, setting
+from tieout import Mode, StoredTable, compare_rows, copartition, plan_comparison, summary
 from tieout.jobs import assets, content, keys, ledger, verdicts
 from tieout.jobs.tables import ASSETS_RULE, NOT_COMMON, read_sides
+from tieout.operators.skew import MAX_BROADCAST_KEYS
+from tieout.sources.workspace import checkpointed
+from tieout.streaming.batches import check_batch
 
 
 def shuffles(plan: str) -> int:
@@ -77,3 +80,25 @@ def test_copartitioned_tables_are_not_shuffled_again(spark, tiny_dir):
     ):
         plan = physical_plan(compare_rows(legacy, target, "acct_id", NOT_COMMON))
     assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_tables_bucketed_by_key_are_not_shuffled(spark, tiny_dir, tmp_path):
+    names, sides = ["bucketed_source", "bucketed_target"], read_sides(spark, tiny_dir, "accounts")
+    for name, table in zip(names, sides):
+        table.write.bucketBy(8, "acct_id").saveAsTable(name, path=str(tmp_path / name))
+    legacy, target = map(spark.table, names)
+
+    counts = summary(legacy, target, "acct_id", [ASSETS_RULE])
+    assert shuffles(physical_plan(counts)) == 0
+    assert_same_rows(counts, summary(*sides, "acct_id", [ASSETS_RULE]))
+    with setting(spark, MAX_BROADCAST_KEYS, "0"):
+        plan = plan_comparison(legacy, target, "acct_id", [ASSETS_RULE])
+        assert shuffles(physical_plan(check_batch(legacy, target, plan))) == 0
+
+
+def test_a_batch_reads_only_its_range_of_source_keys(spark, odd_dir):
+    legacy, target = read_sides(spark, odd_dir, "accounts")
+    plan = plan_comparison(legacy, target, "acct_id", [ASSETS_RULE])
+    batch = checkpointed(target.where("acct_id IN (300, 310)"))
+    pushed = physical_plan(check_batch(legacy, batch, plan), "formatted")
+    assert "GreaterThanOrEqual(acct_id,300), LessThanOrEqual(acct_id,310)" in pushed

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 Key = str | Sequence[str]
 
 
+def name_list(names: str | Iterable[str]) -> list[str]:
+    """One name or several as a list, so that a lone name is never taken letter by letter."""
+    return [names] if isinstance(names, str) else list(names)
+
+
 def key_names(key: Key) -> list[str]:
     """The columns of a key that is given as one name or as several."""
-    names = [key] if isinstance(key, str) else list(key)
+    names = name_list(key)
     if not names:
         raise ValueError("a key needs at least one column")
     return names

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tieout.errors import SchemaError
 from tieout.functions.logic import key_is_complete
-from tieout.functions.names import Key, key_names, quote, quote_all
+from tieout.functions.names import Key, key_names, name_list, quote, quote_all
 from tieout.functions.types import find_field, is_case_sensitive
 from tieout.operators.skew import find_hot_keys, narrowed_to, partition_by_key, split_hot_keys
 from tieout.plans.comparison import column_overlap, key_schema, typed_key
@@ -39,7 +39,7 @@ def shared_columns(
     """Both tables reduced to the key and the columns that both have, in the source's order."""
     key = key_schema(source, target, key).names
     overlap = column_overlap(
-        source.schema, target.schema, [*key, *exclude], is_case_sensitive(source)
+        source.schema, target.schema, [*key, *name_list(exclude)], is_case_sensitive(source)
     )
     return (
         source.select(*quote_all([*key, *(ours.name for ours, _ in overlap.shared)])),

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tieout.errors import SchemaError
 from tieout.functions.canonical import conform
-from tieout.functions.names import Key, key_names, named, quote_all
+from tieout.functions.names import Key, key_names, name_list, named, quote_all
 from tieout.functions.types import NESTED, common_type, find_field, is_case_sensitive, same_type
 from tieout.modes import Mode
 from tieout.plans.checks import ValueCheck, column_check, rule_checks
@@ -71,7 +71,11 @@ def typed_key(table: DataFrame, schema: T.StructType) -> list[Column]:
 
 @dataclass(frozen=True)
 class Comparison:
-    """The checks between one source and one target. Build it with :func:`plan_comparison`."""
+    """The checks between one source and one target. Build it with :func:`plan_comparison`.
+
+    ``mode`` decides how values compare. With ``repeats_pass``, which lenient mode sets, a repeated
+    key is judged on all its rows instead of failing.
+    """
 
     key_schema: T.StructType
     checks: tuple[ValueCheck, ...]
@@ -132,9 +136,8 @@ def plan_comparison(
     lenient, case_sensitive = mode is Mode.LENIENT, is_case_sensitive(source)
     keys = key_schema(source, target, key, implicit_casts=lenient)
     ruled = [name for rule in rules for name in (rule.column, rule.derive_from)]
-    ignored = [
-        find_field(source.schema, name, case_sensitive) for name in (*keys.names, *exclude, *ruled)
-    ]
+    left_out = [*keys.names, *name_list(exclude), *ruled]
+    ignored = [find_field(source.schema, name, case_sensitive) for name in left_out]
     overlap = column_overlap(
         source.schema,
         target.schema,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.functions.logic import all_of, key_is_complete
 from tieout.functions.names import named, quote_all
@@ -26,12 +27,17 @@ def check_batch(
 
     ``source_rows`` is null if the key has a null or the source lacks it. Otherwise
     ``failed_stage`` is ``content``, ``rule`` or null, judged against any one source row of the
-    key. The source is shuffled only for a batch too large to filter it by broadcast.
+    key.
+
+    Only the batch's range of keys is read from the source. It is shuffled only if the batch is
+    too large to filter it by broadcast, and not even then if it is bucketed by the key.
     """
     if plan.mode is not Mode.STRICT:
         raise ValueError("arriving rows can only be checked in strict mode")
-    key, n_rows = quote_all(plan.key), batch.count()
-    relevant = narrowed_to(source.where(key_is_complete(plan.key)), batch, plan.key, n_rows)
+    key = quote_all(plan.key)
+    n_rows, in_range = _size_and_key_range(batch, plan.key_schema[0])
+    candidates = source.where(key_is_complete(plan.key) & in_range)
+    relevant = narrowed_to(candidates, batch, plan.key, n_rows)
     ours, theirs = pack_sides(
         plan.source_values(relevant), plan.target_values(batch, carry), plan.key
     )
@@ -44,3 +50,12 @@ def check_batch(
     return lookup(theirs, by_key, plan.key, hot=hot_keys_if_large(theirs, plan.key, n_rows)).select(
         *key, *[named(TGT, name) for name in carry], SOURCE_ROWS, failed_stage.alias(FAILED_STAGE)
     )
+
+
+def _size_and_key_range(batch: DataFrame, leading: T.StructField) -> tuple[int, Column]:
+    """The batch's row count, and a filter for its keys that lets a scan skip whole files."""
+    if not isinstance(leading.dataType, (T.IntegralType, T.StringType)):
+        return batch.count(), F.lit(True)
+    value = named(leading.name)
+    n_rows, lowest, highest = batch.agg(F.count("*"), F.min(value), F.max(value)).first()
+    return n_rows, value.between(lowest, highest)
