@@ -83,6 +83,7 @@ STATEMENTS = {
     assets.infer_field_mapping: assets_sql.FIELD_MAPPING_SCORES,
     ledger.tolerant_posting_mismatches: ledger_sql.TOLERANT_POSTING_MISMATCHES,
     ledger.keyless_posting_differences: ledger_sql.KEYLESS_POSTING_DIFFERENCES,
+    ledger.rekeyed_postings: ledger_sql.REKEYED_POSTINGS,
     ledger.differing_time_slices: ledger_sql.DIFFERING_TIME_SLICES,
     ledger.daily_control_totals: ledger_sql.DAILY_CONTROL_TOTALS,
     ledger.missing_posting_runs: ledger_sql.MISSING_POSTING_RUNS,

@@ -24,7 +24,12 @@ from tieout.jobs.tables import (
     with_legacy_names,
 )
 from tieout.operators.content import tolerant_mismatches
-from tieout.operators.differences import cell_differences, count_contents, keyless_differences
+from tieout.operators.differences import (
+    cell_differences,
+    count_contents,
+    keyless_differences,
+    moved_rows,
+)
 from tieout.operators.pairing import SOURCE_ROWS, stack
 from tieout.operators.profiles import differing_slices
 from tieout.operators.sequences import running_total, runs
@@ -62,6 +67,16 @@ def keyless_posting_differences(spark: SparkSession, data_dir: str) -> DataFrame
     return with_legacy_names(keyless_differences(legacy, target, [ACCOUNT_KEY, *POSTING_VALUES]))
 
 
+def rekeyed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the postings that arrived intact but under a wrong or null key.
+
+    The key checks report these as lost, added or altered, although only their key needs mending.
+    """
+    moved = moved_rows(*read_sides(spark, data_dir, "postings"), POSTING_KEY, POSTING_VALUES)
+    names = [f"{side}_{name}" for side in ("legacy", "target") for name in POSTING_KEY]
+    return moved.select("source_key.*", "target_key.*").toDF(*names)
+
+
 def differing_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days, hours and minutes in which the ledgers differ: what to copy again.
 

@@ -53,6 +53,17 @@ FROM (
 GROUP BY ALL HAVING legacy_rows <> target_rows
 """
 
+REKEYED_POSTINGS = f"""
+WITH held AS (SELECT * EXCLUDE (loaded_ts) FROM target_postings),
+departed AS (
+  FROM (FROM legacy_postings EXCEPT FROM held) QUALIFY count(*) OVER (PARTITION BY {_VALUES}) = 1),
+arrived AS (
+  FROM (FROM held EXCEPT FROM legacy_postings) QUALIFY count(*) OVER (PARTITION BY {_VALUES}) = 1)
+SELECT l.acct_id AS legacy_acct_id, l.posting_seq AS legacy_posting_seq,
+  t.acct_id AS target_acct_id, t.posting_seq AS target_posting_seq
+FROM departed l JOIN arrived t ON {each("l.$ IS NOT DISTINCT FROM t.$", VALUE_COLUMNS, " AND ")}
+"""
+
 _DIFFERING_SLICE = f"""
 SELECT '$' AS level, date_trunc('$', posted_ts)::TIMESTAMP AS slice_start, {_ROW_COUNTS}
 FROM ledgers WHERE posted_ts IS NOT NULL GROUP BY slice_start

@@ -168,6 +168,28 @@ def keyless_differences(source: DataFrame, target: DataFrame, columns: Sequence[
     return count_contents(source, target, columns).where(F.col(SOURCE_ROWS) != F.col(TARGET_ROWS))
 
 
+def moved_rows(source: DataFrame, target: DataFrame, key: Key, values: Sequence[str]) -> DataFrame:
+    """``source_key, target_key``, both structs, for the rows that arrived under another key.
+
+    A row has moved if its ``values`` are absent under its own key and present under one that did
+    not have them. Values that left or reached several keys cannot be traced and give no row.
+    """
+    own_key = F.struct(*quote_all(key_names(key)))
+    left, arrived = (F.when(F.col(other) == 0, own_key) for other in (TARGET_ROWS, SOURCE_ROWS))
+    return (
+        count_contents(source, target, [*key_names(key), *values])
+        .where(F.least(SOURCE_ROWS, TARGET_ROWS) == 0)
+        .groupBy(*quote_all(values))
+        .agg(
+            F.min(left).alias("source_key"),
+            F.min(arrived).alias("target_key"),
+            ((F.count(left) == 1) & (F.count(arrived) == 1)).alias("_traceable"),
+        )
+        .where("_traceable")
+        .select("source_key", "target_key")
+    )
+
+
 def paired_values(
     source: DataFrame, target: DataFrame, plan: Comparison
 ) -> tuple[DataFrame, list[tuple[Column, Column]]]:
