@@ -16,6 +16,7 @@ from tieout.jobs import (
     migration,
     repairs,
     reports,
+    reports_sql,
     verdicts,
     verdicts_sql,
 )
@@ -66,6 +67,9 @@ def test_configured_pairs_get_a_report_each(spark, tiny_dir, tmp_path, stored):
     assert "agent_notes" not in {row.check_name for row in overview}
     postings = [row[2:6] for row in overview if row.table_pair == "postings"]
     assert_same_rows(stored("postings/summary").read(), postings)
+    assert_matches_sql(stored("postings/summary").read(), tiny_dir, reports_sql.POSTING_SUMMARY)
+    findings = stored("applications/findings").read()
+    assert_matches_sql(findings, tiny_dir, reports_sql.APPLICATION_FINDINGS)
 
 
 def test_migrating_again_replaces_the_table(spark, odd_dir, tmp_path, stored):

@@ -5,10 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import cached_tables
+from tests import made_up_tables
+from tests.support import assert_same_rows, cached_tables, sql_rows
 from tieout import Mode, SchemaError, backfill, reconcile
 from tieout.jobs.tables import ASSETS_RULE, read_table
-from tieout.jobs.verdicts import probe_accounts, validate_accounts
+from tieout.jobs.verdicts import probe_accounts, validate_accounts, validate_migration
+from tieout.jobs.verdicts_sql import PORTFOLIO_VERDICTS
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,20 @@ def test_a_correct_migration_passes(spark, legacy, migrated, num_partitions):
     assert not cached_tables(spark)
 
 
+def test_the_row_of_flags_is_right_wherever_the_run_ends(spark, odd_dir, tmp_path):
+    tables = made_up_tables.odd_migration()
+    verdicts = sorted(sql_rows(odd_dir, PORTFOLIO_VERDICTS))
+    one_per_ending = {tuple(flags[:3]): (portfolio, flags) for portfolio, *flags in verdicts}
+    assert len(one_per_ending) == 4
+    for portfolio, flags in one_per_ending.values():
+        accounts = {
+            name: [row for row in tables[name] if row["portfolio_id"] == portfolio]
+            for name in ("legacy_accounts", "target_accounts")
+        }
+        folder = made_up_tables.write(tmp_path / str(portfolio), accounts)
+        assert_same_rows(validate_migration(spark, folder), [flags])
+
+
 def test_no_stage_runs_after_a_failed_one(legacy, migrated):
     broken = unreadable(migrated, "assets")
     short = unreadable(broken, "apr").where("portfolio_id <> 102")

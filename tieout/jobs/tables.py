@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,10 +74,15 @@ def read_sides(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame
     )
 
 
-def audit_accounts(legacy: DataFrame, target: DataFrame, **carry: list[str]) -> Audit:
+def audit_accounts(
+    legacy: DataFrame,
+    target: DataFrame,
+    carry_source: Sequence[str] = (),
+    carry_target: Sequence[str] = (),
+) -> Audit:
     """The strict audit of the accounts: keys, every common column and the assets rule."""
     plan = plan_comparison(legacy, target, ACCOUNT_KEY, [ASSETS_RULE])
-    return audit(legacy, target, plan, **carry)
+    return audit(legacy, target, plan, carry_source, carry_target)
 
 
 def with_legacy_names(result: DataFrame) -> DataFrame:
