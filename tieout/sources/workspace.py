@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.files import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every machine of the cluster can reach."""
@@ -57,22 +59,51 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class Scratch:
+    """The intermediate tables of one job, in a folder of its own inside the shared folder.
+
+    Unlike a checkpoint, a written table is compressed, can be read by column and gives the
+    planner its true size, so that it is broadcast only if it really is small.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = Folder(spark, fresh_folder(spark, purpose))
+
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back.
+
+        The shuffle files behind them are released at once, so a job of several steps needs the
+        disk of its largest step and not of all together.
+        """
+        before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            self._folder.write(name, rows)
+        finally:
+            self._spark.conf.set(_RELEASE_SHUFFLES, before)
+        return self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
+
+    def discard(self, *names: str) -> None:
+        """Remove tables that this object wrote and that nothing will read again."""
+        for name in names:
+            self._folder.discard(name)
+
+
 class Iterations:
     """The successive states of an iterative job, each written as a table in the shared folder.
 
-    Unlike a checkpoint, a written table gives the planner its true size, where the estimate for a
-    repeated self-join would be squared at every step. A state is removed as soon as the next one
-    is safely written.
+    The planner's estimate for a repeated self-join of checkpoints would be squared at every
+    step. A state is removed as soon as the next one is safely written.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = Folder(spark, fresh_folder(spark, purpose))
+        self._scratch = Scratch(spark, purpose)
         self._step = 0
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Write the next state and return it as read back."""
         self._step += 1
-        self._folder.write(str(self._step), state)
-        self._folder.discard(str(self._step - 1))
-        reader = state.sparkSession.read.schema(state.schema)
-        return reader.parquet(self._folder.path_of(str(self._step)))
+        written = self._scratch.table(str(self._step), state)
+        self._scratch.discard(str(self._step - 1))
+        return written
