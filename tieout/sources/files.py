@@ -24,6 +24,10 @@ class Folder:
         """Whether there is a folder at this path, and not a file or nothing."""
         return self._system.isDirectory(self._hadoop_path(self.path))
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers and writers other than Spark."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def path_of(self, name: str) -> str:
         """The full path of ``name``."""
         return f"{self.path}/{name}"
