@@ -6,8 +6,10 @@ record. Here a task sends one row per destination, with each field as a block of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +42,12 @@ class Exchange:
     packing. Records then travel in several hops, each of which narrows down their bucket by that
     factor. On every hop a group is about as large as one bucket.
 
+    Where a record goes never depends on the order in which rows arrive, so tasks can be run again.
+
     Attributes:
         fields: The NumPy type of each field; one of them is ``bucket``.
-        n_buckets: Buckets are numbered from 0 up to this.
+        n_buckets: Buckets are numbered from 0 up to this. A record that may arrive anywhere has a
+            negative hash in place of a bucket.
         combine: Shrinks any mix of records without changing their meaning. It runs before every
             hop and on arrival, which keeps frequent values from piling up in one bucket.
     """
@@ -55,18 +60,18 @@ class Exchange:
     @property
     def schema(self) -> str:
         """The columns of the rows that :meth:`send` makes."""
-        return ", ".join(["destination long", *(f"{name} binary" for name in self.fields)])
+        blocks = ", ".join(f"{name} binary" for name in self.fields)
+        return f"destination long, sender long, {blocks}"
 
     def send(self, records: Records) -> pa.RecordBatch:
         """``records`` as rows for their first hop."""
-        return self._pack(records, self._widths()[0])
+        return self._pack(records, range(self.n_buckets), self._widths()[0])
 
     def receive(
         self, sent: DataFrame, finish: Callable[[Records], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """The rows of ``schema`` that ``finish`` makes from the combined records of each bucket."""
-        widths = self._widths()
-        for width, next_width in zip(widths, widths[1:]):
+        for width, next_width in pairwise(self._widths()):
             sent = self._forward(sent, width, next_width)
 
         def arrive(rows: pa.Table) -> pa.Table:
@@ -83,19 +88,25 @@ class Exchange:
 
     def _forward(self, sent: DataFrame, width: int, next_width: int) -> DataFrame:
         def forward(rows: pa.Table) -> pa.Table:
-            return pa.table(self._pack(self._unpack(rows), next_width))
+            buckets = range(self.n_buckets)[rows["destination"][0].as_py() * width :][:width]
+            return pa.table(self._pack(self._unpack(rows), buckets, next_width))
 
-        salted = sent.withColumn("salt", F.pmod(F.xxhash64(*self.fields), F.lit(width)))
+        salted = sent.withColumn("salt", F.pmod(F.xxhash64("sender"), F.lit(width)))
         return salted.groupBy("destination", "salt").applyInArrow(forward, self.schema)
 
-    def _pack(self, records: Records, width: int) -> pa.RecordBatch:
+    def _pack(self, records: Records, buckets: range, width: int) -> pa.RecordBatch:
+        """One row for every ``width`` of the ``buckets`` to which ``records`` belong."""
         records = self.combine(records)
-        destinations = records["bucket"].astype(np.int64) // width
-        # They span at most fan_out values, and NumPy sorts narrow integers in linear time.
-        digits = (destinations % self.fan_out).astype(np.min_scalar_type(self.fan_out))
-        order = np.argsort(digits, kind="stable")
-        firsts, counts = runs(changes(digits[order]))
-        columns = {"destination": destinations[order[firsts]]}
+        n_shares = math.ceil(len(buckets) / width)
+        own = records["bucket"].astype(np.int64)
+        shares = np.where(own < 0, own % n_shares, (own - buckets.start) // width)
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(shares.astype(np.min_scalar_type(n_shares)), kind="stable")
+        firsts, counts = runs(changes(shares[order]))
+        columns = {
+            "destination": buckets.start // width + shares[order[firsts]],
+            "sender": np.full(len(firsts), own.sum()),
+        }
         for name, kind in self.fields.items():
             values = records[name].astype(kind, copy=False)[order]
             blocks = Texts(values.view(np.uint8), offsets_of(counts) * values.itemsize)

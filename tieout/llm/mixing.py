@@ -135,8 +135,8 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
     The dual's curvature is greatest at 0 and falls off to both sides, so Newton steps from 0 never
     overshoot and need no damping. A source that gives all or nothing has an infinite tilt.
     """
-    target, tilt = F.col("target"), F.col("tilt")
-    start = F.when(target <= 0, -math.inf).when(target >= max_copies * F.col("source_size"), math.inf)
+    target, tilt, supply = F.col("target"), F.col("tilt"), max_copies * F.col("source_size")
+    start = F.when(target <= 0, -math.inf).when(target >= supply, math.inf)
     states = Iterations(histogram.sparkSession, "tilts")
     state = states.advance(
         targets.withColumns({"tilt": start.otherwise(0.0), "solved": start.isNotNull()})

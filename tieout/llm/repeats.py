@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import changes, merge_spans, mix, occurrences, runs
+from tieout.llm.arrays import changes, merge_spans, mix, occurrences, owners_of, runs
 from tieout.llm.documents import ordered_id, packed, text_bytes
 from tieout.llm.exchange import Exchange, Records, concatenate, take
 from tieout.llm.texts import Texts, chunks, lists, structs
@@ -139,6 +139,12 @@ def merged_spans(places: DataFrame, n_places: int) -> DataFrame:
     return _receive_spans(places.mapInArrow(send, by_document.schema), by_document)
 
 
+def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the start and the end of every span in a column of spans."""
+    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    return owners_of(spans.value_lengths().to_numpy()), starts, ends
+
+
 def _exchange(
     rows: DataFrame, fields: dict[str, type], n_records: int, combine: Callable[[Records], Records]
 ) -> Exchange:
@@ -155,20 +161,21 @@ def _bucket(hashes: np.ndarray, exchange: Exchange) -> np.ndarray:
 def _settle_repeats(records: Records) -> Records:
     """Settle the fingerprints that are repeated among ``records``.
 
-    Their places become merged runs that are marked as settled. One record of each, with no place,
-    travels on as a witness for occurrences elsewhere.
+    Their places become merged runs that are marked as settled and may go to any bucket. One record
+    of each fingerprint, with no place, travels on as a witness for occurrences elsewhere.
     """
     settled = records["settled"]
     pending = take(records, ~settled) if settled.any() else records
     repeated, n_before = occurrences(pending["hash"])
     found = _merge_places(take(pending, repeated))
     found["settled"][:] = True
+    found["bucket"] = ~(_document_hashes(found) >> 33).astype(np.int32)
     witnesses = pending | {"length": np.where(repeated, 0, pending["length"])}
     return concatenate(take(witnesses, n_before == 0), found, take(records, settled))
 
 
 def _merge_places(records: Records) -> Records:
-    """Maximal runs of places, by document. Other fields are those of the document's first record."""
+    """Maximal runs of places, by document. Other fields come from the document's first record."""
     records = take(records, records["length"] > 0)
     order = np.lexsort([records[name] for name in KEY])
     opens = changes(*(records[name][order] for name in KEY))
@@ -178,9 +185,12 @@ def _merge_places(records: Records) -> Records:
     return take(records, order[opens][documents]) | {"start": starts, "length": ends - starts}
 
 
+def _document_hashes(places: Records) -> np.ndarray:
+    return mix(places["id"] ^ places["version"])
+
+
 def _send_home(places: Records, by_document: Exchange) -> pa.RecordBatch:
-    bucket = _bucket(mix(places["id"] ^ places["version"]), by_document)
-    return by_document.send(places | {"bucket": bucket})
+    return by_document.send(places | {"bucket": _bucket(_document_hashes(places), by_document)})
 
 
 def _receive_spans(sent: DataFrame, by_document: Exchange) -> DataFrame:

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import MULTIPLIERS, RollingHash, merge_spans, owners_of, sums_by
+from tieout.llm.arrays import MULTIPLIERS, RollingHash, merge_spans, sums_by
 from tieout.llm.documents import per_text, unpacked
-from tieout.llm.repeats import SPANS, Corpus, Fingerprints, repeated_spans
+from tieout.llm.repeats import SPANS, Corpus, Fingerprints, flat_spans, repeated_spans
 from tieout.llm.texts import Texts, lists, structs
 from tieout.sources.workspace import Scratch
 
@@ -62,8 +62,7 @@ def _hash_windows(texts: Texts, window: int) -> Fingerprints:
 def _cut(texts: Texts, repeats: pa.ListArray, window: int) -> pa.StructArray:
     """Cut the words of the repeated windows out of each text; ``repeats`` says where they start."""
     words = texts.split()
-    starts, ends = (field.to_numpy() for field in repeats.flatten().flatten())
-    owners = owners_of(repeats.value_lengths().to_numpy())
+    owners, starts, ends = flat_spans(repeats)
     owners, starts, ends = merge_spans(owners, starts, ends + window - 1)
 
     word_starts = np.append(words.starts, len(texts.data))
