@@ -10,13 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.llm.decontamination import find_contamination
 from tieout.llm.documents import text_bytes
+from tieout.llm.language import identify_languages, train_language_model
 from tieout.llm.mixing import cycled_weights, plan_mix
+from tieout.llm.near_dedup import near_duplicate_classes
 from tieout.llm.quality import judge_repetition
 from tieout.llm.sharding import assign_shards, rendezvous_shard
 from tieout.llm.substring_dedup import remove_repeated_passages
+from tieout.llm.suffix_dedup import remove_seen_strings
 from tieout.llm.token_counts import count_tokens, read_vocabulary
+from tieout.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, read_archives, write_archives
 from tieout.sources.readers import load
+from tieout.sources.workspace import fresh_folder
 
 SHARD_WEIGHTS = (1.0,) * 8
 SOURCE_WEIGHTS = cycled_weights([5, 2, 1])
@@ -30,6 +36,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load(spark, f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of which benchmark items."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model from which a quarter of them was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out).select("text", "lang"))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among eight equal shards, and its shard among nine."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -42,6 +72,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(sized, SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
+def seen_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one holds."""
+    return remove_seen_strings(_texts(spark, data_dir), length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether the quality rules keep it."""
     judged = judge_repetition(_texts(spark, data_dir)).drop("text")
@@ -61,6 +102,11 @@ def word_piece_counts(
     return count_tokens(_texts(spark, data_dir), read_vocabulary(vocabulary)).drop("text")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies: five-word shingles, similarity 0.8."""
+    return near_duplicate_classes(_texts(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of 150%, with sources weighted 5, 2, 1."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -70,6 +116,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC files, and list the records as they are read back.
+
+    Fresh archives have no gaps; one would show as a row with a ``problem`` and no page.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    files = write_archives(pages, output_dir or fresh_folder(spark, "archives"))
+    headers = F.col("headers")
+    stated_bytes = F.regexp_extract("http_head", r"Content-Length: (\d+)", 1).cast("long")
+    is_revisit = headers["warc-type"] == "revisit"
+    return read_archives(files).select(
+        headers[PAGE_ID.lower()].cast("long").alias("page_id"),
+        F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        headers["warc-type"].alias("record_type"),
+        headers[REFERS_TO_PAGE_ID.lower()].cast("long").alias("refers_to"),
+        "problem",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word windows that occur more than once."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\t-\r ]{2,}|[\t-\r]", " "))
