@@ -66,13 +66,18 @@ class Corpus:
         self.n_bytes = n_bytes or 0
         self.texts = self._rows.select(*KEY, text_bytes(F.col("row.text")).alias("text"))
 
-    def distinct_texts(self) -> DataFrame:
-        """``texts`` with one row for each key."""
-        return self.texts if self._unique else self.texts.dropDuplicates(KEY)
+    def texts_under(self, spans: DataFrame) -> DataFrame:
+        """Each row of ``spans`` with its ``text``."""
+        distinct = self.texts if self._unique else self.texts.dropDuplicates(KEY)
+        return distinct.join(spans.hint("merge"), KEY)
 
     def with_spans(self, spans: DataFrame) -> DataFrame:
-        """Every document as a struct ``row``, with its ``spans`` or an empty list of them."""
-        joined = lookup(self._rows, spans, KEY, hot={} if self._unique else None)
+        """Every document as a struct ``row``, with its ``spans`` or an empty list of them.
+
+        Spans are never broadcast: they grow with the corpus, and take many times more room in
+        memory than the compressed size by which the planner would judge them.
+        """
+        joined = lookup(self._rows, spans.hint("merge"), KEY, hot={} if self._unique else None)
         return joined.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 

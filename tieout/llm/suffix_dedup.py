@@ -76,10 +76,8 @@ def remove_seen_strings(docs: DataFrame, length: int = 50, shard_bytes: int = 1
     suspects = repeated_spans(
         corpus.texts, partial(_fingerprints, length=length), corpus.n_bytes // strings_per_anchor
     )
-    stretches = (
-        corpus.distinct_texts()
-        .join(scratch.table("suspects", suspects), KEY)
-        .mapInArrow(partial(_stretches, length=length), f"{_PLACE}, text binary")
+    stretches = corpus.texts_under(scratch.table("suspects", suspects)).mapInArrow(
+        partial(_stretches, length=length), f"{_PLACE}, text binary"
     )
     searched = (
         scratch.table("stretches", stretches)
