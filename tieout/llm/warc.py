@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -127,7 +128,8 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    """PyArrow's file system for a URI of Hadoop's, which leaves non-ASCII characters unescaped."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def _write_files(
