@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tieout.sources.files import Folder
+
 
 def make_frame(spark: SparkSession, ddl: str, *rows: tuple) -> DataFrame:
     """A DataFrame of ``rows``. Structs are given as tuples and maps as lists of entries."""
@@ -86,3 +89,19 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of the tables that are written during a block, with their paths in full."""
+    plans, write = [], Folder.write
+
+    def recording(folder: Folder, name: str, rows: DataFrame, *layout) -> None:
+        plans.append(physical_plan(rows, "formatted"))
+        write(folder, name, rows, *layout)
+
+    with (
+        setting(spark, "spark.sql.maxMetadataStringLength", "10000"),
+        patch.object(Folder, "write", recording),
+    ):
+        yield plans

@@ -1,5 +1,6 @@
 """Reading inputs, storing outputs and finding working space."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -72,13 +73,51 @@ def test_upserts_give_the_same_table_before_and_after_compaction(spark, frame, t
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, str(tmp_path), add_up, max_parts=2)
+    table = MergedTable(spark, str(tmp_path), add_up, fan_in=2)
     for step in (0, 1, 1, 2, 2, 3):
         table.upsert(frame("id int, n long", (7, 1), (7, 1)), step)
         assert_same_rows(table.read(), [(7, 2 * step + 2)])
         assert len(table.changes.folders()) <= 2
 
 
+def test_compaction_works_in_tiers_and_can_go_on_in_another_run(spark, tmp_path):
+    for step in range(14):
+        table = MergedTable(spark, str(tmp_path), sort_by=["id"], fan_in=3)
+        table.upsert(spark.range(step, step + 1, numPartitions=1), step)
+    tiers = [ids(spark.read.parquet(folder)) for folder in table.changes.folders()]
+    assert tiers == [list(range(9)), [9, 10, 11], [12], [13]]
+    assert ids(table.read(before=11)) == list(range(11))
+
+
+def test_superseded_folders_can_go_without_harm_to_the_last_two_versions(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    for run in range(4):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(run, run + 1))
+    table = StoredTable(spark, str(tmp_path))
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.glob("*-full-*"))) == 2 and (tmp_path / "notes").exists()
+    assert (ids(table.read()), ids(table.read(before=3))) == ([3], [2])
+    assert table.superseded_folders() == []
+
+
+def test_tables_written_together_change_all_at_once_or_not_at_all(spark, tmp_path):
+    def seen_by_readers() -> list[list[int]]:
+        return [ids(StoredTable(spark, str(tmp_path / name)).read()) for name in "ab"]
+
+    first, second = (StoredTable(spark, str(tmp_path / name)) for name in "ab")
+    for table in (first, second):
+        table.replace(spark.range(1))
+    with pytest.raises(KeyboardInterrupt), StoredTable.together(first, second):
+        first.replace(spark.range(2))
+        raise KeyboardInterrupt
+    with StoredTable.together(first, second):
+        first.replace(spark.range(3))
+        second.append(spark.range(1, 3))
+        assert seen_by_readers() == [[0], [0]]
+    assert seen_by_readers() == [[0, 1, 2], [0, 1, 2]]
+
+
 def test_a_cache_of_the_caller_is_left_in_place(spark):
     rows = spark.range(3).cache()
     with cached(rows):

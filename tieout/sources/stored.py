@@ -6,25 +6,32 @@ table that it is replacing. A table has one writer at a time.
 
     <table>/0000000000-full-<id>/      the whole table as of step 0
     <table>/0000000001-added-<id>/     rows added by step 1
+    <table>/0000000002-since1-<id>/    rows added by steps 1 and 2, in place of their own folders
     <table>/_commits/<folder name>     one marker for each finished step
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tieout.functions.names import quote_all
 from tieout.sources.files import Folder
 
 _COMMITS = "_commits"
+_JOINT_COMMITS = "_joint_commits"
 _SCHEMA = "_schema.json"
 _FULL = "full"
 _ADDED = "added"
+_SINCE = "since"
+_JOINT = "joint"
 
 
 class _Part(NamedTuple):
@@ -32,31 +39,77 @@ class _Part(NamedTuple):
     kind: str
     name: str
 
+    @property
+    def first_step(self) -> float:
+        """The earliest step whose rows this part holds or replaces."""
+        if self.kind == _FULL:
+            return -math.inf
+        return self.step if self.kind == _ADDED else int(self.kind.removeprefix(_SINCE))
+
 
 class StoredTable:
     """A table that changes in whole, numbered steps.
 
     Writing a step that is already there does nothing. Jobs number their steps by micro-batch,
-    wave or day, which makes them safe to run again after a stop. An object sees the steps that
+    wave or run, which makes them safe to run again after a stop. An object sees the steps that
     were finished when it was made, and those that it writes itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._joint_id: str | None = None
         self._parts: dict[int, _Part] = {}
-        for name in self._folder.names_in(_COMMITS):
-            step, kind, _ = name.rsplit("-", 2)
-            self._parts.setdefault(int(step), _Part(int(step), kind, name))
+        markers = self._folder.names_in(_COMMITS)
+        any_joint = any(_JOINT in name for name in markers)
+        finished = set(self._folder.names_in(f"../{_JOINT_COMMITS}") if any_joint else ())
+        for name in markers:
+            step, kind, write_id = name.rsplit("-", 2)
+            if write_id in finished or not write_id.startswith(_JOINT):
+                self._parts.setdefault(int(step), _Part(int(step), kind, name))
+
+    @staticmethod
+    @contextmanager
+    def together(*tables: StoredTable) -> Iterator[None]:
+        """Let the writes of a block count all at once when it ends, or not at all.
+
+        The tables are subfolders of one folder, which gets the one marker that they all wait for.
+        """
+        joint_id, before = _JOINT + uuid.uuid4().hex, [dict(table._parts) for table in tables]
+        for table in tables:
+            table._joint_id = joint_id
+        try:
+            yield
+            tables[0]._folder.create(f"../{_JOINT_COMMITS}/{joint_id}")
+        except BaseException:
+            for table, parts in zip(tables, before):
+                table._parts = parts
+            raise
+        finally:
+            for table in tables:
+                table._joint_id = None
 
     def steps(self) -> list[int]:
         """The finished steps, in ascending order."""
         return sorted(self._parts)
 
+    def next_step(self) -> int:
+        """The step after the last finished one."""
+        return max(self._parts, default=-1) + 1
+
     def folders(self, before: int | None = None) -> list[str]:
         """The Parquet folders that make up the table, for tools that read it directly."""
         return [self._folder.path_of(part.name) for part in self._live_parts(before)]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders on disk that neither the table nor its previous version needs.
+
+        They are safe to delete. The library leaves that to the table's owner, since it never
+        removes what an earlier run wrote.
+        """
+        on_disk = set(self._folder.names_in("."))
+        return [self._folder.path_of(name) for name in self._superseded() if name in on_disk]
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a step."""
         parts = self._live_parts(before)
@@ -66,7 +119,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, step: int | None = None) -> DataFrame:
         """Add ``rows`` as the given step or as the next one, and return them as read back."""
-        return self._read([self._write(rows, step, _ADDED)])
+        return self._write(rows, step, _ADDED)
 
     def replace(
         self, rows: DataFrame, step: int | None = None, partition_by: Sequence[str] = ()
@@ -75,12 +128,16 @@ class StoredTable:
 
         The version before stays readable. Older ones are removed if this object wrote them.
         """
-        written = self._write(rows, step, _FULL, partition_by)
-        oldest_needed = min([written, *self._live_parts(before=written.step)])
-        for part in self._parts.values():
-            if part < oldest_needed:
-                self._folder.discard(part.name)
-        return self._read([written])
+        return self._write(rows, step, _FULL, partition_by)
+
+    def rewrite_since(
+        self, first: int, change: Callable[[DataFrame], DataFrame], step: int
+    ) -> None:
+        """Put ``change`` of the rows added from step ``first`` on in their place."""
+        live = self._live_parts(before=step)
+        recent = [part for part in live if part.step >= first]
+        kind = _FULL if recent == live else f"{_SINCE}{recent[0].first_step}"
+        self._write(change(self._read(recent)), step, kind)
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         schema = json.loads(self._folder.read_text(f"{parts[-1].name}/{_SCHEMA}"))
@@ -89,50 +146,86 @@ class StoredTable:
 
     def _write(
         self, rows: DataFrame, step: int | None, kind: str, partition_by: Sequence[str] = ()
-    ) -> _Part:
-        if step is None:
-            step = max(self._parts, default=-1) + 1
+    ) -> DataFrame:
+        step = self.next_step() if step is None else step
         if step not in self._parts:
-            name = f"{step:010d}-{kind}-{uuid.uuid4().hex}"
+            name = f"{step:010d}-{kind}-{self._joint_id or uuid.uuid4().hex}"
             self._folder.write(name, rows, partition_by)
             self._folder.create(f"{name}/{_SCHEMA}", rows.schema.json())
             self._folder.create(f"{_COMMITS}/{name}")
             self._parts[step] = _Part(step, kind, name)
-        return self._parts[step]
+            for old in self._superseded():
+                self._folder.discard(old)
+        return self._read([self._parts[step]])
 
     def _live_parts(self, before: int | None) -> list[_Part]:
-        parts = [self._parts[step] for step in self.steps() if before is None or step < before]
-        last_full = max((i for i, part in enumerate(parts) if part.kind == _FULL), default=0)
-        return parts[last_full:]
+        live: list[_Part] = []
+        for step in reversed(self.steps()):
+            if (before is None or step < before) and (not live or step < live[-1].first_step):
+                live.append(self._parts[step])
+        return live[::-1]
+
+    def _superseded(self) -> list[str]:
+        needed = {*self._live_parts(None), *self._live_parts(before=self.next_step() - 1)}
+        return sorted(part.name for part in self._parts.values() if part not in needed)
 
 
 class MergedTable:
     """A stored table that takes upserts at a cost in proportion to the change, not the table.
 
-    Changes are appended, and ``merge`` reduces any mix of them to one row per key. Once
-    ``max_parts`` have piled up, the next upsert rewrites the table in merged form. With
-    ``max_parts=1`` the stored files are always the merged table, which suits small ones.
+    Changes are appended, and ``merge`` reduces any mix of them to one row per key; without it, rows
+    are only ever added. Folders are compacted in tiers: ``fan_in`` of one tier become one of the
+    next. After n steps, a row has been rewritten about log n times, and about as many folders are
+    live. With ``fan_in=1`` the stored files are always the merged table, which suits small ones.
+
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most of them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_by: Sequence[str] = (),
+        fan_in: int = 4,
     ):
         self.changes = StoredTable(spark, path)
         self._merge = merge
-        self._max_parts = max_parts
+        self._sort_by = quote_all(sort_by)
+        self._fan_in = fan_in
 
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Merge ``rows`` into the table, unless that step has been merged before."""
-        if len(self.changes.folders(before=step)) < self._max_parts:
-            self.changes.append(self._merge(rows), step)
-        else:
-            self.changes.replace(self._merge(self.changes.read(step).unionByName(rows)), step)
+        steps = self.changes.steps()
+        if step in steps:
+            return
+        n_earlier = self._steps_to_compact(len(steps) + 1) - 1
+        if n_earlier == 0:
+            rows = self._merge(rows)
+            rows = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+            self.changes.append(rows, step)
+            return
+
+        def compacted(recent: DataFrame) -> DataFrame:
+            merged = self._merge(recent.unionByName(rows))
+            return merged.orderBy(self._sort_by) if self._sort_by else merged
+
+        self.changes.rewrite_since(steps[-n_earlier], compacted, step)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The merged table now, or as it was ``before`` a step."""
         rows = self.changes.read(before)
         return rows if len(self.changes.folders(before)) == 1 else self._merge(rows)
+
+    def changes_before(self, step: int) -> DataFrame | None:
+        """The stored rows of earlier steps, not yet merged; None if there are no such steps."""
+        return self.changes.read(step) if self.changes.folders(step) else None
+
+    def _steps_to_compact(self, n_steps: int) -> int:
+        """The highest power of ``fan_in`` that divides ``n_steps``."""
+        if self._fan_in == 1:
+            return n_steps
+        span = 1
+        while n_steps % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span

@@ -76,12 +76,8 @@ class Scratch:
         The shuffle files behind them are released at once, so a job of several steps needs the
         disk of its largest step and not of all together.
         """
-        before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(self._spark):
             self._folder.write(name, rows)
-        finally:
-            self._spark.conf.set(_RELEASE_SHUFFLES, before)
         return self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
 
     def discard(self, *names: str) -> None:
@@ -107,3 +103,15 @@ class Iterations:
         written = self._scratch.table(str(self._step), state)
         self._scratch.discard(str(self._step - 1))
         return written
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_RELEASE_SHUFFLES).lower() == "true":
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
