@@ -1,17 +1,28 @@
 """Streams that arrive in pieces and out of order, and are stopped halfway through a batch."""
 
 import random
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up_tables
-from tests.support import assert_matches_sql, assert_same_rows, cached_tables, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    cached_tables,
+    setting,
+    sql_rows,
+    written_plans,
+)
+from tieout import StoredTable
 from tieout.jobs import streams, streams_sql
 from tieout.jobs.tables import POSTING_KEY, POSTING_VALUES, read_table, table_path
 from tieout.sources.files import Folder
-from tieout.sources.readers import load_stream
+from tieout.sources.readers import BYTES_PER_BATCH, load_stream
+from tieout.streaming.matching import ArrivalMatcher
+from tieout.streaming.progress import ProgressTracker
 from tieout.streaming.replays import ReplayFilter
 from tieout.streaming.runner import start
 
@@ -74,6 +85,60 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, job):
     assert not cached_tables(spark)
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_backlog_is_committed_batch_by_batch_in_few_folders(spark, tmp_path, job):
+    statement, streamed, _ = STREAMS[job]
+    n_files = 18 if job is streams.stream_drop_replayed_postings else 5
+    data, output = tmp_path / "data", tmp_path / "output"
+    for name, rows in made_up_tables.odd_migration(seed=12).items():
+        random.Random(name).shuffle(rows)
+        n_parts = n_files if name in streamed else 1
+        for part in range(n_parts):
+            made_up_tables.write_file(data, name, rows[part::n_parts], part)
+
+    with setting(spark, BYTES_PER_BATCH, "1"):
+        assert_matches_sql(job(spark, str(data), str(output)), str(data), statement)
+    for commits in output.glob("*/_commits"):
+        table = StoredTable(spark, str(commits.parent))
+        assert len(table.steps()) == n_files
+        assert len(list(commits.parent.glob("0*"))) <= 3
+
+
+def state_filters(plans: list[str], table: str) -> list[str]:
+    """The filters that were pushed into scans of a stored table."""
+    pattern = rf"Location: .*/{table}/0.*\nPushedFilters: (.*)"
+    return [filters for plan in plans for filters in re.findall(pattern, plan)]
+
+
+def test_matching_reads_only_the_days_within_the_deadline(spark, frame, tmp_path):
+    schema = "id int, is_source boolean, moment timestamp_ntz, value int"
+    matcher = ArrivalMatcher(spark, "id", timedelta(hours=24), str(tmp_path))
+    noon = {day: datetime(2025, 3, day, 12) for day in (1, 8, 9, 20, 21)}
+    first = [(1, True, noon[1], 0), (2, True, noon[8], 0), (3, False, noon[21], 0)]
+    matcher.process(frame(schema, *first), 0)
+    with written_plans(spark) as plans:
+        later = [(1, False, noon[9], 0), (2, False, noon[9], 0), (3, True, noon[20], 1)]
+        matcher.process(frame(schema, *later), 1)
+
+    outcomes = matcher.outcomes().select("id", "value_agrees")
+    assert_same_rows(outcomes, [(1, None), (2, True), (3, False)])
+    for table, bounds in (("outcomes", ("03-08", "03-09")), ("waiting", ("03-20", "03-21"))):
+        pushed = state_filters(plans, table)
+        assert pushed and all(day in filters for filters in pushed for day in bounds)
+
+
+def test_progress_reads_only_the_keys_seen_in_the_range_of_a_batch(spark, frame, tmp_path):
+    schema = "team int, id int, at int"
+    source = frame(schema, (1, 1, 0), (2, 7, 0))
+    tracker = ProgressTracker(source, "team", "id", "at", str(tmp_path))
+    tracker.process(frame(schema, (1, 1, 0)), 0)
+    with written_plans(spark) as plans:
+        tracker.process(frame(schema, (2, 7, 1), (2, 9, 1)), 1)
+    assert_same_rows(tracker.progress(), [(1, 1, 1, 0, 0), (2, 1, 1, 1, 1)])
+    pushed = state_filters(plans, "seen")
+    assert pushed and all("Equal(team,2)" in each and "Equal(id,7)" in each for each in pushed)
+
+
 def test_a_consumer_can_be_left_running(spark, odd_dir, tmp_path):
     replays = ReplayFilter(spark, POSTING_KEY, POSTING_VALUES, "posted_ts", str(tmp_path))
     feed = load_stream(spark, table_path(odd_dir, "target_postings"), files_per_batch=1)

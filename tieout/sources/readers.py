@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from tieout.sources.files import Folder
 
+BYTES_PER_BATCH = "spark.tieout.bytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -53,9 +55,15 @@ def load_pair(
 
 
 def load_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file or folder as a stream, with the schema of the files that it holds now."""
+    """A Parquet file or folder as a stream, with the schema of the files that it holds now.
+
+    A backlog is worked off in micro-batches of ``files_per_batch`` files, or else of the size that
+    the session setting ``spark.tieout.bytesPerBatch`` gives, so a stop repeats only one of them.
+    """
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BYTES_PER_BATCH, str(1 << 38)))
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).exists():
         return reader.parquet(path)

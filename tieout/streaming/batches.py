@@ -35,7 +35,7 @@ def check_batch(
     if plan.mode is not Mode.STRICT:
         raise ValueError("arriving rows can only be checked in strict mode")
     key = quote_all(plan.key)
-    n_rows, in_range = _size_and_key_range(batch, plan.key_schema[0])
+    n_rows, in_range = size_and_bounds(batch, plan.key)
     candidates = source.where(key_is_complete(plan.key) & in_range)
     relevant = narrowed_to(candidates, batch, plan.key, n_rows)
     ours, theirs = pack_sides(
@@ -52,10 +52,13 @@ def check_batch(
     )
 
 
-def _size_and_key_range(batch: DataFrame, leading: T.StructField) -> tuple[int, Column]:
-    """The batch's row count, and a filter for its keys that lets a scan skip whole files."""
-    if not isinstance(leading.dataType, (T.IntegralType, T.StringType)):
-        return batch.count(), F.lit(True)
-    value = named(leading.name)
-    n_rows, lowest, highest = batch.agg(F.count("*"), F.min(value), F.max(value)).first()
-    return n_rows, value.between(lowest, highest)
+def size_and_bounds(batch: DataFrame, columns: Sequence[str]) -> tuple[int, Column]:
+    """The batch's row count, and a filter to its range in ``columns`` for skipping files."""
+    values = [
+        named(field.name)
+        for field in batch.select(*quote_all(columns)).schema
+        if isinstance(field.dataType, (T.IntegralType, T.StringType, T.DateType))
+    ]
+    bounds = [F.struct(F.min(value), F.max(value)) for value in values]
+    n_rows, *ranges = batch.agg(F.count("*"), *bounds).first()
+    return n_rows, all_of(value.between(*ends) for value, ends in zip(values, ranges))

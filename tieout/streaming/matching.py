@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, named, quote_all
 from tieout.functions.times import interval_of
 from tieout.operators.skew import hot_keys_if_large, lookup, narrowed_to
-from tieout.sources.stored import MergedTable, StoredTable
+from tieout.sources.stored import MergedTable
 from tieout.sources.workspace import cached
 
-_EVENT = ("sent_at", "sent_value")
+_SENT_DAY = "sent_date"
+_ARRIVAL_DAY = "arrival_date"
+_EVENT = ("sent_at", "sent_value", _SENT_DAY)
 
 
 class ArrivalMatcher:
@@ -22,15 +24,16 @@ class ArrivalMatcher:
 
     An arrival matches the source event of its key if it came within ``deadline`` of it, both ends
     included. Source events that share a key must be copies. An arrival is folded into the outcome
-    and forgotten as soon as its event is known; only those that are ahead of their event wait.
+    and forgotten if its event is known; the others wait. Both tables are stored in order of day,
+    and a batch reads only the days that lie within the deadline of its own rows.
     """
 
     def __init__(self, spark: SparkSession, key: Key, deadline: timedelta, folder: str):
         self.folder = folder
         self._key = key_names(key)
         self._deadline = deadline
-        self._outcomes = MergedTable(spark, f"{folder}/outcomes", self._best_outcome)
-        self._waiting = StoredTable(spark, f"{folder}/waiting")
+        self._outcomes = MergedTable(spark, f"{folder}/outcomes", self._best_outcome, [_SENT_DAY])
+        self._waiting = MergedTable(spark, f"{folder}/waiting", _distinct, [_ARRIVAL_DAY])
 
     def feed(
         self, source: DataFrame, sent: str, target: DataFrame, arrived: str, value: str
@@ -49,30 +52,39 @@ class ArrivalMatcher:
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Open an outcome for each new event, and settle the arrivals whose event is known."""
-        key = quote_all(self._key)
+        key, moment = quote_all(self._key), F.col("moment")
         events = batch.where("is_source").select(
-            *key, F.col("moment").alias("sent_at"), F.col("value").alias("sent_value")
+            *key,
+            moment.alias("sent_at"),
+            F.col("value").alias("sent_value"),
+            moment.cast("date").alias(_SENT_DAY),
         )
-        arrivals = batch.where(~F.col("is_source")).drop("is_source")
-        if self._waiting.folders(before=step):
-            arrivals = arrivals.unionByName(self._waiting.read(before=step))
-        n_arrivals = arrivals.count()
-        known = events
-        if self._outcomes.changes.folders(before=step):
-            earlier = self._outcomes.changes.read(before=step).select(*quote_all(events.columns))
-            known = events.unionByName(narrowed_to(earlier, arrivals, self._key, n_arrivals))
+        fresh = batch.where(~F.col("is_source")).select(
+            *key, moment, "value", moment.cast("date").alias(_ARRIVAL_DAY)
+        )
+        arrivals, known = fresh.withColumn("is_fresh", F.lit(True)), events
+
+        sent, arrived = self._reach(batch)
+        if (waiting := self._waiting.changes_before(step)) is not None:
+            waiting = waiting.where(F.col(_ARRIVAL_DAY).between(sent.first_day, sent.last_day))
+            waiting = narrowed_to(waiting, events, self._key, sent.n_rows)
+            arrivals = arrivals.unionByName(waiting, allowMissingColumns=True)
+        if (earlier := self._outcomes.changes_before(step)) is not None:
+            earlier = earlier.where(F.col(_SENT_DAY).between(arrived.first_day, arrived.last_day))
+            earlier = narrowed_to(earlier.select(*key, *_EVENT), fresh, self._key, arrived.n_rows)
+            known = events.unionByName(earlier)
 
         known = known.groupBy(*key).agg(*[F.max(name).alias(name) for name in _EVENT])
-        hot = hot_keys_if_large(arrivals, self._key, n_arrivals)
+        hot = hot_keys_if_large(arrivals, self._key, sent.n_rows + arrived.n_rows)
         sent_at = F.col("sent_at")
-        in_time = F.col("moment").between(sent_at, sent_at + interval_of(self._deadline))
+        in_time = moment.between(sent_at, sent_at + interval_of(self._deadline))
         with cached(lookup(arrivals, known, self._key, hot=hot)) as joined:
-            ahead = joined.where(F.isnull(sent_at)).select(*key, "moment", "value")
-            self._waiting.replace(ahead.distinct(), step)
+            ahead = joined.where(F.col("is_fresh") & F.isnull(sent_at))
+            self._waiting.upsert(ahead.select(*quote_all(fresh.columns)), step)
             matches = joined.where(in_time).select(
                 *quote_all(events.columns),
                 F.equal_null("value", "sent_value").alias("value_agrees"),
-                F.col("moment").alias("first_arrived_at"),
+                moment.alias("first_arrived_at"),
             )
             self._outcomes.upsert(matches.unionByName(events, allowMissingColumns=True), step)
 
@@ -82,10 +94,30 @@ class ArrivalMatcher:
         The last two are null while nothing has arrived in time. ``value_agrees`` is true if any
         timely arrival has the value that was sent.
         """
-        return self._outcomes.read()
+        return self._outcomes.read().drop(_SENT_DAY)
+
+    def _reach(self, batch: DataFrame) -> Row:
+        """For the events and for the arrivals: their number, and the days of possible partners."""
+        moment, deadline = F.col("moment"), interval_of(self._deadline)
+
+        def reach(side: Column, earliest: Column, latest: Column) -> Column:
+            return F.struct(
+                F.count_if(side).alias("n_rows"),
+                F.min(F.when(side, earliest)).cast("date").alias("first_day"),
+                F.max(F.when(side, latest)).cast("date").alias("last_day"),
+            )
+
+        is_event = F.col("is_source")
+        return batch.agg(
+            reach(is_event, moment, moment + deadline), reach(~is_event, moment - deadline, moment)
+        ).first()
 
     def _best_outcome(self, outcomes: DataFrame) -> DataFrame:
         return outcomes.groupBy(*quote_all(self._key), *_EVENT).agg(
             F.bool_or("value_agrees").alias("value_agrees"),
             F.min("first_arrived_at").alias("first_arrived_at"),
         )
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, quote, quote_all
 from tieout.operators.skew import narrowed_to
-from tieout.sources.stored import MergedTable, StoredTable
+from tieout.sources.stored import MergedTable
+from tieout.sources.workspace import cached
+from tieout.streaming.batches import size_and_bounds
 
 _COUNTS = ("n_expected", "n_arrived", "n_unexpected")
 
@@ -17,7 +19,8 @@ class ProgressTracker:
     """Keeps per group the distinct keys that are expected, have arrived and came unexpected.
 
     A key counts under the group that its own row names. Each batch adds only the keys that it is
-    the first to bring, so repeated rows change nothing.
+    the first to bring, so repeated rows change nothing. Of the source and of the keys seen so far,
+    it reads only its own range of groups and keys.
     """
 
     def __init__(self, source: DataFrame, group: str, key: Key, time_column: str, folder: str):
@@ -27,32 +30,35 @@ class ProgressTracker:
         self._member = [group, *key_names(key)]
         self._time_column = time_column
         self._expected = self._members(source)
-        self._seen = StoredTable(spark, f"{folder}/seen")
-        self._progress = MergedTable(spark, f"{folder}/progress", self._add_up, max_parts=1)
+        self._seen = MergedTable(spark, f"{folder}/seen", sort_by=self._member)
+        self._progress = MergedTable(spark, f"{folder}/progress", self._add_up, fan_in=1)
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Count the keys that one micro-batch of target rows brings for the first time."""
         batch = batch.where(key_is_complete(self._member))
-        arrived, n_rows = self._members(batch), batch.count()
+        arrived = self._members(batch)
+        n_rows, in_range = size_and_bounds(arrived, self._member)
         changes = batch.groupBy(self._group).agg(
             F.max(quote(self._time_column)).alias("last_arrival"), F.lit(0).alias("n_expected")
         )
         fresh = arrived.distinct()
-        if self._seen.folders(before=step):
-            earlier = narrowed_to(self._seen.read(before=step), arrived, self._member, n_rows)
+        if (earlier := self._seen.changes_before(step)) is not None:
+            earlier = narrowed_to(earlier.where(in_range), arrived, self._member, n_rows)
             fresh = fresh.join(earlier, self._member, "left_anti")
         else:
             opening = self._expected.distinct().select(self._group, F.lit(1).alias("n_expected"))
             changes = changes.unionByName(opening, allowMissingColumns=True)
 
-        expected = narrowed_to(self._expected, arrived, self._member, n_rows).distinct()
-        marked = fresh.join(expected.withColumn("expected", F.lit(True)), self._member, "left")
-        counted = self._seen.append(marked, step).select(
-            self._group,
-            F.isnotnull("expected").cast("int").alias("n_arrived"),
-            F.isnull("expected").cast("int").alias("n_unexpected"),
-        )
-        self._progress.upsert(changes.unionByName(counted, allowMissingColumns=True), step)
+        expected = narrowed_to(self._expected.where(in_range), arrived, self._member, n_rows)
+        expected = expected.distinct().withColumn("expected", F.lit(True))
+        with cached(fresh):
+            self._seen.upsert(fresh, step)
+            counted = fresh.join(expected, self._member, "left").select(
+                self._group,
+                F.isnotnull("expected").cast("int").alias("n_arrived"),
+                F.isnull("expected").cast("int").alias("n_unexpected"),
+            )
+            self._progress.upsert(changes.unionByName(counted, allowMissingColumns=True), step)
 
     def progress(self) -> DataFrame:
         """The group with ``n_expected, n_arrived, n_unexpected, last_arrival``."""

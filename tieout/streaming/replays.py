@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, named, quote_all
 from tieout.operators.skew import narrowed_to
-from tieout.sources.stored import StoredTable
+from tieout.sources.stored import MergedTable
 
 _DAY = "event_date"
 
@@ -32,24 +32,22 @@ class ReplayFilter:
         self._key = key_names(key)
         self._identity = [*self._key, *values]
         self._time_column = time_column
-        self._kept = StoredTable(spark, f"{folder}/kept")
-        self._quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self._kept = MergedTable(spark, f"{folder}/kept", sort_by=[_DAY, *self._key])
+        self._quarantine = MergedTable(spark, f"{folder}/quarantine")
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Store the rows of one micro-batch that have not been seen before."""
         keyed = key_is_complete(self._key)
-        self._quarantine.append(batch.where(~keyed), step)
+        self._quarantine.upsert(batch.where(~keyed), step)
 
         day = named(self._time_column).cast("date").alias(_DAY)
         arrived = batch.where(keyed).select(*quote_all(self._identity), day)
         fresh = arrived.distinct()
-        if self._kept.folders(before=step):
+        if (earlier := self._kept.changes_before(step)) is not None:
             n_rows, first, last = arrived.agg(F.count("*"), F.min(_DAY), F.max(_DAY)).first()
-            in_span = F.col(_DAY).between(first, last) | F.isnull(_DAY)
-            earlier = self._kept.read(before=step).where(in_span)
+            earlier = earlier.where(F.col(_DAY).between(first, last) | F.isnull(_DAY))
             fresh = fresh.subtract(narrowed_to(earlier, arrived, self._key, n_rows))
-        # Sorted by day, so that later batches can skip whole row groups.
-        self._kept.append(fresh.sortWithinPartitions(_DAY), step)
+        self._kept.upsert(fresh, step)
 
     def kept(self) -> DataFrame:
         """Each distinct row so far, as its key and values."""

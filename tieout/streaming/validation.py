@@ -12,7 +12,7 @@ from tieout.functions.names import named, quote_all
 from tieout.functions.times import start_of
 from tieout.operators.pairing import SOURCE_ROWS
 from tieout.plans.comparison import Comparison
-from tieout.sources.stored import MergedTable, StoredTable
+from tieout.sources.stored import MergedTable
 from tieout.streaming.batches import FAILED_STAGE, check_batch
 
 
@@ -28,7 +28,7 @@ class LoadValidator:
         self._carry = list(carry)
         self._source = source
         self._plan = plan
-        self._alerts = StoredTable(source.sparkSession, f"{folder}/alerts")
+        self._alerts = MergedTable(source.sparkSession, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Check one micro-batch of target rows."""
@@ -42,7 +42,7 @@ class LoadValidator:
         judged = check_batch(self._source, batch, self._plan, self._carry).select(
             *quote_all([*key, *self._carry]), reason.alias("reason")
         )
-        self._alerts.append(judged.where(F.isnotnull("reason")), step)
+        self._alerts.upsert(judged.where(F.isnotnull("reason")), step)
 
     def alerts(self) -> DataFrame:
         """The key, the carried columns and the ``reason`` of every bad row so far."""
@@ -62,7 +62,7 @@ class HourlyMismatchMonitor:
         self._time_column = time_column
         self._source = source
         self._plan = plan
-        self._hours = MergedTable(source.sparkSession, f"{folder}/hours", self._add_up, max_parts=1)
+        self._hours = MergedTable(source.sparkSession, f"{folder}/hours", self._add_up, fan_in=1)
 
     def process(self, batch: DataFrame, step: int) -> None:
         """Add one micro-batch to the hours that it touches, however long ago they were."""
