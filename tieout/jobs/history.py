@@ -38,9 +38,10 @@ def reconcile_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_revalidation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Recheck only the accounts loaded since the last finished day; returns the log of all days.
+    """Recheck only the accounts loaded since the last run; returns the log of all days.
 
-    ``through`` is the last day whose loads are complete. By default all are.
+    It may run at any time of day: the last recorded day is checked again, with whatever has been
+    loaded since. Days after ``through`` are left for a later run.
     """
     legacy, target = read_sides(spark, data_dir, "accounts")
     plan = plan_comparison(legacy, target, ACCOUNT_KEY, [ASSETS_RULE])

@@ -23,8 +23,10 @@ class FindingsRegister:
     """The keys whose newest target rows are wrong, and a log of how each day changed that.
 
     Only keys that the source has exactly once are judged. A key fails if any row with its greatest
-    load time so far fails on content or on a rule. The log's steps are day numbers, so its last
-    step is the last finished day.
+    load time so far fails on content or on a rule.
+
+    The last day in the log may have been only partly loaded when it was checked, so every run
+    checks it again. For that, a finding also records whether its key failed before its day.
     """
 
     def __init__(self, source: DataFrame, plan: Comparison, time_column: str, folder: str):
@@ -37,65 +39,75 @@ class FindingsRegister:
         self._findings = MergedTable(
             self._spark,
             f"{folder}/findings",
-            lambda changes: latest_rows(changes, self._key, ["load_date"]),
+            lambda changes: latest_rows(changes, self._key, ["load_date", "run"]),
         )
 
-    def last_finished_day(self) -> date | None:
-        """The last day in the log."""
-        steps = self._log.steps()
-        return date.fromordinal(steps[-1]) if steps else None
-
     def daily_log(self) -> DataFrame:
-        """``load_date, n_checked, n_opened, n_closed, n_open`` for every finished day."""
+        """``load_date, n_checked, n_opened, n_closed, n_open`` for every recorded day."""
         return self._log.read() if self._log.steps() else literal_table(self._spark, [], _DAY_LOG)
 
     def open_findings(self) -> DataFrame:
-        """``key, load_date, reason`` for the keys that fail as of the last finished day."""
-        finished = max(self._log.steps(), default=0)
-        return self._findings.read(before=finished + 1).where(F.isnotnull("reason"))
+        """``key, load_date, reason`` for the keys that fail as of the last recorded day."""
+        return self._findings.read().where(F.isnotnull("reason")).drop("failed_before", "run")
 
     def catch_up(self, target: DataFrame, through: date | None = None) -> None:
-        """Check the rows loaded after the last finished day, up to the last complete one.
+        """Check the rows loaded on and after the last recorded day, up to the day ``through``.
 
-        Without ``through``, every day in ``target`` counts as complete. A backlog of days takes
-        one pass, with the same outcome as a run per day.
+        A backlog of days takes one pass. The outcome is the same however the loads were spread
+        over runs, and findings and log change together or not at all.
         """
-        day, finished = named(self._time_column).cast("date"), self.last_finished_day()
-        if through is not None:
-            target = target.where(day <= through)
-        if finished is None:
-            states, n_open, is_new = self._daily_states(target), 0, F.lit(True)
-        else:
-            states = self._daily_states(target.where(day > finished))
-            states = states.unionByName(self.open_findings())
-            n_open = self.daily_log().where(F.col("load_date") == finished).first().n_open
-            is_new = F.col("load_date") > finished
-
-        # A key has at most one row per day here.
+        log = sorted(self.daily_log().collect())
+        reopened = log.pop().load_date if log else None
+        if reopened and through and through < reopened:
+            return
+        day = named(self._time_column).cast("date")
+        target = target.where(day <= through) if through else target
+        states = self._daily_states(target.where(day >= reopened) if reopened else target)
+        if reopened:
+            states = states.unionByName(self._states_before(reopened), allowMissingColumns=True)
+
+        # A key has at most one row per day here, after one without a day if it is in the register.
         history = Window.partitionBy(*quote_all(self._key)).orderBy("load_date")
-        fails, failed = F.isnotnull("reason"), F.col("failed_before")
-        steps = states.withColumn("failed_before", F.lag(fails, default=False).over(history))
-        with cached(steps.where(is_new)) as checked:
+        fails, failed = F.col("fails"), F.col("failed_before")
+        steps = states.withColumns(
+            {
+                "failed_before": F.lag(fails, default=False).over(history),
+                "is_registered": F.isnull(F.first("load_date").over(history)),
+            }
+        )
+        with cached(steps.where(F.isnotnull("load_date"))) as checked:
             days = checked.groupBy("load_date").agg(
                 F.count("*"), F.count_if(fails & ~failed), F.count_if(failed & ~fails)
             )
-            log = []
+            n_open = log[-1].n_open if log else 0
             for load_date, n_checked, n_opened, n_closed in sorted(days.collect()):
                 n_open += n_opened - n_closed
                 log.append((load_date, n_checked, n_opened, n_closed, n_open))
-            if log:
-                step = log[-1][0].toordinal()
-                self._findings.upsert(checked.where(fails | failed).drop("failed_before"), step)
-                self._log.append(literal_table(self._spark, log, _DAY_LOG), step)
+
+            run = self._log.next_step()
+            changes = checked.where(fails | failed | F.col("is_registered"))
+            changes = changes.drop("fails", "is_registered").withColumn("run", F.lit(run))
+            with StoredTable.together(self._findings.changes, self._log):
+                self._findings.upsert(changes, run)
+                self._log.replace(literal_table(self._spark, log, _DAY_LOG), run)
+
+    def _states_before(self, day: date) -> DataFrame:
+        """``key, fails`` on the eve of the last recorded ``day``, for keys that matter to it."""
+        on_that_day, is_open = F.col("load_date") == day, F.isnotnull("reason")
+        fails = F.when(on_that_day, F.col("failed_before")).otherwise(is_open).alias("fails")
+        relevant = self._findings.read().where(on_that_day | is_open)
+        return relevant.select(*quote_all(self._key), fails)
 
     def _daily_states(self, rows: DataFrame) -> DataFrame:
-        """``key, load_date, reason``: how each key stands after each day that loaded it."""
+        """``key, load_date, reason, fails``: how each key stands after each day that loaded it."""
         moment = named(self._time_column)
         # Null sorts first, so among rows that tie in time a failing one wins.
         newest = F.max(F.struct(moment, FAILED_STAGE))
+        timed = rows.where(F.isnotnull(moment))
         return (
-            check_batch(self._source, rows, self._plan, [self._time_column])
+            check_batch(self._source, timed, self._plan, [self._time_column])
             .where(F.col(SOURCE_ROWS) == 1)
             .groupBy(*quote_all(self._key), moment.cast("date").alias("load_date"))
             .agg(newest[FAILED_STAGE].alias("reason"))
+            .withColumn("fails", F.isnotnull("reason"))
         )
