@@ -99,3 +99,15 @@ def test_unusable_keys_are_refused(frame):
         unique_pairs(frame("id struct<a:int,b:int>"), frame("id struct<b:int,a:int>"), "id")
     with pytest.raises(ValueError, match="at least one column"):
         unique_pairs(table, table, [])
+
+
+@pytest.mark.parametrize(
+    "operator", [key_status, key_mismatches, unique_pairs, pair_rows, sample_pairs]
+)
+def test_keys_are_cast_with_a_loss_only_in_lenient_mode(frame, operator):
+    numbers = frame("id long, v int", (7, 1))
+    for other in (frame("id string, v int", ("007", 1)), frame("id double, v int", (7.0, 1))):
+        with pytest.raises(SchemaError, match="id: "):
+            operator(other, numbers, "id")
+        n_rows = operator(other, numbers, "id", mode="lenient").count()
+        assert n_rows == (0 if operator is key_mismatches else 1)

@@ -48,6 +48,8 @@ def conform(value: Column, wanted: T.DataType, own: T.DataType | None = None) ->
     if isinstance(wanted, T.ArrayType):
         own_element = None if own is None else own.elementType
         return F.transform(value, lambda item: conform(item, wanted.elementType, own_element))
+    if isinstance(wanted, T.StructType) and isinstance(own, T.NumericType):
+        return _unrounded(value, own, wanted["exact"].dataType)
     if isinstance(wanted, T.StructType):
         fields = [_conform_field(value, field, own).alias(field.name) for field in wanted]
         return F.when(F.isnotnull(value), F.struct(*fields))
@@ -57,6 +59,16 @@ def conform(value: Column, wanted: T.DataType, own: T.DataType | None = None) ->
     return value if own is None else value.cast(wanted)
 
 
+def _unrounded(value: Column, own: T.NumericType, exact_type: T.DataType) -> Column:
+    """A number as its ``nearest`` double, with its ``exact`` value if that double is another."""
+    nearest, exact = value.cast("double"), F.lit(None).cast(exact_type)
+    if not isinstance(own, FLOATING):
+        # Cast back to a long, 2**63 would saturate and pass for 2**63 - 1.
+        survives = F.equal_null(nearest.try_cast(own), value) & (value != 2**63 - 1)
+        exact = F.when(~survives, value)
+    return F.when(F.isnotnull(value), F.struct(nearest.alias("nearest"), exact.alias("exact")))
+
+
 def _conform_field(record: Column, wanted: T.StructField, own: T.StructType | None) -> Column:
     if own is None:
         return conform(record[wanted.name], wanted.dataType)

@@ -1,4 +1,8 @@
-"""Equality of two columns that already sit side by side. No result is ever null."""
+"""Equality of two columns that already sit side by side. No result is ever null.
+
+Columns of different types meet under Spark's own casts. The operators, which know both schemas,
+first bring them into a common type that loses nothing.
+"""
 
 from __future__ import annotations
 

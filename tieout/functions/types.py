@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from tieout.errors import SchemaError
 
 _MAX_DECIMAL_DIGITS = 38
+_DOUBLE_DIGITS = 15
 _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 _TEXT = (T.StringType, T.CharType, T.VarcharType)
 _INSTANTS_WIDEST_FIRST = (T.TimestampType, T.TimestampNTZType, T.DateType)
@@ -80,8 +81,10 @@ def common_type(
 
     The source decides the shape: its struct fields, in its order, are looked up by name in the
     target, and fields that only the target has are left out. Numbers widen, and decimals that no
-    one decimal type can hold become their digits as text. With ``implicit_casts``, text is read
-    as the other side's type and dates widen to timestamps.
+    one decimal type can hold become their digits as text. Against a float, a number with more
+    digits than a double keeps becomes a struct: its ``nearest`` double and, if that is not the same
+    number, its ``exact`` value. With ``implicit_casts`` it is rounded instead, text is read as the
+    other side's type, and dates widen to timestamps.
 
     Raises:
         SchemaError: naming the ``path`` at which the two types conflict.
@@ -108,6 +111,8 @@ def common_type(
                 record.add(own.name, inner(own.dataType, other.dataType, f"{path}.{own.name}"))
             return record
 
+    if not implicit_casts and (exact := rounded_side(source, target)):
+        return T.StructType().add("nearest", T.DoubleType()).add("exact", exact)
     scalar = _lossless_type(source, target)
     if scalar is None and implicit_casts:
         scalar = _implicit_type(source, target)
@@ -118,6 +123,16 @@ def common_type(
     return scalar
 
 
+def rounded_side(first: T.DataType, second: T.DataType) -> T.DataType | None:
+    """Of a float and an exact type, the exact one if a double cannot tell all its values apart."""
+    for exact, other in ((first, second), (second, first)):
+        is_decimal = isinstance(exact, T.DecimalType)
+        digits = exact.precision if is_decimal else _INTEGER_DIGITS.get(type(exact), 0)
+        if isinstance(other, FLOATING) and digits > _DOUBLE_DIGITS:
+            return exact
+    return None
+
+
 def matched_fields(
     source: T.StructType, target: T.StructType, path: str, case_sensitive: bool = False
 ) -> list[tuple[T.StructField, T.StructField]]:

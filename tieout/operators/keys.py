@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, quote_all
+from tieout.modes import Mode
 from tieout.operators.pairing import SOURCE_ROWS, TARGET_ROWS, count_keys
+from tieout.plans.comparison import require_comparable_keys
 
 OK = "ok"
 MISSING = "missing"
 EXTRA = "extra"
 
 
-def key_status(source: DataFrame, target: DataFrame, key: Key) -> DataFrame:
+def key_status(
+    source: DataFrame, target: DataFrame, key: Key, mode: Mode | str = Mode.STRICT
+) -> DataFrame:
     """``key, status, source_rows, target_rows`` for every key.
 
     The status is ``ok`` if both sides have the key, however often, ``missing`` if only the source
     does and ``extra`` if only the target does. A key with a null matches nothing, so it gives
-    one row for each side that holds it.
+    one row for each side that holds it. Only lenient mode reads a text key as a number.
     """
+    require_comparable_keys(source, target, key, mode)
     ours, theirs, none = F.col(SOURCE_ROWS), F.col(TARGET_ROWS), F.lit(0).cast("bigint")
     together = F.array(F.struct(ours, theirs))
     apart = F.array(
@@ -38,9 +43,11 @@ def key_status(source: DataFrame, target: DataFrame, key: Key) -> DataFrame:
     )
 
 
-def key_mismatches(source: DataFrame, target: DataFrame, key: Key) -> DataFrame:
+def key_mismatches(
+    source: DataFrame, target: DataFrame, key: Key, mode: Mode | str = Mode.STRICT
+) -> DataFrame:
     """The rows of :func:`key_status` for keys that only one side holds."""
-    return key_status(source, target, key).where(F.least(SOURCE_ROWS, TARGET_ROWS) == 0)
+    return key_status(source, target, key, mode).where(F.least(SOURCE_ROWS, TARGET_ROWS) == 0)
 
 
 def duplicate_keys(table: DataFrame, key: Key, versions_by: Sequence[str] = ()) -> DataFrame:

@@ -17,8 +17,9 @@ from tieout.errors import SchemaError
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, name_list, quote, quote_all
 from tieout.functions.types import find_field, is_case_sensitive
+from tieout.modes import Mode
 from tieout.operators.skew import find_hot_keys, narrowed_to, partition_by_key, split_hot_keys
-from tieout.plans.comparison import column_overlap, key_schema, typed_key
+from tieout.plans.comparison import column_overlap, key_schema, require_comparable_keys, typed_key
 from tieout.sources.workspace import cached
 
 SRC = "src"
@@ -109,18 +110,28 @@ def is_pair(key: Key) -> Column:
     return key_is_complete(key) & (F.col(SOURCE_ROWS) == 1) & (F.col(TARGET_ROWS) == 1)
 
 
-def unique_pairs(source: DataFrame, target: DataFrame, key: Key) -> DataFrame:
+def unique_pairs(
+    source: DataFrame, target: DataFrame, key: Key, mode: Mode | str = Mode.STRICT
+) -> DataFrame:
     """``key, src, tgt`` for the keys that have no null and exactly one row on each side."""
+    require_comparable_keys(source, target, key, mode)
     return align(source, target, key).where(is_pair(key)).drop(SOURCE_ROWS, TARGET_ROWS)
 
 
-def pair_rows(source: DataFrame, target: DataFrame, key: Key, num_partitions: int = 0) -> DataFrame:
+def pair_rows(
+    source: DataFrame,
+    target: DataFrame,
+    key: Key,
+    num_partitions: int = 0,
+    mode: Mode | str = Mode.STRICT,
+) -> DataFrame:
     """``key, src, tgt`` for each source row with each target row of its key.
 
     A key with m and n rows gives m times n rows, so this is for inspection; no check relies on
     it. Keys that are hot on either side are split over many tasks, and finding them runs two
     small jobs. A positive ``num_partitions`` sets the number of tasks of the join.
     """
+    require_comparable_keys(source, target, key, mode)
     key = key_names(key)
     ours, theirs = (side.where(key_is_complete(key)) for side in pack_sides(source, target, key))
     hot_source = find_hot_keys(ours, key, _PAIRED_ROW_WEIGHT)
@@ -149,11 +160,13 @@ def lowest_pair_keys(source: DataFrame, target: DataFrame, key: Key, n: int) ->
     return pairs.select(*columns).orderBy(*columns).limit(n)
 
 
-def sample_pairs(source: DataFrame, target: DataFrame, key: Key, n: int = 100) -> DataFrame:
+def sample_pairs(
+    source: DataFrame, target: DataFrame, key: Key, n: int = 100, mode: Mode | str = Mode.STRICT
+) -> DataFrame:
     """The ``n`` lowest unique pairs, for trying out a check. Only their rows are shuffled whole."""
     lowest = lowest_pair_keys(source, target, key, n)
     sides = [narrowed_to(table, lowest, key, n) for table in (source, target)]
-    return unique_pairs(*sides, key).orderBy(*quote_all(key_names(key))).limit(n)
+    return unique_pairs(*sides, key, mode).orderBy(*quote_all(key_names(key))).limit(n)
 
 
 @contextmanager

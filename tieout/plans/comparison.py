@@ -11,7 +11,14 @@ from pyspark.sql import types as T
 from tieout.errors import SchemaError
 from tieout.functions.canonical import conform
 from tieout.functions.names import Key, key_names, name_list, named, quote_all
-from tieout.functions.types import NESTED, common_type, find_field, is_case_sensitive, same_type
+from tieout.functions.types import (
+    NESTED,
+    common_type,
+    find_field,
+    is_case_sensitive,
+    rounded_side,
+    same_type,
+)
 from tieout.modes import Mode
 from tieout.plans.checks import ValueCheck, column_check, rule_checks
 from tieout.plans.rule import BackfillRule
@@ -56,10 +63,19 @@ def key_schema(
             types.append(found.dataType)
         if isinstance(types[0], NESTED) and not same_type(*types):
             raise SchemaError(f"the nested key column {name} must have one type on both sides")
+        if not implicit_casts and (exact := rounded_side(*types)):
+            raise SchemaError(f"{name}: a float key cannot tell {exact.simpleString()} keys apart")
         schema.add(name, common_type(*types, name, implicit_casts=implicit_casts))
     return schema
 
 
+def require_comparable_keys(
+    source: DataFrame, target: DataFrame, key: Key, mode: Mode | str
+) -> None:
+    """Raise a SchemaError for key types that match only by a cast which ``mode`` does not allow."""
+    key_schema(source, target, key, implicit_casts=Mode(mode) is Mode.LENIENT)
+
+
 def typed_key(table: DataFrame, schema: T.StructType) -> list[Column]:
     """The table's key columns under the names and in the types of a :func:`key_schema`."""
     own = [find_field(table.schema, name) for name in schema.names]
