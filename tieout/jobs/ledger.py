@@ -71,10 +71,13 @@ def rekeyed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the postings that arrived intact but under a wrong or null key.
 
     The key checks report these as lost, added or altered, although only their key needs mending.
+    Where equal postings left or reached several keys, the lowest candidate is shown, and
+    ``n_departed`` and ``n_candidates`` say how many there are.
     """
     moved = moved_rows(*read_sides(spark, data_dir, "postings"), POSTING_KEY, POSTING_VALUES)
     names = [f"{side}_{name}" for side in ("legacy", "target") for name in POSTING_KEY]
-    return moved.select("source_key.*", "target_key.*").toDF(*names)
+    counts = ["n_departed", "n_candidates"]
+    return moved.select("source_key.*", "target_key.*", *counts).toDF(*names, *counts)
 
 
 def differing_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:

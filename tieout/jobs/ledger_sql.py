@@ -56,11 +56,15 @@ GROUP BY ALL HAVING legacy_rows <> target_rows
 REKEYED_POSTINGS = f"""
 WITH held AS (SELECT * EXCLUDE (loaded_ts) FROM target_postings),
 departed AS (
-  FROM (FROM legacy_postings EXCEPT FROM held) QUALIFY count(*) OVER (PARTITION BY {_VALUES}) = 1),
+  SELECT *, count(*) OVER (PARTITION BY {_VALUES}) AS n_departed
+  FROM (FROM legacy_postings EXCEPT FROM held)),
 arrived AS (
-  FROM (FROM held EXCEPT FROM legacy_postings) QUALIFY count(*) OVER (PARTITION BY {_VALUES}) = 1)
+  SELECT *, count(*) OVER (PARTITION BY {_VALUES}) AS n_candidates
+  FROM (FROM held EXCEPT FROM legacy_postings)
+  QUALIFY row_number() OVER (
+    PARTITION BY {_VALUES} ORDER BY acct_id NULLS FIRST, posting_seq NULLS FIRST) = 1)
 SELECT l.acct_id AS legacy_acct_id, l.posting_seq AS legacy_posting_seq,
-  t.acct_id AS target_acct_id, t.posting_seq AS target_posting_seq
+  t.acct_id AS target_acct_id, t.posting_seq AS target_posting_seq, n_departed, n_candidates
 FROM departed l JOIN arrived t ON {each("l.$ IS NOT DISTINCT FROM t.$", VALUE_COLUMNS, " AND ")}
 """
 

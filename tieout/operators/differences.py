@@ -15,7 +15,9 @@ from tieout.functions.logic import any_of
 from tieout.functions.names import Key, key_names, named, quote_all
 from tieout.functions.types import is_record_array
 from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, count_keys, unique_pairs
+from tieout.operators.skew import lookup
 from tieout.plans.comparison import Comparison, column_checks, plan_comparison
+from tieout.sources.workspace import checkpointed
 
 COLUMN_NAME = "column_name"
 SOURCE_VALUE = "source_value"
@@ -169,32 +171,36 @@ def keyless_differences(source: DataFrame, target: DataFrame, columns: Sequence[
 
 
 def moved_rows(source: DataFrame, target: DataFrame, key: Key, values: Sequence[str]) -> DataFrame:
-    """``source_key, target_key``, both structs, for the rows that arrived under another key.
+    """``source_key, target_key, n_departed, n_candidates`` for rows that came under another key.
 
     A row has moved if its ``values`` are absent under its own key and present under one that did
-    not have them. Values that left or reached several keys cannot be traced and give no row.
+    not have them. Each such source key gives one row, with the lowest of the ``n_candidates`` keys
+    that its values reached; both keys are structs, and null sorts first. ``n_departed`` counts the
+    keys that the same values left, so a move is certain where both counts are 1.
     """
     own_key = F.struct(*quote_all(key_names(key)))
     left, arrived = (F.when(F.col(other) == 0, own_key) for other in (TARGET_ROWS, SOURCE_ROWS))
-    return (
+    one_sided = checkpointed(
         count_contents(source, target, [*key_names(key), *values])
         .where(F.least(SOURCE_ROWS, TARGET_ROWS) == 0)
-        .groupBy(*quote_all(values))
-        .agg(
-            F.min(left).alias("source_key"),
-            F.min(arrived).alias("target_key"),
-            ((F.count(left) == 1) & (F.count(arrived) == 1)).alias("_traceable"),
-        )
-        .where("_traceable")
-        .select("source_key", "target_key")
+        .select(left, arrived, F.struct(*quote_all(values)))
+        .toDF("source_key", "target_key", "content")
+    )
+    moves = one_sided.groupBy("content").agg(
+        F.min("target_key").alias("target_key"),
+        F.count("source_key").alias("n_departed"),
+        F.count("target_key").alias("n_candidates"),
     )
+    departed = one_sided.where(F.isnotnull("source_key")).drop("target_key")
+    return lookup(departed, moves.where("n_candidates > 0"), "content", "inner").drop("content")
 
 
 def paired_values(
     source: DataFrame, target: DataFrame, plan: Comparison
 ) -> tuple[DataFrame, list[tuple[Column, Column]]]:
     """The unique pairs, and each check's two canonical values on them."""
-    pairs = unique_pairs(plan.source_values(source), plan.target_values(target), plan.key)
+    sides = plan.source_values(source), plan.target_values(target)
+    pairs = unique_pairs(*sides, plan.key, plan.mode)
     return pairs, [
         (named(SRC, plan.source_slot(check)), named(TGT, plan.target_slot(check)))
         for check in plan.checks
