@@ -57,6 +57,8 @@ BAD_FIELDS = [
     '"n":1e2',
     '"n":true',
     '"n":[1]',
+    '"n":{"a":1,"a":2}',
+    '"at":[{"a":1,"a":2}],"n":1',
     '"n":9223372036854775808',
     '"at":1740816300',
     '"at":"2025-03-01"',

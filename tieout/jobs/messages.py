@@ -29,13 +29,12 @@ def ingest_asset_messages(
     sorted_out = parsed.replace(NO_RECORDS, "no_assets", "status").withColumn(
         "payload", F.when(~readable, F.col("payload"))
     )
-    with cached(sorted_out) as rows:
-        accepted = StoredTable(spark, f"{folder}/accepted").replace(
+    good, bad = (StoredTable(spark, f"{folder}/{name}") for name in ("accepted", "quarantine"))
+    with cached(sorted_out) as rows, StoredTable.together(good, bad):
+        accepted = good.replace(
             rows.where(readable).drop("payload", "status").withColumnRenamed("records", "assets")
         )
-        quarantined = StoredTable(spark, f"{folder}/quarantine").replace(
-            rows.where(~readable).drop("records")
-        )
+        quarantined = bad.replace(rows.where(~readable).drop("records"))
     return accepted.select(
         "message_id",
         ACCOUNT_KEY,

@@ -36,12 +36,20 @@ def parse_records(
         time written like ``2025-03-01T08:05:00.25``, or another field does not fit its type.
     """
     text = named(payload)
-    # Fields are read as variants first, which keep the JSON type that a typed read would blur.
-    raw_record = T.StructType([T.StructField(field.name, T.VariantType()) for field in record_type])
-    raw = F.from_json(text, T.StructType().add(array_key, T.ArrayType(raw_record)))[array_key]
 
-    def has_bad_field(record: Column) -> Column:
-        return any_of(_is_unfit(record[field.name], field.dataType) for field in record_type)
+    def read_as(dtype: T.DataType) -> Column:
+        record = T.StructType([T.StructField(field.name, dtype) for field in record_type])
+        return F.from_json(text, T.StructType().add(array_key, T.ArrayType(record)))[array_key]
+
+    # Variants keep the JSON type that a typed read would blur. A value that no variant can hold
+    # comes back as null, so only its text tells it from an absent one.
+    raw, written = read_as(T.VariantType()), read_as(T.StringType())
+
+    def has_bad_field(record: Column, texts: Column) -> Column:
+        return any_of(
+            F.isnotnull(texts[field.name]) & ~_fits(record[field.name], field.dataType)
+            for field in record_type
+        )
 
     def typed(record: Column) -> Column:
         return F.struct(*[record[f.name].try_cast(f.dataType).alias(f.name) for f in record_type])
@@ -49,7 +57,7 @@ def parse_records(
     status = (
         F.when(~_is_json_object(text), MALFORMED)
         .when(F.isnull("_raw") | F.exists("_raw", F.isnull), NO_RECORDS)
-        .when(F.exists("_raw", has_bad_field), BAD_FIELD)
+        .when(F.array_contains(F.zip_with("_raw", written, has_bad_field), True), BAD_FIELD)
         .otherwise(ACCEPTED)
     )
     records = F.when(F.col("status") == ACCEPTED, F.transform("_raw", typed))
@@ -72,11 +80,11 @@ def _is_json_object(text: Column) -> Column:
     return F.equal_null(in_place, F.lit([True, True]))
 
 
-def _is_unfit(value: Column, dtype: T.DataType) -> Column:
-    """Whether a JSON value is there and not of ``dtype``. A cast alone would take "7" or 7.5."""
+def _fits(value: Column, dtype: T.DataType) -> Column:
+    """Whether a JSON value is there and of ``dtype``. A cast alone would take "7" or 7.5."""
     fits = F.isnotnull(value.try_cast(dtype))
     if isinstance(dtype, T.IntegralType):
         fits = fits & (F.schema_of_variant(value) == "BIGINT")
     elif isinstance(dtype, T.TimestampNTZType):
         fits = fits & value.try_cast("string").rlike(_LOCAL_TIME)
-    return F.isnotnull(value) & ~F.is_variant_null(value) & ~fits
+    return fits
