@@ -120,7 +120,8 @@ def merge_account_changes(
         )
 
     feed = backfill(read_table(spark, data_dir, "account_changes"), ASSETS_RULE).drop("income")
-    present = accounts.select(ACCOUNT_KEY, F.lit("updated").alias("action")).distinct()
+    in_target = accounts.where(F.col("action") != "inserted")
+    present = in_target.select(ACCOUNT_KEY, F.lit("updated").alias("action")).distinct()
     changes = (
         latest_rows(feed, ACCOUNT_KEY, CHANGE_ORDER)
         .join(present, ACCOUNT_KEY, "left")
