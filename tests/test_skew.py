@@ -1,10 +1,13 @@
 """Keys that hold a third of all rows."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, setting
 from tieout import copartition, pair_rows, reconcile
+from tieout.operators import row_pairs
 from tieout.operators.row_pairs import count_content_failures
 from tieout.operators.skew import (
     MAX_BROADCAST_KEYS,
@@ -71,6 +74,35 @@ def test_ten_billion_row_pairs_are_judged_without_being_formed(spark):
     assert result.keys.passed and result.content.checks["value"].n_failed == 1
 
 
+def with_null_patterns(spark, n_rows: int, n_columns: int, value):
+    """Rows of one key, whose numbers say in binary which of their columns are null."""
+    columns = {f"c{i}": F.when(F.getbit("id", F.lit(i)) == 0, value) for i in range(n_columns)}
+    return spark.range(n_rows).withColumns({"key": F.lit(0), **columns})
+
+
+def test_columns_that_fail_no_pair_add_no_null_patterns(spark):
+    n = 2**14
+    rows = with_null_patterns(spark, n, 14, F.lit(1))
+    assert_same_rows(count_content_failures(rows, rows, "key"), [(0, n * n, n * n - n)])
+
+
+def test_many_null_patterns_in_differing_columns_match_a_plain_join(spark):
+    rows = with_null_patterns(spark, 600, 8, F.col("id") % 3).drop("id")
+    differs = " OR ".join(f"a.{name} != b.{name}" for name in rows.columns)
+    n_failed = rows.alias("a").join(rows.alias("b"), "key").where(differs).count()
+    assert_same_rows(count_content_failures(rows, rows, "key"), [(0, 600 * 600, n_failed)])
+
+
+def test_only_failing_repeated_keys_reach_the_join_on_null_patterns(frame, monkeypatch):
+    source = frame("key int, v int", (1, 1), (2, 1), (3, 1), (3, None), (4, 1), (4, 2), (4, 2))
+    target = frame("key int, v int", (1, 1), (2, 0), (3, 1), (4, 1))
+    count_matching = Mock(wraps=row_pairs._count_matching)
+    monkeypatch.setattr(row_pairs, "_count_matching", count_matching)
+    assert_same_rows(count_content_failures(source, target, "key"), [(2, 1, 1), (4, 3, 2)])
+    versions = count_matching.call_args.args[0]
+    assert_same_rows(versions.select("key", "_weight"), [(4, 1), (4, 2), (4, 1)])
+
+
 def test_keys_are_broadcast_only_below_the_bound(spark):
     table, wanted = spark.range(10), spark.range(3)
     with setting(spark, MAX_BROADCAST_KEYS, "3"):

@@ -6,7 +6,7 @@ rows on each side has a trillion pairs, so equal rows are grouped and their coun
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, named, quote_all
 from tieout.modes import Mode
-from tieout.operators.pairing import SRC, TGT, stack
-from tieout.operators.skew import lookup
-from tieout.plans.checks import ValueCheck
-from tieout.plans.comparison import plan_comparison, typed_key
+from tieout.operators.audit import audit
+from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, stack
+from tieout.operators.skew import hot_keys_if_large, lookup, narrowed_to
+from tieout.plans.checks import CONTENT
+from tieout.plans.comparison import Comparison, plan_comparison, typed_key
 from tieout.plans.rule import BackfillRule
+from tieout.sources.workspace import Scratch, checkpointed
 
 
 def count_content_failures(
@@ -27,59 +29,99 @@ def count_content_failures(
 ) -> DataFrame:
     """``key, n_row_pairs, n_failed`` for the keys with a row pair that fails on content.
 
-    A null that passes is a wildcard, so matching rows cannot simply be grouped by value. But
-    rows with a given pattern of nulls match rows with another pattern exactly when they are
-    equal in the columns that both patterns fill. Each row therefore meets each *pattern* that
-    the other side has for its key, and is grouped on what the two have in common. The work is
-    rows times patterns, and an ordinary key has one pattern.
+    One pass over both tables finds the failing keys, and settles those with one row on each side.
+    Only the rows of failing keys that are repeated are read again, to count their matching pairs.
     """
     plan = plan_comparison(source, target, key, exclude=exclude, mode=Mode.LENIENT)
-    key = quote_all(plan.key)
-    wildcards = [check for check in plan.checks if check.null_passes]
-    exact = [check for check in plan.checks if not check.null_passes]
+    checked = audit(source, target, plan)
+    contested = [~checked.outcome(CONTENT, check.name) for check in plan.checks]
+    failing = checked.rows.where(~checked.passed(CONTENT)).select(
+        *quote_all(plan.key),
+        (F.col(SOURCE_ROWS) * F.col(TARGET_ROWS)).alias("n_row_pairs"),
+        (F.col(SOURCE_ROWS) + F.col(TARGET_ROWS)).alias("_n_rows"),
+        F.array(*contested).cast("array<boolean>").alias("_contested"),
+    )
+    failing = Scratch(source.sparkSession, "row-pairs").table("failing", failing)
+    counts = failing.select(*quote_all(plan.key), "n_row_pairs")
+
+    repeated = failing.where(F.col("n_row_pairs") > 1)
+    n_keys, n_rows = repeated.agg(F.count("*"), F.sum("_n_rows")).first()
+    if n_keys == 0:
+        return counts.withColumn("n_failed", F.col("n_row_pairs"))
+    rows = narrowed_to(_stacked_values(source, target, plan), repeated, plan.key, n_keys)
+    flags = repeated.select(*quote_all(plan.key), "_contested")
+    rows = lookup(rows, flags, plan.key, "inner", hot_keys_if_large(rows, plan.key, n_rows))
+    matching = _count_matching(checkpointed(_versions(rows, plan)), plan, n_rows)
+    n_failed = F.col("n_row_pairs") - F.coalesce("_n_matching", F.lit(0))
+    return counts.join(matching, plan.key, "left").select(
+        *quote_all(counts.columns), n_failed.alias("n_failed")
+    )
 
-    def side(table: DataFrame, is_source: bool) -> DataFrame:
-        def values(checks: Sequence[ValueCheck]) -> list[Column]:
-            return [(c.source if is_source else c.target).alias(c.name) for c in checks]
 
-        return table.where(key_is_complete(plan.key)).select(
+def _stacked_values(source: DataFrame, target: DataFrame, plan: Comparison) -> DataFrame:
+    def side(table: DataFrame, is_source: bool) -> DataFrame:
+        values = [check.source if is_source else check.target for check in plan.checks]
+        return table.select(
             *typed_key(table, plan.key_schema),
             F.lit(is_source).alias("_is_source"),
-            F.array(*[F.isnotnull(named(check.name)) for check in wildcards]).alias("_filled"),
-            F.struct(*values(wildcards)).alias("_wildcards"),
-            F.struct(*values(exact)).alias("_exact"),
+            *[value.alias(plan.source_slot(check)) for value, check in zip(values, plan.checks)],
         )
 
-    # Rows can match only if their exact columns do, which cuts a hot key into small blocks.
-    rows = side(source, True).union(side(target, False)).withColumn("_block", F.xxhash64("_exact"))
+    return side(source, True).union(side(target, False))
+
+
+def _versions(rows: DataFrame, plan: Comparison) -> DataFrame:
+    """Each side's distinct rows with their ``_weight``, less the columns that fail no pair.
+
+    ``_filled`` says which of the columns that may be null are not. Rows can match only if their
+    other columns do, whose hash cuts a hot key into small blocks.
+    """
+    values = {
+        check: F.when(F.col("_contested")[i], F.col(plan.source_slot(check))).alias(check.name)
+        for i, check in enumerate(plan.checks)
+    }
+    wildcards = [check for check in plan.checks if check.null_passes]
+    filled = [F.isnotnull(named("_wildcards", check.name)) for check in wildcards]
+    return (
+        rows.groupBy(
+            *quote_all(plan.key),
+            "_is_source",
+            F.struct(*[values[check] for check in wildcards]).alias("_wildcards"),
+            F.struct(*[values[c] for c in plan.checks if not c.null_passes]).alias("_exact"),
+        )
+        .agg(F.count("*").alias("_weight"))
+        .withColumns({"_filled": F.array(*filled), "_block": F.xxhash64("_exact")})
+    )
+
+
+def _count_matching(versions: DataFrame, plan: Comparison, n_rows: int) -> DataFrame:
+    """``key, _n_matching``: the row pairs that pass.
+
+    A null that passes is a wildcard, so matching rows cannot simply be grouped by value. But rows
+    with one pattern of nulls match rows with another exactly when they are equal in the columns
+    that both fill. Each version therefore meets each *pattern* that the other side has in its
+    block, and is grouped on what the two have in common. The work is versions times patterns.
+    """
+    key = quote_all(plan.key)
     is_source, own, other = F.col("_is_source"), F.col("_filled"), F.col("_other_filled")
-    patterns = rows.select(
-        *key, "_block", is_source.alias("_other_is_source"), own.alias("_other_filled")
+    meeting = [*plan.key, "_block", "_is_source"]
+    patterns = versions.select(
+        *key, "_block", (~is_source).alias("_is_source"), own.alias("_other_filled")
     ).distinct()
-    met = lookup(rows, patterns, [*plan.key, "_block"], "inner").where(
-        is_source != F.col("_other_is_source")
-    )
+    met = lookup(versions, patterns, meeting, "inner", hot_keys_if_large(versions, meeting, n_rows))
 
     in_common = [
-        F.when(other[i], named("_wildcards", check.name)).alias(f"_common_{i}")
-        for i, check in enumerate(wildcards)
+        F.when(other[i], named("_wildcards", name)).alias(f"_common_{i}")
+        for i, name in enumerate(versions.schema["_wildcards"].dataType.names)
     ]
     both_patterns = F.when(is_source, F.concat(own, other)).otherwise(F.concat(other, own))
-    n_pairs = F.count_if(is_source) * F.count_if(~is_source)
-    matching = (
+    ours, theirs = (F.sum(F.when(side, F.col("_weight"))) for side in (is_source, ~is_source))
+    return (
         met.groupBy(*key, "_block", "_exact", both_patterns.alias("_patterns"), *in_common)
-        .agg(n_pairs.alias("_n_matching"))
+        .agg((ours * theirs).alias("_n_matching"))
         .groupBy(*key)
         .agg(F.sum("_n_matching").alias("_n_matching"))
     )
-    n_failed = F.col("n_row_pairs") - F.coalesce("_n_matching", F.lit(0))
-    return (
-        rows.groupBy(*key)
-        .agg(n_pairs.alias("n_row_pairs"))
-        .join(matching, plan.key, "left")
-        .select(*key, "n_row_pairs", n_failed.alias("n_failed"))
-        .where(F.col("n_failed") > 0)
-    )
 
 
 def count_rule_failures(
