@@ -53,8 +53,6 @@ def test_sampled_mismatch_rates(spark, data_dir):
     assert_same_rows(estimates.sampled_mismatch_rates(spark, data_dir), found)
 
 
-def test_the_screen_raises_no_false_alarm_and_overlooks_little(spark, data_dir):
+def test_the_screen_finds_exactly_the_missing_postings(spark, data_dir):
     missing = sql_rows(data_dir, estimates_sql.MISSING_POSTINGS)
-    found = estimates.screen_missing_postings(spark, data_dir).collect()
-    assert len(set(found)) == len(found) and set(found) <= set(missing)
-    assert len(missing) - len(found) <= 0.02 * len(missing) + 3
+    assert_same_rows(estimates.screen_missing_postings(spark, data_dir), missing)

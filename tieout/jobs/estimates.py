@@ -13,14 +13,13 @@ from tieout.jobs.tables import (
     with_legacy_names,
 )
 from tieout.operators.estimates import (
-    KeyScreen,
     estimate_cardinalities,
     estimate_key_overlap,
     estimate_percentiles,
     sample_mismatch_rates,
 )
 from tieout.operators.rules import backfill
-from tieout.plans.comparison import key_schema
+from tieout.operators.screening import absent_rows, summarize_keys
 from tieout.sources.stored import StoredTable
 from tieout.sources.workspace import fresh_folder
 
@@ -65,10 +64,9 @@ def sampled_mismatch_rates(spark: SparkSession, data_dir: str, fraction: float =
 def screen_missing_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find nearly all lost postings, with no false alarms, from a stored summary of target keys."""
+    """Find every lost posting, with no false alarms, from a stored bitmap of the target's keys."""
     legacy, target = read_sides(spark, data_dir, "postings")
-    screen = KeyScreen(key_schema(legacy, target, POSTING_KEY))
     table = StoredTable(spark, output_dir or fresh_folder(spark, "target-keys"))
-    summary = table.replace(screen.summarize(target))
+    summary = table.replace(summarize_keys(target, POSTING_KEY))
     postings = legacy.select(*POSTING_KEY, "posted_ts", "amount")
-    return screen.certainly_absent(postings, summary).distinct()
+    return absent_rows(postings, summary, POSTING_KEY).distinct()

@@ -6,14 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tieout.functions.logic import key_is_complete
 from tieout.functions.names import Key, key_names, quote, quote_all
 from tieout.operators.audit import ANY_COLUMN, audit
 from tieout.operators.differences import COLUMN_NAME
 from tieout.operators.pairing import SRC, TGT, stack
-from tieout.operators.skew import lookup
 from tieout.plans.checks import CONTENT
 from tieout.plans.comparison import plan_comparison, typed_key
 
@@ -119,54 +117,6 @@ def sample_mismatch_rates(
     )
 
 
-class KeyScreen:
-    """A Bloom filter over keys, held as a table of 64-bit words so that it can be of any size.
-
-    A key sets a few bits of one word, so probing is a single join. At about 2.7 bytes per key,
-    some two absent keys in a thousand pass as present; a present key never passes as absent.
-
-    Args:
-        key_schema: The key columns, in the types that both tables are hashed in.
-    """
-
-    _KEYS_PER_WORD = 3
-    _BITS_PER_KEY = 6
-
-    def __init__(self, key_schema: T.StructType):
-        self._key_schema = key_schema
-
-    def summarize(self, table: DataFrame) -> DataFrame:
-        """``word, bits`` for the keys without nulls. The filter's size is metadata of ``word``."""
-        n_words = table.count() // self._KEYS_PER_WORD + 1
-        return (
-            self._with_probe(table.where(key_is_complete(self._key_schema.names)), n_words)
-            .groupBy(F.col("_word").alias("word"))
-            .agg(F.bit_or("_mask").alias("bits"))
-            .withMetadata("word", {"n_words": n_words})
-        )
-
-    def certainly_absent(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """The ``rows`` whose key cannot be among those that ``summary`` was made from."""
-        probes = self._with_probe(rows, summary.schema["word"].metadata["n_words"])
-        words = summary.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-        mask = F.col("_mask")
-        return (
-            lookup(probes, words, "_word")
-            .where(~F.equal_null(mask.bitwiseAND(F.col("_bits")), mask))
-            .select(*quote_all(rows.columns))
-        )
-
-    def _with_probe(self, rows: DataFrame, n_words: int) -> DataFrame:
-        """``rows`` with the word that each key falls in and the bits that it sets there."""
-        key_hash = F.xxhash64(*typed_key(rows, self._key_schema))
-        mask = F.lit(0).cast("bigint")
-        for i in range(self._BITS_PER_KEY):
-            place = F.shiftright("_entropy", 6 * i).bitwiseAND(63).cast("int")
-            mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-        hashes = {"_word": F.pmod(key_hash, F.lit(n_words)), "_entropy": F.xxhash64(key_hash)}
-        return rows.withColumns(hashes).withColumn("_mask", mask).drop("_entropy")
-
-
 def _aggregate_in_two_steps(
     rows: DataFrame,
     group: Sequence[str],
