@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.names import Key, key_names, quote_all
@@ -19,9 +20,9 @@ from tieout.plans.checks import CONTENT, KEYS, RULE, STAGES
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.config import TablePair
 from tieout.plans.rule import BackfillRule
-from tieout.sources.readers import load_pair
+from tieout.sources.readers import literal_table, load_pair
 from tieout.sources.stored import StoredTable
-from tieout.sources.workspace import cached, checkpointed
+from tieout.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,8 @@ class Report:
     Attributes:
         findings: ``key, stage, check_name`` for every failure.
         summary: ``stage, check_name, n_checked, n_failed`` for every check.
-        verdict: One row: ``mode``, ``passed``, a flag per stage and the one-sided columns.
+        verdict: One row: ``mode``, ``passed``, a flag per stage, the one-sided columns and
+            ``elapsed_seconds``.
     """
 
     findings: DataFrame
@@ -49,39 +51,47 @@ def write_report(
     rules: Sequence[BackfillRule] = (),
     exclude: Collection[str] = (),
     mode: Mode | str = Mode.STRICT,
+    num_partitions: int = 0,
 ) -> Report:
-    """Run every stage, and store findings, summary and verdict under ``folder``, in that order.
+    """Run every stage, and store findings, summary and verdict under ``folder``, all or none.
 
-    The tables are compared once; only the outcomes, a few bytes per key, are cached meanwhile.
+    The tables are compared once and nothing is cached: the totals are taken while the findings are
+    written. A positive ``num_partitions`` overrides the session's number of shuffle partitions.
 
     Raises:
         SchemaError: before any row is read.
     """
     plan = plan_comparison(source, target, key, rules, exclude, mode)
-    return _store(audit(source, target, plan), folder)
+    return _store(audit(source, target, plan, num_partitions=num_partitions), folder)
 
 
 def _store(checked: Audit, folder: str) -> Report:
-    spark, plan = checked.rows.sparkSession, checked.plan
+    started, spark, plan = time.perf_counter(), checked.rows.sparkSession, checked.plan
+    logger.info("columns of one side: source %s, target %s", plan.source_only, plan.target_only)
+    tables = {part.name: StoredTable(spark, f"{folder}/{part.name}") for part in fields(Report)}
+    # No shuffle may come between this and the write: only a final stage counts each task once.
+    totals = Observation()
+    observed = checked.with_rows(checked.rows.observe(totals, *checked.totals()))
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return StoredTable(spark, f"{folder}/{name}").replace(rows)
+    with StoredTable.together(*tables.values()):
+        findings = tables["findings"].replace(observed.findings())
+        layout = ", ".join(f"{name} array<long>" for name in totals.get)
+        counts = checked.summary_of(literal_table(spark, [list(totals.get.values())], layout))
+        summary = tables["summary"].replace(counts)
+        verdict = _verdict(counts.coalesce(1), plan, time.perf_counter() - started)
+        return Report(findings, summary, tables["verdict"].replace(verdict))
 
-    logger.info("columns of one side: source %s, target %s", plan.source_only, plan.target_only)
-    with cached(checked.rows) as outcomes:
-        checked = checked.with_rows(outcomes)
-        findings = store("findings", checked.findings().hint("rebalance"))
-        summary = store("summary", checked.summary())
 
+def _verdict(summary: DataFrame, plan: Comparison, elapsed_seconds: float) -> DataFrame:
     failed = F.col("n_failed") > 0
-    verdict = summary.agg(
+    return summary.agg(
         F.lit(plan.mode.value).alias("mode"),
         (F.count_if(failed) == 0).alias("passed"),
         *[(F.count_if(failed & (F.col("stage") == s)) == 0).alias(f"{s}_passed") for s in STAGES],
         F.lit(list(plan.source_only)).cast("array<string>").alias("source_only_columns"),
         F.lit(list(plan.target_only)).cast("array<string>").alias("target_only_columns"),
+        F.lit(elapsed_seconds).alias("elapsed_seconds"),
     )
-    return Report(findings, summary, store("verdict", verdict))
 
 
 def reconcile_tables(spark: SparkSession, pairs: Sequence[TablePair], folder: str) -> DataFrame:
@@ -94,19 +104,20 @@ def reconcile_tables(spark: SparkSession, pairs: Sequence[TablePair], folder: st
     names = [pair.name for pair in pairs]
     if not names or len(set(names)) < len(names):
         raise ValueError("give at least one table pair, each with a name of its own")
-    audits = {}
+    planned = []
     for pair in pairs:
-        source, target = load_pair(spark, pair.source, pair.target)
-        plan = plan_comparison(source, target, pair.key, pair.rules, pair.exclude, pair.mode)
-        audits[pair.name] = audit(source, target, plan)
+        sides = load_pair(spark, pair.source, pair.target)
+        plan = plan_comparison(*sides, pair.key, pair.rules, pair.exclude, pair.mode)
+        planned.append((pair, sides, plan))
 
     overviews = []
-    for name, checked in audits.items():
-        report = _store(checked, f"{folder}/{name}")
+    for pair, sides, plan in planned:
+        checked = audit(*sides, plan, num_partitions=pair.num_partitions)
+        report = _store(checked, f"{folder}/{pair.name}")
         overviews.append(
             report.summary.select(
-                F.lit(name).alias("table_pair"),
-                F.lit(checked.plan.mode.value).alias("mode"),
+                F.lit(pair.name).alias("table_pair"),
+                F.lit(plan.mode.value).alias("mode"),
                 "*",
                 report.verdict.select("passed").scalar().alias("table_passed"),
             )

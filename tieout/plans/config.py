@@ -27,6 +27,7 @@ class TablePair:
     rules: Sequence[BackfillRule] = ()
     exclude: Sequence[str] = ()
     mode: Mode | str = Mode.STRICT
+    num_partitions: int = 0
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.name):
