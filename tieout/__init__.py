@@ -38,6 +38,7 @@ from tieout.operators.rules import (
     rule_inputs,
     rule_violations,
 )
+from tieout.operators.runs import record_run
 from tieout.operators.verdict import Result, reconcile
 from tieout.plans.comparison import plan_comparison
 from tieout.plans.config import TablePair
@@ -79,6 +80,7 @@ __all__ = [
     "qualifier",
     "reconcile",
     "reconcile_tables",
+    "record_run",
     "remap_elements",
     "rule_inputs",
     "rule_violations",

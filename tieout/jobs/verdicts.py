@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tieout.modes import Mode
 from tieout.operators.audit import ANY_COLUMN, NULL_KEY, REPEATED
 from tieout.operators.probes import Probe, ProbeReport, run_probes
 from tieout.operators.reports import verdicts_by_group
+from tieout.operators.runs import record_run
 from tieout.operators.verdict import FAILED, PASSED, SKIPPED, Result, reconcile
 from tieout.plans.checks import STAGES
 from tieout.plans.comparison import plan_comparison
@@ -113,19 +116,46 @@ def resumable_portfolio_signoff(
     return record.read() if waves else judged([])
 
 
-def probe_accounts(legacy: DataFrame, target: DataFrame, n: int = 100) -> ProbeReport:
-    """Try the three kinds of expression that the assets rule needs on the ``n`` lowest pairs."""
+def asset_probes() -> list[Probe]:
+    """The kinds of expression that the assets rule needs for its cases: empty, keep and derive."""
     ours, theirs = (
         F.sort_array(select_element_fields(F.col(assets), ASSET_FIELDS))
         for assets in ("src.assets", "tgt.assets")
     )
     with_amount = filter_elements(F.col("src.income"), lambda e: F.isnotnull(e["assets_amount"]))
-    probes = [
+    return [
         Probe("target_empty", "boolean", is_empty(F.col("tgt.assets")), [], ["assets"]),
         Probe("assets_equal", "boolean", ours == theirs, ["assets"], ["assets"]),
         Probe("n_with_amount", "bigint", F.array_size(with_amount), ["income"], []),
     ]
-    return run_probes(legacy, target, ACCOUNT_KEY, probes, n)
+
+
+def probe_accounts(legacy: DataFrame, target: DataFrame, n: int = 100) -> ProbeReport:
+    """Try the :func:`asset_probes` on the ``n`` lowest pairs."""
+    return run_probes(legacy, target, ACCOUNT_KEY, asset_probes(), n)
+
+
+def record_validation_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_partitions: int = 8
+) -> DataFrame:
+    """Run the three probes and the three lenient checks, and add their outcomes to a history.
+
+    The history also keeps each run's verdict, partition count and elapsed seconds, and the message
+    of any step that could not be evaluated. Returns this run's steps with the number of failing
+    accounts and the lowest of them. With 0 partitions the tables are used as they are read.
+    """
+    names = ("probe_empty", "probe_keep", "probe_derive")
+    steps = record_run(
+        *read_sides(spark, data_dir, "accounts"),
+        ACCOUNT_KEY,
+        StoredTable(spark, output_dir or fresh_folder(spark, "validation-runs")),
+        [ASSETS_RULE],
+        [replace(probe, name=name) for probe, name in zip(asset_probes(), names)],
+        Mode.LENIENT,
+        num_partitions,
+    )
+    account = F.from_json("failing_key", f"{ACCOUNT_KEY} long")[ACCOUNT_KEY]
+    return steps.select("step", "status", "n_failed", account.alias("failing_acct_id"))
 
 
 def smoke_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:

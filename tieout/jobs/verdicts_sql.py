@@ -74,3 +74,15 @@ FROM (
   UNION ALL SELECT 'rule', l.rule_case, acct_id FROM pairs WHERE violation)
 GROUP BY ALL
 """
+
+VALIDATION_STEPS = f"""{LENIENT_ACCOUNTS},
+failures(step, acct_id) AS (
+  SELECT 'keys', acct_id FROM keys WHERE NOT complete OR legacy_rows = 0 OR target_rows = 0
+  UNION SELECT 'content', acct_id FROM lenient_pairs WHERE len(differing) > 0
+  UNION SELECT 'rule', acct_id FROM lenient_pairs WHERE violation)
+SELECT steps.step, if(count(failures.step) > 0, 'failed', 'passed') AS status,
+  count(acct_id) AS n_failed, min(acct_id) AS failing_acct_id
+FROM unnest(['probe_empty', 'probe_keep', 'probe_derive', 'keys', 'content', 'rule']) steps(step)
+LEFT JOIN failures ON steps.step = failures.step
+GROUP BY ALL
+"""

@@ -14,7 +14,6 @@ from tieout.functions.names import Key, key_names, quote_all
 from tieout.operators.pairing import lowest_pair_keys, unique_pairs
 from tieout.operators.skew import narrowed_to
 from tieout.operators.verdict import SPARK_ERRORS, describe_error
-from tieout.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +45,7 @@ def run_probes(
     A probe that fails, be it in planning, in reading its columns or in running, gives a column of
     nulls and leaves the others unharmed.
     """
-    lowest = checkpointed(lowest_pair_keys(source, target, key, n))
+    lowest = _fetched(lowest_pair_keys(source, target, key, n))
     key = key_names(key)
 
     def sample(table: DataFrame, columns: Iterable[Sequence[str]]) -> DataFrame:
@@ -62,7 +61,7 @@ def run_probes(
         values = {probe.name: probe.expression for probe in chosen}
         columns = [values.get(p.name, F.lit(None)).cast(p.dtype).alias(p.name) for p in probes]
         in_order = pairs.orderBy(*quote_all(key)).limit(n)
-        return checkpointed(in_order.select(*quote_all(key), *columns))
+        return _fetched(in_order.select(*quote_all(key), *columns))
 
     def error_of(probe: Probe) -> str | None:
         try:
@@ -82,3 +81,8 @@ def run_probes(
         else:
             logger.warning("probe %s cannot be evaluated: %s", name, error)
     return report
+
+
+def _fetched(sample: DataFrame) -> DataFrame:
+    """A sample of limited size, evaluated now and held in the plan, so that it needs no storage."""
+    return sample.sparkSession.createDataFrame(sample.toArrow(), sample.schema)
