@@ -18,6 +18,7 @@ from tieout import (
     summary,
     values_equal,
 )
+from tieout.operators.repair import repair_actions
 
 EARLY, LATE = datetime(2025, 1, 1, 0, 0, 0, 123456), datetime(2025, 1, 1, 0, 0, 0, 123999)
 OLD, MICROSECOND = datetime(1960, 1, 1), timedelta(microseconds=1)
@@ -186,3 +187,44 @@ def test_a_wide_table_is_compared_in_one_flat_plan(spark):
     target = source.withColumn("c299", F.lit(300))
     failed = summary(source, target, "id").where("n_failed > 0")
     assert_same_rows(failed, [("content", "c299", 3, 2), ("content", "any_column", 3, 2)])
+
+
+@pytest.mark.parametrize(
+    ("exact_type", "cases"),
+    [
+        (
+            "bigint",
+            [
+                (1, 1.0, True),
+                (0, -0.0, True),
+                (2**60, 2.0**60, True),
+                (-(2**63), -(2.0**63), True),
+                (None, None, True),
+                (2**53 + 1, 2.0**53, False),
+                (2**63 - 1, 2.0**63, False),
+            ],
+        ),
+        (
+            "decimal(21,4)",
+            [
+                (Decimal("0.1"), 0.1, True),
+                (Decimal("12345678901234567.8901"), 12345678901234568.0, False),
+                (Decimal("99999999999999999.9999"), 1e17, False),
+            ],
+        ),
+    ],
+)
+def test_digits_lost_to_a_float_fail_only_the_strict_check(frame, exact_type, cases):
+    exact, rounded = (
+        frame(
+            f"id int, plain {kind}, nested array<struct<n:{kind}>>",
+            *[(i, case[side], [(case[side],)]) for i, case in enumerate(cases)],
+        )
+        for side, kind in enumerate((exact_type, "double"))
+    )
+    expected = [(i, same, same, same) for i, (*_, same) in enumerate(cases)]
+    assert_same_rows(compare_rows(exact, rounded, "id"), expected)
+    assert_same_rows(compare_rows(rounded, exact, "id"), expected)
+    changed = [(i, "update") for i, (*_, same) in enumerate(cases) if not same]
+    assert_same_rows(repair_actions(exact, rounded, "id").select("id", "action"), changed)
+    assert content_mismatches(exact, rounded, "id", ["nested"], Mode.LENIENT).isEmpty()

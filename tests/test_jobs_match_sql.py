@@ -38,6 +38,8 @@ from tieout.jobs import (
 from tieout.operators.skew import MAX_BROADCAST_KEYS, ROWS_PER_SLICE
 
 STATEMENTS = {
+    verdicts.record_validation_run: verdicts_sql.VALIDATION_STEPS,
+    repairs.mend_accounts_until_valid: repairs_sql.MENDING_RUNS,
     verdicts.validate_migration: verdicts_sql.MIGRATION_VERDICT,
     verdicts.validate_portfolios: verdicts_sql.PORTFOLIO_VERDICTS,
     verdicts.resumable_portfolio_signoff: verdicts_sql.PORTFOLIO_SIGNOFF,
@@ -139,8 +141,10 @@ def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, job):
         diagnosis.code_transitions,
         history.reconcile_as_of_load,
         keys.paired_account_rows,
+        ledger.rekeyed_postings,
         renumberings.account_family_balances,
         renumberings.reconcile_renumbered_keys,
+        repairs.mend_accounts_until_valid,
         repairs.publish_verified_accounts,
         repairs.repair_target_assets,
         repairs.repair_target_postings,

@@ -1,13 +1,14 @@
 """What the storing jobs leave behind, and what happens when they are stopped or run again."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up_tables
 from tests.support import assert_matches_sql, assert_same_rows
-from tieout import RepairError, StoredTable, reconcile
+from tieout import RepairError, StoredTable, plan_comparison, reconcile, write_report
 from tieout.jobs import (
     history,
     history_sql,
@@ -20,8 +21,9 @@ from tieout.jobs import (
     verdicts,
     verdicts_sql,
 )
-from tieout.jobs.tables import ASSET_RECORD, POSTING_KEY, read_sides, read_table
+from tieout.jobs.tables import ASSET_RECORD, ASSETS_RULE, POSTING_KEY, read_sides, read_table
 from tieout.sources.files import Folder
+from tieout.streaming.findings import FindingsRegister
 
 
 class Stopped(Exception):
@@ -54,7 +56,19 @@ def test_a_report_holds_findings_summary_and_verdict(spark, odd_dir, tmp_path, s
         summary.where(per_key).where("n_failed > 0").drop("n_checked"),
     )
     verdict = ("strict", False, False, False, False, ["branch_code"], ["load_id", "loaded_ts"])
-    assert_same_rows(stored("verdict").read(), [verdict])
+    timed = stored("verdict").read().where("elapsed_seconds > 0")
+    assert_same_rows(timed.drop("elapsed_seconds"), [verdict])
+
+
+def test_a_report_needs_no_cache_and_is_replaced_as_a_whole(frame, tmp_path, stored, monkeypatch):
+    source, target = frame("id int, v int", (1, 1), (2, 2)), frame("id int, v int", (1, 0))
+    monkeypatch.setattr(type(source), "persist", None)
+    write_report(source, target, "id", str(tmp_path), num_partitions=3)
+    with pytest.raises(Stopped):
+        stop_before_commit(monkeypatch, tmp_path / "verdict", step=1)
+        write_report(source, source, "id", str(tmp_path))
+    assert_same_rows(stored("findings").read(), [(1, "content", "v"), (2, "keys", "missing")])
+    assert stored("summary").read().where("n_failed = 1").count() == 3
 
 
 def test_configured_pairs_get_a_report_each(spark, tiny_dir, tmp_path, stored):
@@ -117,16 +131,47 @@ def test_revalidating_day_by_day_with_a_stop_equals_one_run(spark, odd_dir, tmp_
 
     assert revalidate(date(2025, 3, 8)).count() == 1
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_before_commit(patch, tmp_path / "days", step=date(2025, 3, 10).toordinal())
+        stop_before_commit(patch, tmp_path / "days", step=1)
         revalidate(date(2025, 3, 10))
     assert revalidate(date(2025, 3, 9)).count() == 2
     for _ in range(2):
         assert_matches_sql(revalidate(None), odd_dir, history_sql.DAILY_FINDINGS)
 
 
+def test_days_that_are_loaded_in_parts_lose_no_findings(spark, tmp_path):
+    data, tables = tmp_path / "data", made_up_tables.odd_migration()
+    made_up_tables.write_file(data, "legacy_accounts", tables["legacy_accounts"])
+    loads = sorted(tables["target_accounts"], key=lambda row: row["loaded_ts"].date())
+    size = len(loads) // 6 + 1
+    for part in range(6):
+        made_up_tables.write_file(data, "target_accounts", loads[part * size :][:size], part)
+        log = history.incremental_revalidation(spark, str(data), str(tmp_path / "parts"))
+        assert_matches_sql(log, str(data), history_sql.DAILY_FINDINGS)
+
+    history.incremental_revalidation(spark, str(data), str(tmp_path / "whole"))
+    legacy, target = read_sides(spark, str(data), "accounts")
+    plan = plan_comparison(legacy, target, "acct_id", [ASSETS_RULE])
+    in_parts, at_once = (
+        FindingsRegister(legacy, plan, "loaded_ts", str(tmp_path / name)).open_findings()
+        for name in ("parts", "whole")
+    )
+    assert_same_rows(in_parts, at_once)
+
+
+def test_a_finding_that_is_mended_on_the_same_day_is_withdrawn(frame, tmp_path):
+    source, schema = frame("id int, v int", (1, 1)), "id int, v int, at timestamp_ntz"
+    loads = [(1, 0, datetime(2025, 3, 1, 8)), (1, 1, datetime(2025, 3, 1, 9))]
+    plan = plan_comparison(source, frame(schema), "id")
+    for n_loads, n_open in ((1, 1), (2, 0)):
+        register = FindingsRegister(source, plan, "at", str(tmp_path))
+        register.catch_up(frame(schema, *loads[:n_loads]))
+        assert_same_rows(register.daily_log(), [(date(2025, 3, 1), 1, n_open, 0, n_open)])
+        assert register.open_findings().count() == n_open
+
+
 def test_merging_the_feed_twice_leaves_the_same_accounts(spark, odd_dir, tmp_path):
     first, second = (migration.merge_account_changes(spark, odd_dir, str(tmp_path)) for _ in "12")
-    assert_same_rows(second.drop("action"), first.drop("action"))
+    assert_same_rows(second, first)
 
 
 def test_the_repaired_ledger_equals_the_source_and_stays_so(spark, odd_dir, tmp_path, stored):
@@ -156,13 +201,25 @@ def test_repairing_assets_touches_nothing_else_and_only_once(spark, odd_dir, tmp
     assert_same_rows(stored("accounts").read(), repaired)
 
 
-def test_every_row_is_published_or_quarantined_whole(spark, tiny_dir, tmp_path, stored):
-    target = read_table(spark, tiny_dir, "target_accounts")
+def test_every_row_is_published_or_quarantined_whole(spark, tiny_dir, odd_dir, tmp_path, stored):
+    for name in ("legacy_accounts", "target_accounts"):
+        scattered = read_table(spark, tiny_dir, name).repartition(16)
+        scattered.write.parquet(f"{tmp_path}/data/{name}.parquet")
     for _ in range(2):
-        repairs.publish_verified_accounts(spark, tiny_dir, str(tmp_path))
-    verified, held = (stored(n).read().select(*target.columns) for n in ("verified", "quarantine"))
+        repairs.publish_verified_accounts(spark, f"{tmp_path}/data", str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_before_commit(patch, tmp_path, step=2)
+        repairs.publish_verified_accounts(spark, odd_dir, str(tmp_path))
+
+    target, [folder] = read_table(spark, tiny_dir, "target_accounts"), stored().folders()
+    verified, held = (
+        spark.read.parquet(f"{folder}/outcome={name}").select(*target.columns)
+        for name in ("verified", "quarantine")
+    )
     assert_same_rows(verified.union(held), target)
-    assert Path(stored("verified").folders()[0], "portfolio_id=101").is_dir()
+    assert Path(folder, "outcome=verified", "portfolio_id=101").is_dir()
+    files = list(Path(folder).glob("*/*/*.parquet"))
+    assert len(files) == len({file.parent for file in files})
 
 
 def test_stored_pairs_keep_every_column_of_both_sides(spark, tiny_dir, tmp_path, stored):

@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import RepairError
+from tieout.functions.elements import element_count
 from tieout.functions.names import Key
-from tieout.jobs.tables import ACCOUNT_KEY, ASSETS_RULE, POSTING_KEY, asset_figures, read_sides
+from tieout.jobs.tables import (
+    ACCOUNT_KEY,
+    ASSETS_RULE,
+    POSTING_KEY,
+    asset_figures,
+    money_total,
+    read_sides,
+)
 from tieout.operators.audit import first_violation
+from tieout.operators.keys import duplicate_keys
 from tieout.operators.repair import (
     DELETE,
     NEW_ROW,
+    in_layout,
     rejected_keys,
     repair_actions,
     replace_keys,
+    restore_content,
     rule_fixes,
-    sort_out,
     update_columns,
+    with_reasons,
 )
-from tieout.operators.rules import rule_violations
+from tieout.operators.rules import backfill, rule_violations
+from tieout.operators.runs import first_failed_stage
 from tieout.operators.skew import lookup
-from tieout.plans.comparison import plan_comparison
+from tieout.plans.checks import KEYS
+from tieout.plans.comparison import Comparison, plan_comparison
+from tieout.sources.readers import literal_table
 from tieout.sources.stored import StoredTable
-from tieout.sources.workspace import fresh_folder
+from tieout.sources.workspace import Scratch, fresh_folder
+
+_MENDING_RUN = """run_no int, failed_stage string, n_failed long, n_rows long, n_assets long,
+    total_balance decimal(38,2)"""
 
 
 def apply_posting_actions(ledger: DataFrame, actions: DataFrame) -> DataFrame:
@@ -48,9 +65,8 @@ def repair_target_postings(
     copy = StoredTable(spark, f"{folder}/postings")
     ledger = copy.read() if copy.steps() else target
 
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    needed = repair_actions(legacy, ledger, POSTING_KEY, totals=["amount"])
-    actions = StoredTable(spark, f"{folder}/actions").replace(needed.withColumn("loaded_ts", now))
+    needed = repair_actions(legacy, ledger, POSTING_KEY, ["amount"]).withColumn("loaded_ts", _now())
+    actions = StoredTable(spark, f"{folder}/actions").replace(needed)
     repaired = copy.replace(apply_posting_actions(ledger, actions))
 
     _require_none(repair_actions(legacy, repaired, POSTING_KEY), POSTING_KEY)
@@ -90,19 +106,79 @@ def publish_verified_accounts(
 ) -> DataFrame:
     """Publish the target rows that pass every check, by portfolio, and quarantine the rest.
 
-    Each row lands whole in exactly one of the tables ``verified`` and ``quarantine``, which a rerun
-    replaces. Returns for each row where it went and why.
+    Both outputs are written at once, as the folders ``outcome=verified`` and ``outcome=quarantine``
+    of one stored table. Each row is therefore whole in exactly one of them, also while a rerun is
+    replacing them. Returns for each row where it went and why.
     """
-    folder = output_dir or fresh_folder(spark, "published-accounts")
     legacy, target = read_sides(spark, data_dir, "accounts")
     plan = plan_comparison(legacy, target, ACCOUNT_KEY, [ASSETS_RULE])
-    rejected = StoredTable(spark, f"{folder}/rejected").replace(rejected_keys(legacy, target, plan))
-    good, bad = sort_out(target, rejected, ACCOUNT_KEY)
-    quarantined = StoredTable(spark, f"{folder}/quarantine").replace(bad)
-    verified = StoredTable(spark, f"{folder}/verified").replace(good, partition_by=["portfolio_id"])
-    return quarantined.unionByName(verified, allowMissingColumns=True).select(
-        ACCOUNT_KEY, "load_id", F.isnull("reason").alias("published"), "reason"
-    )
+    judged = with_reasons(target, rejected_keys(legacy, target, plan), ACCOUNT_KEY)
+    published, layout = F.isnull("reason"), ["outcome", "portfolio_id"]
+    judged = judged.withColumn("outcome", F.when(published, "verified").otherwise("quarantine"))
+    table = StoredTable(spark, output_dir or fresh_folder(spark, "published-accounts"))
+    stored = table.replace(judged.hint("rebalance", *layout), partition_by=layout)
+    return stored.select(ACCOUNT_KEY, "load_id", published.alias("published"), "reason")
+
+
+def mend_accounts_until_valid(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take a copy of the target to a passing verdict by mending keys, content and assets in turn.
+
+    The copy is stored as ``accounts`` and validated strictly, up to the first failed stage, at the
+    start and after each mend. Its source is the legacy accounts with a number of their own; the
+    others are stored as ``legacy_quarantine``, and the rows removed from the copy as
+    ``target_quarantine``. Added accounts carry the time of the mend and load number 0. Returns the
+    four validations with the copy's totals at the time.
+
+    Raises:
+        RepairError: if the last validation fails.
+    """
+    folder = output_dir or fresh_folder(spark, "mended-accounts")
+    legacy, target = read_sides(spark, data_dir, "accounts")
+    plan = plan_comparison(legacy, target, ACCOUNT_KEY, [ASSETS_RULE])
+    copy, scratch = StoredTable(spark, f"{folder}/accounts"), Scratch(spark, "mending")
+
+    def without(rows: DataFrame, rejected: DataFrame, side: str) -> DataFrame:
+        judged = scratch.table(side, with_reasons(rows, rejected, ACCOUNT_KEY))
+        quarantine = StoredTable(spark, f"{folder}/{side}_quarantine")
+        quarantine.replace(judged.where(F.isnotnull("reason")))
+        return judged.where(F.isnull("reason")).drop("reason")
+
+    repeated = duplicate_keys(legacy, ACCOUNT_KEY).withColumn("reason", F.lit("repeated_key"))
+    source = without(legacy, repeated.drop("n_rows"), "legacy")
+
+    def mend_keys(accounts: DataFrame) -> DataFrame:
+        kept = without(accounts, rejected_keys(source, accounts, plan.limited_to([KEYS])), "target")
+        absent = source.join(kept.select(ACCOUNT_KEY), ACCOUNT_KEY, "left_anti")
+        added = absent.withColumns({"load_id": F.lit(0), "loaded_ts": _now()})
+        return kept.union(in_layout(backfill(added, ASSETS_RULE), accounts.schema))
+
+    def mend_content(accounts: DataFrame) -> DataFrame:
+        return restore_content(source, accounts, plan)
+
+    def mend_assets(accounts: DataFrame) -> DataFrame:
+        fixes = rule_fixes(source, accounts, ACCOUNT_KEY, ASSETS_RULE)
+        return update_columns(accounts, fixes, ACCOUNT_KEY, ["assets"])
+
+    runs = [_validate_copy(source, copy.replace(target), plan)]
+    for mend in (mend_keys, mend_content, mend_assets):
+        runs.append(_validate_copy(source, copy.replace(mend(copy.read())), plan))
+    scratch.discard("legacy", "target")
+    if (failed_stage := runs[-1][0]) is not None:
+        raise RepairError(f"the mended accounts still fail on {failed_stage}")
+    return literal_table(spark, [(n, *run) for n, run in enumerate(runs, 1)], _MENDING_RUN)
+
+
+def _validate_copy(source: DataFrame, accounts: DataFrame, plan: Comparison) -> tuple:
+    stage, outcome = first_failed_stage(source, accounts, plan)
+    n_assets = F.coalesce(F.sum(element_count(F.col("assets"))), F.lit(0))
+    totals = accounts.agg(F.count("*"), n_assets, money_total("balance", scale=2)).first()
+    return stage, outcome.n_failed + outcome.n_null_keys, *totals
+
+
+def _now() -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
 
 
 def _require_none(faults: DataFrame, key: Key) -> None:

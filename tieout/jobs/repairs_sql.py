@@ -32,3 +32,30 @@ FROM (
       WHEN len(differing) > 0 THEN 'content' WHEN violation THEN 'rule' END AS reason
   FROM target_accounts LEFT JOIN keys USING (acct_id) LEFT JOIN pairs USING (acct_id))
 """
+
+
+def _totals(assets: str, balance: str) -> str:
+    return f"count(*), coalesce(sum(len({assets})), 0)::BIGINT, coalesce(sum({balance}), 0)"
+
+
+MENDING_RUNS = f"""{ACCOUNTS},
+source AS (FROM legacy WHERE acct_id IS NOT NULL AND n_rows = 1),
+mended AS (
+  SELECT s.balance, s.expected, if(t IS NULL, s.balance, t.balance) AS held_balance,
+    if(t IS NULL, s.expected, t.assets) AS held_assets
+  FROM source s LEFT JOIN pairs USING (acct_id)),
+totals(run_no, n_rows, n_assets, total_balance) AS (
+  SELECT 1, {_totals("assets", "balance")} FROM target
+  UNION ALL SELECT 2, {_totals("held_assets", "held_balance")} FROM mended
+  UNION ALL SELECT 3, {_totals("held_assets", "balance")} FROM mended
+  UNION ALL SELECT 4, {_totals("expected", "balance")} FROM mended),
+faults(last_run, stage, n) AS (
+  SELECT 1, 'keys', count(*) FROM (
+    SELECT acct_id FROM source UNION SELECT acct_id FROM target EXCEPT SELECT acct_id FROM pairs)
+  UNION ALL SELECT 2, 'content', count(*) FROM pairs WHERE len(differing) > 0
+  UNION ALL SELECT 3, 'rule', count(*) FROM pairs WHERE violation)
+SELECT run_no, arg_min(stage, last_run) AS failed_stage,
+  coalesce(arg_min(n, last_run), 0) AS n_failed, n_rows, n_assets, total_balance
+FROM totals LEFT JOIN faults ON run_no <= last_run AND n > 0
+GROUP BY ALL
+"""

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tieout.functions.canonical import conform
-from tieout.functions.equality import values_equal
+from tieout.functions.canonical import canonical, conform
 from tieout.functions.logic import all_of, key_is_complete
-from tieout.functions.names import Key, key_names, named, quote_all
-from tieout.operators.audit import PAIRED, audit
+from tieout.functions.names import Key, key_names, named, quote, quote_all
+from tieout.functions.types import common_type, find_field
+from tieout.operators.audit import NULL_KEY, PAIRED, audit
 from tieout.operators.pairing import SOURCE_ROWS, SRC, TARGET_ROWS, TGT, align, shared_columns
-from tieout.operators.skew import find_hot_keys, lookup
+from tieout.operators.skew import lookup
 from tieout.plans.checks import CONTENT, RULE
 from tieout.plans.comparison import Comparison, key_schema, plan_comparison, typed_key
 from tieout.plans.rule import BackfillRule, require_record_array
@@ -37,10 +38,8 @@ def repair_actions(
     """
     plan = plan_comparison(source, target, key)
     source, target = shared_columns(source, target, key)
-    unchanged = all_of(
-        values_equal(named(SRC, field.name), named(TGT, field.name), field.dataType)
-        for field in source.schema.fields[len(plan.key) :]
-    )
+    columns = list(zip(source.schema, target.schema))[len(plan.key) :]
+    unchanged = all_of(_same_value(*fields) for fields in columns)
     action = (
         F.when(F.col(SOURCE_ROWS) == 0, DELETE)
         .when(F.col(TARGET_ROWS) == 0, INSERT)
@@ -61,6 +60,14 @@ def repair_actions(
     )
 
 
+def _same_value(own: T.StructField, held: T.StructField) -> Column:
+    common = common_type(own.dataType, held.dataType, own.name)
+    return F.equal_null(
+        canonical(named(SRC, own.name), own.dataType, common),
+        canonical(named(TGT, held.name), held.dataType, common),
+    )
+
+
 def replace_keys(table: DataFrame, changes: DataFrame, key: Key, removes: Column) -> DataFrame:
     """``table`` with all rows of each changed key replaced by its change, or removed.
 
@@ -132,15 +139,43 @@ def rejected_keys(source: DataFrame, target: DataFrame, plan: Comparison) -> Dat
     )
 
 
-def sort_out(table: DataFrame, rejected: DataFrame, key: Key) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``table`` that pass, and the others with their ``reason``.
+def with_reasons(table: DataFrame, rejected: DataFrame, key: Key) -> DataFrame:
+    """``table`` with the ``reason`` for holding each row back, which is null if it passes.
 
     A row is held back if its key is among the ``rejected``, or as ``null_key`` if it has a null.
     """
-    hot, columns = find_hot_keys(table, key), quote_all(table.columns)
-    keyed = key_is_complete(key)
-    unkeyed = table.where(~keyed).withColumn("reason", F.lit("null_key"))
-    return (
-        lookup(table.where(keyed), rejected, key, "left_anti", hot).select(*columns),
-        unkeyed.unionByName(lookup(table, rejected, key, "inner", hot)),
+    reason = F.when(key_is_complete(key), F.col("reason")).otherwise(NULL_KEY)
+    return lookup(table, rejected, key).select(*quote_all(table.columns), reason.alias("reason"))
+
+
+def in_layout(rows: DataFrame, layout: T.StructType) -> DataFrame:
+    """``rows`` with the columns and types of ``layout``; what they lack, at any depth, is null."""
+    whole = conform(F.struct(*quote_all(rows.columns)), layout, rows.schema)
+    return rows.select(whole.alias("_row")).select("_row.*")
+
+
+def restore_content(source: DataFrame, target: DataFrame, plan: Comparison) -> DataFrame:
+    """``target`` with the source's value in each column that differs within a unique pair.
+
+    A struct column keeps the fields that only the target has.
+    """
+    plan = plan.limited_to([CONTENT])
+    names = [check.name for check in plan.checks]
+    if not names:
+        return target
+    checked = audit(source, target, plan, carry_source=names)
+    fixes = checked.rows.where(~checked.passed(CONTENT)).select(
+        *quote_all(plan.key), F.col(SRC).alias("_fix"), checked.failed_names(CONTENT).alias("_bad")
     )
+
+    def restored(field: T.StructField) -> Column:
+        held, own = named(field.name), find_field(fixes.schema["_fix"].dataType, field.name)
+        if own is None:
+            return held
+        value = conform(named("_fix", own.name), field.dataType, own.dataType)
+        for inner in field.dataType if isinstance(own.dataType, T.StructType) else ():
+            if find_field(own.dataType, inner.name) is None:
+                value = value.withField(quote(inner.name), held[inner.name])
+        return F.when(F.array_contains("_bad", own.name), value).otherwise(held).alias(field.name)
+
+    return lookup(target, fixes, plan.key).select(*map(restored, target.schema))
