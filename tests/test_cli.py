@@ -2,10 +2,12 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tieout import StoredTable, TablePair, cli
+from tieout.operators import reports
 from tieout.plans.config import read_table_pairs
 
 
@@ -70,3 +72,26 @@ def test_jobs_are_listed_and_run_by_name(spark, tiny_dir, tmp_path, capsys):
     assert cli.main(["run", "migrate_accounts", tiny_dir, "--output-dir", str(tmp_path)]) == 0
     assert "n_assets" in StoredTable(spark, str(tmp_path / "result")).read().columns
     assert "branch_code" in StoredTable(spark, str(tmp_path)).read().columns
+
+
+def test_the_partition_count_reaches_pairs_and_jobs(spark, tiny_dir, tmp_path, monkeypatch):
+    source, audit = f"{tiny_dir}/legacy_applications.parquet", Mock(wraps=reports.audit)
+    monkeypatch.setattr(reports, "audit", audit)
+    for own, used in ((0, 5), (3, 3)):
+        command = reconcile_command(tmp_path, source=source, target=source, num_partitions=own)
+        assert cli.main([*command, "--num-partitions", "5"]) == 0
+        assert audit.call_args.kwargs == {"num_partitions": used}
+
+    options = ["--output-dir", str(tmp_path), "--num-partitions", "2"]
+    assert cli.main(["run", "record_validation_run", tiny_dir, *options]) == 0
+    assert StoredTable(spark, str(tmp_path)).read().first().num_partitions == 2
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["run", "migrate_accounts", tiny_dir, *options])
+
+
+def test_superseded_folders_are_listed_but_left_in_place(spark, tmp_path, capsys):
+    for _ in range(3):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert cli.main(["superseded", str(tmp_path)]) == 0
+    [oldest] = map(Path, capsys.readouterr().out.split())
+    assert oldest.name.startswith("0000000000-full") and oldest.exists()

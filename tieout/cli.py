@@ -8,6 +8,8 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -43,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tieout").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except SchemaError as error:
+    except (SchemaError, argparse.ArgumentError) as error:
         parser.error(str(error))
     except Exception:
         # Left uncaught it would exit with 1, which a scheduler would take for a finished run.
@@ -58,20 +60,32 @@ def _parser() -> argparse.ArgumentParser:
     reconcile = commands.add_parser("reconcile", help="reconcile the table pairs of a JSON file")
     reconcile.add_argument("config", help="the JSON file that lists the pairs")
     reconcile.add_argument("--output-dir", required=True, help="where the reports are stored")
+    reconcile.add_argument(
+        "--num-partitions", type=int, default=0, help="for the pairs that do not set their own"
+    )
     reconcile.set_defaults(command=_reconcile)
 
     run = commands.add_parser("run", help="run one job of the card migration")
     run.add_argument("job", choices=sorted(available_jobs()), metavar="job")
     run.add_argument("data_dir", help="the folder that holds the tables")
     run.add_argument("--output-dir", help="store the result here, and resume from here")
+    run.add_argument("--num-partitions", type=int, help="for the jobs that take a partition count")
+    run.add_argument("--through", type=date.fromisoformat, help="the last day to revalidate")
     run.set_defaults(command=_run)
 
+    superseded = commands.add_parser("superseded", help="list a stored table's unneeded folders")
+    superseded.add_argument("table", help="the folder of the table")
+    superseded.set_defaults(command=_list_superseded)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
 def _reconcile(options: argparse.Namespace) -> int:
-    pairs = read_table_pairs(options.config)
+    pairs = [
+        replace(pair, num_partitions=pair.num_partitions or options.num_partitions)
+        for pair in read_table_pairs(options.config)
+    ]
     overview = reconcile_tables(build_session(), pairs, options.output_dir)
     failures = overview.where("n_failed > 0").collect()
     for pair in pairs:
@@ -83,10 +97,16 @@ def _reconcile(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    spark, job = build_session(), available_jobs()[options.job]
-    settings = {}
-    if options.output_dir and "output_dir" in inspect.signature(job).parameters:
+    job = available_jobs()[options.job]
+    accepted = inspect.signature(job).parameters
+    given = {"num_partitions": options.num_partitions, "through": options.through}
+    settings = {name: value for name, value in given.items() if value is not None}
+    for name in settings.keys() - accepted.keys():
+        raise argparse.ArgumentError(None, f"{options.job} takes no --{name.replace('_', '-')}")
+    if "output_dir" in accepted:
         settings["output_dir"] = options.output_dir
+
+    spark = build_session()
     result = job(spark, options.data_dir, **settings)
     if options.output_dir:
         table = StoredTable(spark, f"{options.output_dir}/result")
@@ -96,6 +116,12 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _list_superseded(options: argparse.Namespace) -> int:
+    for folder in StoredTable(build_session(), options.table).superseded_folders():
+        print(folder)
+    return 0
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     for name, job in available_jobs().items():
         print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
