@@ -25,7 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of copies, near copies or repeated rows."""
+    """Keep one row, with the lowest id, of each group of copies, near copies or repeated rows."""
     return drop_near_duplicates(docs)
 
 

@@ -52,8 +52,9 @@ def patchwork(seed: int, n_texts: int) -> list[str]:
 def odd_rows(seed: int = 0) -> list[tuple[int | None, str | None]]:
     """Documents with null and repeated ids, repeated rows, and empty, periodic and long texts."""
     twice = prose(seed + 100, 60)
-    texts = [None, "", " \n\t ", "x", "a " * 3000, "z" * 5000, "\x00" * 70, "語 😀 é\xa0b " * 40]
-    rows = list(enumerate([*texts, prose(seed + 101, 30_000), *patchwork(seed, 60)], start=-3))
+    texts = [None, "", " \n\t ", "x", "a " * 3000, "z" * 5000, "\x00" * 70]
+    texts += ["語 😀 é\xa0b " * 40, prose(seed + 101, 30_000), *patchwork(seed, 60)]
+    rows = list(enumerate(texts, start=-3))
     rows += [(900, twice), (900, twice), (901, prose(seed + 102, 50)), (901, rows[20][1])]
     rows += [(None, prose(seed + 103, 50)), (None, rows[25][1]), (None, None), (2**62, "z" * 60)]
     random.Random(seed).shuffle(rows)

@@ -40,8 +40,8 @@ def find_contamination(
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A word
     is hit if it lies in ``window`` consecutive words of an item; a shorter item counts as a whole.
-    No such occurrence is missed. ``hit_spans`` are the maximal runs of hit words, from 0 and without
-    their end, and ``item_ids`` the distinct ids of the items found, in order.
+    No such occurrence is missed. ``hit_spans`` are the maximal runs of hit words, from 0 and
+    without their end, and ``item_ids`` the distinct ids of the items found, in order.
 
     A null or wordless text, on either side, has no words and no hits. Repeated rows get the same
     result. An item with a null id hits words but is not listed.

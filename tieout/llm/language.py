@@ -209,6 +209,7 @@ def _lowest_draws(rows: DataFrame, per_language: int) -> DataFrame:
 
 
 def _choose_passages(examples: DataFrame, per_language: int, settings: TrainingSettings) -> Texts:
+    """The landmarks: one passage each, at a place chosen by hash, of a few examples."""
     n_starts = F.greatest(F.length("text") - settings.landmark_chars + 1, F.lit(1))
     start = (F.pmod("draw", n_starts) + 1).cast("int")
     chosen = examples.join(F.broadcast(_lowest_draws(examples, per_language)), ["lang", "draw"])
@@ -219,7 +220,7 @@ def _choose_passages(examples: DataFrame, per_language: int, settings: TrainingS
 def _normal_equations(
     examples: DataFrame, landmarks: Landmarks, languages: list[str]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``K'K`` and ``K'Y`` over all examples, where ``K`` is the kernel and ``Y`` marks languages."""
+    """``K'K`` and ``K'Y`` over all examples: ``K`` is the kernel, and ``Y`` marks languages."""
     shipped = examples.sparkSession.sparkContext.broadcast(tuple(landmarks))
     n_landmarks = len(landmarks.norms)
     shape = (n_landmarks, n_landmarks + len(languages))

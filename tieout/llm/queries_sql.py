@@ -13,11 +13,13 @@ item_windows AS (
     SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ')
                                FOR i IN range(1, len(words) - n + 2)]) AS passage
     FROM items WHERE n > 0),
+words AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs),
 doc_windows AS (
-    SELECT doc, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ')
-                   FOR i IN range(1, len(words) - n + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT n FROM item_windows)),
+    SELECT doc, start, array_to_string(ahead[1:n], ' ') AS passage
+    FROM (SELECT doc, start, list(word) OVER (
+              PARTITION BY doc ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+          FROM words)
+    JOIN (SELECT DISTINCT n FROM item_windows) ON n <= len(ahead)),
 hits AS (
     SELECT doc, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
     FROM doc_windows JOIN item_windows USING (passage))

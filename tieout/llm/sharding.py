@@ -49,8 +49,9 @@ def assign_shards(
 
     The key alone decides the shard, so rows with the same key, null included, share one. Slots
     follow a hash of the whole row, which shuffles each shard the same way in every run; repeated
-    rows get consecutive slots. No task sorts a whole shard or a whole key: rows are numbered
-    within small blocks, and a first pass counts the rows in the blocks before.
+    rows get consecutive slots. No task sorts a whole shard: that hash also cuts it into small
+    blocks, which are numbered on their own after a first pass has counted them. A frequent key or
+    text thus spreads over many blocks; only rows that are equal in every column stay together.
     """
     content = quote_all(field.name for field in rows.schema if is_hashable(field.dataType))
     placed = packed(

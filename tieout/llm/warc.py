@@ -119,8 +119,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     """The records and the damaged stretches of the files named in the column ``path``.
 
     Each row has ``path``, ``offset`` and ``length``. A record also has ``headers``, ``http_head``
-    and ``payload``. A quarantined gap has a ``problem`` instead, and is logged as well. Damage never
-    fails the job or costs the sound records behind it. Each file is read by one task.
+    and ``payload``. A quarantined gap has a ``problem`` instead, and is logged as well. Damage
+    never fails the job or costs the sound records behind it. Each file is read by one task.
     """
     paths = files.select("path").dropna().distinct()
     spread = paths.repartition(max(1, paths.count()))
