@@ -33,7 +33,8 @@ def brute_force(rows):
         common = sum(min(bags[a][key], bags[b][key]) for key in bags[a].keys() & bags[b].keys())
         if family[a] == family[b] or 2 * common <= longer:
             continue
-        if 5 * edit_distance(shingles[a], shingles[b]) <= longer:
+        distance = edit_distance(shingles[a], shingles[b])
+        if 5 * 2 * distance <= len(shingles[a]) + len(shingles[b]) + distance:
             family = {text: family[a] if own == family[b] else own for text, own in family.items()}
     placed = [(LAST_ID if i is None else i, family[text or ""]) for i, text in rows]
     lowest = {own: i for i, own in sorted(placed, reverse=True)}
@@ -87,6 +88,13 @@ def test_one_row_of_each_class_stays_and_order_matters(frame):
     assert_same_rows(drop_near_duplicates(frame(DOCUMENTS, *kept, *gone)), kept)
 
 
+def test_texts_with_a_jaccard_similarity_at_the_threshold_are_similar():
+    method, common = OrderMinHash(), prose(1, 84)
+    texts = [f"{prose(2, 10)} {common}", f"{common} {prose(3, 10)}", f"{common} {prose(3, 11)}"]
+    first, at_threshold, below = method.shingles(Texts.of(pa.array(texts)))
+    assert method.are_similar(first, at_threshold) and not method.are_similar(first, below)
+
+
 def test_sketches_respond_to_order_and_to_the_number_of_occurrences():
     method, first, second = OrderMinHash(n_sketches=1000), prose(3, 300), prose(4, 300)
     text = f"{first} {second}"

@@ -172,11 +172,13 @@ def _suspects(mixed: DataFrame, bodies: DataFrame, method: OrderMinHash) -> Data
         .drop("shingles")
     )
     spread = shingles.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_shared"))
+    # Of all possible partners, one of the same length asks for the least overlap.
+    needed = (1 - 2 * method.edit_share) * F.col("n_shingles")
     enough = (
         lookup(shingles.drop("family"), spread.where("is_shared"), "shingle", "left_semi")
         .groupBy("node", "n_bytes", "n_shingles")
         .count()
-        .where(F.col("count") >= method.threshold * F.col("n_shingles") - ROUNDING_SLACK)
+        .where(F.col("count") >= needed - ROUNDING_SLACK)
     )
     return mixed.join(enough.select("node", "n_bytes"), "node")
 
@@ -241,7 +243,7 @@ def _search_tile(method: OrderMinHash, tile: pa.Table) -> pa.Table:
     for probe in np.flatnonzero(is_probe):
         first, end = (index.searchsorted(texts[probe].labelled, side) for side in ("left", "right"))
         overlap = np.bincount(holders[ranges(first, end - first)], minlength=len(texts))
-        close = overlap >= method.least_overlap(np.maximum(sizes, sizes[probe]))
+        close = overlap >= method.least_overlap(sizes, sizes[probe])
         for target in np.flatnonzero(close & (family != family[probe])):
             link = tuple(sorted(family[[probe, target]]))
             if link not in links and method.are_similar(texts[probe], texts[target]):

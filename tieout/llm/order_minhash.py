@@ -31,10 +31,11 @@ class Shingles(NamedTuple):
 class OrderMinHash:
     """When two texts are near copies, and how they are found.
 
-    Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. The
-    similarity of two texts is 1 less the edit distance of their shingle sequences, as a share of
-    the longer one. With the defaults, a pair at the threshold shares no sketch about once in
-    75,000 times, and a pair at 0.9 once in 10**11.
+    Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. Texts of
+    ``m`` and ``n`` shingles at edit distance ``d`` have the similarity ``1 - 2d / (m + n + d)``
+    (Li and Liu, 2007). If their common shingles stand in the same order, that is at least their
+    Jaccard similarity. With the defaults, the hardest pairs at the threshold share no sketch about
+    once in 14,000 times, and those at a Jaccard similarity of 0.8 once in 10**10.
 
     Attributes:
         shingle_words: The words in a shingle. A text with fewer, but not none, is one shingle.
@@ -83,16 +84,26 @@ class OrderMinHash:
             sketches = (sketches ^ shingles.plain[places]) * np.uint64(GOLDEN)
         return sketches.view(np.int64)
 
-    def least_overlap(self, n_shingles: np.ndarray | int) -> np.ndarray:
-        """How many shingles an alignment must match if the longer text has ``n_shingles``."""
-        return np.ceil(self.threshold * n_shingles - ROUNDING_SLACK).astype(np.int64)
+    @property
+    def edit_share(self) -> float:
+        """The edits that near copies may need, as a share of the shingles of both together."""
+        return (1 - self.threshold) / (1 + self.threshold)
+
+    def max_edits(self, m: np.ndarray | int, n: int) -> np.ndarray:
+        """The greatest edit distance between near copies of ``m`` and ``n`` shingles."""
+        return np.floor((m + n) * self.edit_share + ROUNDING_SLACK).astype(np.int64)
+
+    def least_overlap(self, m: np.ndarray | int, n: int) -> np.ndarray:
+        """How many shingles near copies of those lengths must have in common."""
+        return np.maximum(m, n) - self.max_edits(m, n)
 
     def are_similar(self, first: Shingles, second: Shingles) -> bool:
         """Whether two texts reach the threshold. Too few common shingles spare the alignment."""
-        longer = max(len(first.plain), len(second.plain))
-        needed = int(self.least_overlap(longer))
+        lengths = len(first.plain), len(second.plain)
         common = np.intersect1d(first.labelled, second.labelled, assume_unique=True)
-        return len(common) >= needed and within_distance(first.plain, second.plain, longer - needed)
+        if len(common) < self.least_overlap(*lengths):
+            return False
+        return within_distance(first.plain, second.plain, int(self.max_edits(*lengths)))
 
     def _lowest_places(self, rankings: np.ndarray) -> np.ndarray:
         """Where the lowest values of each row stand, with one column for each row."""
