@@ -21,6 +21,12 @@ def columns_read(result) -> list[str]:
     return re.findall(r"ReadSchema: struct<(.*)>", physical_plan(result, "formatted"))
 
 
+def portfolios_read(filters: str) -> set[int]:
+    """The portfolios that pass every list which was pushed into a scan."""
+    lists = re.findall(r"In\(portfolio_id, \[(.*?)]", filters)
+    return set.intersection(*(set(map(int, listed.split(","))) for listed in lists))
+
+
 @pytest.mark.parametrize("mode", Mode)
 def test_all_three_stages_share_one_shuffle_and_need_no_join(spark, tiny_dir, mode):
     legacy, target = read_sides(spark, tiny_dir, "accounts")
@@ -68,8 +74,14 @@ def test_each_wave_of_the_signoff_reads_only_its_own_portfolios(spark, odd_dir,
         scans = re.findall(r"_accounts.parquet]\nPushedFilters: (.*)", plan)
         assert len(scans) == 2
         for filters in scans:
-            narrowest = min(re.findall(r"In\(portfolio_id, \[(.*?)]", filters), key=len)
-            assert {int(number) % 2 for number in narrowest.split(",")} == {parity}
+            assert {number % 2 for number in portfolios_read(filters)} == {parity}
+
+
+def test_only_portfolios_with_sound_keys_are_read_in_full(spark, odd_dir):
+    result = verdicts.validate_portfolios(spark, odd_dir)
+    scans = re.findall(r"PushedFilters: (.*)", physical_plan(result, "formatted"))
+    sound = {row.portfolio_id for row in result.collect() if row.keys_passed}
+    assert list(map(portfolios_read, scans)) == [sound, sound]
 
 
 def test_copartitioned_tables_are_not_shuffled_again(spark, tiny_dir):

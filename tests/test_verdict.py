@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests import made_up_tables
 from tests.support import assert_same_rows, cached_tables, sql_rows
-from tieout import Mode, SchemaError, backfill, reconcile
+from tieout import Mode, SchemaError, backfill, plan_comparison, reconcile
 from tieout.jobs.tables import ASSETS_RULE, read_table
 from tieout.jobs.verdicts import probe_accounts, validate_accounts, validate_migration
 from tieout.jobs.verdicts_sql import PORTFOLIO_VERDICTS
+from tieout.operators.reports import verdicts_by_group
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,15 @@ def test_a_probe_whose_input_raises_does_not_stop_the_others(legacy, migrated):
     report = probe_accounts(unreadable(legacy, "assets"), migrated, n=5)
     assert [name for name, error in report.errors.items() if error] == ["assets_equal"]
     assert report.rows.where("target_empty IS NOT NULL AND assets_equal IS NULL").count() == 5
+
+
+def test_groups_of_several_columns_get_a_verdict_each(frame):
+    schema = "land string, branch int, id int, v int"
+    source = frame(schema, ("a", 1, 1, 0), ("a", 2, 1, 0), ("b", 1, 1, 0))
+    target = frame(schema, ("a", 1, 1, 0), ("a", 2, 2, 0), ("b", 1, 1, 9))
+    plan = plan_comparison(source, target, ["land", "branch", "id"])
+    verdicts = verdicts_by_group(source, target, plan, ["land", "branch"])
+    assert_same_rows(
+        verdicts.select("land", "branch", "keys_passed", "content_passed", "passed"),
+        [("a", 1, True, True, True), ("a", 2, False, None, False), ("b", 1, True, False, False)],
+    )

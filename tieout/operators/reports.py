@@ -10,8 +10,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tieout.functions.names import Key, key_names, quote_all
+from tieout.functions.names import Key, key_names, named, quote_all
 from tieout.modes import Mode
 from tieout.operators.audit import Audit, audit
 from tieout.operators.pairing import SOURCE_ROWS, TARGET_ROWS
@@ -26,6 +27,9 @@ from tieout.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
+_LISTABLE = (T.IntegralType, T.StringType, T.DateType)
+_MAX_LISTED_GROUPS = 1_000
+
 
 @dataclass(frozen=True)
 class Report:
@@ -146,7 +150,13 @@ def verdicts_by_group(
     )
     sound = groups.where("keys_passed")
     n_sound, n_repeating = sound.agg(F.count("*"), F.count_if("has_repeats")).first()
-    sides = [narrowed_to(table, sound, group, n_sound) for table in (source, target)]
+    is_listable = len(group) == 1 and isinstance(groups.schema[0].dataType, _LISTABLE)
+    if is_listable and n_sound <= _MAX_LISTED_GROUPS:
+        # Unlike a join, a list of values reaches the scans and lets them skip the other groups.
+        listed = named(*group).isin([value for (value,) in sound.select(named(*group)).collect()])
+        sides = [table.where(listed) for table in (source, target)]
+    else:
+        sides = [narrowed_to(table, sound, group, n_sound) for table in (source, target)]
     checked = audit(*sides, replace(plan, repeats_pass=n_repeating > 0))
 
     content_passed = F.bool_and(checked.passed(CONTENT))
