@@ -8,10 +8,11 @@ without forming all those pairs:
    large, in linear time.
 2. A bucket that still holds several families may hide further links. A node can only have one if
    enough of its shingles occur in other families, which rules out mere shared boilerplate.
-3. In what is left, the nodes outside a bucket's largest family are looked up in an index of all
-   its shingles, in tiles of bounded size, and aligned where they overlap enough.
+3. What is left of the buckets with the same largest family is that family's *neighbourhood*. Its
+   other nodes are looked up in an index of all its shingles, in tiles of bounded size, and aligned
+   where they overlap enough.
 
-No step has a cap, so the families are those that comparing all pairs of every bucket would give.
+No step has a cap, so every similar pair that shares a bucket ends up in one family.
 """
 
 from __future__ import annotations
@@ -79,14 +80,15 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
     members = scratch.table("members", _shared_buckets(nodes))
     wanted = nodes.join(members.select("node").distinct(), "node").select(*_KEY, "node")
     bodies = texts.join(wanted, _KEY).dropDuplicates(_KEY).select("node", "text")
-    families = _families(members, scratch.table("bodies", bodies), method, scratch)
+    bodies = scratch.table("bodies", bodies)
 
-    nodes = scratch.table("placed", _with_family(nodes.drop("sketches"), families))
+    nodes = _place_in_families(nodes.drop("sketches"), members, bodies, method, scratch)
+    nodes = scratch.table("placed", nodes)
     keepers = nodes.groupBy("family").agg(
         F.min(F.struct(*_KEY)).alias("keeper"), F.sum("n_rows").alias("class_size")
     )
     classes = lookup(nodes, keepers, "family", "inner").select("digest", "keeper", "class_size")
-    scratch.discard("nodes", "members", "bodies")
+    scratch.discard("nodes", "members", "bodies", "families", "bridges")
     return rows.drop("sketches"), classes
 
 
@@ -109,25 +111,26 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return lookup(members, leaders.where("n > 1").drop("n"), "bucket", "inner")
 
 
-def _families(
-    members: DataFrame, bodies: DataFrame, method: OrderMinHash, scratch: Scratch
+def _place_in_families(
+    nodes: DataFrame, members: DataFrame, bodies: DataFrame, method: OrderMinHash, scratch: Scratch
 ) -> DataFrame:
-    """``node, family`` for every node that has a near copy."""
+    """``nodes`` with their ``family``, from the ``members`` of buckets and their ``bodies``."""
     links = scratch.table("links", _links_to_leaders(members, bodies, method))
     families = scratch.table("families", connected_families(links).toDF("node", "family"))
 
     mixed = scratch.table("mixed", _in_mixed_buckets(members.drop("leader"), families))
-    suspects = scratch.table("suspects", _suspects(mixed, bodies, method))
-    bridges = scratch.table("bridges", _links_between_families(suspects, bodies, method))
-    scratch.discard("links", "mixed", "suspects")
+    shingled = scratch.table("shingled", _shingled(mixed, bodies, method))
+    suspects = scratch.table("suspects", mixed.join(_sharing_enough(shingled, method), "node"))
+    neighbours = scratch.table("neighbours", _neighbourhoods(suspects))
+    bridges = scratch.table("bridges", _links_between_families(neighbours, bodies, method))
+    scratch.discard("links", "mixed", "shingled", "suspects", "neighbours")
+
+    placed = _with_family(nodes, families)
     if bridges.isEmpty():
-        return families
+        return placed
     merged = connected_families(bridges).toDF("family", "merged")
-    loners = merged.select(F.col("family").alias("node"), "family")
-    everyone = families.unionByName(loners).distinct()
-    return lookup(everyone, merged, "family", hot=find_hot_keys(families, "family")).select(
-        "node", F.coalesce("merged", "family").alias("family")
-    )
+    placed = lookup(placed, merged, "family", hot=find_hot_keys(families, "family"))
+    return placed.withColumn("family", F.coalesce("merged", "family")).drop("merged")
 
 
 def _with_family(rows: DataFrame, families: DataFrame) -> DataFrame:
@@ -162,52 +165,65 @@ def _in_mixed_buckets(members: DataFrame, families: DataFrame) -> DataFrame:
     return lookup(placed, mixed.where("is_mixed"), "bucket", "left_semi", hot)
 
 
-def _suspects(mixed: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The rows of ``mixed``, with ``n_bytes``, whose node shares enough with other families."""
+def _shingled(mixed: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     labelled = per_text(partial(_labelled_shingles, method), "array<long>", "text")
-    shingles = (
-        bodies.join(mixed.select("node", "family").distinct(), "node")
-        .select("node", "family", F.length("text").alias("n_bytes"), labelled.alias("shingles"))
-        .withColumns({"n_shingles": F.size("shingles"), "shingle": F.explode("shingles")})
-        .drop("shingles")
+    return bodies.join(mixed.select("node", "family").distinct(), "node").select(
+        "node", "family", F.length("text").alias("n_bytes"), labelled.alias("shingles")
     )
+
+
+def _sharing_enough(shingled: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``node, n_bytes`` where enough of the node's shingles occur in other families for a link."""
+    shingles = shingled.select("node", "family", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_shared"))
+    sizes = shingled.select("node", "n_bytes", F.size("shingles").alias("n_shingles"))
     # Of all possible partners, one of the same length asks for the least overlap.
     needed = (1 - 2 * method.edit_share) * F.col("n_shingles")
-    enough = (
+    return (
         lookup(shingles.drop("family"), spread.where("is_shared"), "shingle", "left_semi")
-        .groupBy("node", "n_bytes", "n_shingles")
+        .groupBy("node")
         .count()
+        .join(sizes, "node")
         .where(F.col("count") >= needed - ROUNDING_SLACK)
+        .select("node", "n_bytes")
     )
-    return mixed.join(enough.select("node", "n_bytes"), "node")
 
 
-def _links_between_families(
-    suspects: DataFrame, bodies: DataFrame, method: OrderMinHash
-) -> DataFrame:
-    """The pairs of families that similar nodes in one bucket connect.
+def _neighbourhoods(suspects: DataFrame) -> DataFrame:
+    """``centre, node, family, n_bytes``: the nodes of the mixed buckets by their largest family.
 
-    Of any two families one is not the bucket's largest, so only the others' nodes need to probe.
-    Probes and targets are each dealt to blocks, and a tile is one block of either.
+    A large family and a node near it share many buckets, but only one neighbourhood.
     """
-    size = F.col("n_bytes")
-    buckets = (
+    centres = (
         suspects.groupBy("bucket", "family")
-        .agg(F.sum(size).alias("n_bytes"))
+        .agg(F.sum("n_bytes").alias("n_bytes"))
         .groupBy("bucket")
-        .agg(
-            F.max(F.struct(size, "family"))["family"].alias("largest"),
-            F.ceil((F.sum(size) - F.max(size)) / _BLOCK_BYTES).alias("n_probe_blocks"),
-            F.ceil(F.sum(size) / _BLOCK_BYTES).alias("n_target_blocks"),
-        )
-        .where("n_probe_blocks > 0")
+        .agg(F.max(F.struct("n_bytes", "family"))["family"], F.count("*"))
+        .toDF("bucket", "centre", "n_families")
+    )
+    members = lookup(suspects, centres.where("n_families > 1"), "bucket", "inner")
+    return members.select("centre", "node", "family", "n_bytes").distinct()
+
+
+def _links_between_families(
+    neighbours: DataFrame, bodies: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """The pairs of families that similar nodes in one neighbourhood connect.
+
+    Of any two families one is not the centre, so only the others' nodes need to probe. Probes and
+    targets are each dealt to blocks, and a tile is one block of either.
+    """
+    is_probe = F.col("family") != F.col("centre")
+    blocks = neighbours.groupBy("centre").agg(
+        F.ceil(F.sum(F.when(is_probe, F.col("n_bytes"))) / _BLOCK_BYTES).alias("n_probe_blocks"),
+        F.ceil(F.sum("n_bytes") / _BLOCK_BYTES).alias("n_target_blocks"),
     )
-    members = lookup(suspects, buckets, "bucket", "inner")
+    hot = find_hot_keys(neighbours, "centre", _TEXT_WEIGHT)
+    members = lookup(neighbours, blocks, "centre", "inner", hot)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
-            "bucket",
+            "centre",
             "node",
             "family",
             F.lit(own == "probe").alias("is_probe"),
@@ -216,12 +232,11 @@ def _links_between_families(
         )
 
     return (
-        dealt(members.where("family != largest"), "probe", "target")
+        dealt(members.where(is_probe), "probe", "target")
         .unionByName(dealt(members, "target", "probe"))
         .join(bodies, "node")
-        .groupBy("bucket", "probe_block", "target_block")
+        .groupBy("centre", "probe_block", "target_block")
         .applyInArrow(lambda tile: _search_tile(method, tile), _LINK)
-        .distinct()
     )
 
 
