@@ -26,9 +26,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm import arrays
-from tieout.llm.arrays import GOLDEN, LANE_BYTES, changes, merge_spans, mix, runs, sums_by
-from tieout.llm.documents import per_text, unpacked
+from tieout.llm.arrays import (
+    GOLDEN,
+    LANE_BYTES,
+    changes,
+    lanes,
+    merge_spans,
+    mix,
+    owners_of,
+    ranges,
+    runs,
+    sliding_min,
+    sums_by,
+)
+from tieout.llm.documents import LAST_ID, per_text, unpacked
 from tieout.llm.repeats import (
     KEY,
     SPANS,
@@ -49,13 +60,13 @@ from tieout.llm.texts import Texts, chunks, lists, structs
 from tieout.operators.skew import lookup
 from tieout.sources.workspace import Scratch
 
-_MAX_PIECE_STRINGS = 1024
-_STRINGS_PER_MERGE = 200_000
+_MAX_PIECE_STRINGS = 30
+_STRINGS_PER_MERGE = 1_000
 _PLACE = "id long, version long, start long"
 _RUN = f"{_PLACE}, length long"
 
 
-def remove_seen_strings(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 18) -> DataFrame:
+def remove_seen_strings(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 20) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``removed_spans`` and ``kept_bytes``.
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``length`` bytes that a document
@@ -66,7 +77,7 @@ def remove_seen_strings(docs: DataFrame, length: int = 50, shard_bytes: int = 1
     A null id comes after all others. A null or short text loses nothing.
 
     Args:
-        shard_bytes: The text in one suffix array. It bounds memory and does not change the result.
+        shard_bytes: The most text in one shard. It bounds memory and does not change the result.
     """
     if not LANE_BYTES <= length <= shard_bytes <= MAX_SHARD_BYTES - _MAX_PIECE_STRINGS:
         raise ValueError(f"need {LANE_BYTES} <= length <= shard_bytes, and shards under 2 MiB")
@@ -109,21 +120,19 @@ def _anchor_bytes(length: int) -> int:
     return max(1, length // 2 // LANE_BYTES) * LANE_BYTES
 
 
-def _fingerprints(texts: Texts, length: int, most: int | None = None) -> Fingerprints:
-    """The runs of consecutive strings that have the same anchor, of at ``most`` so many strings."""
-    eight, width = arrays.lanes(texts.data), _anchor_bytes(length)
+def _fingerprints(texts: Texts, length: int) -> Fingerprints:
+    """The runs of consecutive strings that have the same anchor."""
+    eight, width = lanes(texts.data), _anchor_bytes(length)
     hashes = np.zeros(max(0, len(texts.data) - width + 1), np.uint64)
     for shift in range(0, width, LANE_BYTES):
         hashes ^= hashes >> 32
         hashes += eight[shift : shift + len(hashes)]
         hashes *= np.uint64(GOLDEN)
-    anchors = arrays.sliding_min(hashes, length - width + 1)
+    anchors = sliding_min(hashes, length - width + 1)
 
     opens = changes(anchors)
     borders = np.concatenate([texts.offsets, texts.offsets - length + 1])
     opens[borders[(borders >= 0) & (borders < len(opens))]] = True
-    if most is not None:
-        opens[::most] = True
     starts, counts = runs(opens)
     owners = texts.owners_at(starts)
     inside = starts + length <= texts.offsets[owners + 1]
@@ -148,14 +157,19 @@ def _stretches(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Re
 def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Stretches cut into overlapping pieces, such that each string lies in exactly one."""
     for rows, texts in chunks(batches, 1 << 18):
-        found = _fingerprints(texts, length, _MAX_PIECE_STRINGS)
-        firsts = texts.offsets[found.owners] + found.starts
+        found = _fingerprints(texts, length)
+        # Periodic text keeps one anchor for as long as it goes on.
+        n_pieces = -(-found.lengths // _MAX_PIECE_STRINGS)
+        run, skipped = owners_of(n_pieces), ranges(0, n_pieces) * _MAX_PIECE_STRINGS
+        n_strings = np.minimum(found.lengths[run] - skipped, _MAX_PIECE_STRINGS)
+        owners, starts = found.owners[run], found.starts[run] + skipped
+        firsts = texts.offsets[owners] + starts
         pieces = {
-            "start": rows["start"].to_numpy()[found.owners] + found.starts,
-            "anchor": found.hashes.view(np.int64),
-            "text": texts.slices(firsts, firsts + found.lengths + length - 1).to_arrow(),
+            "start": rows["start"].to_numpy()[owners] + starts,
+            "anchor": found.hashes[run].view(np.int64),
+            "text": texts.slices(firsts, firsts + n_strings + length - 1).to_arrow(),
         }
-        yield pa.record_batch(_keys(rows, found.owners) | pieces)
+        yield pa.record_batch(_keys(rows, owners) | pieces)
 
 
 def _search_shards(
@@ -168,30 +182,37 @@ def _search_shards(
 
 def _search_shard(rows: pa.RecordBatch, pieces: Texts, length: int, shard: int) -> pa.Table:
     """The runs of strings seen before in this shard, and the strings still open at its borders."""
-    suffixes = build_suffix_array(pieces)
-    firsts, sizes = runs(common_prefixes(pieces, suffixes, length) < length)
-    ids = np.repeat(rows["id"].to_numpy(), pieces.lengths)[suffixes.order]
-    seen = (ids > np.repeat(np.minimum.reduceat(ids, firsts), sizes))[suffixes.rank]
-
-    def as_runs(positions: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        owners = pieces.owners_at(positions)
-        starts = rows["start"].to_numpy()[owners] + positions - pieces.offsets[owners]
-        return _keys(rows, owners) | {"start": starts, "length": counts}
-
-    # The last bytes of a piece start no string, so a run never goes on into the next piece.
-    positions, counts = runs(changes(seen))
-    removed = as_runs(positions[seen[positions]], counts[seen[positions]])
-
-    anchors = rows["anchor"].to_numpy()
-    at_border = np.flatnonzero((anchors == anchors[0]) | (anchors == anchors[-1]))
-    positions = arrays.ranges(pieces.offsets[at_border], pieces.lengths[at_border] - length + 1)
-    ranks = np.sort(suffixes.rank[positions[~seen[positions]]])
-    positions = suffixes.order[ranks]
-    still_open = as_runs(positions, np.ones_like(ranks)) | {
-        "anchor": anchors[pieces.owners_at(positions)],
-        "shard": np.full(len(ranks), shard),
-        "rank": ranks,
-        "string": pieces.slices(positions, positions + length).to_arrow(),
+    ids, anchors = rows["id"].to_numpy(), rows["anchor"].to_numpy()
+    # Pieces with the same bytes enter the suffix array once, under the lowest of their ids.
+    encoded = rows["text"].dictionary_encode()
+    distinct, copy_of = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
+    lowest = np.full(len(distinct), LAST_ID)
+    np.minimum.at(lowest, copy_of, ids)
+
+    suffixes = build_suffix_array(distinct)
+    groups, sizes = runs(common_prefixes(distinct, suffixes, length) < length)
+    holders = np.repeat(lowest, distinct.lengths)[suffixes.order]
+    earliest = np.repeat(np.minimum.reduceat(holders, groups), sizes)
+
+    n_strings = pieces.lengths - length + 1
+    owners, within = owners_of(n_strings), ranges(0, n_strings)
+    ranks = suffixes.rank[distinct.offsets[copy_of][owners] + within]
+    seen = earliest[ranks] < ids[owners]
+
+    def as_runs(firsts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        starts = rows["start"].to_numpy()[owners[firsts]] + within[firsts]
+        return _keys(rows, owners[firsts]) | {"start": starts, "length": counts}
+
+    firsts, counts = runs(changes(seen, owners))
+    removed = as_runs(firsts[seen[firsts]], counts[seen[firsts]])
+
+    at_border = np.flatnonzero(np.isin(anchors, anchors[[0, -1]])[owners] & ~seen)
+    positions = suffixes.order[ranks[at_border]]
+    still_open = as_runs(at_border, np.ones_like(at_border)) | {
+        "anchor": anchors[owners[at_border]],
+        "shard": np.full(len(at_border), shard),
+        "rank": ranks[at_border],
+        "string": distinct.slices(positions, positions + length).to_arrow(),
     }
     return pa.concat_tables([pa.table(removed), pa.table(still_open)], promote_options="default")
 
