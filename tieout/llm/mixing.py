@@ -8,7 +8,8 @@ minimise the convex dual
 
     sum over documents of max_copies * log(1 + exp(tilt * size))  -  tilt * target
 
-whose gradient and Hessian are sums that Spark aggregates. Nothing per source is collected.
+whose gradient and Hessian are sums that Spark aggregates. Nothing is collected, and only the table
+of sources, with one row for each, is ever sorted as a whole.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ Weights = Callable[[Column], Column]
 
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
-_PRIORITY_BLOCKS = 4096
+_COARSE_BLOCKS, _FINE_BLOCKS = 2**8, 2**16
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
@@ -179,31 +180,47 @@ def _with_rates(rows: DataFrame, max_copies: int) -> DataFrame:
 def _cutoffs(rated: DataFrame) -> DataFrame:
     """``group, cutoff``: the priority up to which rounding up comes closest to the target.
 
-    Priorities are first totalled in blocks. Only the block in which a source reaches its target is
-    then put in order, so no task sorts a whole source.
+    Priorities are totalled in coarse blocks, and those of the block in which a source reaches its
+    target once more in fine ones. Only one fine block is put in order, never a whole source.
     """
-    rated = rated.withColumn("block", F.floor(F.col("priority") * _PRIORITY_BLOCKS))
-    source = Window.partitionBy("group")
-    blocks = rated.groupBy("group", "target", "block").agg(
-        F.sum(F.floor("rate") * F.col("size")).alias("certain"),
-        F.sum(F.when(F.col("priority").isNotNull(), F.col("size"))).alias("optional"),
+    source, size = Window.partitionBy("group"), F.col("size")
+
+    def in_blocks(n_blocks: int) -> DataFrame:
+        return rated.withColumn("block", F.floor(F.col("priority") * n_blocks))
+
+    def last_block_needed(blocks: DataFrame) -> DataFrame:
+        """For each source, that block and the tokens still ``lacking`` at its start."""
+        before = F.sum(size).over(source.orderBy("block")) - size
+        return (
+            blocks.withColumn("lacking", F.col("lacking") - before)
+            .where(F.col("lacking") >= 0)
+            .groupBy("group")
+            .agg(F.max("block").alias("block"), F.min("lacking").alias("lacking"))
+        )
+
+    coarse = (
+        in_blocks(_COARSE_BLOCKS)
+        .groupBy("group", "target", "block")
+        .agg(F.sum(F.floor("rate") * size).alias("certain"), F.sum(size).alias("size"))
+        .withColumn("lacking", F.col("target") - F.sum("certain").over(source))
+        .where(F.col("block").isNotNull())
     )
-    before = F.sum("optional").over(source.orderBy("block")) - F.col("optional")
-    last_blocks = (
-        blocks.withColumn("lacking", F.col("target") - F.sum("certain").over(source) - before)
-        .where(F.col("lacking") >= 0)
-        .groupBy("group")
-        .agg(F.max("block").alias("block"), F.min("lacking").alias("lacking"))
+    fine = (
+        in_blocks(_COARSE_BLOCKS)
+        .join(last_block_needed(coarse), ["group", "block"])
+        .groupBy("group", "lacking", F.floor(F.col("priority") * _FINE_BLOCKS).alias("block"))
+        .agg(F.sum(size).alias("size"))
     )
     ties = (
-        rated.join(last_blocks, ["group", "block"])
+        in_blocks(_FINE_BLOCKS)
+        .join(last_block_needed(fine), ["group", "block"])
         .groupBy("group", "block", "lacking", "priority")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum(size).alias("size"))
     )
-    midpoint = F.sum("size").over(source.orderBy("priority")) - F.col("size") / 2
+    midpoint = F.sum(size).over(source.orderBy("priority")) - size / 2
     reached = F.when(midpoint <= F.col("lacking"), F.col("priority"))
     return (
-        ties.withColumn("cutoff", reached.otherwise(F.col("block") / _PRIORITY_BLOCKS))
+        ties.withColumn("cutoff", reached.otherwise(F.col("block") / _FINE_BLOCKS))
         .groupBy("group")
         .agg(F.max("cutoff").alias("cutoff"))
     )
