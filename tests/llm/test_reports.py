@@ -27,7 +27,6 @@ REPORTS = [
     queries.source_mix,
     queries.archived_pages,
     queries.repeated_passages,
-    corpus_pipeline.run,
 ]
 
 
@@ -47,6 +46,12 @@ def empty_corpus(folder_of):
     return folder_of()
 
 
+@pytest.fixture(scope="module")
+def null_corpus(folder_of):
+    nulls = {name: [(None,) * len(schema.split(","))] * 2 for name, schema in SCHEMAS.items()}
+    return folder_of(**nulls)
+
+
 @pytest.fixture(scope="module")
 def odd_corpus(folder_of):
     items = [(2, prose(100, 30)), (10, prose(100, 12)), (3, "A a"), (None, prose(102, 20)), (4, "")]
@@ -67,12 +72,18 @@ def test_reports_match_their_sql(spark, request, folder, report, statement):
     assert_matches_sql(report(spark, data_dir), data_dir, statement)
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_reports(spark, empty_corpus, report):
     result = report(spark, empty_corpus)
     assert result.collect() == [] and result.columns[0] in ("doc_id", "page_id")
 
 
+@pytest.mark.parametrize("report", REPORTS)
+def test_rows_of_nothing_but_nulls_get_a_result_each(spark, null_corpus, report):
+    first, second = report(spark, null_corpus).drop("slot").collect()
+    assert first == second and first[0] is None and first[1] is not None
+
+
 def test_the_shard_report_describes_each_text(spark, odd_corpus):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in corpora.odd_rows()]
     assert_same_rows(

@@ -10,7 +10,7 @@ import numpy as np
 from tieout.llm.arrays import LANE_BYTES, changes, lanes
 from tieout.llm.texts import Texts
 
-# Two ranks and a position share one 64-bit integer, so that every round is one plain sort.
+# Two ranks and a position share one 64-bit integer, so that every pass is one plain sort.
 _BITS = 21
 MAX_SHARD_BYTES = 1 << _BITS
 _FIRST_DEPTH = 5
@@ -29,7 +29,7 @@ def build_suffix_array(texts: Texts) -> SuffixArray:
     This is the refinement of Larsson and Sadakane, "Faster Suffix Sorting" (2007). Suffixes that
     agree up to some depth form a group. Sorting a group by the rank of the suffixes that far ahead
     doubles the depth, and a suffix that is alone in its group is never touched again. All groups
-    of a round are sorted at once.
+    of a pass are sorted at once.
     """
     if len(texts.data) > MAX_SHARD_BYTES:
         raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
