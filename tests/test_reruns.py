@@ -71,6 +71,11 @@ def test_a_report_needs_no_cache_and_is_replaced_as_a_whole(frame, tmp_path, sto
     assert stored("summary").read().where("n_failed = 1").count() == 3
 
 
+def test_a_report_on_frames_that_the_planner_knows_to_be_empty(frame, tmp_path):
+    report = write_report(frame("id int, v int"), frame("id int, v int"), "id", str(tmp_path))
+    assert report.verdict.first().passed and report.summary.where("n_checked = 0").count() == 6
+
+
 def test_configured_pairs_get_a_report_each(spark, tiny_dir, tmp_path, stored):
     overview = reports.reconcile_configured_tables(spark, tiny_dir, str(tmp_path)).collect()
     assert {(row.table_pair, row.mode, row.table_passed) for row in overview} == {
