@@ -4,8 +4,8 @@ Exact copies become one *node* at the start. Nodes with an equal Order MinHash s
 *bucket*, and the *families* are what the similar pairs within buckets connect. They are found
 without forming all those pairs:
 
-1. Every node is aligned with one leader in each of its buckets. That settles most buckets, however
-   large, in linear time.
+1. Every node is aligned with the leader of each of its buckets, which is the member that shares
+   the most sketches with other nodes. That settles most buckets, however large, in linear time.
 2. A bucket that still holds several families may hide further links. A node can only have one if
    enough of its shingles occur in other families, which rules out mere shared boilerplate.
 3. What is left of the buckets with the same largest family is that family's *neighbourhood*. Its
@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import ranges
@@ -30,7 +30,7 @@ from tieout.llm.documents import ordered_id, packed, per_text, text_bytes, unpac
 from tieout.llm.order_minhash import ROUNDING_SLACK, OrderMinHash
 from tieout.llm.texts import Texts, chunk_bounds, chunks, lists
 from tieout.operators.links import connected_families
-from tieout.operators.skew import find_hot_keys, lookup
+from tieout.operators.skew import HotKeys, find_hot_keys, lookup
 from tieout.sources.workspace import Scratch
 
 _KEY = ["id", "digest"]
@@ -105,25 +105,32 @@ def _ragged(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, leader`` for the buckets that hold more than one node."""
+    """``bucket, node, centrality`` for the buckets that hold more than one node.
+
+    A node's centrality is the total size of those buckets. Among near copies it is highest for
+    the one closest to their common origin.
+    """
     members = nodes.select("node", F.explode("sketches").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return lookup(members, leaders.where("n > 1").drop("n"), "bucket", "inner")
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+    return lookup(members, sizes, "bucket", "inner").select("bucket", "node", centrality)
 
 
 def _place_in_families(
     nodes: DataFrame, members: DataFrame, bodies: DataFrame, method: OrderMinHash, scratch: Scratch
 ) -> DataFrame:
     """``nodes`` with their ``family``, from the ``members`` of buckets and their ``bodies``."""
-    links = scratch.table("links", _links_to_leaders(members, bodies, method))
+    hot = find_hot_keys(members, "bucket")
+    pairs = scratch.table("pairs", _with_leaders(members, hot))
+    links = scratch.table("links", _links_to_leaders(pairs, bodies, method))
     families = scratch.table("families", connected_families(links).toDF("node", "family"))
 
-    mixed = scratch.table("mixed", _in_mixed_buckets(members.drop("leader"), families))
+    mixed = scratch.table("mixed", _in_mixed_buckets(members.drop("centrality"), families, hot))
     shingled = scratch.table("shingled", _shingled(mixed, bodies, method))
     suspects = scratch.table("suspects", mixed.join(_sharing_enough(shingled, method), "node"))
     neighbours = scratch.table("neighbours", _neighbourhoods(suspects))
     bridges = scratch.table("bridges", _links_between_families(neighbours, bodies, method))
-    scratch.discard("links", "mixed", "shingled", "suspects", "neighbours")
+    scratch.discard("pairs", "links", "mixed", "shingled", "suspects", "neighbours")
 
     placed = _with_family(nodes, families)
     if bridges.isEmpty():
@@ -137,8 +144,14 @@ def _with_family(rows: DataFrame, families: DataFrame) -> DataFrame:
     return rows.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
 
 
-def _links_to_leaders(members: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
-    pairs = members.where("node != leader").select("node", "leader").distinct()
+def _with_leaders(members: DataFrame, hot: HotKeys) -> DataFrame:
+    """The distinct pairs of a ``node`` and the ``leader`` of one of its buckets."""
+    leader = F.max(F.struct("centrality", "node"))["node"].alias("leader")
+    pairs = lookup(members, members.groupBy("bucket").agg(leader), "bucket", "inner", hot)
+    return pairs.where("node != leader").select("node", "leader").distinct()
+
+
+def _links_to_leaders(pairs: DataFrame, bodies: DataFrame, method: OrderMinHash) -> DataFrame:
     hot = find_hot_keys(pairs, "leader", _TEXT_WEIGHT)
     leaders = bodies.toDF("leader", "leader_text")
     pairs = lookup(pairs.join(bodies, "node"), leaders, "leader", "inner", hot)
@@ -157,11 +170,10 @@ def _align_with_leaders(
         yield pa.record_batch({"first": rows["node"], "second": rows["leader"]}).filter(similar)
 
 
-def _in_mixed_buckets(members: DataFrame, families: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, families: DataFrame, hot: HotKeys) -> DataFrame:
     """``bucket, node, family`` for the buckets that hold more than one family."""
     placed = _with_family(members, families)
     mixed = placed.groupBy("bucket").agg((F.min("family") < F.max("family")).alias("is_mixed"))
-    hot = find_hot_keys(members, "bucket")
     return lookup(placed, mixed.where("is_mixed"), "bucket", "left_semi", hot)
 
 
