@@ -57,7 +57,7 @@ from tieout.llm.suffix_array import (
     merge_sorted,
 )
 from tieout.llm.texts import Texts, chunks, lists, structs
-from tieout.operators.skew import lookup
+from tieout.operators.skew import find_hot_keys, lookup
 from tieout.sources.workspace import Scratch
 
 _MAX_PIECE_STRINGS = 30
@@ -220,7 +220,8 @@ def _search_shard(rows: pa.RecordBatch, pieces: Texts, length: int, shard: int)
 def _search_across(still_open: DataFrame) -> DataFrame:
     """The open strings that an earlier document holds in another shard.
 
-    An anchor with many of them is merged in several parts, by a hash of the string.
+    A shard puts each string into the merge once, however often it has it. An anchor with many
+    strings is merged in several parts, by a hash of the string.
     """
     split_anchors = (
         still_open.groupBy("anchor")
@@ -230,24 +231,25 @@ def _search_across(still_open: DataFrame) -> DataFrame:
         )
         .where("is_split")
     )
-    return (
-        lookup(still_open, split_anchors, "anchor", "inner")
+    strings = still_open.select("anchor", "shard", "rank", "string", "id").distinct()
+    seen = (
+        lookup(strings, split_anchors, "anchor", "inner", find_hot_keys(still_open, "anchor"))
         .withColumn("part", F.pmod(F.xxhash64("string"), "n_parts"))
         .groupBy("anchor", "part")
-        .applyInArrow(_merge_shards, _RUN)
+        .applyInArrow(_merge_shards, "shard long, rank long")
     )
+    return still_open.join(seen, ["shard", "rank"], "left_semi").select(*KEY, "start", "length")
 
 
 def _merge_shards(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("shard", "ascending"), ("rank", "ascending")])
-    strings = Texts.of(rows["string"])
-    strings = strings.data.view(f"S{strings.lengths[0]}")
-    ids, shards = rows["id"].to_numpy(), rows["shard"].to_numpy()
-    distinct = np.flatnonzero(changes(shards, strings))
-    by_shard = np.split(distinct, np.flatnonzero(changes(shards[distinct]))[1:])
-    merged = merge_sorted([SortedStrings(strings[own], ids[own]) for own in by_shard])
+    texts, ids = Texts.of(rows["string"]), rows["id"].to_numpy()
+    strings = texts.data.view(f"S{texts.lengths[0]}")
+    borders = np.flatnonzero(changes(rows["shard"].to_numpy()))[1:]
+    by_shard = map(SortedStrings, np.split(strings, borders), np.split(ids, borders))
+    merged = merge_sorted(list(by_shard))
     seen = merged.ids[np.searchsorted(merged.strings, strings)] < ids
-    return rows.select([*KEY, "start", "length"]).filter(seen)
+    return rows.select(["shard", "rank"]).filter(seen)
 
 
 def _cut(texts: Texts, seen: pa.ListArray, length: int) -> pa.StructArray:
