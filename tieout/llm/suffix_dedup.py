@@ -60,6 +60,7 @@ from tieout.llm.texts import Texts, chunks, lists, structs
 from tieout.operators.skew import find_hot_keys, lookup
 from tieout.sources.workspace import Scratch
 
+_CACHED_STRINGS = 1 << 14
 _MAX_PIECE_STRINGS = 30
 _STRINGS_PER_MERGE = 1_000
 _PLACE = "id long, version long, start long"
@@ -120,16 +121,24 @@ def _anchor_bytes(length: int) -> int:
     return max(1, length // 2 // LANE_BYTES) * LANE_BYTES
 
 
+def _anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """The anchor of the string at each position, worked out in blocks that fit a CPU's cache."""
+    eight, width = lanes(data), _anchor_bytes(length)
+    anchors = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for start in range(0, len(anchors), _CACHED_STRINGS):
+        block = anchors[start : start + _CACHED_STRINGS]
+        hashes = np.zeros(len(block) + length - width, np.uint64)
+        for shift in range(start, start + width, LANE_BYTES):
+            hashes ^= hashes >> 32
+            hashes += eight[shift : shift + len(hashes)]
+            hashes *= np.uint64(GOLDEN)
+        block[:] = sliding_min(hashes, length - width + 1)
+    return anchors
+
+
 def _fingerprints(texts: Texts, length: int) -> Fingerprints:
     """The runs of consecutive strings that have the same anchor."""
-    eight, width = lanes(texts.data), _anchor_bytes(length)
-    hashes = np.zeros(max(0, len(texts.data) - width + 1), np.uint64)
-    for shift in range(0, width, LANE_BYTES):
-        hashes ^= hashes >> 32
-        hashes += eight[shift : shift + len(hashes)]
-        hashes *= np.uint64(GOLDEN)
-    anchors = sliding_min(hashes, length - width + 1)
-
+    anchors = _anchors(texts.data, length)
     opens = changes(anchors)
     borders = np.concatenate([texts.offsets, texts.offsets - length + 1])
     opens[borders[(borders >= 0) & (borders < len(opens))]] = True
