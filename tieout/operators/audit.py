@@ -62,7 +62,7 @@ class Audit:
     checks: tuple[Check, ...]
 
     def with_rows(self, rows: DataFrame) -> Audit:
-        """The same checks over an observed or filtered version of ``rows``."""
+        """The same checks over a stored or filtered version of ``rows``."""
         return replace(self, rows=rows)
 
     def pairs(self) -> DataFrame:
@@ -107,15 +107,6 @@ class Audit:
         stage has one more row, ``any_column``. With ``examples``, ``example_key`` is a struct
         of the lowest failing key.
         """
-        return self.summary_of(self.rows.agg(*self.totals(examples)))
-
-    def summary_of(self, totals: DataFrame) -> DataFrame:
-        """The :meth:`summary`, from a row of :meth:`totals`."""
-        checks = [*self.checks, Check(CONTENT, ANY_COLUMN)]
-        return totals.select(_one_row_per_check(checks, **{c: F.col(c) for c in totals.columns}))
-
-    def totals(self, examples: bool = False) -> list[Column]:
-        """The aggregates over ``rows`` behind the summary: one array for each of its figures."""
         outcomes = [(check, self.outcome(check.stage, check.name)) for check in self.checks]
         outcomes.append((Check(CONTENT, ANY_COLUMN), F.when(F.col(PAIRED), self.passed(CONTENT))))
         key = F.struct(*quote_all(self.plan.key))
@@ -132,7 +123,10 @@ class Audit:
                 figures["n_failed"].append(F.count_if(failed))
             if examples:
                 figures.setdefault("example_key", []).append(F.min(F.when(failed, key)))
-        return [F.array(*items).alias(name) for name, items in figures.items()]
+
+        totals = self.rows.agg(*[F.array(*items).alias(name) for name, items in figures.items()])
+        checks = [check for check, _ in outcomes]
+        return totals.select(_one_row_per_check(checks, **{name: F.col(name) for name in figures}))
 
 
 def audit(

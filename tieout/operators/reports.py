@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +21,9 @@ from tieout.plans.checks import CONTENT, KEYS, RULE, STAGES
 from tieout.plans.comparison import Comparison, plan_comparison
 from tieout.plans.config import TablePair
 from tieout.plans.rule import BackfillRule
-from tieout.sources.readers import literal_table, load_pair
+from tieout.sources.readers import load_pair
 from tieout.sources.stored import StoredTable
-from tieout.sources.workspace import checkpointed
+from tieout.sources.workspace import Scratch, checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -59,8 +59,9 @@ def write_report(
 ) -> Report:
     """Run every stage, and store findings, summary and verdict under ``folder``, all or none.
 
-    The tables are compared once and nothing is cached: the totals are taken while the findings are
-    written. A positive ``num_partitions`` overrides the session's number of shuffle partitions.
+    The tables are compared once and nothing is cached. The outcomes pass through the shared folder
+    with a key only where they fail, so the passing ones compress to a few bits each. A positive
+    ``num_partitions`` overrides the session's number of shuffle partitions.
 
     Raises:
         SchemaError: before any row is read.
@@ -73,17 +74,18 @@ def _store(checked: Audit, folder: str) -> Report:
     started, spark, plan = time.perf_counter(), checked.rows.sparkSession, checked.plan
     logger.info("columns of one side: source %s, target %s", plan.source_only, plan.target_only)
     tables = {part.name: StoredTable(spark, f"{folder}/{part.name}") for part in fields(Report)}
-    # No shuffle may come between this and the write: only a final stage counts each task once.
-    totals = Observation()
-    observed = checked.with_rows(checked.rows.observe(totals, *checked.totals()))
-
-    with StoredTable.together(*tables.values()):
-        findings = tables["findings"].replace(observed.findings())
-        layout = ", ".join(f"{name} array<long>" for name in totals.get)
-        counts = checked.summary_of(literal_table(spark, [list(totals.get.values())], layout))
-        summary = tables["summary"].replace(counts)
-        verdict = _verdict(counts.coalesce(1), plan, time.perf_counter() - started)
-        return Report(findings, summary, tables["verdict"].replace(verdict))
+    failing, scratch = ~checked.passed(*STAGES), Scratch(spark, "report")
+    # Not an Observation: after one, Spark 4.1 cannot serialise the session, which ML models need.
+    outcomes = checked.rows.withColumns({name: F.when(failing, named(name)) for name in plan.key})
+    checked = checked.with_rows(scratch.table("outcomes", outcomes))
+    try:
+        with StoredTable.together(*tables.values()):
+            findings = tables["findings"].replace(checked.findings())
+            summary = tables["summary"].replace(checked.summary())
+            verdict = _verdict(summary.coalesce(1), plan, time.perf_counter() - started)
+            return Report(findings, summary, tables["verdict"].replace(verdict))
+    finally:
+        scratch.discard("outcomes")
 
 
 def _verdict(summary: DataFrame, plan: Comparison, elapsed_seconds: float) -> DataFrame:
