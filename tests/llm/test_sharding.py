@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, setting
+from tieout.llm import sharding
 from tieout.llm.queries import document_shards
 from tieout.llm.sharding import assign_shards, rendezvous_shard
+from tieout.operators.skew import ROWS_PER_SLICE
 
 N_KEYS = 40_000
 
@@ -47,6 +49,26 @@ def test_odd_rows_get_a_slot_each_and_reruns_agree(frame):
     assert_same_rows(assign_shards(docs.repartition(5), [1, 1, 1]), placed)
 
 
+def test_a_row_repeated_for_a_third_of_the_table_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_COPIES_PER_RUN", 70)
+    docs = spark.range(9000, numPartitions=4).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    with setting(spark, ROWS_PER_SLICE, "100"):
+        placed = assign_shards(docs, [1, 2]).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(placed)
+    assert_same_rows([row[:3] for row in placed], assign_shards(docs, [1, 2]))
+    assert max(Counter(row.task for row in placed if row.doc_id is None).values()) < 1000
+
+
+def test_rows_of_a_hot_key_that_differ_only_inside_a_map_stay_apart(spark):
+    seen = "map('seen', timestamp_micros(id % 7)) AS times"
+    docs = spark.range(300).selectExpr("5 AS doc_id", seen, "parse_json(string(id % 2)) AS note")
+    shown = ["doc_id", "times", "to_json(note)", "slot"]
+    with setting(spark, ROWS_PER_SLICE, "20"):
+        placed = assign_shards(docs, [1, 1]).selectExpr(*shown).collect()
+    assert_same_rows([row[:3] for row in placed], docs.selectExpr(*shown[:3]))
+    assert_same_rows(placed, assign_shards(docs, [1, 1]).selectExpr(*shown))
+
+
 def test_the_report_stays_in_the_jvm_and_never_gathers_all_rows(spark, sample_dir):
     report = document_shards(spark, sample_dir)
     rows = report.collect()

@@ -8,13 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.names import named, quote_all
+from tieout.functions.names import named
 from tieout.functions.types import is_hashable
 from tieout.llm.documents import packed, unpacked
+from tieout.operators.skew import find_hot_keys
 
 # Slots are numbered in about this many blocks over all shards, which bounds the broadcast.
 _BLOCKS = 1 << 15
 _DRAW_BITS = 52
+_COPIES_PER_RUN = 10_000
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 def uniform_draw(*values: Column) -> Column:
@@ -51,21 +58,69 @@ def assign_shards(
     follow a hash of the whole row, which shuffles each shard the same way in every run; repeated
     rows get consecutive slots. No task sorts a whole shard: that hash also cuts it into small
     blocks, which are numbered on their own after a first pass has counted them. A frequent key or
-    text thus spreads over many blocks; only rows that are equal in every column stay together.
+    text thus spreads over many blocks. Rows that are equal in every column would not, so where a
+    key is hot they are shuffled as one row with a count and copied out again by many tasks.
     """
-    content = quote_all(field.name for field in rows.schema if is_hashable(field.dataType))
+    content = [
+        named(field.name) if is_hashable(field.dataType) else _as_text(named(field.name))
+        for field in rows.schema
+    ]
     placed = packed(
         rows,
         shard=rendezvous_shard(named(key), weights, seed),
         order=F.xxhash64(F.lit(seed), *content),
     ).withColumn("block", F.pmod("order", F.lit(math.ceil(_BLOCKS / len(weights)))))
 
+    blocks = _first_slots(placed)
+    if find_hot_keys(rows.select(named(key).cast("string").alias("key")), "key"):
+        numbered = _copied_out(_numbered(_counted(placed), blocks))
+    else:
+        numbered = _numbered(placed.withColumn("copies", F.lit(1)), blocks)
+    return unpacked(numbered, "shard", "slot")
+
+
+def _as_text(nested: Column) -> Column:
+    """JSON of a nested value, which can be hashed and grouped by even if it holds a map."""
+    return F.to_json(nested, _EXACT_TIMES)
+
+
+def _first_slots(placed: DataFrame) -> DataFrame:
+    """``shard, block, first_slot`` for the blocks that have rows."""
     rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
-    blocks = (
+    return (
         placed.groupBy("shard", "block")
         .count()
         .select("shard", "block", (rows_so_far - F.col("count")).alias("first_slot"))
     )
-    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order")) - 1
-    numbered = placed.withColumn("within", within).join(F.broadcast(blocks), ["shard", "block"])
-    return unpacked(numbered, "shard", slot=F.col("first_slot") + F.col("within"))
+
+
+def _counted(placed: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``copies``. Each task counts before the shuffle."""
+    digest = F.sha2(_as_text(F.col("row")), 256)
+    return placed.groupBy("shard", "block", "order", digest).agg(
+        F.first("row").alias("row"), F.count("*").alias("copies")
+    )
+
+
+def _numbered(counted: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``row, shard, copies``, and the ``slot`` of the first of those copies."""
+    in_block = Window.partitionBy("shard", "block").orderBy("order")
+    so_far = F.sum("copies").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        counted.withColumn("within", so_far - F.col("copies"))
+        .join(F.broadcast(blocks), ["shard", "block"])
+        .select("row", "shard", "copies", (F.col("first_slot") + F.col("within")).alias("slot"))
+    )
+
+
+def _copied_out(numbered: DataFrame) -> DataFrame:
+    """One row for each copy. A large group is first cut into runs, which go to different tasks."""
+    slot, last = F.col("slot"), F.col("last")
+    # Left to itself, the planner would judge the runs by their bytes and give all to one task.
+    n_tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        numbered.withColumn("last", slot + F.col("copies") - 1)
+        .withColumn("slot", F.explode(F.sequence(slot, last, F.lit(_COPIES_PER_RUN))))
+        .repartition(n_tasks, "shard", "slot")
+        .withColumn("slot", F.explode(F.sequence(slot, F.least(slot + _COPIES_PER_RUN - 1, last))))
+    )
