@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS, plain_words, prose, spans_of, windows
@@ -58,6 +59,22 @@ def test_a_passage_in_a_third_of_the_documents(spark, frame):
     assert_same_rows(result, brute_force(rows, items))
 
 
+def test_a_row_repeated_for_a_third_of_the_table_is_shared_by_many_tasks(spark, frame):
+    items = [(1, prose(2, 30))]
+    rows = [(i, prose(i + 10, 20)) if i % 3 else (0, prose(2, 12)) for i in range(300)]
+    docs, benchmark = frame(DOCUMENTS, *rows).repartition(16), frame(ITEMS, *items)
+    with (
+        setting(spark, ROWS_PER_SLICE, "5"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        found = find_contamination(docs, benchmark).withColumn("task", F.spark_partition_id())
+        found = found.collect()
+        assert_same_rows(drop_contaminated(docs, benchmark), [row for row in rows if row[0]])
+    assert_same_rows([row[:-1] for row in found], brute_force(rows, items))
+    assert len({row.task for row in found if row.doc_id == 0}) > 2
+
+
 def test_an_empty_benchmark_hits_nothing(frame):
     rows = [(1, prose(1, 30))]
     assert_same_rows(drop_contaminated(frame(DOCUMENTS, *rows), frame(ITEMS)), rows)

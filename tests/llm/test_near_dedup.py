@@ -88,6 +88,13 @@ def test_one_row_of_each_class_stays_and_order_matters(frame):
     assert_same_rows(drop_near_duplicates(frame(DOCUMENTS, *kept, *gone)), kept)
 
 
+def test_one_row_stays_of_one_that_is_repeated_for_a_third_of_the_table(spark, frame):
+    kept = [(i, prose(i, 60)) for i in range(100)]
+    gone = [kept[7]] * 50 + [(100, edited(kept[7][1], 1, 1))]
+    with setting(spark, ROWS_PER_SLICE, "10"):
+        assert_same_rows(drop_near_duplicates(frame(DOCUMENTS, *kept, *gone)), kept)
+
+
 def test_texts_with_a_jaccard_similarity_at_the_threshold_are_similar():
     method, common = OrderMinHash(), prose(1, 84)
     texts = [f"{prose(2, 10)} {common}", f"{common} {prose(3, 10)}", f"{common} {prose(3, 11)}"]

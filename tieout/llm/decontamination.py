@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import RollingHash, mix, sliding_min
-from tieout.llm.documents import ordered_id, packed, per_text, text_bytes, unpacked
+from tieout.llm.documents import hot_documents, ordered_id, packed, per_text, text_bytes, unpacked
 from tieout.llm.texts import PLAIN_WORD, Texts, chunks, matrix_rows
 from tieout.operators.skew import lookup
 from tieout.sources.workspace import Scratch
@@ -53,9 +53,9 @@ def find_contamination(
     """
     n_words = per_text(lambda texts: pa.array(_Words(texts).counts), "long", "text")
     hits = _hits(docs, benchmark, window, gram)
-    rows = packed(docs, **_key(), n_words=n_words).join(hits, _KEY, "left")
+    rows = packed(docs, **_key(), n_words=n_words)
     return unpacked(
-        rows,
+        lookup(rows, hits, _KEY, "left", hot_documents(rows, _KEY)),
         "n_words",
         n_hit=F.coalesce("n_hit", F.lit(0)),
         hit_spans=F.coalesce("hit_spans", F.array()),
@@ -69,7 +69,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` finds nothing."""
     hits = _hits(docs, benchmark, window, gram)
-    return unpacked(packed(docs, **_key()).join(hits, _KEY, "left_anti"))
+    rows = packed(docs, **_key())
+    return unpacked(lookup(rows, hits, _KEY, "left_anti", hot_documents(rows, _KEY)))
 
 
 def _key() -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.names import named, quote_all
 from tieout.llm.texts import CHUNK_BYTES, SPACED_WORD, Texts, chunk_bounds
+from tieout.operators.skew import HotKeys, find_hot_keys
 
 LAST_ID = 2**63 - 1
 
@@ -30,6 +31,11 @@ def ordered_id(name: str = "doc_id") -> Column:
     return F.coalesce(named(name).cast("long"), F.lit(LAST_ID))
 
 
+def hot_documents(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The hot values of ``key``: an id and a text's hash. Texts are read only if an id is hot."""
+    return find_hot_keys(rows, key) if find_hot_keys(rows, key[0]) else {}
+
+
 def per_text(
     function: Callable[..., pa.Array],
     result_type: str,

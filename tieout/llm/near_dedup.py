@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import ranges
-from tieout.llm.documents import ordered_id, packed, per_text, text_bytes, unpacked
+from tieout.llm.documents import hot_documents, ordered_id, packed, per_text, text_bytes, unpacked
 from tieout.llm.order_minhash import ROUNDING_SLACK, OrderMinHash
 from tieout.llm.texts import Texts, chunk_bounds, chunks, lists
 from tieout.operators.links import connected_families
@@ -57,9 +57,10 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row of ``docs`` for each class of :func:`near_duplicate_classes`."""
-    _, classes = _classify(docs, method)
+    rows, classes = _classify(docs, method)
     keepers = classes.where(F.col("digest") == F.col("keeper.digest")).select("keeper.*")
-    return unpacked(_keyed(docs).join(keepers, _KEY, "left_semi").dropDuplicates(_KEY))
+    kept = lookup(_keyed(docs), keepers, _KEY, "left_semi", hot_documents(rows, _KEY))
+    return unpacked(kept.dropDuplicates(_KEY))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -79,8 +80,8 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
 
     members = scratch.table("members", _shared_buckets(nodes))
     wanted = nodes.join(members.select("node").distinct(), "node").select(*_KEY, "node")
-    bodies = texts.join(wanted, _KEY).dropDuplicates(_KEY).select("node", "text")
-    bodies = scratch.table("bodies", bodies)
+    bodies = lookup(texts, wanted, _KEY, "inner", hot_documents(rows, _KEY))
+    bodies = scratch.table("bodies", bodies.dropDuplicates(_KEY).select("node", "text"))
 
     nodes = _place_in_families(nodes.drop("sketches"), members, bodies, method, scratch)
     nodes = scratch.table("placed", nodes)
