@@ -92,6 +92,27 @@ def test_a_file_compressed_as_a_whole(monkeypatch, held_bytes):
     assert entries[1].problem == "there is no version line (4 bytes from 0)"
 
 
+@pytest.mark.parametrize("held_bytes", [100, 1 << 20])
+@pytest.mark.parametrize("appended", [[], BLOCKS], ids=["alone", "with later members"])
+def test_a_cut_member_gives_the_records_before_the_cut(monkeypatch, held_bytes, appended):
+    monkeypatch.setattr(warc_records, "_HELD_MEMBER_BYTES", held_bytes)
+    blocks = [corpora.prose(i, 400).encode() for i in range(100)]
+    whole = gzip.compress(b"".join(record(block, None) for block in blocks))
+    entries = entries_of(whole[: len(whole) // 2] + b"".join(record(b, 6) for b in appended))
+
+    n_rescued = len(payloads(entries)) - len(appended)
+    assert n_rescued >= 48
+    assert payloads(entries) == blocks[:n_rescued] + appended
+    assert any("gzip member" in (entry.problem or "") for entry in entries if entry.offset == 0)
+
+
+def test_a_member_with_a_wrong_checksum_gives_each_unharmed_record_once():
+    blocks = [corpora.prose(i, 3000).encode() for i in range(8)]
+    stored = gzip.compress(b"".join(record(block, None) for block in blocks), compresslevel=0)
+    entries = entries_of(stored.replace(blocks[4][:40], blocks[4][:40].upper()))
+    assert payloads(entries) == blocks[:4] + blocks[5:]
+
+
 def test_the_report_lists_every_page(spark, sample_dir):
     pages = corpora.table_rows(sample_dir, "pages", "page_id", "url", "html")
     assert_same_rows(archived_pages(spark, sample_dir), expected_records(pages))

@@ -120,7 +120,8 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     Each row has ``path``, ``offset`` and ``length``. A record also has ``headers``, ``http_head``
     and ``payload``. A quarantined gap has a ``problem`` instead, and is logged as well. Damage
-    never fails the job or costs the sound records behind it. Each file is read by one task.
+    never fails the job. It costs the records that it hits and, within one gzip member, those that
+    can no longer be inflated. Each file is read by one task.
     """
     paths = files.select("path").dropna().distinct()
     spread = paths.repartition(max(1, paths.count()))

@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -16,7 +17,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_MEMBER_START = re.compile(re.escape(_GZIP_MAGIC))
+_ANY_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
 _REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
@@ -63,6 +65,10 @@ def salvage(chunks_from: Callable[[int], Iterator[bytes]]) -> Iterator[Entry]:
     or version line that starts a sound record. The file may be plain, compressed by record or
     compressed as a whole; memory grows only with its largest record.
 
+    A damaged gzip member that opens with two sound records, as a file compressed as a whole does,
+    is read as far as it can be inflated. Its records are then judged like those of a plain file,
+    without the checksum, and an entry at the member's offset names the damage.
+
     Args:
         chunks_from: Gives the file's bytes from an offset on, in non-empty chunks.
     """
@@ -122,29 +128,53 @@ def _scan(source: _Bytes, starts: re.Pattern[bytes]) -> Iterator[Entry]:
 
 
 def _inflate(source: _Bytes, offset: int) -> Iterator[tuple[bytes, int]]:
-    """The content of a gzip member in parts, each with the offset up to which it has been read."""
-    inflater = zlib.decompressobj(_GZIP)
+    """The content of a gzip member in parts, each with the offset up to which it has been read.
+
+    A step that fails is taken again in halves, so that nothing before the failing byte is lost.
+    """
+    inflater, step = zlib.decompressobj(_GZIP), _STEP_BYTES
     while not inflater.eof:
-        if not (chunk := source.read(offset, _STEP_BYTES)):
+        if not (chunk := source.read(offset, step)):
             raise _Damage("the gzip member is cut off")
+        before = inflater.copy()
         try:
             part = inflater.decompress(chunk)
         except zlib.error as error:
-            raise _Damage("the gzip member is corrupt") from error
+            if step == 1:
+                raise _Damage("the gzip member is corrupt") from error
+            inflater, step = before, step // 2
+            continue
         offset += len(chunk) - len(inflater.unused_data)
         yield part, offset
 
 
+def _inflatable(source: _Bytes, offset: int) -> Iterator[bytes]:
+    """The parts of a gzip member that come before any damage."""
+    with suppress(_Damage):
+        yield from (part for part, _ in _inflate(source, offset) if part)
+
+
+def _next_member(source: _Bytes, offset: int, limit: int) -> int:
+    """The first gzip member after ``offset`` that opens with a version line, or else ``limit``."""
+    while (offset := source.find(_MEMBER_START, offset + 1)) < limit:
+        if _VERSION_LINE.match(next(_inflatable(source, offset), b"")):
+            return offset
+    return limit
+
+
 def _read_member(source: _Bytes, offset: int) -> tuple[int, Iterable[Entry]]:
     """A member's length and entries. A large one is checked first and then inflated once more."""
-    held, end = bytearray(), offset
-    for part, end in _inflate(source, offset):
-        if len(held) <= _HELD_MEMBER_BYTES:
-            held += part
+    held, end, damage = bytearray(), offset, None
+    try:
+        for part, end in _inflate(source, offset):
+            if len(held) <= _HELD_MEMBER_BYTES:
+                held += part
+    except _Damage as error:
+        damage = str(error)
 
     def chunks_from(skip: int) -> Iterator[bytes]:
         is_held = len(held) <= _HELD_MEMBER_BYTES
-        for part, _ in [(held, end)] if is_held else _inflate(source, offset):
+        for part in [held] if is_held else _inflatable(source, offset):
             if skip < len(part):
                 yield part[skip:]
             skip = max(0, skip - len(part))
@@ -155,9 +185,14 @@ def _read_member(source: _Bytes, offset: int) -> tuple[int, Iterable[Entry]]:
 
     entries = _scan(_Bytes(chunks_from), _VERSION_LINE)
     leading = list(islice(entries, 2))
-    if all(entry.problem for entry in leading):
-        raise _Damage(leading[0].problem if leading else "the gzip member is empty")
-    return end - offset, map(placed, chain(leading, entries))
+    if sum(not entry.problem for entry in leading) < (2 if damage else 1):
+        raise _Damage(damage or (leading[0].problem if leading else "the gzip member is empty"))
+    entries = map(placed, chain(leading, entries))
+    if damage:
+        # A member that was cut off runs on into whatever was appended to it.
+        end = _next_member(source, offset, end)
+        entries = chain(entries, [Entry(offset, end - offset, damage)])
+    return end - offset, entries
 
 
 def _read_record(source: _Bytes, offset: int) -> tuple[int, Iterable[Entry]]:
