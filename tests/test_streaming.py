@@ -127,6 +127,18 @@ def test_matching_reads_only_the_days_within_the_deadline(spark, frame, tmp_path
         assert pushed and all(day in filters for filters in pushed for day in bounds)
 
 
+def test_arrivals_stop_waiting_once_they_are_matched(spark, frame, tmp_path):
+    schema = "id int, is_source boolean, moment timestamp_ntz, value int"
+    matcher = ArrivalMatcher(spark, "id", timedelta(hours=24), str(tmp_path))
+    noon = datetime(2025, 3, 1, 12)
+    event, arrival, stray = (1, True, noon, None), (1, False, noon, None), (2, False, noon, 0)
+    for step, rows in enumerate([[arrival, arrival, stray], [arrival], [event], [event]]):
+        matcher.process(frame(schema, *rows), step)
+
+    assert_same_rows(matcher.outcomes().select("id", "value_agrees"), [(1, True)])
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/waiting").read().select("id"), [(2,)])
+
+
 def test_progress_reads_only_the_keys_seen_in_the_range_of_a_batch(spark, frame, tmp_path):
     schema = "team int, id int, at int"
     source = frame(schema, (1, 1, 0), (2, 7, 0))

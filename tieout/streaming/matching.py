@@ -16,6 +16,7 @@ from tieout.sources.workspace import cached
 
 _SENT_DAY = "sent_date"
 _ARRIVAL_DAY = "arrival_date"
+_BALANCE = "balance"
 _EVENT = ("sent_at", "sent_value", _SENT_DAY)
 
 
@@ -26,6 +27,9 @@ class ArrivalMatcher:
     included. Source events that share a key must be copies. An arrival is folded into the outcome
     and forgotten if its event is known; the others wait. Both tables are stored in order of day,
     and a batch reads only the days that lie within the deadline of its own rows.
+
+    A waiting arrival that meets its event is written once more with the opposite balance. The two
+    rows cancel at their next compaction, so matched arrivals do not pile up.
     """
 
     def __init__(self, spark: SparkSession, key: Key, deadline: timedelta, folder: str):
@@ -33,7 +37,7 @@ class ArrivalMatcher:
         self._key = key_names(key)
         self._deadline = deadline
         self._outcomes = MergedTable(spark, f"{folder}/outcomes", self._best_outcome, [_SENT_DAY])
-        self._waiting = MergedTable(spark, f"{folder}/waiting", _distinct, [_ARRIVAL_DAY])
+        self._waiting = MergedTable(spark, f"{folder}/waiting", _unsettled, [_ARRIVAL_DAY])
 
     def feed(
         self, source: DataFrame, sent: str, target: DataFrame, arrived: str, value: str
@@ -60,7 +64,7 @@ class ArrivalMatcher:
             moment.cast("date").alias(_SENT_DAY),
         )
         fresh = batch.where(~F.col("is_source")).select(
-            *key, moment, "value", moment.cast("date").alias(_ARRIVAL_DAY)
+            *key, moment, "value", moment.cast("date").alias(_ARRIVAL_DAY), F.lit(1).alias(_BALANCE)
         )
         arrivals, known = fresh.withColumn("is_fresh", F.lit(True)), events
 
@@ -79,8 +83,11 @@ class ArrivalMatcher:
         sent_at = F.col("sent_at")
         in_time = moment.between(sent_at, sent_at + interval_of(self._deadline))
         with cached(lookup(arrivals, known, self._key, hot=hot)) as joined:
-            ahead = joined.where(F.col("is_fresh") & F.isnull(sent_at))
-            self._waiting.upsert(ahead.select(*quote_all(fresh.columns)), step)
+            ahead = F.col("is_fresh") & F.isnull(sent_at)
+            met = F.isnull("is_fresh") & F.isnotnull(sent_at)
+            balance = F.when(met, -F.col(_BALANCE)).otherwise(F.col(_BALANCE))
+            changes = joined.where(ahead | met).withColumn(_BALANCE, balance)
+            self._waiting.upsert(changes.select(*quote_all(fresh.columns)), step)
             matches = joined.where(in_time).select(
                 *quote_all(events.columns),
                 F.equal_null("value", "sent_value").alias("value_agrees"),
@@ -119,5 +126,7 @@ class ArrivalMatcher:
         )
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+def _unsettled(waiting: DataFrame) -> DataFrame:
+    arrival = quote_all(waiting.drop(_BALANCE).columns)
+    balances = waiting.groupBy(*arrival).agg(F.sum(_BALANCE).alias(_BALANCE))
+    return balances.where(F.col(_BALANCE) != 0)
