@@ -102,6 +102,15 @@ def test_texts_with_a_jaccard_similarity_at_the_threshold_are_similar():
     assert method.are_similar(first, at_threshold) and not method.are_similar(first, below)
 
 
+def test_a_change_in_a_repeated_line_is_an_edit_each_time():
+    method, common = OrderMinHash(), prose(1, 80)
+    line, changed = (f"{prose(2, 7)} {word} {prose(3, 7)}\n" for word in ("old", "new"))
+    texts = [line * 12 + common, changed + line * 11 + common, changed * 12 + common]
+    original, changed_once, changed_throughout = method.shingles(Texts.of(pa.array(texts)))
+    assert method.are_similar(original, changed_once)
+    assert not method.are_similar(original, changed_throughout)
+
+
 def test_sketches_respond_to_order_and_to_the_number_of_occurrences():
     method, first, second = OrderMinHash(n_sketches=1000), prose(3, 300), prose(4, 300)
     text = f"{first} {second}"

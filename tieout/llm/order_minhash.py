@@ -34,8 +34,9 @@ class OrderMinHash:
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. Texts of
     ``m`` and ``n`` shingles at edit distance ``d`` have the similarity ``1 - 2d / (m + n + d)``
     (Li and Liu, 2007). If their common shingles stand in the same order, that is at least their
-    Jaccard similarity. With the defaults, the hardest pairs at the threshold share no sketch about
-    once in 14,000 times, and those at a Jaccard similarity of 0.8 once in 10**10.
+    Jaccard similarity with every occurrence counted: a change in a line that a text repeats is an
+    edit each time. With the defaults, the hardest pairs at the threshold share no sketch about
+    once in 14,000 times, and those at such a Jaccard similarity of 0.8 once in 10**10.
 
     Attributes:
         shingle_words: The words in a shingle. A text with fewer, but not none, is one shingle.
