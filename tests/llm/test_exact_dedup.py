@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from tests.llm import corpora
@@ -12,7 +13,7 @@ from tests.support import assert_same_rows, setting
 from tieout.llm.queries import seen_strings
 from tieout.llm.repeats import FAN_OUT, FINGERPRINTS_PER_BUCKET
 from tieout.llm.substring_dedup import remove_repeated_passages
-from tieout.llm.suffix_dedup import remove_seen_strings
+from tieout.llm.suffix_dedup import _anchors, remove_seen_strings
 
 
 def without_repeated_windows(rows, length):
@@ -83,6 +84,24 @@ def test_a_string_in_a_third_of_the_documents_is_merged_across_shards(spark, fra
     assert_same_rows(result, without_seen_strings(rows, 50))
 
 
+@pytest.mark.parametrize("n_shards", [6, 14])
+def test_a_string_held_twice_by_a_late_document_stays_only_in_the_earliest(frame, n_shards):
+    # Made up for the test: each piece is random digits around one 24-byte anchor with a low hash.
+    text = prose(9, 2000).encode()
+    at = _anchors(np.frombuffer(text, np.uint8), 50).argmin()
+    anchor = text[at + 26 : at + 50].decode()
+
+    def piece(*sides):
+        return anchor.join(sha256(str(side).encode()).hexdigest()[:26] for side in sides)
+
+    # Two pieces fill a shard. The last three shards have the rare string, the very last one twice.
+    last = 2 * (n_shards - 1)
+    texts = [piece("rare" if i in (last - 4, last - 2) else i, -i - 1) for i in range(last)]
+    rows = list(enumerate([*texts, piece("rare", "once") + piece("rare", "twice")]))
+    result = remove_seen_strings(frame(DOCUMENTS, *rows), 50, 2 * len(texts[0]))
+    assert_same_rows(result, without_seen_strings(rows, 50))
+
+
 def test_strings_do_not_cross_documents_and_need_their_full_length(frame):
     text = prose(8, 40)
     rows = [(1, text[:49]), (2, text[49:98]), (3, text), (4, text[10:59]), (5, text[10:60])]

@@ -254,9 +254,12 @@ def _merge_shards(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("shard", "ascending"), ("rank", "ascending")])
     texts, ids = Texts.of(rows["string"]), rows["id"].to_numpy()
     strings = texts.data.view(f"S{texts.lengths[0]}")
-    borders = np.flatnonzero(changes(rows["shard"].to_numpy()))[1:]
-    by_shard = map(SortedStrings, np.split(strings, borders), np.split(ids, borders))
-    merged = merge_sorted(list(by_shard))
+    shards = rows["shard"].to_numpy()
+    # A string has a rank for each different piece that holds it, but the merge needs it only once.
+    # Any copy will do, since those that a shard leaves open all have the same id.
+    distinct = np.flatnonzero(changes(shards, strings))
+    by_shard = np.split(distinct, np.flatnonzero(changes(shards[distinct]))[1:])
+    merged = merge_sorted([SortedStrings(strings[own], ids[own]) for own in by_shard])
     seen = merged.ids[np.searchsorted(merged.strings, strings)] < ids
     return rows.select(["shard", "rank"]).filter(seen)
 
